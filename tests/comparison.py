@@ -1,5 +1,7 @@
 """Comparing Spark results with DuckDB's, or with each other, regardless of row order."""
 
+import contextlib
+import io
 import math
 
 import duckdb
@@ -38,6 +40,14 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert found == wanted or all(map(_close, found, wanted)), f"{found} != {wanted}"
 
 
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan after running it, when adaptive execution has made all its choices."""
+    rows.collect()
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue().split("\n+- == Initial Plan ==")[0]
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     ordered = table.sort_by([(field.name, "ascending") for field in exact_first])

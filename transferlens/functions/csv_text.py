@@ -7,28 +7,22 @@ WHOLE_NUMBER = r"\A *[+-]?[0-9]+ *\z"
 DECIMAL_NUMBER = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 EPOCH_DIGITS = r"\A *[0-9]{1,14} *\z"
 
-# A comma and the field after it: either quoted, with inner quotes doubled, or bare.
-_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
+# A comma and the field after it. The group is the text between the field's quotes, where inner quotes
+# are doubled, or else everything up to the next comma.
+_QUOTED_TEXT = r'(?<=")[^"]*+(?:""[^"]*+)*+(?="(?:,|\z))'
+_BARE_TEXT = r"(?<=,)[^,]*+"
+_FIELD = f',"?({_QUOTED_TEXT}|{_BARE_TEXT})'
 
 
 def is_blank(line: Column) -> Column:
     return ~line.rlike(r"\S")
 
 
-def raw_fields(line: Column) -> Column:
-    """The fields of a line, with their quotes still on. Lines without quotes take a plain split."""
+def split_fields(line: Column) -> Column:
+    """The fields of a line, without their quotes. Lines that have no quotes take a plain split."""
     quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
-
-
-def unquoted(field: str) -> Column:
-    """The text of the raw field in column ``field``, or null if it is empty."""
-    return F.expr(
-        f"""CASE WHEN `{field}` IN ('', '""') THEN NULL
-                 WHEN `{field}` LIKE '"%"'
-                     THEN replace(substring(`{field}`, 2, length(`{field}`) - 2), '""', '"')
-                 ELSE `{field}` END"""
-    )
+    unescaped = F.transform(quoted, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
+    return F.when(line.contains('"'), unescaped).otherwise(F.split(line, ","))
 
 
 def parse_amount(text: Column) -> Column:

@@ -1,84 +1,123 @@
-"""Communities of addresses that deal mostly among themselves.
+"""Communities of addresses that deal mostly among themselves, found by greedily raising modularity.
 
-This is the Louvain method (Blondel et al., "Fast Unfolding of Communities in Large Networks", 2008)
-with all vertices of a sweep moving at once.
+The two kinds of move are those of the Louvain method (Blondel et al., "Fast Unfolding of Communities
+in Large Networks", 2008): merging whole communities, and moving single vertices. Many of them are
+made at once, so every new division is measured and kept only if it is better.
 """
 
+import itertools
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transferlens.graph.address_graph import AddressGraph, both_ways, follow_levels, relabel
-from transferlens.graph.messages import Adjacency, adjacency, with_loops
-from transferlens.runtime.scratch import Snapshot, materialize, take_snapshot
+from transferlens.graph.address_graph import AddressGraph, both_ways, relabel
+from transferlens.runtime.scratch import materialize, take_snapshot
 from transferlens.scaling.joins import attach
 
-SWEEPS_PER_LEVEL = 4
-MIN_MODULARITY_GAIN = 0.01
+# Bold merging ends when it gains less modularity than this.
+MIN_MERGE_GAIN = 0.03
+
+# Refining ends when it gains less than the first value, or the second while modularity is still weak.
+MIN_REFINE_GAIN = 0.01
+MIN_REFINE_GAIN_WHILE_WEAK = 0.0005
+WEAK_MODULARITY = 0.33
+
+
+@dataclass(frozen=True)
+class Division:
+    """``members`` gives each ``id`` its ``label``, and ``ties`` counts the link ends between two labels."""
 
+    members: DataFrame
+    ties: DataFrame
+    modularity: float
 
-def address_communities(
-    graph: AddressGraph, sweeps: int = SWEEPS_PER_LEVEL, min_gain: float = MIN_MODULARITY_GAIN
-) -> DataFrame:
+    def volumes(self) -> DataFrame:
+        return self.ties.groupBy("src").agg(F.sum("weight")).toDF("label", "volume")
+
+
+def address_communities(graph: AddressGraph) -> DataFrame:
     """Each address's community, named after its smallest address, and its size.
 
-    Vertices move to the neighbouring community that raises modularity most. Communities then become
-    the vertices of the next level, until a level gains less than ``min_gain``. Labels travel only
-    along links, so a community never spans two components.
+    Labels travel only along links, so a community never spans two components.
     """
-    edges = materialize(both_ways(graph.links()).withColumn("weight", F.lit(1).cast("long")))
-    strengths = _strengths(edges)
-    levels = []
-    while strengths.row_count:
-        labels = _move_vertices(edges, strengths, sweeps, len(levels))
-        edges = materialize(relabel(edges, labels).groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-        earlier, strengths = strengths, _strengths(edges)
-        gain = _modularity(strengths) - _modularity(earlier)
+    search = _Search(graph)
+    if search.link_ends:
+        while search.merge(mutual_only=False) >= MIN_MERGE_GAIN:
+            pass
+        for seed in itertools.count():
+            weak = search.best.modularity < WEAK_MODULARITY
+            enough = MIN_REFINE_GAIN_WHILE_WEAK if weak else MIN_REFINE_GAIN
+            if search.move_vertices(seed) < enough and search.merge(mutual_only=True) < enough:
+                break
+    return graph.named_groups(search.best.members, "community", "community_size")
+
+
+class _Search:
+    """The best division so far. Each way of improving it returns the modularity gained."""
+
+    def __init__(self, graph: AddressGraph):
+        edges = take_snapshot(both_ways(graph.links()))
+        self.edges = edges.rows
+        self.link_ends = edges.row_count
+        self.degrees = materialize(self.edges.groupBy("src").count().toDF("id", "degree"))
+        alone = graph.vertices.selectExpr("id", "id AS label")
+        self.best = Division(alone, self.edges.withColumn("weight", F.lit(1)), modularity=-1.0)
+
+    def merge(self, mutual_only: bool) -> float:
+        """Let each community join the neighbour it gains most from, or only if that choice is mutual."""
+        sized = relabel(self.best.ties.where("src != dst"), self.best.volumes().selectExpr("label", "struct(*)"))
+        gain = f"weight - src.volume / {self.link_ends} * dst.volume"
+        # Ties are broken alike from both ends, so choices never run in a circle of more than two.
+        luck = "xxhash64(src.label) ^ xxhash64(dst.label)"
+        choices = materialize(
+            sized.where(f"{gain} > 0")
+            .groupBy("src.label")
+            .agg(F.expr(f"max_by(dst.label, struct(round({gain}, 9), {luck})) AS choice"))
+        )
+        onward = attach(choices, choices.toDF("choice", "next_choice"), ["choice"])
+        mutual = F.col("next_choice") == F.col("label")
+        targets = (onward.where(mutual) if mutual_only else onward).select(
+            "label", F.when(mutual, F.least("label", "choice")).otherwise(F.col("choice")).alias("target")
+        )
+        moved = self.best.members
+        for _ in range(1 if mutual_only else 2):
+            moved = attach(moved, targets, ["label"], "left").selectExpr("id", "coalesce(target, label) AS label")
+        return self._consider(materialize(moved))
+
+    def move_vertices(self, seed: int) -> float:
+        """Move each vertex to its best neighbouring community, one random half after the other.
+
+        Neighbours that all moved together could swap places for ever.
+        """
+        members = self.best.members
+        for half in (0, 1):
+            members = materialize(self._moved(members, f"pmod(xxhash64({seed}, id), 2) = {half}"))
+        return self._consider(members)
+
+    def _moved(self, members: DataFrame, may_move: str) -> DataFrame:
+        sized = members.join(self.degrees, "id")
+        volumes = sized.groupBy("label").agg(F.sum("degree").alias("volume"))
+        neighbours = attach(self.edges.toDF("id", "dst").where(may_move), members.toDF("dst", "label"), ["dst"])
+        options = (
+            neighbours.unionByName(members.where(may_move), allowMissingColumns=True)
+            .groupBy("id", "label")
+            .agg(F.count("dst").alias("links"))
+        )
+        weighed = attach(attach(options, volumes, ["label"]), sized.toDF("id", "own", "degree"), ["id"])
+        gain = f"links - degree / {self.link_ends} * (volume - if(label = own, degree, 0))"
+        moves = weighed.groupBy("id").agg(F.expr(f"max(struct({gain}, label = own, label)).label AS target"))
+        return members.join(moves, "id", "left").selectExpr("id", "coalesce(target, label) AS label")
+
+    def _consider(self, members: DataFrame) -> float:
+        ties = materialize(relabel(self.edges, members).groupBy("src", "dst").agg(F.count("*").alias("weight")))
+        (modularity,) = (
+            ties.groupBy("src")
+            .agg(F.expr("sum(if(src = dst, weight, 0)) AS inside"), F.expr("sum(weight) AS volume"))
+            .selectExpr(f"sum(inside / {self.link_ends} - pow(volume / {self.link_ends}, 2))")
+            .first()
+        )
+        gain = modularity - self.best.modularity
         if gain > 0:
-            levels.append(labels)
-        if gain < min_gain:
-            break
-    return graph.named_groups(materialize(follow_levels(graph.vertices, levels)), "community", "community_size")
-
-
-def _strengths(edges: DataFrame) -> Snapshot:
-    """Each vertex's summed edge weight, with the totals from which modularity follows."""
-    return take_snapshot(
-        edges.groupBy(F.col("src").alias("id")).agg(
-            F.expr("sum(weight) AS strength"), F.expr("sum(if(src = dst, weight, 0)) AS inside")
-        ),
-        total=F.sum("strength"),
-        inside=F.sum("inside"),
-        squares=F.expr("sum(pow(strength, 2))"),
-    )
-
-
-def _modularity(strengths: Snapshot) -> float:
-    """The modularity of a level when each of its vertices is one community."""
-    sums = strengths.metrics
-    return sums["inside"] / sums["total"] - sums["squares"] / sums["total"] ** 2
-
-
-def _move_vertices(edges: DataFrame, strengths: Snapshot, sweeps: int, level: int) -> DataFrame:
-    state = strengths.rows.selectExpr("id", "id AS label", "strength")
-    with adjacency(with_loops(edges.where("src != dst"), state)) as neighbours:
-        for sweep in range(sweeps):
-            # Neighbours that move together can swap places for ever, so the halves take turns.
-            may_move = f"pmod(xxhash64({level}, {sweep // 2}, dst), 2) = {sweep % 2}"
-            state = materialize(_sweep(neighbours, state, strengths.metrics["total"], may_move))
-    return state.select("id", "label")
-
-
-def _sweep(neighbours: Adjacency, state: DataFrame, total: int, may_move: str) -> DataFrame:
-    volumes = state.groupBy("label").agg(F.sum("strength").alias("volume"))
-    options = (
-        neighbours.send(attach(state, volumes, ["label"]))
-        .where(f"src = dst OR {may_move}")
-        .groupBy("dst", "label")
-        .agg(F.expr("coalesce(sum(weight), 0) AS ties"), F.expr("max(volume) AS volume"), F.expr("max(src = dst) AS own"))
-    )
-    gain = f"ties - strength / {total} * (volume - if(own, strength, 0))"
-    return (
-        attach(options.withColumnRenamed("dst", "id"), state.select("id", "strength"), ["id"])
-        .groupBy("id", "strength")
-        .agg(F.expr(f"max(struct({gain} AS gain, own, label)).label AS label"))
-    )
+            self.best = Division(members, ties, modularity)
+        return gain

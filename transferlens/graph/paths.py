@@ -71,19 +71,17 @@ def funding_roots(transfers: DataFrame) -> DataFrame:
     Every step replaces an address's known ancestor by that ancestor's, which doubles the distance
     covered, so a line of n funders takes about log2(n) steps.
     """
-    unfinished = F.count_if(~F.col("at_root"))
     state = take_snapshot(
         first_funders(transfers).selectExpr(
             "*", "coalesce(funder, address) AS root", "if(funder IS NULL, 0, 1) AS depth", "funder IS NULL AS at_root"
-        ),
-        unfinished=unfinished,
+        )
     )
-    while state.metrics["unfinished"]:
+    while not state.rows.where("NOT at_root").isEmpty():
         ancestors = state.rows.selectExpr("address AS root", "struct(root, depth, at_root) AS ancestor")
         jumped = attach(state.rows.where("NOT at_root"), ancestors, ["root"]).selectExpr(
             "address", "funder", "ancestor.root", "depth + ancestor.depth AS depth", "ancestor.at_root"
         )
-        earlier, state = state, take_snapshot(state.rows.where("at_root").union(jumped), unfinished=unfinished)
+        earlier, state = state, take_snapshot(state.rows.where("at_root").union(jumped))
         earlier.discard()
     families = state.rows.groupBy("root").agg(F.count("*").alias("family_size"))
     return attach(state.rows.drop("at_root"), families, ["root"])

@@ -1,7 +1,6 @@
 """Long-run shares of time that a random walk along transfers spends at each address."""
 
 from collections.abc import Callable
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +19,9 @@ def address_pagerank(graph: AddressGraph, tolerance: float = 0.01, damping: floa
     most the fraction g to any vertex, all later steps together add at most (k + 1) * g of its limit.
     """
 
-    def precise(metrics: dict[str, Any], steps: int) -> bool:
-        return (steps + 1) * metrics["growth"] <= tolerance / (1 + tolerance)
+    def precise(state: DataFrame, steps: int) -> bool:
+        (growth,) = state.selectExpr("coalesce(max(arrived / visits), 0)").first()
+        return (steps + 1) * growth <= tolerance / (1 + tolerance)
 
     return _walk(graph, graph.edges, graph.vertices, damping, precise).withColumnRenamed("share", "pagerank")
 
@@ -34,9 +34,9 @@ def trust_spread(
     It is exactly 0 where no leader's transfers lead. Absolute errors add up to at most ``tolerance``.
     """
 
-    def precise(metrics: dict[str, Any], _: int) -> bool:
-        outstanding = metrics["arrived"] * damping / (1 - damping)
-        return 2 * outstanding <= tolerance * metrics["visits"]
+    def precise(state: DataFrame, _: int) -> bool:
+        (growth,) = state.selectExpr("coalesce(sum(arrived) / sum(visits), 0)").first()
+        return 2 * growth * damping / (1 - damping) <= tolerance
 
     starts = graph.vertices.join(leaders, "address", "left_semi")
     unweighted = graph.edges.withColumn("weight", F.lit(1))
@@ -48,7 +48,7 @@ def _walk(
     edges: DataFrame,
     starts: DataFrame,
     damping: float,
-    precise: Callable[[dict[str, Any], int], bool],
+    precise: Callable[[DataFrame, int], bool],
 ) -> DataFrame:
     """Expected visits between two restarts of the walk, scaled to add up to 1.
 
@@ -70,12 +70,6 @@ def _walk(
                 .selectExpr("dst AS id", "arrived", "visits + arrived AS visits")
             )
 
-        result = iterate(
-            starts.selectExpr("id", "1D AS arrived", "1D AS visits"),
-            step,
-            precise,
-            arrived=F.expr("coalesce(sum(arrived), 0D)"),
-            visits=F.expr("coalesce(sum(visits), 1D)"),
-            growth=F.expr("coalesce(max(try_divide(arrived, visits)), 0D)"),
-        )
-    return graph.with_addresses(result.rows.select("id", (F.col("visits") / result.metrics["visits"]).alias("share")))
+        visited = iterate(starts.selectExpr("id", "1D AS arrived", "1D AS visits"), step, precise)
+    shares = attach(visited, visited.selectExpr("sum(visits) AS total"), [])
+    return graph.with_addresses(shares.selectExpr("id", "visits / total AS share"))

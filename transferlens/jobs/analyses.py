@@ -1,18 +1,77 @@
-"""Jobs that publish the results of analyses as tables."""
+"""Jobs that publish reports, feature and score tables, and the quality of models."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from transferlens.functions.scores import DEFAULT_WEIGHTS, Weights
 from transferlens.jobs.outcome import Outcome, report
 from transferlens.learning.training import Predictions
+from transferlens.operators import accounts, features, flows, ranking, scoring
+from transferlens.schema import ANALYSIS_COLUMNS
 from transferlens.sources.json_records import records_export
 from transferlens.sources.stored_tables import PlainTable
+from transferlens.sources.tables import Source, read_transfers
 
 
-def publish_table(rows: DataFrame, output: str) -> Outcome:
-    """Write ``rows`` as a Parquet table that replaces any earlier one."""
+def publish_table(rows: DataFrame, output: str, content: str) -> Outcome:
+    """Write ``rows`` as a Parquet table that replaces any earlier one. ``content`` names it in the report."""
     table = PlainTable(rows.sparkSession, output, rows.schema)
     table.replace(rows)
-    return report(table.read(), table.newest().path, "Published the table")
+    return report(table.read(), table.newest().path, f"Published {content}")
+
+
+def publish_records(rows: DataFrame, output: str, content: str) -> Outcome:
+    """Write ``rows`` as JSON records that replace any earlier ones. ``content`` names them in the report."""
+    export = records_export(rows, output)
+    return report(export.rows, export.path, f"Published {content}")
+
+
+def sender_stats(spark: SparkSession, source: Source, output: str) -> Outcome:
+    """Report every sender's transfer count, total and average amount, busiest first."""
+    return publish_records(accounts.sender_stats(read_transfers(spark, source)), output, "the sender statistics")
+
+
+def hourly_activity(spark: SparkSession, source: Source, output: str, epoch_unit: str = "ms") -> Outcome:
+    """Report how transfers spread over the hours of the day."""
+    hours = accounts.hourly_activity(read_transfers(spark, source), epoch_unit)
+    return publish_records(hours, output, "the hourly activity")
+
+
+def top_accounts(
+    spark: SparkSession, source: Source, output: str, top_n: int = accounts.DEFAULT_ACCOUNT_LIMIT
+) -> Outcome:
+    """Report the busiest senders and receivers."""
+    return publish_records(accounts.top_accounts(read_transfers(spark, source), top_n), output, "the top accounts")
+
+
+def address_features(spark: SparkSession, source: Source, output: str) -> Outcome:
+    """Publish the twelve features of every address as a table."""
+    return publish_table(_features(spark, source), output, "the address features")
+
+
+def address_scores(spark: SparkSession, source: Source, output: str, weights: Weights = DEFAULT_WEIGHTS) -> Outcome:
+    """Publish every address's features, component scores, score and tier as a table."""
+    return publish_table(scoring.score_addresses(_features(spark, source), weights), output, "the address scores")
+
+
+def top_nodes(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    weights: Weights = DEFAULT_WEIGHTS,
+    top_n: int = ranking.DEFAULT_TOP_N,
+) -> Outcome:
+    """Report the best addresses with their full score breakdown."""
+    best = ranking.top_nodes(scoring.score_addresses(_features(spark, source), weights), top_n)
+    return publish_records(best, output, "the top nodes")
+
+
+def _features(spark: SparkSession, source: Source) -> DataFrame:
+    return features.address_features(read_transfers(spark, source, ANALYSIS_COLUMNS))
+
+
+def graph_edges(spark: SparkSession, source: Source, output: str) -> Outcome:
+    """Publish the transfer graph as a table of weighted, directed edges."""
+    return publish_table(flows.graph_edges(read_transfers(spark, source)), output, "the edges")
 
 
 def report_quality(predictions: Predictions, output: str) -> Outcome:

@@ -10,7 +10,7 @@ from transferlens.operators.profiles import address_universe
 from transferlens.operators.search import filter_date_from
 from transferlens.runtime.scratch import take_snapshot
 from transferlens.scaling.joins import attach
-from transferlens.schema import CHAIN_COLUMNS, CORE_COLUMNS, IDENTITY_COLUMNS, TRANSFER_TYPES, schema_of
+from transferlens.schema import ANALYSIS_COLUMNS, IDENTITY_COLUMNS, TRANSFER_TYPES, schema_of
 from transferlens.sources.stored_tables import KeyedTable, PlainTable
 from transferlens.sources.tables import Source, read_transfers
 
@@ -82,7 +82,7 @@ def build_features(spark: SparkSession, source: Source, output: str) -> Outcome:
     store = FeatureStore(spark, output)
     if store.is_built():
         return report(store.features(), output, "The feature store is already built and was left as it is")
-    store.build(read_transfers(spark, source, (*CORE_COLUMNS, *CHAIN_COLUMNS)))
+    store.build(read_transfers(spark, source, ANALYSIS_COLUMNS))
     return report(store.features(), output, "Built the feature store")
 
 

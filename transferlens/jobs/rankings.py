@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transferlens.functions.scores import DEFAULT_WEIGHTS, Weights
 from transferlens.functions.time import Day
+from transferlens.functions.transfers import short_address
 from transferlens.jobs.outcome import Outcome, report
 from transferlens.operators import ranking, requests
 from transferlens.operators.ranking import DEFAULT_TOP_N, RANKING_MESSAGE
-from transferlens.operators.scoring import score_transfers
 from transferlens.operators.search import filter_date_between
 from transferlens.sources.csv_exports import CsvExports
 from transferlens.sources.json_records import records_export
@@ -24,9 +24,9 @@ def rank_addresses(
     top_n: int = DEFAULT_TOP_N,
 ) -> Outcome:
     """Deliver the best addresses of a date range in their public form."""
-    nodes = ranking.rank_addresses(read_transfers(spark, source), start, end, weights, top_n).nodes
-    export = records_export(nodes, output)
-    return report(export.rows, export.path, RANKING_MESSAGE % export.row_count)
+    nodes = ranking.best_nodes(filter_date_between(read_transfers(spark, source), start, end), weights, top_n)
+    export = records_export(nodes.withColumn("address", short_address()), output)
+    return report(export.rows, export.path, RANKING_MESSAGE % export.count())
 
 
 def related_transfers(
@@ -41,7 +41,7 @@ def related_transfers(
     """Deliver the earliest transfers that touch the best addresses of a date range."""
     related = ranking.rank_addresses(read_transfers(spark, source), start, end, weights, top_n).related
     export = records_export(related, output)
-    return report(export.rows, export.path, f"Retrieved {export.row_count} related transactions")
+    return report(export.rows, export.path, f"Retrieved {export.count()} related transactions")
 
 
 def publish_ranking(
@@ -70,9 +70,9 @@ def rank_csv_exports(
 ) -> Outcome:
     """Rank straight from raw CSV exports, incomplete records included, and deliver whole addresses."""
     transfers = filter_date_between(read_exports(spark, source).records(), start, end)
-    best = ranking.top_nodes(score_transfers(transfers, weights), top_n)
+    best = ranking.best_nodes(transfers, weights, top_n)
     export = records_export(best.select("rank", "address", "final_score", "tier"), output)
-    return report(export.rows, export.path, RANKING_MESSAGE % export.row_count)
+    return report(export.rows, export.path, RANKING_MESSAGE % export.count())
 
 
 def answer_rankings(
@@ -80,4 +80,4 @@ def answer_rankings(
 ) -> Outcome:
     """Answer a table of ranking requests, each with its own dates and weights."""
     export = records_export(requests.answer_rankings(read_transfers(spark, source), rankings, top_n), output)
-    return report(export.rows, export.path, f"Answered the ranking requests with {export.row_count} nodes")
+    return report(export.rows, export.path, "Answered all ranking requests")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from transferlens.functions.time import Day
 from transferlens.jobs.outcome import Outcome, report
 from transferlens.operators import accounts, requests, search
-from transferlens.schema import CHAIN_COLUMNS, CORE_COLUMNS
+from transferlens.schema import ANALYSIS_COLUMNS, CORE_COLUMNS
 from transferlens.sources.json_records import records_export
 from transferlens.sources.tables import Source, read_transfers
 
@@ -22,7 +22,7 @@ def list_nodes(
 ) -> Outcome:
     """List the busiest senders as the nodes of the transfer graph."""
     export = records_export(accounts.list_nodes(read_transfers(spark, source), limit), output)
-    return report(export.rows, export.path, NODES_LISTED.format(count=export.row_count))
+    return report(export.rows, export.path, NODES_LISTED.format(count=export.count()))
 
 
 def node_transfers(
@@ -30,9 +30,10 @@ def node_transfers(
 ) -> Outcome:
     """Deliver the earliest transfers of one address, or report that it has none."""
     export = records_export(search.node_transfers(read_transfers(spark, source), address, limit), output)
-    if not export.row_count:
+    count = export.count()
+    if not count:
         return report(export.rows, export.path, ADDRESS_NOT_FOUND, success=False)
-    return report(export.rows, export.path, ADDRESS_FOUND.format(count=export.row_count))
+    return report(export.rows, export.path, ADDRESS_FOUND.format(count=count))
 
 
 def transfers_between_dates(
@@ -40,7 +41,7 @@ def transfers_between_dates(
 ) -> Outcome:
     """Deliver every transfer of a date range."""
     export = records_export(search.filter_date_between(read_transfers(spark, source), start, end), output)
-    return report(export.rows, export.path, PERIOD_DELIVERED.format(count=export.row_count, start=start, end=end))
+    return report(export.rows, export.path, PERIOD_DELIVERED.format(count=export.count(), start=start, end=end))
 
 
 def search_transfers(
@@ -53,25 +54,25 @@ def search_transfers(
     limit: int | None = None,
 ) -> Outcome:
     """Deliver the transfers that match a date range and a chain."""
-    transfers = read_transfers(spark, source, (*CORE_COLUMNS, *CHAIN_COLUMNS) if chain else CORE_COLUMNS)
+    transfers = read_transfers(spark, source, ANALYSIS_COLUMNS if chain else CORE_COLUMNS)
     export = records_export(search.search_transfers(transfers, start, end, chain, limit), output)
-    return report(export.rows, export.path, SEARCH_DELIVERED.format(count=export.row_count))
+    return report(export.rows, export.path, SEARCH_DELIVERED.format(count=export.count()))
 
 
 def export_transfers(spark: SparkSession, source: Source, output: str) -> Outcome:
     """Export all transfers as JSON records that read back without loss."""
     export = records_export(read_transfers(spark, source), output)
-    return report(export.rows, export.path, f"Exported {export.row_count} transfers")
+    return report(export.rows, export.path, "Exported all transfers")
 
 
 def answer_searches(spark: SparkSession, source: Source, output: str, searches: DataFrame) -> Outcome:
     """Answer a table of saved searches, with one folder of records per request."""
-    answers = requests.answer_searches(read_transfers(spark, source, (*CORE_COLUMNS, *CHAIN_COLUMNS)), searches)
+    answers = requests.answer_searches(read_transfers(spark, source, ANALYSIS_COLUMNS), searches)
     export = records_export(answers, output, partition_by=["request_id"])
-    return report(export.rows, export.path, f"Answered the searches with {export.row_count} transfers")
+    return report(export.rows, export.path, "Answered all searches")
 
 
 def answer_lookups(spark: SparkSession, source: Source, output: str, lookups: DataFrame) -> Outcome:
     """Answer a table of address lookups."""
     export = records_export(requests.answer_lookups(read_transfers(spark, source), lookups), output)
-    return report(export.rows, export.path, f"Answered the lookups with {export.row_count} rows")
+    return report(export.rows, export.path, "Answered all lookups")

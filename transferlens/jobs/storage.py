@@ -8,7 +8,7 @@ from transferlens.operators import feed as deliveries
 from transferlens.operators import sketches
 from transferlens.runtime.session import cached
 from transferlens.scaling.joins import broadcast_if_small
-from transferlens.schema import CHAIN_COLUMNS, CORE_COLUMNS, FEED_SCHEMA, LOADED_RECORD_SCHEMA
+from transferlens.schema import ANALYSIS_COLUMNS, FEED_SCHEMA, LOADED_RECORD_SCHEMA
 from transferlens.sources.csv_exports import CsvExports
 from transferlens.sources.stored_tables import DatedTable, KeyedTable, PlainTable
 from transferlens.sources.tables import Source, read_exports, read_transfers
@@ -63,7 +63,7 @@ def summarise_activity(spark: SparkSession, source: Source, output: str) -> Outc
     """
     keys = ["chain", "date"]
     table = KeyedTable(spark, output, sketches.ACTIVITY_SKETCH_SCHEMA, keys)
-    new = sketches.activity_sketches(read_transfers(spark, source, (*CORE_COLUMNS, *CHAIN_COLUMNS)))
+    new = sketches.activity_sketches(read_transfers(spark, source, ANALYSIS_COLUMNS))
     with_stored = new.join(table.read().withColumnRenamed("sketch", "stored"), keys, "left")
     table.upsert(with_stored.withColumn("sketch", F.coalesce(F.hll_union("sketch", "stored"), "sketch")))
     return report(sketches.approx_active_addresses(table.read()), table.path, "Updated the daily sketches")

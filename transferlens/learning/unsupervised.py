@@ -44,10 +44,11 @@ def address_anomalies(features: DataFrame) -> DataFrame:
 def address_segments(features: DataFrame, segments: int = SEGMENT_COUNT, starts: int = 2) -> DataFrame:
     """Each address's behavioural ``segment``, from the best of ``starts`` runs of k-means, and its size."""
     logs, usual = _logged(features)
-    if not usual.count:
-        return logs.selectExpr("address", "0 AS segment", "0L AS segment_size")
     spreads = np.sqrt(np.diag(usual.covariance))
     scaling = np.diag([1 / spread if spread > _NOISE else 0.0 for spread in spreads])
+    if not scaling.any():
+        # All addresses are alike, and k-means cannot start from a single point.
+        return logs.selectExpr("address", "0 AS segment", f"{usual.count}L AS segment_size")
     standard = logs.selectExpr(
         "address",
         *(f"{centred_combination(FEATURE_COLUMNS, usual.mean, row)} AS {name}" for name, row in zip(FEATURE_COLUMNS, scaling)),

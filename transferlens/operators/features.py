@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transferlens.functions.time import transfer_date, transfer_hour
+from transferlens.functions.time import MS_PER_DAY, time_slot, transfer_hour
 from transferlens.functions.transfers import crosses_chains
 from transferlens.schema import FEATURE_COLUMNS
 
@@ -33,7 +33,7 @@ _FEATURES = {
     "recv_tx_count": _total("hashes", _WAS_PAID),
     "total_received": _total("amount", _WAS_PAID),
     "hour_entropy": _ENTROPY,
-    "active_days_count": _count("day", _SENT_ON_DAY),
+    "active_days_count": _count("slot", _SENT_ON_DAY),
     "counterparty_count_sent": _count("toAddress", _PAID),
     "counterparty_count_recv": _count("fromAddress", _WAS_PAID),
     "external_sent_tx_count": _total("external_hashes", _PAID),
@@ -72,24 +72,22 @@ def address_features(
 
 
 def _tallies(transfers: DataFrame, by: Sequence[str]) -> DataFrame:
-    sender = [*by, "fromAddress"]
-    details = ["toAddress", "day", "hour"]
-    rows = transfers.select(
-        *sender,
-        "toAddress",
-        transfer_date().alias("day"),
-        transfer_hour().alias("hour"),
-        F.expr("if(txhash IS NULL, 0, 1) AS hashes"),
-        F.expr("CAST(amount AS double) AS amount"),
-        crosses_chains().alias("external"),
+    # Grouping sets would say the same, but Spark does not share their shuffle with a subquery, and
+    # normalising the features reads them in one.
+    grains = transfers.withColumns(
+        {
+            "_day": time_slot(MS_PER_DAY),
+            "_hour": transfer_hour(),
+            "_external": crosses_chains(),
+            "grain": F.expr(f"explode(array({_PAID}, {_SENT_ON_DAY}, {_SENT_IN_HOUR}))"),
+        }
     )
-    grain = f"""CASE WHEN grouping(toAddress) = 0 THEN {_PAID}
-                     WHEN grouping(day) = 0 THEN {_SENT_ON_DAY} ELSE {_SENT_IN_HOUR} END"""
-    return rows.groupingSets([[*sender, detail] for detail in details], *sender, *details).agg(
-        F.expr(f"{grain} AS grain"),
+    receiver = F.expr(f"if(grain = {_PAID}, toAddress, NULL) AS toAddress")
+    slot = F.expr(f"CASE grain WHEN {_SENT_ON_DAY} THEN _day WHEN {_SENT_IN_HOUR} THEN _hour END AS slot")
+    return grains.groupBy(*by, "fromAddress", "grain", receiver, slot).agg(
         F.expr("count(*) AS rows"),
-        F.expr("sum(hashes) AS hashes"),
-        F.expr("sum(amount) AS amount"),
-        F.expr("sum(if(external, hashes, 0)) AS external_hashes"),
-        F.expr("sum(if(external, amount, 0D)) AS external_amount"),
+        F.expr("count(txhash) AS hashes"),
+        F.expr("sum(CAST(amount AS double)) AS amount"),
+        F.expr("count(if(_external, txhash, NULL)) AS external_hashes"),
+        F.expr("sum(if(_external, amount, 0D)) AS external_amount"),
     )

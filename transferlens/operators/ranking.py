@@ -59,12 +59,14 @@ def node_score_records(scores: DataFrame) -> DataFrame:
     return scores.select(*NODE_COLUMNS)
 
 
-def find_leaders(
-    transfers: DataFrame, weights: Weights = DEFAULT_WEIGHTS, top_n: int = DEFAULT_TOP_N
-) -> DataFrame:
-    """The best addresses with ``rank`` and public fields, computed once and ready to be joined."""
-    best = top_nodes(score_transfers(transfers, weights), top_n)
-    return broadcast_if_small(best.select("rank", *NODE_COLUMNS))
+def best_nodes(transfers: DataFrame, weights: Weights = DEFAULT_WEIGHTS, top_n: int = DEFAULT_TOP_N) -> DataFrame:
+    """The best addresses of ``transfers`` with their ``rank`` and public fields."""
+    return top_nodes(node_score_records(score_transfers(transfers, weights)), top_n).select("rank", *NODE_COLUMNS)
+
+
+def find_leaders(transfers: DataFrame, weights: Weights = DEFAULT_WEIGHTS, top_n: int = DEFAULT_TOP_N) -> DataFrame:
+    """The best addresses, computed now and only once, ready to be joined with large tables."""
+    return broadcast_if_small(best_nodes(transfers, weights, top_n), at_most=top_n)
 
 
 def related_transfers(transfers: DataFrame, nodes: DataFrame, limit: int = DEFAULT_ROW_LIMIT) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transferlens.jobs.analyses import publish_table
+from transferlens.jobs import analyses
 from transferlens.operators import behaviour, flows, similarity
 from transferlens.plans.sql_parts import RECORDS_SQL, WEEK_SQL
 from transferlens.runtime.scratch import scratch_path
-from transferlens.sources.tables import load_transfers
+from transferlens.sources.tables import load_transfers, table_path
 
 GRAPH_EDGES_SQL = """
     WITH edges AS (
@@ -21,7 +21,7 @@ GRAPH_EDGES_SQL = """
 
 def graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transfer graph, written as a table of weighted, directed edges and read back."""
-    return publish_table(flows.graph_edges(load_transfers(spark, data_dir)), scratch_path(spark, "edges")).rows
+    return analyses.graph_edges(spark, table_path(data_dir, "transfers"), scratch_path(spark, "edges")).rows
 
 
 CHAIN_FLOW_MATRIX_SQL = """

@@ -6,10 +6,9 @@ true size.
 
 import tempfile
 from dataclasses import dataclass
-from typing import Any
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from transferlens.runtime.files import OwnFolder
 
@@ -33,33 +32,31 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return OwnFolder(spark, shared_folder(spark), label).path
 
 
-@dataclass(frozen=True)
+@dataclass
 class Snapshot:
-    """A written intermediate table, with the aggregates that were measured while writing it."""
+    """A written intermediate table."""
 
     rows: DataFrame
-    metrics: dict[str, Any]
     folder: OwnFolder
 
-    @property
+    @cached_property
     def row_count(self) -> int:
-        return self.metrics["row_count"]
+        # Counted from the files. Observing the write instead would, on Spark 4.1, leave the session
+        # unable to apply MLlib models that carry a training summary.
+        return self.rows.count()
 
     def discard(self) -> None:
         """Free the storage early. Otherwise it is freed when the application ends."""
         self.folder.remove()
 
 
-def take_snapshot(rows: DataFrame, **metrics: Column) -> Snapshot:
-    """Write ``rows`` to the shared folder, computing the named aggregates in the same pass."""
+def take_snapshot(rows: DataFrame) -> Snapshot:
+    """Write ``rows`` to the shared folder."""
     spark = rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "snapshot")
-    measures = {"row_count": F.count("*"), **metrics}
-    observation = Observation()
-    observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-    observed.write.parquet(folder.path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.path)
     folder.remove_at_exit()
-    return Snapshot(spark.read.schema(rows.schema).parquet(folder.path), observation.get, folder)
+    return Snapshot(spark.read.schema(rows.schema).parquet(folder.path), folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

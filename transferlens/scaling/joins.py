@@ -13,14 +13,15 @@ BROADCAST_ROWS = 2_000_000
 BROADCAST_BYTES = 32 * 1024 * 1024
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
+def broadcast_if_small(table: DataFrame, at_most: int | None = None) -> DataFrame:
     """Write ``table``, and mark it for broadcast if its measured size allows.
 
     Knowing the size before the join starts spares the large side a shuffle. A table beyond the
     limits comes back unmarked and is joined by a shuffle, whose hot partitions Spark splits.
+    ``at_most`` is a known bound on the number of rows, which saves counting them.
     """
     snapshot = take_snapshot(table)
-    if snapshot.row_count <= BROADCAST_ROWS and snapshot.folder.size_bytes() <= BROADCAST_BYTES:
+    if snapshot.folder.size_bytes() <= BROADCAST_BYTES and (at_most or snapshot.row_count) <= BROADCAST_ROWS:
         return F.broadcast(snapshot.rows)
     return snapshot.rows
 

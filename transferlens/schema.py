@@ -46,7 +46,10 @@ REQUIRED_FIELDS = ("txhash", "fromAddress", "toAddress", "amount")
 
 # An input that lacks one of these columns altogether cannot be searched or ranked.
 CORE_COLUMNS = (*REQUIRED_FIELDS, "timestamp")
+
+# Chain searches and the cross-chain features need the chains as well.
 CHAIN_COLUMNS = ("fromChain", "toChain")
+ANALYSIS_COLUMNS = (*CORE_COLUMNS, *CHAIN_COLUMNS)
 
 # Versions of one transfer in a feed agree on these columns.
 IDENTITY_COLUMNS = ("txhash", "fromAddress", "toAddress")

@@ -8,7 +8,7 @@ Large files are still split over many tasks.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transferlens.functions import csv_text
@@ -20,7 +20,7 @@ from transferlens.schema import CORE_COLUMNS, TRANSFER_COLUMNS, MissingColumnsEr
 COLUMN_TYPES = ("int", "bigint", "double", "string")
 
 # A Unicode noncharacter. As the separator, it makes the CSV reader hand over whole lines.
-_NO_SEPARATOR = "﷐"
+_NO_SEPARATOR = chr(0xFDD0)
 
 
 @dataclass(frozen=True)
@@ -53,12 +53,8 @@ class CsvExports:
 
     def columns(self) -> DataFrame:
         """One row per header field: ``file_name``, ``position`` from 1 and ``column_name``."""
-        fields = F.posexplode(csv_text.raw_fields(F.col("line"))).alias("index", "field")
-        return self.headers.select("file_name", fields).select(
-            "file_name",
-            (F.col("index") + 1).alias("position"),
-            F.coalesce(csv_text.unquoted("field"), F.lit("")).alias("column_name"),
-        )
+        fields = F.posexplode(csv_text.split_fields(F.col("line"))).alias("index", "column_name")
+        return self.headers.select("file_name", fields).selectExpr("file_name", "index + 1 AS position", "column_name")
 
     def records(self, needed: Sequence[str] = ()) -> DataFrame:
         """Every non-blank line as a typed record, with its ``file_name`` and ``is_valid``.
@@ -73,31 +69,22 @@ class CsvExports:
         layouts = broadcast_if_small(self.columns().groupBy("file_name").agg(*positions))
         if needed:
             _require_columns(layouts, needed)
-        picked = (f"try_element_at(fields, `{name}`) AS `{name}`" for name in TRANSFER_COLUMNS)
-        texts = (
-            self._fields()
-            .join(layouts, "file_name")
-            .selectExpr("file_name", *picked)
-            .select("file_name", *(csv_text.unquoted(name).alias(name) for name in TRANSFER_COLUMNS))
-        )
+        picked = (f"nullif(try_element_at(fields, `{name}`), '') AS `{name}`" for name in TRANSFER_COLUMNS)
+        texts = self._fields().join(layouts, "file_name").selectExpr("file_name", *picked)
         return transfer_records(texts, keep=["file_name"])
 
     def inferred_schema(self) -> DataFrame:
         """Per header field, the narrowest type that fits all its values, and how many are missing."""
-        text = F.col("text")
-        whole = text.rlike(csv_text.WHOLE_NUMBER)
-        width = (
-            F.when(whole & text.try_cast("int").isNotNull(), COLUMN_TYPES.index("int"))
-            .when(whole & text.try_cast("bigint").isNotNull(), COLUMN_TYPES.index("bigint"))
-            .when(text.rlike(csv_text.DECIMAL_NUMBER) | (F.trim(text) == "NaN"), COLUMN_TYPES.index("double"))
-            .when(text.isNotNull(), COLUMN_TYPES.index("string"))
-        )
+        filled = F.col("text") != ""
         values = (
             self._fields()
-            .select("file_name", F.posexplode("fields").alias("index", "field"))
-            .withColumns({"position": F.col("index") + 1, "text": csv_text.unquoted("field")})
-            .groupBy("file_name", "position")
-            .agg(F.count("*").alias("lines"), F.count(text).alias("filled"), F.max(width).alias("width"))
+            .select("file_name", F.posexplode("fields").alias("index", "text"))
+            .groupBy("file_name", (F.col("index") + 1).alias("position"))
+            .agg(
+                F.count("*").alias("lines"),
+                F.count_if(filled).alias("filled"),
+                F.max(F.when(filled, _narrowest_type(F.col("text")))).alias("width"),
+            )
         )
         # Every line has a first field, so the most common position counts the file's records.
         record_count = F.expr("coalesce(max(lines) OVER (PARTITION BY file_name), 0)")
@@ -116,7 +103,19 @@ class CsvExports:
     def _fields(self) -> DataFrame:
         line = F.col("line")
         filled = self.lines.where(~csv_text.is_blank(line))
-        return filled.select("file_name", csv_text.raw_fields(line).alias("fields"))
+        return filled.select("file_name", csv_text.split_fields(line).alias("fields"))
+
+
+def _narrowest_type(text: Column) -> Column:
+    """The index in ``COLUMN_TYPES`` of the first type that fits a value."""
+    integer, long, double, string = range(len(COLUMN_TYPES))
+    whole = text.try_cast("bigint")
+    return (
+        F.when(~text.rlike(csv_text.DECIMAL_NUMBER), F.when(F.trim(text) == "NaN", double).otherwise(string))
+        .when(~text.rlike(csv_text.WHOLE_NUMBER) | whole.isNull(), double)
+        .when(whole.between(-(2**31), 2**31 - 1), integer)
+        .otherwise(long)
+    )
 
 
 def _require_columns(layouts: DataFrame, needed: Sequence[str]) -> None:

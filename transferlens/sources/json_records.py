@@ -1,22 +1,25 @@
 """Results as folders of JSON files, one object per line, written by the executors."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from transferlens.sources.versions import Change, VersionedFolder
 
 
-class Export(NamedTuple):
-    """A written export: its rows as read back, their number and the folder that holds the files."""
+@dataclass(frozen=True)
+class Export:
+    """A written export: its rows as read back, and the folder that holds the files."""
 
     rows: DataFrame
-    row_count: int
     path: str
 
+    def count(self) -> int:
+        """The number of records, counted as lines without parsing them."""
+        return self.rows.sparkSession.read.text(self.path).count()
+
 
 def records_export(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Export:
     """Write ``rows`` as JSON records that keep their null fields, replacing any earlier export.
@@ -24,11 +27,9 @@ def records_export(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     The earlier export stays current until the new one is complete.
     """
     spark = rows.sparkSession
-    written = Observation()
     with VersionedFolder(spark, path).commit(Change.FULL) as folder:
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.partitionBy(*partition_by).json(folder.path, ignoreNullFields=False)
-    return Export(read_records(spark, path, rows.schema), written.get["rows"], folder.path)
+        rows.write.partitionBy(*partition_by).json(folder.path, ignoreNullFields=False)
+    return Export(read_records(spark, path, rows.schema), folder.path)
 
 
 def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transferlens.operators.records import conform
 from transferlens.runtime import files
-from transferlens.schema import CHAIN_COLUMNS, CORE_COLUMNS, TABLE_SCHEMAS
+from transferlens.schema import ANALYSIS_COLUMNS, CORE_COLUMNS, TABLE_SCHEMAS
 from transferlens.sources.csv_exports import CsvExports, csv_scan
 from transferlens.sources.stored_tables import DatedTable
 
@@ -62,7 +62,7 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def load_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transfer records of a dataset folder, checked for the columns that the analyses need."""
-    return read_transfers(spark, table_path(data_dir, "transfers"), (*CORE_COLUMNS, *CHAIN_COLUMNS))
+    return read_transfers(spark, table_path(data_dir, "transfers"), ANALYSIS_COLUMNS)
 
 
 def load_exports(spark: SparkSession, data_dir: str) -> CsvExports:

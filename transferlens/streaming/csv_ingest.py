@@ -10,6 +10,7 @@ from transferlens.runtime.session import cached
 from transferlens.schema import LOADED_RECORD_SCHEMA, schema_of
 from transferlens.sources.csv_exports import CsvExports
 from transferlens.sources.stored_tables import DatedTable, PlainTable
+from transferlens.streaming.inputs import FILES_PER_BATCH, landed_files
 from transferlens.streaming.job import StreamJob
 
 ExportOpener = Callable[[DataFrame], CsvExports]
@@ -43,6 +44,9 @@ class CsvIngest(StreamJob):
         self.quarantine = PlainTable(spark, f"{self.folder}/quarantine", LOADED_RECORD_SCHEMA)
         self.ledger = PlainTable(spark, f"{self.folder}/ledger", LEDGER_SCHEMA)
 
+    def open_landing(self, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        return landed_files(self.spark, path, files_per_batch)
+
     def store(self, batch: DataFrame, tag: str) -> None:
         if self.ledger.newest(tag):
             return

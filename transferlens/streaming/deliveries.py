@@ -21,6 +21,7 @@ class FeedUpsert(UpsertJob):
     The state remembers withdrawals, so an older delivery that arrives later revives nothing.
     """
 
+    input_schema = FEED_SCHEMA
     keys = IDENTITY_COLUMNS
     schema = extended(TRANSFER_SCHEMA, delivery_id=LongType(), version_count=LongType())
 
@@ -48,6 +49,7 @@ class FeedUpsert(UpsertJob):
 class LateDeliveries(UpsertJob):
     """Keeps, per sending chain and hour of receipt, how far deliveries lag behind block time."""
 
+    input_schema = FEED_SCHEMA
     keys = ("fromChain", "hour_start_ms")
     schema = schema_of(
         fromChain=StringType(),

@@ -8,7 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from transferlens.runtime.session import scoped_settings, shuffle_partitions
+from transferlens.schema import TRANSFER_SCHEMA
 from transferlens.sources.stored_tables import KeyedTable
+from transferlens.streaming.inputs import FILES_PER_BATCH, parquet_stream
 
 # State grows with the stream, so it is kept in RocksDB, off the heap. A session's own values win.
 STATE_SETTINGS = {
@@ -26,12 +28,17 @@ class StreamJob(ABC):
     tagged with its batch, and a table that already has that tag is left alone.
     """
 
+    input_schema = TRANSFER_SCHEMA
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
 
+    def open_landing(self, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """The job's input stream over a folder in which files arrive."""
+        return parquet_stream(self.spark, path, self.input_schema, files_per_batch)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, whose output reaches ``store`` batch by batch."""
         return stream

@@ -47,15 +47,16 @@ class SenderSessions(UpsertJob):
                 F.count("*").alias("transfer_count"),
                 F.sum("amount").alias("total_value"),
             )
-            .select(*self.schema.names),
-            reach_from=F.min("first_timestamp") - SESSION_GAP_MS,
-            reach_until=F.max("last_timestamp") + SESSION_GAP_MS,
+            .select(*self.schema.names)
         )
+        earliest, latest = pieces.rows.selectExpr(
+            f"min(first_timestamp) - {SESSION_GAP_MS}", f"max(last_timestamp) + {SESSION_GAP_MS}"
+        ).first()
 
         def nearby(sessions: DataFrame) -> DataFrame:
             return (
-                sessions.where(F.col("last_timestamp") >= pieces.metrics["reach_from"])
-                .where(F.col("first_timestamp") <= pieces.metrics["reach_until"])
+                sessions.where(F.col("last_timestamp") >= earliest)
+                .where(F.col("first_timestamp") <= latest)
                 .join(pieces.rows, "fromAddress", "left_semi")
             )
 
@@ -101,14 +102,13 @@ class RoundTrips(UpsertJob):
         return stream.select(*self.keys).dropna().where("amount > 0 AND fromAddress != toAddress")
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        new = take_snapshot(
-            batch.distinct(),
-            reach_from=F.min("timestamp") - RETURN_HORIZON_MS,
-            reach_until=F.max("timestamp") + RETURN_HORIZON_MS,
-        )
+        new = take_snapshot(batch.distinct())
+        earliest, latest = new.rows.selectExpr(
+            f"min(timestamp) - {RETURN_HORIZON_MS}", f"max(timestamp) + {RETURN_HORIZON_MS}"
+        ).first()
 
         def nearby(moves: DataFrame) -> DataFrame:
-            close = moves.where(F.col("timestamp").between(new.metrics["reach_from"], new.metrics["reach_until"]))
+            close = moves.where(F.col("timestamp").between(earliest, latest))
             return close.join(_with_opposites(new.rows), list(self.route), "left_semi")
 
         moves = (
