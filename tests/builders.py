@@ -176,7 +176,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             for address in known + choose.choices(known, k=8)
         ],
         "token_prices": [
-            {"denom": choose.choice(["ux", "uy", ""]), "quoted_at": moment(), "price": choose.choice([None, 0.0, n / 4])}
-            for n in range(150)
+            {"denom": denom, "quoted_at": moment(), "price": choose.choice([None, 0.0, n / 4])}
+            for n, denom in enumerate(["ux", "uy", ""] * 50)
         ],
     }

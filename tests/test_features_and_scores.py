@@ -67,7 +67,8 @@ def test_ranking_of_the_worked_example(worked):
 
 
 def test_a_ranking_can_keep_whole_identifiers(worked):
-    nodes, related = ranking.rank_addresses(worked, end="2021-03-01", weights=Weights(0, 0, 1), top_n=1, prefix_len=None)
+    by_amount = Weights(0, 0, 1)
+    nodes, related = ranking.rank_addresses(worked, end="2021-03-01", weights=by_amount, top_n=1, prefix_len=None)
     assert [row.address for row in nodes.collect()] == ["cosmos.alice"]
     assert sorted(row.txhash for row in related.collect()) == ["AAAAA01", "AAAAA02", "AAAAA02"]
 
@@ -135,7 +136,8 @@ def test_features_equal_the_single_profiles_joined(spark):
         profiles.cross_chain_received,
     )
     tables = (part(transfers).withColumnsRenamed({"fromAddress": "address", "toAddress": "address"}) for part in parts)
-    joined = reduce(lambda left, right: left.join(right, "address", "left"), tables, profiles.address_universe(transfers))
+    addresses = profiles.address_universe(transfers)
+    joined = reduce(lambda left, right: left.join(right, "address", "left"), tables, addresses)
     assert_same_rows(address_features(transfers), joined.fillna(0).select("address", *FEATURE_COLUMNS))
 
 

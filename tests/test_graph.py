@@ -31,6 +31,11 @@ def tangled_transfers() -> list[dict]:
     return [transfer(*pair) for pair in pairs]
 
 
+def trail_along(addresses: list[str]) -> list[dict]:
+    """Transfers from each address to the next, one millisecond apart."""
+    return [transfer(*pair, timestamp=MONDAY + step) for step, pair in enumerate(itertools.pairwise(addresses))]
+
+
 @pytest.fixture(scope="module")
 def plain():
     return PlainGraph(tangled_transfers())
@@ -52,6 +57,13 @@ def sharded_hubs(monkeypatch):
     monkeypatch.setattr(messages, "FEWEST_EDGES_PER_TASK", 1)
 
 
+@pytest.fixture
+def early_pruning(monkeypatch):
+    """Sets settled edges aside after every snapshot, as happens late in a search of a large graph."""
+    monkeypatch.setattr(messages, "EDGES_WORTH_PRUNING", 0)
+    monkeypatch.setattr(messages, "RARE_CHANGES", 1.0)
+
+
 def keyed(rows) -> dict:
     return {row[0]: tuple(row[1:]) for row in rows.collect()}
 
@@ -62,7 +74,7 @@ def test_a_hub_is_sharded_and_still_reaches_all_its_receivers(graph, plain, shar
         assert adjacency.send(graph.vertices).count() == len(plain.weights)
 
 
-def test_circular_flow_groups(graph, plain):
+def test_circular_flow_groups(graph, plain, early_pruning):
     assert keyed(components.circular_flow_groups(graph)) == plain.circular_groups()
 
 
@@ -84,11 +96,25 @@ def test_trust_is_within_its_tolerance_and_zero_where_unreachable(graph, plain,
     assert {trust[address] for address, share in expected.items() if share == 0} == {0}
 
 
-def test_hops_from_leaders(graph, plain, leaders, sharded_hubs):
+def test_hops_from_leaders(graph, plain, leaders, sharded_hubs, early_pruning):
     offers = ((a, (hops, leader)) for leader in LEADERS for a, (hops, _) in plain.shortest_paths(leader).items())
     assert keyed(paths.hops_from_leaders(graph, leaders)) == dict(sorted(offers, reverse=True))
 
 
+def test_a_long_early_trail_overtakes_a_short_late_one(spark, early_pruning):
+    stops = ["source", *(f"x.{number}" for number in range(8)), "exchange"]
+    others = [
+        transfer("source", "exchange", timestamp=MONDAY + 100),
+        transfer("exchange", "same instant", timestamp=MONDAY + 8),
+        transfer("exchange", "beyond", timestamp=MONDAY + 9),
+        transfer("exchange", "beyond", timestamp=MONDAY + 101),
+        transfer("source", "too early", timestamp=MONDAY - 1),
+        transfer("source", "unfunded", amount=0.0),
+    ]
+    reached = dict(paths.trace_funds(frame(spark, trail_along(stops) + others), "source", "2024-01-08").collect())
+    assert reached == {address: MONDAY + step for step, address in enumerate([*stops[1:], "beyond"])}
+
+
 def test_betweenness_is_exact_when_every_sender_is_a_source(graph, plain):
     found = brokers.broker_addresses(graph, sources=len(plain.addresses)).select("address", "betweenness")
     assert dict(found.collect()) == pytest.approx(plain.betweenness())
@@ -102,7 +128,7 @@ def test_sampled_betweenness_finds_the_top_broker(graph, plain):
 
 def test_components_and_funding_roots_cross_a_long_path_in_few_steps(spark):
     names = [f"x.{number}" for number in random.Random(1).sample(range(10_000), 400)]
-    line = frame(spark, [transfer(*pair, timestamp=MONDAY + step) for step, pair in enumerate(itertools.pairwise(names))])
+    line = frame(spark, trail_along(names))
     grouped = components.address_components(AddressGraph.from_transfers(line))
     assert keyed(grouped) == dict.fromkeys(names, (min(names), len(names)))
     funded = zip(names, [None, *names], itertools.count())

@@ -122,9 +122,14 @@ def test_loading_again_after_a_stop_leaves_each_record_once(spark, awkward_data,
 
 
 def test_a_merge_rewrites_only_the_dates_it_changes_and_can_be_repeated(spark, tmp_path):
-    kept, withdrawn, moved = (transfer("x.a", "x.b", txhash=str(day), timestamp=MONDAY + day * MS_PER_DAY) for day in range(3))
-    nameless = delivery(4, MONDAY, transfer(None, "x.b"))
-    deliveries = [delivery(1, MONDAY, withdrawn, True), delivery(2, MONDAY, moved | {"timestamp": None}), nameless, nameless]
+    kept = transfer("x.a", "x.b", txhash="KEPT")
+    withdrawn = transfer("x.a", "x.b", txhash="WITHDRAWN", timestamp=MONDAY + MS_PER_DAY)
+    moved = transfer("x.a", "x.b", txhash="MOVED", timestamp=MONDAY + 2 * MS_PER_DAY)
+    deliveries = [
+        delivery(1, MONDAY, withdrawn, removed=True),
+        delivery(2, MONDAY, moved | {"timestamp": None}),
+        *[delivery(4, MONDAY, transfer(None, "x.b"))] * 2,
+    ]
     feed, output = frame(spark, deliveries, FEED_SCHEMA), str(tmp_path)
 
     storage.store_transfers(spark, frame(spark, [kept, kept, withdrawn, withdrawn, moved]), output)
@@ -132,8 +137,8 @@ def test_a_merge_rewrites_only_the_dates_it_changes_and_can_be_repeated(spark, t
         storage.merge_feed(spark, feed, output)
     assert read_transfers(spark, f"{output}/transfers").count() == 5
     for _ in range(2):
-        merged = storage.merge_feed(spark, feed, output).rows
-        assert sorted((row.txhash, row.timestamp) for row in merged.collect()) == [("0", MONDAY), ("0", MONDAY), ("2", None)]
+        merged = storage.merge_feed(spark, feed, output).rows.select("txhash", "timestamp")
+        assert sorted(merged.collect()) == [("KEPT", MONDAY), ("KEPT", MONDAY), ("MOVED", None)]
     assert len(list(tmp_path.glob("transfers/*/date=2024-01-08"))) == 1
     quarantine = KeyedTable(spark, f"{output}/feed_quarantine", FEED_SCHEMA, ["delivery_id"]).read()
     assert [row.delivery_id for row in quarantine.collect()] == [4]

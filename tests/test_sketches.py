@@ -82,7 +82,8 @@ def test_amount_quantiles(spark, data_dir):
 def test_hubs_are_found_among_more_addresses_than_the_sketch_tracks(spark):
     # Address n of the first fifty has 10 * n of the 300,000 rows; all other senders appear once.
     sender = "if(id % 100 < 50 AND id DIV 100 < 10 * (id % 100), string(id % 100), concat('once.', id))"
-    transfers = spark.range(0, 300_000, numPartitions=3).selectExpr(f"{sender} AS fromAddress", "string(NULL) AS toAddress")
+    numbers = spark.range(0, 300_000, numPartitions=3)
+    transfers = numbers.selectExpr(f"{sender} AS fromAddress", "string(NULL) AS toAddress")
     found = {int(row.address): row for row in sketches.approx_hub_addresses(transfers).collect()}
     assert set(range(30, 50)) <= found.keys() <= set(range(24, 50))
     for number, row in found.items():

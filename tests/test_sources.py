@@ -86,8 +86,8 @@ def test_a_catalog_table_is_read_by_name(spark):
 def test_json_records_keep_null_fields_and_a_rerun_replaces_them(spark, tmp_path):
     records_export(conform(frame(spark, awkward_transfers(20))), str(tmp_path))
     export = records_export(conform(frame(spark, [transfer("x.a", None)])), str(tmp_path))
-    (record,) = [json.loads(line) for part in Path(export.path).glob("*.json") for line in part.read_text().splitlines()]
-    assert record == transfer("x.a", None) | {"date": "2024-01-08"}
+    (line,) = [line for part in Path(export.path).glob("*.json") for line in part.read_text().splitlines()]
+    assert json.loads(line) == transfer("x.a", None) | {"date": "2024-01-08"}
     assert read_records(spark, str(tmp_path), export.rows.schema).count() == 1
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from transferlens.functions.scores import Weights
 from transferlens.functions.time import TICKS_PER_HOUR
-from transferlens.jobs import analyses, feature_store, rankings, searches, storage, streams
+from transferlens.jobs import analyses, feature_store, models, rankings, searches, storage, streams
 from transferlens.jobs.outcome import Outcome, log
 from transferlens.plans.catalog import PLANS
 from transferlens.runtime.session import build_session
@@ -47,6 +47,10 @@ JOBS = (
     storage.summarise_activity,
     feature_store.build_features,
     feature_store.refresh_features,
+    models.classify_bots,
+    models.classify_kinds,
+    models.forecast_senders,
+    models.forecast_payees,
     streams.stream,
 )
 
@@ -67,12 +71,13 @@ OPTIONS = {
     "lookups": {"help": "Parquet table of address lookups"},
     "rankings": {"help": "Parquet table of ranking requests"},
     "feed": {"help": "Parquet table of deliveries"},
+    "labels": {"help": "Parquet table of address labels"},
     "job": {"choices": sorted(streams.STREAM_JOBS), "help": "the streaming job to run"},
     "landing": {"help": "folder in which new files arrive"},
     "interval": {"help": "keep running, with a batch this often (such as '1 minute')"},
     "files_per_batch": {"type": int, "help": "most files to take in one batch"},
 }
-TABLE_OPTIONS = ("searches", "lookups", "rankings", "feed")
+TABLE_OPTIONS = ("searches", "lookups", "rankings", "feed", "labels")
 PUBLISHERS = {"json": analyses.publish_records, "parquet": analyses.publish_table}
 
 

@@ -79,5 +79,7 @@ def tier(score: ColumnOrName = "final_score", labels: Sequence[str] = TIER_LABEL
 
 
 def rank_key(score: ColumnOrName = "final_score") -> Column:
-    """The score as it is compared when ranking."""
-    return F.round(score, RANK_DECIMALS)
+    """The score as it is compared when ranking: rounded half up to ``RANK_DECIMALS`` places."""
+    # Spark's own rounding goes through decimal text, which costs more than computing the score.
+    scaled = as_column(score) * 10.0**RANK_DECIMALS
+    return F.when(F.abs(scaled) < 2.0**52, F.floor(scaled + 0.5) / 10.0**RANK_DECIMALS).otherwise(as_column(score))

@@ -61,16 +61,3 @@ def relabel(edges: DataFrame, names: DataFrame) -> DataFrame:
     for end in ("src", "dst"):
         renamed = attach(renamed, names.toDF(end, "_name"), [end]).drop(end).withColumnRenamed("_name", end)
     return renamed.select(*edges.columns)
-
-
-def follow_levels(ids: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """The final ``label`` of each ``id`` after successive mergers, each a table of ``id`` and ``label``.
-
-    An id that a level does not mention keeps its label. Levels shrink, so they are joined last first.
-    """
-    first, *earlier = reversed([ids.selectExpr("id", "id AS label"), *levels])
-    labels = first
-    for level in earlier:
-        merged = attach(level.select("id", "label"), labels.selectExpr("id AS label", "label AS later"), ["label"], "left")
-        labels = merged.selectExpr("id", "coalesce(later, label) AS label")
-    return labels

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transferlens.graph.address_graph import AddressGraph, both_ways, relabel
-from transferlens.graph.messages import adjacency, until_unchanged, with_loops
+from transferlens.graph.messages import adjacency, changes_at_most, iterate, with_loops
 from transferlens.runtime.scratch import materialize
 from transferlens.scaling.joins import attach
 
@@ -37,7 +37,7 @@ def address_core_numbers(graph: AddressGraph) -> DataFrame:
                 .selectExpr("dst AS id", "value", "value < before AS changed")
             )
 
-        cores = until_unchanged(degrees.toDF("id", "value"), step)
+        cores = iterate(degrees.toDF("id", "value"), step, changes_at_most(0.0))
     return graph.with_addresses(degrees.join(cores.selectExpr("id", "CAST(value AS int) AS core_number"), "id"))
 
 

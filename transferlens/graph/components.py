@@ -1,12 +1,13 @@
 """Groups of addresses that are connected by transfers, in any direction or in a circle."""
 
 import itertools
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transferlens.graph.address_graph import AddressGraph, follow_levels, relabel, undirected
-from transferlens.graph.messages import spread_minimum, with_loops
+from transferlens.graph.address_graph import AddressGraph, relabel, undirected
+from transferlens.graph.messages import spread_minimum
 from transferlens.runtime.scratch import Snapshot, materialize, take_snapshot
 from transferlens.scaling.joins import attach
 
@@ -19,18 +20,29 @@ def address_components(graph: AddressGraph) -> DataFrame:
     Analysis", 2020). It shrinks by a constant factor per level, even along a path of any length.
     """
     levels = []
-    links = take_snapshot(graph.links())
-    while links.row_count:
-        choices = links.rows.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (id, choice)")
-        first = F.expr(f"min_by(choice, xxhash64({len(levels)}, choice)) AS label")
-        levels.append(materialize(choices.groupBy("id").agg(first)))
-        contracted = take_snapshot(undirected(relabel(links.rows, levels[-1])))
-        links.discard()
-        links = contracted
-    labels = materialize(follow_levels(graph.vertices, levels))
+    links = graph.edges.select("src", "dst")
+    while not links.isEmpty():
+        choices = links.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (id, choice)")
+        chosen = choices.groupBy("id").agg(F.expr(f"min_by(choice, xxhash64({len(levels)}, choice)) AS label"))
+        # Following the choices a little further contracts more per level.
+        levels.append(materialize(_follow_labels([chosen] * 3)))
+        links = materialize(undirected(relabel(links, levels[-1])))
+    labels = materialize(_follow_labels([graph.vertices.selectExpr("id", "id AS label"), *levels]))
     return graph.named_groups(labels, "component", "component_size")
 
 
+def _follow_labels(levels: Sequence[DataFrame]) -> DataFrame:
+    """Look each ``id`` of the first table up in all tables in turn, its ``label`` being the next ``id``.
+
+    An id that a table does not mention keeps its label. Later tables are smaller and are joined first.
+    """
+    *earlier, labels = levels
+    for level in reversed(earlier):
+        onward = attach(level, labels.toDF("label", "later"), ["label"], "left")
+        labels = onward.selectExpr("id", "coalesce(later, label) AS label")
+    return labels
+
+
 def circular_flow_groups(graph: AddressGraph) -> DataFrame:
     """The strongly connected components of two or more addresses, within which tokens can circle.
 
@@ -70,8 +82,7 @@ def _lowest_marks(edges: DataFrame, attempt: int) -> DataFrame:
     """Search both directions at once: vertex v is 2v in the graph and 2v + 1 in its mirror image."""
     doubled = edges.selectExpr("stack(2, 2 * src, 2 * dst, 2 * dst + 1, 2 * src + 1) AS (src, dst)")
     ids = doubled.selectExpr("explode(array(src, dst)) AS id").distinct()
-    seeds = materialize(ids.selectExpr("id", f"xxhash64({attempt}, id DIV 2) AS value"))
-    lowest = spread_minimum(with_loops(doubled, seeds), seeds)
+    lowest = spread_minimum(doubled, ids.selectExpr("id", f"xxhash64({attempt}, id DIV 2) AS value"))
     marks = lowest.groupBy(F.expr("id DIV 2 AS id")).agg(
         F.expr("min(value) FILTER (WHERE id % 2 = 0) AS upstream"),
         F.expr("min(value) FILTER (WHERE id % 2 = 1) AS downstream"),

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from transferlens.functions.time import Day, day_start_ms
 from transferlens.graph.address_graph import AddressGraph
-from transferlens.graph.messages import spread_minimum, with_loops
+from transferlens.graph.messages import spread_minimum
+from transferlens.operators.records import both_ends
 from transferlens.operators.search import filter_date_from
 from transferlens.runtime.scratch import materialize, take_snapshot
 from transferlens.scaling.joins import attach
@@ -21,8 +22,7 @@ def hops_from_leaders(graph: AddressGraph, leaders: DataFrame) -> DataFrame:
     """
     numbered = leaders.select("address", F.row_number().over(Window.orderBy("address")).cast("long").alias("value"))
     seeds = graph.vertices.join(numbered, "address").select("id", "value")
-    edges = with_loops(graph.edges.select("src", "dst"), graph.vertices)
-    reached = spread_minimum(edges, seeds, f"value + {_HOP}").selectExpr(
+    reached = spread_minimum(graph.edges.select("src", "dst"), seeds, f"value + {_HOP}").selectExpr(
         "id", f"CAST(value DIV {_HOP} AS int) AS hops", f"value % {_HOP} AS leader"
     )
     named = attach(reached.join(graph.vertices, "id"), numbered.toDF("nearest_leader", "leader"), ["leader"])
@@ -42,27 +42,22 @@ def trace_funds(transfers: DataFrame, source: str, start: Day) -> DataFrame:
     )
     origin = moves.where(F.col("src") == source).limit(1)
     seed = origin.selectExpr("src AS id", f"{day_start_ms(start) - 1}L AS value")
-    reached = spread_minimum(with_loops(moves), seed, "if(timestamp > value, timestamp, NULL)")
+    reached = spread_minimum(moves, seed, "if(timestamp > value, timestamp, NULL)")
     return reached.where(F.col("id") != source).toDF("address", "first_reached_ms")
 
 
 def first_funders(transfers: DataFrame) -> DataFrame:
     """Each address's ``funder``: the sender of its earliest receipt, if that precedes all its sends."""
     counted_at = F.expr("min(if(fromAddress != toAddress, timestamp, NULL)) AS first_at")
-    ends = (
-        transfers.groupBy("fromAddress", "toAddress")
-        .agg(counted_at)
-        .selectExpr("first_at", "stack(2, fromAddress, NULL, toAddress, fromAddress) AS (address, payer)")
-    )
     firsts = (
-        ends.where("address IS NOT NULL")
+        both_ends(transfers.groupBy("fromAddress", "toAddress").agg(counted_at))
         .groupBy("address")
         .agg(
-            F.expr("min(first_at) FILTER (WHERE payer IS NULL) AS first_send"),
-            F.expr("min(struct(first_at, payer)) FILTER (WHERE payer IS NOT NULL AND first_at IS NOT NULL) AS receipt"),
+            F.expr("min(first_at) FILTER (WHERE outgoing) AS first_send"),
+            F.expr("min(struct(first_at, peer)) FILTER (WHERE NOT outgoing AND first_at IS NOT NULL) AS receipt"),
         )
     )
-    return firsts.selectExpr("address", "if(first_send <= receipt.first_at, NULL, receipt.payer) AS funder")
+    return firsts.selectExpr("address", "if(first_send <= receipt.first_at, NULL, receipt.peer) AS funder")
 
 
 def funding_roots(transfers: DataFrame) -> DataFrame:

@@ -1,10 +1,9 @@
-"""Jobs that publish reports, feature and score tables, and the quality of models."""
+"""Jobs that publish account reports and the tables of features, scores and edges."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from transferlens.functions.scores import DEFAULT_WEIGHTS, Weights
 from transferlens.jobs.outcome import Outcome, report
-from transferlens.learning.training import Predictions
 from transferlens.operators import accounts, features, flows, ranking, scoring
 from transferlens.schema import ANALYSIS_COLUMNS
 from transferlens.sources.json_records import records_export
@@ -72,10 +71,3 @@ def _features(spark: SparkSession, source: Source) -> DataFrame:
 def graph_edges(spark: SparkSession, source: Source, output: str) -> Outcome:
     """Publish the transfer graph as a table of weighted, directed edges."""
     return publish_table(flows.graph_edges(read_transfers(spark, source)), output, "the edges")
-
-
-def report_quality(predictions: Predictions, output: str) -> Outcome:
-    """Measure a model on its held-out data, and write the figures as one JSON record."""
-    export = records_export(predictions.quality, output)
-    figures = ", ".join(f"{name}={value}" for name, value in export.rows.first().asDict().items())
-    return report(predictions.rows, export.path, f"Held-out quality: {figures}")

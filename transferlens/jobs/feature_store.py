@@ -46,6 +46,8 @@ class FeatureStore:
 
     def refresh(self, additions: DataFrame) -> int:
         """Add the transfers, one per identity, that no earlier refresh has added. Returns their number."""
+        if not self.is_built():
+            raise FileNotFoundError(f"No feature store has been built in {self.path}")
         new = take_snapshot(self._not_listed(additions, self._applied))
         if new.row_count:
             self._applied.append(new.rows, self._update_tag())
@@ -56,7 +58,7 @@ class FeatureStore:
     def _add(self, transfers: DataFrame) -> None:
         tag = self._update_tag()
         self._sightings.append(self._not_listed(running.sightings(transfers).distinct(), self._sightings), tag)
-        increments = running.feature_totals(transfers, self._sightings.read_version(self._sightings.newest(tag)))
+        increments = running.feature_totals(transfers, self._sightings.read_versions([self._sightings.newest(tag)]))
         touched = address_universe(transfers)
         earlier = self._totals.read(lambda totals: totals.join(touched, "address", "left_semi"))
         self._totals.upsert(running.add_totals(earlier, increments) if self.is_built() else increments)
@@ -67,13 +69,13 @@ class FeatureStore:
     def _not_listed(self, rows: DataFrame, table: PlainTable) -> DataFrame:
         """The rows that no finished update has entered into ``table``."""
         finished = self._totals.next_number()
-        last_attempts = {int(version.tag): version.path for version in table.live_versions()}
-        paths = [path for update, path in last_attempts.items() if update < finished]
-        if not paths:
+        last_attempts = {int(version.tag): version for version in table.live_versions()}
+        versions = [version for update, version in last_attempts.items() if update < finished]
+        if not versions:
             return rows
         keys = table.schema.names
-        # The long list is first cut down to the keys asked for, so it is scanned but rarely shuffled.
-        listed = attach(table.spark.read.schema(table.schema).parquet(*paths), rows.select(*keys), keys, "left_semi")
+        # The long list is first cut down to the keys asked for, which spares it a shuffle when they are few.
+        listed = attach(table.read_versions(versions), rows.select(*keys), keys, "left_semi")
         return attach(rows, listed, keys, "left_anti")
 
 

@@ -10,11 +10,12 @@ from transferlens.learning.labels import agreed_labels
 from transferlens.learning.training import Predictions, binary_quality, class_probabilities
 from transferlens.operators.behaviour import pass_through_addresses
 from transferlens.operators.features import address_features
+from transferlens.operators.records import both_ends
 from transferlens.runtime.scratch import materialize
 from transferlens.schema import TRANSFER_KINDS
 
-# A forest keeps statistics for every class, so labels must be a small vocabulary.
-MAX_LABELS = 100
+# A forest keeps statistics for every class, so it predicts only this many of the most common labels.
+MAX_KINDS = 100
 
 # Aggregates taken once over an address's sends and once over its receipts; {only} picks the side.
 _HABITS = {
@@ -36,11 +37,10 @@ def behaviour_profile(transfers: DataFrame) -> DataFrame:
 
     A habit that cannot be measured, such as the sent amounts of an address that only receives, is -1.
     """
-    ends = transfers.selectExpr("amount", "type", "stack(2, fromAddress, true, toAddress, false) AS (address, sent)")
-    habits = ends.groupBy("address").agg(
+    habits = both_ends(transfers).groupBy("address").agg(
         *(
             F.expr(f"{habit.format(only=f'FILTER (WHERE {rows})')} AS {side}_{name}")
-            for side, rows in (("sent", "sent"), ("received", "NOT sent"))
+            for side, rows in (("sent", "outgoing"), ("received", "NOT outgoing"))
             for name, habit in _HABITS.items()
         )
     )
@@ -70,10 +70,9 @@ def address_kind_classifier(transfers: DataFrame, labels: DataFrame, holdout_fro
     measure quality.
     """
     addresses, columns = _split_profiles(transfers, labels, holdout_from)
-    vocabulary = addresses.where("split = 'train'").select("label").distinct().take(MAX_LABELS + 1)
-    if len(vocabulary) > MAX_LABELS:
-        raise ValueError(f"The training addresses have more than {MAX_LABELS} different labels")
-    kinds = F.lit(sorted(row.label for row in vocabulary) or [None]).cast("array<string>")
+    frequencies = addresses.where("split = 'train'").groupBy("label").count()
+    vocabulary = [row.label for row in frequencies.orderBy(F.desc("count"), "label").take(MAX_KINDS)]
+    kinds = F.lit(vocabulary or [None]).cast("array<string>")
 
     likeliest = F.expr("CAST(array_position(probabilities, array_max(probabilities)) AS int)")
     scored = _classify(addresses, columns, F.array_position(kinds, F.col("label")) - 1, max(len(vocabulary), 1))
@@ -101,5 +100,5 @@ def _split_profiles(transfers: DataFrame, labels: DataFrame, holdout_from: Day)
 
 
 def _classify(addresses: DataFrame, columns: Sequence[str], target: Column, class_count: int) -> DataFrame:
-    examples = addresses.where("split = 'train'").withColumn("target", target)
+    examples = addresses.where("split = 'train'").withColumn("target", target).where("target >= 0")
     return class_probabilities(examples, addresses, columns, class_count, max_depth=9, min_leaf=2)

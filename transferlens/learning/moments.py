@@ -1,32 +1,37 @@
 """Means and covariances of a few columns, and linear maps of those columns."""
 
-import itertools
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-class Moments(NamedTuple):
+@dataclass(frozen=True)
+class Moments:
     count: int
     mean: np.ndarray
     covariance: np.ndarray
 
+    @property
+    def spread(self) -> np.ndarray:
+        return np.sqrt(np.diag(self.covariance))
+
 
 def moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
     """The row count, means and population covariance of ``columns``; all 0 without rows.
 
-    Centring in a second pass keeps the covariance accurate and its aggregates plain averages.
+    Centring in a second pass keeps the covariance accurate.
     """
     count, *means = rows.selectExpr("count(*)", *(f"coalesce(avg({name}), 0D)" for name in columns)).first()
     centred = rows.selectExpr(*(f"{name} - ({mean!r}D) AS {name}" for name, mean in zip(columns, means)))
-    pairs = list(itertools.combinations_with_replacement(range(len(columns)), 2))
-    products = centred.selectExpr(*(f"sum({columns[i]} * {columns[j]})" for i, j in pairs)).first()
+    # One group per row of the matrix keeps the generated code small.
+    factors = centred.selectExpr("*", f"posexplode(array({', '.join(columns)})) AS (_row, _factor)")
+    products = factors.groupBy("_row").agg(*(F.expr(f"avg(_factor * {name})") for name in columns))
     covariance = np.zeros((len(columns), len(columns)))
-    if count:
-        for (i, j), product in zip(pairs, products):
-            covariance[i, j] = covariance[j, i] = product / count
+    for row, *values in products.collect():
+        covariance[row] = values
     return Moments(count, np.array(means), covariance)
 
 

@@ -90,17 +90,16 @@ def _most_paid_strangers(edges: DataFrame, popularity: DataFrame, proposals: int
 def _acquaintances(edges: DataFrame, blend: Blend) -> DataFrame:
     """Contributions to the ``affinity`` of pairs that are one or two steps apart.
 
-    A vertex has at most ``1 / CLOSE_SHARE`` close contacts and a hub has none, so two-step paths
-    stay proportional to the number of vertices.
+    A vertex has at most ``1 / CLOSE_SHARE`` close contacts, even if it is a hub, so the number of
+    two-step paths stays proportional to the number of vertices.
     """
     ties = both_ways(edges).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
     totals = both_ways(edges).groupBy("src").agg(F.sum("weight").alias("total"))
     steps = materialize(attach(ties, totals, ["src"]).selectExpr("src", "dst", "weight / total AS share"))
     from_senders = attach(steps, edges.select("src").distinct(), ["src"])
     is_close = F.col("share") >= CLOSE_SHARE
-    paths = attach(
-        from_senders.where(is_close).toDF("src", "via", "first"), steps.where(is_close).toDF("via", "dst", "second"), ["via"]
-    )
+    first_steps = from_senders.where(is_close).toDF("src", "via", "first")
+    paths = attach(first_steps, steps.where(is_close).toDF("via", "dst", "second"), ["via"])
     direct = from_senders.select("src", "dst", (F.col("share") * blend.paid_me).alias("affinity"))
     indirect = paths.select("src", "dst", (F.expr("first * second") * blend.mutual_contact).alias("affinity"))
     return direct.unionByName(indirect).where("src != dst")

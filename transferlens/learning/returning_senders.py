@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from transferlens.functions.time import Day, as_date
 from transferlens.learning.training import Predictions, binary_quality, class_probabilities
+from transferlens.operators.records import both_ends
 from transferlens.operators.search import filter_date_between, filter_date_until
 from transferlens.runtime.scratch import materialize
 from transferlens.schema import TRANSFER_KINDS
@@ -56,14 +57,13 @@ def next_week_senders(transfers: DataFrame, start: Day, days: int = HORIZON_DAYS
 
 
 def _daily_activity(history: DataFrame) -> DataFrame:
-    ends = history.selectExpr("date", "type", "stack(2, fromAddress, true, toAddress, false) AS (address, sent)")
     return (
-        ends.where("address IS NOT NULL")
+        both_ends(history)
         .groupBy("address", "date")
         .agg(
-            F.expr("count_if(sent) AS sends"),
-            F.expr("count_if(NOT sent) AS receipts"),
-            *(F.expr(f"count_if(sent AND type = '{kind}') AS {kind}_sends") for kind in TRANSFER_KINDS),
+            F.expr("count_if(outgoing) AS sends"),
+            F.expr("count_if(NOT outgoing) AS receipts"),
+            *(F.expr(f"count_if(outgoing AND type = '{kind}') AS {kind}_sends") for kind in TRANSFER_KINDS),
         )
     )
 

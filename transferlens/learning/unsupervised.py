@@ -4,7 +4,7 @@ Counts and amounts are heavy-tailed, so both work on ln(1 + x) of every feature.
 """
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +16,10 @@ from transferlens.scaling.joins import attach
 from transferlens.schema import FEATURE_COLUMNS
 
 SEGMENT_COUNT = 8
+MAX_STARTS = 5
+
+# Segments that leave at most this share of the variance within them need no further start.
+TIGHT_ENOUGH = 0.35
 
 # Added to each variance, so that constant or duplicated features cannot make the covariance singular.
 VARIANCE_FLOOR = 0.001
@@ -41,25 +45,30 @@ def address_anomalies(features: DataFrame) -> DataFrame:
     return logs.selectExpr("address", f"sqrt({' + '.join(squares)}) AS anomaly_score")
 
 
-def address_segments(features: DataFrame, segments: int = SEGMENT_COUNT, starts: int = 2) -> DataFrame:
-    """Each address's behavioural ``segment``, from the best of ``starts`` runs of k-means, and its size."""
+def address_segments(features: DataFrame, segments: int = SEGMENT_COUNT) -> DataFrame:
+    """Each address's behavioural ``segment``, found by k-means on standardised features, and its size."""
     logs, usual = _logged(features)
-    spreads = np.sqrt(np.diag(usual.covariance))
-    scaling = np.diag([1 / spread if spread > _NOISE else 0.0 for spread in spreads])
-    if not scaling.any():
+    varying = [
+        f"({name} - {mean!r}D) / {spread!r}D AS {name}"
+        for name, mean, spread in zip(FEATURE_COLUMNS, usual.mean.tolist(), usual.spread.tolist())
+        if spread > _NOISE
+    ]
+    if not varying:
         # All addresses are alike, and k-means cannot start from a single point.
         return logs.selectExpr("address", "0 AS segment", f"{usual.count}L AS segment_size")
-    standard = logs.selectExpr(
-        "address",
-        *(f"{centred_combination(FEATURE_COLUMNS, usual.mean, row)} AS {name}" for name, row in zip(FEATURE_COLUMNS, scaling)),
-    )
-    points = standard.select("address", feature_vector(FEATURE_COLUMNS).alias("features"))
-    with cached(points):
-        runs = (
-            KMeans(k=segments, predictionCol="segment", maxIter=30, tol=0.02, seed=SEED + start).fit(points)
-            for start in range(starts)
-        )
-        best = min(runs, key=lambda run: run.summary.trainingCost)
-        assigned = materialize(best.transform(points).drop("features"))
+    standard = logs.selectExpr("address", *varying)
+    with cached(standard.select("address", feature_vector(standard.columns[1:]).alias("features"))) as points:
+        model = _best_k_means(points, segments, total_variance=usual.count * len(varying))
+        assigned = materialize(model.transform(points).drop("features"))
     sizes = assigned.groupBy("segment").agg(F.count("*").alias("segment_size"))
     return attach(assigned, F.broadcast(sizes), ["segment"])
+
+
+def _best_k_means(points: DataFrame, segments: int, total_variance: float) -> KMeansModel:
+    """Start again from other centres only while the segments leave much of the variance unexplained."""
+    runs = []
+    for start in range(MAX_STARTS):
+        runs.append(KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.02, seed=SEED + start).fit(points))
+        if runs[-1].summary.trainingCost <= TIGHT_ENOUGH * total_variance:
+            break
+    return min(runs, key=lambda run: run.summary.trainingCost)

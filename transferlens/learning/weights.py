@@ -39,7 +39,7 @@ def _least_squares(sample: Moments) -> list[float | None]:
     """The slopes and the intercept that predict the last column from the others."""
     covariance, with_target = sample.covariance[:-1, :-1], sample.covariance[:-1, -1]
     undetermined = [None] * len(sample.mean)
-    spread = np.sqrt(np.diag(covariance))
+    spread = sample.spread[:-1]
     if np.any(spread <= _NOISE * np.abs(sample.mean[:-1])):
         return undetermined
     correlation = covariance / np.outer(spread, spread)

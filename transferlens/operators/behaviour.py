@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from transferlens.functions.time import MS_PER_DAY, MS_PER_HOUR, time_slot, transfer_week
 from transferlens.functions.transfers import all_present
+from transferlens.operators.records import both_ends
 from transferlens.scaling.joins import broadcast_if_small
 from transferlens.scaling.ordering import next_answer, running_total
 
@@ -94,12 +95,8 @@ def pass_through_addresses(transfers: DataFrame, horizon_ms: int = FORWARDING_HO
     A receipt is held until the address next sends that token. Amounts play no role.
     """
     moves = transfers.where(all_present("denom", "timestamp") & F.expr("fromAddress != toAddress"))
-    instants = (
-        moves.selectExpr("denom", "timestamp", "stack(2, toAddress, false, fromAddress, true) AS (address, sends)")
-        .groupBy("address", "denom", "timestamp", "sends")
-        .agg(F.count("*").alias("rows"))
-    )
-    receipts = next_answer(instants, ["address", "denom"], F.col("sends"), horizon_ms)
+    instants = both_ends(moves).groupBy("address", "denom", "timestamp", "outgoing").agg(F.count("*").alias("rows"))
+    receipts = next_answer(instants, ["address", "denom"], F.col("outgoing"), horizon_ms)
     totals = receipts.groupBy("address").agg(
         F.expr("sum(rows) AS receipt_count"),
         F.expr("sum(rows) FILTER (WHERE answered_at IS NOT NULL) AS forwarded_count"),

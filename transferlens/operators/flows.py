@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from transferlens.functions.time import transfer_date
 from transferlens.functions.transfers import all_present
+from transferlens.operators.records import both_ends
 from transferlens.operators.search import filter_cross_chain
 from transferlens.runtime.scratch import materialize
 from transferlens.scaling.ordering import running_total
@@ -96,16 +97,10 @@ def running_net_flow(transfers: DataFrame) -> DataFrame:
     Balances start from zero and may be negative. Amounts are booked to six decimals and added exactly.
     """
     booked = transfers.where(all_present("denom", "timestamp") & (F.col("amount") < LARGEST_BOOKED_AMOUNT))
-    entries = booked.withColumn("amount", F.col("amount").cast("decimal(26,6)")).selectExpr(
-        "denom",
-        "timestamp",
-        "amount",
-        "stack(2, toAddress, true, fromAddress, false) AS (address, incoming)",
-    )
     instants = (
-        entries.where("address IS NOT NULL")
+        both_ends(booked.withColumn("amount", F.col("amount").cast("decimal(26,6)")))
         .groupBy("address", "denom", "timestamp")
-        .agg(F.expr("sum(if(incoming, amount, 0)) AS received"), F.expr("sum(if(incoming, 0, amount)) AS sent"))
+        .agg(F.expr("sum(if(outgoing, 0, amount)) AS received"), F.expr("sum(if(outgoing, amount, 0)) AS sent"))
     )
     balances = running_total(instants, ["address", "denom"], ["timestamp"], F.expr("received - sent"))
     return balances.selectExpr(

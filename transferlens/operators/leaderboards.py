@@ -17,7 +17,8 @@ from transferlens.functions.scores import (
 )
 from transferlens.functions.time import transfer_date, transfer_week
 from transferlens.operators.ranking import DEFAULT_TOP_N, top_nodes
-from transferlens.operators.scoring import score_transfers
+from transferlens.operators.running_features import rolling_features
+from transferlens.operators.scoring import score_addresses, score_transfers
 from transferlens.runtime.scratch import materialize
 from transferlens.scaling.joins import attach
 from transferlens.scaling.ordering import running_total
@@ -46,12 +47,9 @@ def rolling_top_nodes(
     transfers: DataFrame, days: int = 7, weights: Weights = DEFAULT_WEIGHTS, top_n: int = DEFAULT_TOP_N
 ) -> DataFrame:
     """For every date with a transfer, the best addresses of the ``days`` calendar days ending then."""
-    dated = transfers.where("timestamp IS NOT NULL")
-    spans = dated.withColumn("_ahead", F.explode(F.lit(list(range(days))))).withColumn(
-        "end_date", F.date_add(transfer_date(), F.col("_ahead"))
-    )
-    best = top_nodes(score_transfers(spans, weights, ["end_date"]), top_n, ["end_date"])
-    end_dates = dated.select(transfer_date().alias("end_date")).distinct()
+    features = materialize(rolling_features(transfers, days))
+    best = top_nodes(score_addresses(features, weights, ["end_date"]), top_n, ["end_date"])
+    end_dates = transfers.select(transfer_date().alias("end_date")).distinct()
     return _only_in(best, end_dates).select("end_date", "rank", "address", "final_score")
 
 

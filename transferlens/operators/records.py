@@ -56,3 +56,12 @@ def transfer_records(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def with_date(transfers: DataFrame) -> DataFrame:
     """Add the UTC day as ``date``, unless the table already carries it."""
     return transfers if "date" in transfers.columns else transfers.withColumn("date", transfer_date())
+
+
+def both_ends(transfers: DataFrame) -> DataFrame:
+    """A transfer as seen from each known end: its ``address``, the ``peer`` and whether it is ``outgoing``."""
+    sides = transfers.selectExpr("*", "explode(array(true, false)) AS outgoing")
+    ends = sides.selectExpr(
+        "*", "if(outgoing, fromAddress, toAddress) AS address", "if(outgoing, toAddress, fromAddress) AS peer"
+    )
+    return ends.where("address IS NOT NULL")

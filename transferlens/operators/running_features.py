@@ -1,39 +1,47 @@
-"""Address features in a form that can be added up, for keeping them current without the history.
+"""Address features in a form that can be added up, to keep them current or to roll them over days.
 
 Counts and sums add up as they are. Entropy does not, so the totals keep one counter per hour of day.
 Distinct counts do not either, so they count *sightings* that are new: the first time a sender pays a
 receiver, and the first time it sends on a day.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
+from transferlens.functions.scores import SCORED_FEATURES
 from transferlens.functions.time import transfer_date, transfer_hour
 from transferlens.functions.transfers import crosses_chains
+from transferlens.operators.records import both_ends
 from transferlens.schema import FEATURE_COLUMNS, FEATURE_TYPES, schema_of
 
 _UNDATED_HOUR = 24
-_HOUR_COUNTERS = {f"sends_in_hour_{hour}": hour for hour in range(24)} | {"sends_undated": _UNDATED_HOUR}
+_NOT_A_SEND = -1
 
-_INCREMENTS = {
-    "sent_tx_count": "count_if(outgoing AND hashed)",
+_VOLUMES = {
+    "sent_tx_count": "count(if(outgoing, hashed, NULL))",
     "total_sent": "sum(if(outgoing, amount, 0D))",
-    "recv_tx_count": "count_if(NOT outgoing AND hashed)",
+    "recv_tx_count": "count(if(NOT outgoing, hashed, NULL))",
     "total_received": "sum(if(NOT outgoing, amount, 0D))",
-    "active_days_count": "count_if(sighting = 'day')",
-    "counterparty_count_sent": "count_if(sighting = 'receiver')",
-    "counterparty_count_recv": "count_if(sighting = 'sender')",
-    "external_sent_tx_count": "count_if(external AND outgoing AND hashed)",
+    "external_sent_tx_count": "count(if(external AND outgoing, hashed, NULL))",
     "external_sent_tx_amount": "sum(if(external AND outgoing, amount, 0D))",
-    "external_recv_tx_count": "count_if(external AND NOT outgoing AND hashed)",
+    "external_recv_tx_count": "count(if(external AND NOT outgoing, hashed, NULL))",
     "external_recv_tx_amount": "sum(if(external AND NOT outgoing, amount, 0D))",
-    **{name: f"count_if(outgoing AND hour = {hour})" for name, hour in _HOUR_COUNTERS.items()},
 }
+_HOURS = {
+    name: f"count(if(hour = {hour}, 1, NULL))"
+    for hour, name in enumerate([*(f"sends_in_hour_{hour}" for hour in range(_UNDATED_HOUR)), "sends_undated"])
+}
+_DISTINCT_COUNTS = {
+    "active_days_count": "count(new_day)",
+    "counterparty_count_sent": "count(new_receiver)",
+    "counterparty_count_recv": "count(new_sender)",
+}
+_TOTALS = _VOLUMES | _DISTINCT_COUNTS | _HOURS
 
-TOTALS_SCHEMA = schema_of(
-    address=StringType(), **{name: FEATURE_TYPES.get(name, LongType()) for name in _INCREMENTS}
-)
+TOTALS_SCHEMA = schema_of(address=StringType(), **{name: FEATURE_TYPES.get(name, LongType()) for name in _TOTALS})
 SIGHTING_SCHEMA = schema_of(fromAddress=StringType(), toAddress=StringType(), day=DateType())
 
 
@@ -46,37 +54,97 @@ def sightings(transfers: DataFrame) -> DataFrame:
 
 def feature_totals(transfers: DataFrame, new_sightings: DataFrame) -> DataFrame:
     """Totals per address from transfers and those of their sightings that occur for the first time."""
-    ends = transfers.select(
-        F.expr("txhash IS NOT NULL AS hashed"),
-        F.expr("coalesce(amount, 0D) AS amount"),
-        crosses_chains().alias("external"),
-        F.coalesce(transfer_hour(), F.lit(_UNDATED_HOUR)).alias("hour"),
-        F.expr("stack(2, fromAddress, true, toAddress, false) AS (address, outgoing)"),
-    )
-    firsts = new_sightings.selectExpr(
-        "stack(2, fromAddress, if(day IS NULL, 'receiver', 'day'), toAddress, 'sender') AS (address, sighting)"
-    )
-    return (
-        ends.unionByName(firsts, allowMissingColumns=True)
-        .where("address IS NOT NULL")
-        .groupBy("address")
-        .agg(*(F.expr(f"{increment} AS {name}") for name, increment in _INCREMENTS.items()))
+    firsts = both_ends(new_sightings).selectExpr(
+        "address",
+        "day AS new_day",
+        "if(outgoing AND peer IS NOT NULL, 1, NULL) AS new_receiver",
+        "if(NOT outgoing, 1, NULL) AS new_sender",
     )
+    events = _ends(transfers).unionByName(firsts, allowMissingColumns=True)
+    return events.groupBy("address").agg(*_named(_TOTALS))
 
 
 def add_totals(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    return earlier.unionByName(later).groupBy("address").agg(*(F.expr(f"sum({n}) AS {n}") for n in _INCREMENTS))
+    """The totals of two sets of transfers together."""
+    return earlier.unionByName(later).groupBy("address").agg(*_sums(_TOTALS))
 
 
 def features_from_totals(totals: DataFrame) -> DataFrame:
     """The twelve features, equal to those computed from all the transfers at once."""
-    entropy = "aggregate(hours, 0D, (bits, rows) -> bits + rows / sends * log2(sends / rows))"
+    return _with_entropy(totals).select("address", *FEATURE_COLUMNS)
+
+
+def rolling_features(transfers: DataFrame, days: int) -> DataFrame:
+    """The scored features of each address over the ``days`` days up to each ``end_date``.
+
+    An address's features change only when one of its active days enters or leaves the span. They are
+    computed at those dates, in a window of at most two rows per calendar day, and hold until the next.
+    """
+    daily = _daily_totals(transfers, days)
+    counters = [*_VOLUMES, *_HOURS, "active_days_count"]
+    turning_points = daily.selectExpr("*", "explode(array(true, false)) AS enters").selectExpr(
+        "address",
+        f"unix_date(day) + if(enters, 0, {days}) AS day",
+        "if(enters, 1, -1) AS days_change",
+        "if(enters, gained_receivers, -lost_receivers) AS receivers_change",
+        *(f"if(enters, {name}, 0) AS {name}" for name in counters),
+    )
+    so_far = "PARTITION BY address ORDER BY day"
+    totals = turning_points.selectExpr(
+        "address",
+        "day",
+        f"lead(day) OVER ({so_far}) AS next_day",
+        f"sum(days_change) OVER ({so_far}) AS days_in_span",
+        f"sum(receivers_change) OVER ({so_far}) AS counterparty_count_sent",
+        *(f"sum({name}) OVER ({so_far} RANGE {days - 1} PRECEDING) AS {name}" for name in counters),
+    )
     return (
-        totals.selectExpr(
-            "*",
-            f"filter(array({', '.join(_HOUR_COUNTERS)}), rows -> rows > 0) AS hours",
-            f"{' + '.join(_HOUR_COUNTERS)} AS sends",
-        )
-        .withColumn("hour_entropy", F.expr(entropy))
-        .select("address", *FEATURE_COLUMNS)
+        _with_entropy(totals.where("days_in_span > 0 AND day < next_day"))
+        .selectExpr("explode(sequence(day, next_day - 1)) AS end_day", "address", *SCORED_FEATURES)
+        .selectExpr("date_from_unix_date(end_day) AS end_date", "address", *SCORED_FEATURES)
     )
+
+
+def _daily_totals(transfers: DataFrame, days: int) -> DataFrame:
+    """Totals per address and day, with the receivers that it paid on none of the nearby days before or after."""
+    dated = transfers.where("timestamp IS NOT NULL").withColumn("day", transfer_date())
+    same_pair = Window.partitionBy("fromAddress", "toAddress").orderBy("day")
+    payments = dated.select("fromAddress", "toAddress", "day").dropna().distinct()
+    repeats = payments.select(
+        F.col("fromAddress").alias("address"),
+        "day",
+        (F.datediff("day", F.lag("day").over(same_pair)) < days).eqNullSafe(True).alias("paid_before"),
+        (F.datediff(F.lead("day").over(same_pair), "day") < days).eqNullSafe(True).alias("paid_again"),
+    )
+    distinct_counts = {
+        "active_days_count": "max(if(outgoing, 1, 0))",
+        "gained_receivers": "count_if(NOT paid_before)",
+        "lost_receivers": "count_if(NOT paid_again)",
+    }
+    events = _ends(dated).unionByName(repeats, allowMissingColumns=True)
+    return events.groupBy("address", "day").agg(*_named(_VOLUMES | _HOURS | distinct_counts))
+
+
+def _ends(transfers: DataFrame) -> DataFrame:
+    sending_hour = F.coalesce(transfer_hour(), F.lit(_UNDATED_HOUR))
+    return both_ends(transfers).withColumns(
+        {
+            "hashed": F.expr("if(txhash IS NULL, NULL, 1)"),
+            "amount": F.expr("coalesce(amount, 0D)"),
+            "external": crosses_chains(),
+            "hour": F.when(F.col("outgoing"), sending_hour).otherwise(_NOT_A_SEND),
+        }
+    )
+
+
+def _with_entropy(totals: DataFrame) -> DataFrame:
+    bits = " + ".join(f"if({rows} = 0, 0D, {rows} / sends * log2(sends / {rows}))" for rows in _HOURS)
+    return totals.withColumn("sends", F.expr(" + ".join(_HOURS))).withColumn("hour_entropy", F.expr(bits))
+
+
+def _named(aggregates: Mapping[str, str]) -> list[Column]:
+    return [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
+
+
+def _sums(columns: Iterable[str]) -> list[Column]:
+    return _named({name: f"sum({name})" for name in columns})

@@ -8,6 +8,7 @@ from pyspark.sql.types import BinaryType, DateType, StringType
 
 from transferlens.functions.time import Day, as_date
 from transferlens.operators.flows import chain_ends
+from transferlens.operators.records import both_ends
 from transferlens.scaling.joins import attach
 from transferlens.schema import schema_of
 
@@ -21,6 +22,7 @@ REACH_PRECISION = 11
 QUANTILE_ACCURACY = 5_000
 
 HUB_SHARE = 0.001
+MERGE_GROUPS = 256
 
 ACTIVITY_SPANS = {"active_day": 1, "active_week": 7, "active_month": 30}
 ACTIVITY_SKETCH_SCHEMA = schema_of(chain=StringType(), date=DateType(), sketch=BinaryType())
@@ -33,11 +35,8 @@ def _sketch(address: str, precision: int, condition: str = "true") -> str:
 
 def approx_counterparties(transfers: DataFrame, precision: int = COUNTERPARTY_PRECISION) -> DataFrame:
     """Estimated distinct receivers, senders and both per address, in one shuffle of sketches."""
-    ends = transfers.selectExpr(
-        "stack(2, fromAddress, toAddress, true, toAddress, fromAddress, false) AS (address, peer, outgoing)"
-    )
     sketches = (
-        ends.where("address IS NOT NULL")
+        both_ends(transfers)
         .groupBy("address")
         .agg(
             F.expr(_sketch("peer", precision, "outgoing")).alias("receivers"),
@@ -98,12 +97,10 @@ def approx_hub_addresses(transfers: DataFrame, share: float = HUB_SHARE) -> Data
     # A sketch that tracks m items errs by at most 2.625 / m of the rows.
     tracked = math.ceil(27 / share)
     listed = math.ceil(1 / (0.8 * share))
-    ends = transfers.selectExpr("stack(2, 'sender', fromAddress, 'receiver', toAddress) AS (role, address)")
+    ends = both_ends(transfers).selectExpr("if(outgoing, 'sender', 'receiver') AS role", "address")
     # Sketches are merged in two levels so that no task has to read one from every other task.
-    partial = (
-        ends.where("address IS NOT NULL")
-        .groupBy("role", (F.spark_partition_id() % 256).alias("merge_group"))
-        .agg(F.expr(f"approx_top_k_accumulate(address, {tracked}) AS sketch"), F.count("*").alias("rows"))
+    partial = ends.groupBy("role", (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")).agg(
+        F.expr(f"approx_top_k_accumulate(address, {tracked}) AS sketch"), F.count("*").alias("rows")
     )
     merged = partial.groupBy("role").agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("rows").alias("role_rows")

@@ -4,30 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transferlens.functions.time import Day
 from transferlens.graph.address_graph import AddressGraph
-from transferlens.jobs.analyses import report_quality
-from transferlens.learning import classifiers, embeddings, new_payees, returning_senders, unsupervised, weights
-from transferlens.learning.training import Predictions
+from transferlens.jobs import models
+from transferlens.learning import embeddings, unsupervised, weights
 from transferlens.operators.features import address_features
 from transferlens.operators.scoring import score_transfers
 from transferlens.plans.standing import FOCUS_ADDRESS, FORECAST_START, HOLDOUT_FROM
-from transferlens.runtime.scratch import scratch_path
-from transferlens.sources.tables import load_table, load_transfers
-
-
-def _reported(spark: SparkSession, predictions: Predictions) -> DataFrame:
-    return report_quality(predictions, scratch_path(spark, "quality")).rows
+from transferlens.runtime.scratch import materialize, scratch_path
+from transferlens.sources.tables import load_table, load_transfers, table_path
 
 
 def bot_classifier(spark: SparkSession, data_dir: str, *, holdout_from: Day = HOLDOUT_FROM) -> DataFrame:
     """How likely each address is a bot, learned from analysts' labels."""
-    transfers, labels = load_transfers(spark, data_dir), load_table(spark, data_dir, "address_labels")
-    return _reported(spark, classifiers.bot_classifier(transfers, labels, holdout_from))
+    source, labels = table_path(data_dir, "transfers"), load_table(spark, data_dir, "address_labels")
+    return models.classify_bots(spark, source, scratch_path(spark, "bots"), labels, holdout_from).rows
 
 
 def address_kind_classifier(spark: SparkSession, data_dir: str, *, holdout_from: Day = HOLDOUT_FROM) -> DataFrame:
     """What kind of owner stands behind each address, learned from analysts' labels."""
-    transfers, labels = load_transfers(spark, data_dir), load_table(spark, data_dir, "address_labels")
-    return _reported(spark, classifiers.address_kind_classifier(transfers, labels, holdout_from))
+    source, labels = table_path(data_dir, "transfers"), load_table(spark, data_dir, "address_labels")
+    return models.classify_kinds(spark, source, scratch_path(spark, "kinds"), labels, holdout_from).rows
 
 
 def fit_score_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,12 +43,12 @@ def address_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_week_senders(spark: SparkSession, data_dir: str, *, start: Day = FORECAST_START) -> DataFrame:
     """The chance that each sender sends again in the coming week."""
-    return _reported(spark, returning_senders.next_week_senders(load_transfers(spark, data_dir), start))
+    return models.forecast_senders(spark, table_path(data_dir, "transfers"), scratch_path(spark, "senders"), start).rows
 
 
 def next_counterparties(spark: SparkSession, data_dir: str, *, start: Day = FORECAST_START) -> DataFrame:
     """The ten addresses that each sender is most likely to pay for the first time."""
-    return _reported(spark, new_payees.next_counterparties(load_transfers(spark, data_dir), start))
+    return models.forecast_payees(spark, table_path(data_dir, "transfers"), scratch_path(spark, "payees"), start).rows
 
 
 def address_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,4 +58,4 @@ def address_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_addresses(spark: SparkSession, data_dir: str, *, address: str = FOCUS_ADDRESS) -> DataFrame:
     """The ten addresses whose place in the transfer graph is most like that of one address."""
-    return embeddings.nearest_addresses(address_embeddings(spark, data_dir), address)
+    return embeddings.nearest_addresses(materialize(address_embeddings(spark, data_dir)), address)

@@ -20,7 +20,7 @@ from transferlens.sources.tables import load_exports, load_table, load_transfers
 _CSV_FIELDS = """(
     SELECT file_name, line_no,
            [nullif(trim(field, '"'), '') FOR field IN regexp_extract_all(',' || line, ',("[^"]*"|[^,]*)', 1)] AS fields
-    FROM transfer_csv_lines WHERE trim(line) <> '')"""
+    FROM transfer_csv_lines WHERE line_no = 1 OR trim(line) <> '')"""
 _CSV_HEADERS = f"(SELECT file_name, fields AS header FROM {_CSV_FIELDS} WHERE line_no = 1)"
 _CSV_TEXTS = ", ".join(f"fields[list_position(header, '{name}')] AS {name}" for name in TRANSFER_COLUMNS)
 _WHOLE = "' *[+-]?[0-9]+ *'"

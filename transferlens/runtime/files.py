@@ -69,4 +69,6 @@ class OwnFolder:
 
     def remove_at_exit(self) -> None:
         system, location = _locate(self._spark, self.path)
+        # Only an existing path can be marked.
+        system.mkdirs(location)
         system.deleteOnExit(location)

@@ -5,6 +5,7 @@ true size.
 """
 
 import tempfile
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -28,8 +29,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return OwnFolder(spark, shared_folder(spark), label).path
+    """An unused path in the shared folder, for output that is needed only until the application ends."""
+    folder = OwnFolder(spark, shared_folder(spark), "scratch")
+    folder.remove_at_exit()
+    return f"{folder.path}/{label}"
 
 
 @dataclass
@@ -59,6 +62,12 @@ def take_snapshot(rows: DataFrame) -> Snapshot:
     return Snapshot(spark.read.schema(rows.schema).parquet(folder.path), folder)
 
 
+def read_together(snapshots: Sequence[Snapshot]) -> DataFrame:
+    """The rows of several snapshots that have one schema, in a single scan."""
+    first = snapshots[0].rows
+    return first.sparkSession.read.schema(first.schema).parquet(*(snapshot.folder.path for snapshot in snapshots))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as read back from the shared folder."""
     return take_snapshot(rows).rows

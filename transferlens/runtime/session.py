@@ -11,6 +11,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Iterative and streaming jobs run the same stages many times.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for each column expression dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -33,12 +33,11 @@ class PlainTable(VersionedFolder):
             self._write(rows, folder.path)
 
     def read(self) -> DataFrame:
-        paths = [version.path for version in self.live_versions()]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.read_versions(self.live_versions())
 
-    def read_version(self, version: Version) -> DataFrame:
-        """The rows that one version wrote."""
-        return self.spark.read.schema(self.schema).parquet(version.path)
+    def read_versions(self, versions: Iterable[Version]) -> DataFrame:
+        """The rows that the given versions wrote."""
+        return self.spark.read.schema(self.schema).parquet(*(version.path for version in versions))
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.select(*self.schema.names).write.parquet(path)

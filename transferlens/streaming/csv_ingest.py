@@ -55,7 +55,7 @@ class CsvIngest(StreamJob):
             for table, valid in ((self.transfers, True), (self.quarantine, False)):
                 if not table.newest(tag):
                     table.append(records.where(F.col("is_valid") == valid), tag)
-                written.append(table.read_version(table.newest(tag)).withColumn("is_valid", F.lit(valid)))
+                written.append(table.read_versions([table.newest(tag)]).withColumn("is_valid", F.lit(valid)))
         figures = DataFrame.unionByName(*written).groupBy("file_name").agg(
             F.expr("count_if(is_valid) AS valid_count"),
             F.expr("count_if(NOT is_valid) AS invalid_count"),

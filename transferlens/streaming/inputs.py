@@ -1,13 +1,14 @@
 """Streams over landing folders, replays of stored tables, and removal of repeats from a stream."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from transferlens.runtime.files import OwnFolder
-from transferlens.runtime.scratch import shared_folder
+from transferlens.runtime.scratch import scratch_path
 
 FILES_PER_BATCH = 1_000
 REPLAY_BATCHES = 3
@@ -32,10 +33,9 @@ def landed_files(spark: SparkSession, path: str, files_per_batch: int = FILES_PE
 def replay_rows(rows: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
     """``rows``, unchanged, as a stream of about ``batches`` batches."""
     spark = rows.sparkSession
-    folder = OwnFolder(spark, shared_folder(spark), "replay")
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder.path)
-    folder.remove_at_exit()
-    return _in_batches(spark, folder.path, rows.schema, batches)
+    path = scratch_path(spark, "replay")
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
+    return _in_batches(spark, path, rows.schema, batches)
 
 
 def replay_table(spark: SparkSession, path: str, schema: StructType, batches: int = REPLAY_BATCHES) -> DataFrame:
@@ -58,11 +58,10 @@ def first_occurrences(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     within each Arrow batch beforehand, so that a hot key does not flood one task.
     """
 
-    def thin_out(batches):
-        import pyarrow as pa
-
+    # A nested function is sent to the executors by value, so they need not have this package.
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(range(batch.num_rows), pa.int64()))
+            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(batch.num_rows)])
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].combine_chunks())
 

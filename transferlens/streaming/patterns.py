@@ -7,7 +7,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 from transferlens.functions.time import MS_PER_HOUR, MS_PER_MINUTE, time_slot
 from transferlens.functions.transfers import all_present, transfer_ends
 from transferlens.runtime.scratch import take_snapshot
-from transferlens.scaling.joins import attach, broadcast_if_small
+from transferlens.scaling.joins import broadcast_if_small
 from transferlens.scaling.ordering import next_answer
 from transferlens.schema import TRANSFER_TYPES, schema_of
 from transferlens.sources.stored_tables import PlainTable
@@ -149,7 +149,7 @@ class WatchedAddresses(StreamJob):
     def store(self, batch: DataFrame, tag: str) -> None:
         if self.alerts.newest(tag):
             return
-        direction = "CASE WHEN fromAddress = toAddress THEN 'self' WHEN fromAddress = watched_address THEN 'out' ELSE 'in' END"
+        direction = "if(fromAddress = toAddress, 'self', if(fromAddress = watched_address, 'out', 'in'))"
         alerts = (
             batch.withColumn("watched_address", F.explode(transfer_ends()))
             .join(self.watch_list, "watched_address")
