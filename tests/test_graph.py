@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tests.builders import MONDAY, frame, transfer
+from tests.comparison import final_plan
 from tests.plain_graph import PlainGraph
 from transferlens.graph import brokers, cohesion, communities, components, messages, paths, walks
 from transferlens.graph.address_graph import AddressGraph
@@ -74,6 +75,26 @@ def test_a_hub_is_sharded_and_still_reaches_all_its_receivers(graph, plain, shar
         assert adjacency.send(graph.vertices).count() == len(plain.weights)
 
 
+def test_sending_shuffles_the_values_but_not_the_edges(graph, sharded_hubs):
+    with messages.adjacency(graph.edges) as adjacency:
+        assert final_plan(adjacency.send(graph.vertices)).count("ENSURE_REQUIREMENTS") == 1
+
+
+def test_an_iteration_survives_the_loss_of_all_cached_blocks(spark, graph, plain):
+    def finished(state, steps):
+        for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+            blocks.unpersist(True)
+        return steps > messages.STEPS_PER_SNAPSHOT
+
+    with messages.adjacency(messages.with_loops(graph.edges, graph.vertices)) as adjacency:
+
+        def count_senders(state):
+            return adjacency.send(state).groupBy("dst").count().toDF("id", "senders")
+
+        counted = messages.iterate(graph.vertices, count_senders, finished)
+    assert sum(row.senders for row in counted.collect()) == len(plain.weights) + len(plain.addresses)
+
+
 def test_circular_flow_groups(graph, plain, early_pruning):
     assert keyed(components.circular_flow_groups(graph)) == plain.circular_groups()
 

@@ -18,5 +18,26 @@ def test_matches_its_sql_on_the_sample_dataset(spark, small_data, name):
     assert_matches_sql(PLANS[name].run(spark, small_data), PLANS[name].sql, small_data)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "address_communities",
+        "address_pagerank",
+        "address_segments",
+        "bot_classifier",
+        "merge_transfer_feed",
+        "search_requests_batch",
+        "stream_sender_sessions",
+        "top_nodes",
+    ],
+)
+def test_empty_tables_give_no_rows(spark, empty_data, name):
+    assert PLANS[name].run(spark, empty_data).isEmpty()
+
+
+def test_bounds_without_addresses_are_null_with_a_range_of_one(spark, empty_data):
+    assert {row[1:] for row in PLANS["feature_bounds"].run(spark, empty_data).collect()} == {(None, None, 1.0)}
+
+
 def test_every_query_is_documented():
     assert [name for name, plan in PLANS.items() if not plan.run.__doc__] == []

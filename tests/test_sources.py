@@ -20,7 +20,7 @@ from transferlens.runtime.session import scoped_settings
 from transferlens.schema import RECORD_COLUMNS, TABLE_SCHEMAS, MissingColumnsError, schema_of
 from transferlens.sources.csv_exports import CsvExports, csv_scan
 from transferlens.sources.json_records import read_records, records_export
-from transferlens.sources.stored_tables import DatedTable, KeyedTable
+from transferlens.sources.stored_tables import DatedTable, KeyedTable, PlainTable
 from transferlens.sources.tables import read_transfers
 from transferlens.sources.versions import Change, VersionedFolder
 
@@ -101,20 +101,31 @@ def test_an_unfinished_write_is_ignored_and_other_files_are_left_alone(spark, tm
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
-def test_a_dated_table_appends_replaces_and_empties_single_dates(spark, tmp_path):
+def test_a_dated_table_replaces_and_empties_single_dates(spark, tmp_path):
     def on_days(txhash, *days):
         times = (None if day is None else MONDAY + day * MS_PER_DAY for day in days)
         return conform(frame(spark, [transfer("x.a", "x.b", txhash=txhash, timestamp=time) for time in times]))
 
     table = DatedTable(spark, str(tmp_path))
     table.replace(on_days("OLD", 0, 1, 2, None))
-    table.append(on_days("MORE", 0, 1))
     table.replace_dates(on_days("NEW", 1), [dt.date(2024, 1, 9), dt.date(2024, 1, 10), None])
     stored = read_transfers(spark, str(tmp_path))
-    assert sorted((row.date.day, row.txhash) for row in stored.collect()) == [(8, "MORE"), (8, "OLD"), (9, "NEW")]
+    assert sorted((row.date.day, row.txhash) for row in stored.collect()) == [(8, "OLD"), (9, "NEW")]
     assert "PartitionFilters: [isnotnull(date" in final_plan(filter_date_from(stored, "2024-01-09"))
 
 
+def test_appended_transfers_are_read_whole_but_upserted_ones_are_refused(spark, tmp_path):
+    one = frame(spark, [transfer("x.a", "x.b")])
+    appended = PlainTable(spark, str(tmp_path / "appended"), one.schema)
+    appended.append(one)
+    appended.append(one)
+    assert read_transfers(spark, appended.path).count() == 2
+    upserted = KeyedTable(spark, str(tmp_path / "upserted"), one.schema, ["txhash"])
+    upserted.upsert(one)
+    with pytest.raises(ValueError, match="KeyedTable"):
+        read_transfers(spark, upserted.path)
+
+
 def test_a_keyed_table_compacts_and_removes_only_what_it_wrote(spark, tmp_path):
     def open_table():
         return KeyedTable(spark, str(tmp_path), schema_of(key=StringType(), value=LongType()), ["key"], max_patches=2)

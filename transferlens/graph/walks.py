@@ -31,12 +31,14 @@ def trust_spread(
 ) -> DataFrame:
     """Trust that flows from each ``address`` in ``leaders`` evenly to every receiver, and onwards.
 
-    It is exactly 0 where no leader's transfers lead. Absolute errors add up to at most ``tolerance``.
+    It is 0 only where no leader's transfers lead. Absolute errors add up to at most ``tolerance``.
     """
 
     def precise(state: DataFrame, _: int) -> bool:
-        (growth,) = state.selectExpr("coalesce(sum(arrived) / sum(visits), 0)").first()
-        return 2 * growth * damping / (1 - damping) <= tolerance
+        growth, newly_reached = state.selectExpr(
+            "coalesce(sum(arrived) / sum(visits), 0)", "count_if(arrived = visits AND visits > 0)"
+        ).first()
+        return not newly_reached and 2 * growth * damping / (1 - damping) <= tolerance
 
     starts = graph.vertices.join(leaders, "address", "left_semi")
     unweighted = graph.edges.withColumn("weight", F.lit(1))

@@ -31,7 +31,7 @@ def address_embeddings(
     vectors = graph.vertices.selectExpr(
         "id", *(f"xxhash64({SEED}, '{axis}', address) / pow(2, 63) AS {axis}" for axis in axes)
     )
-    with adjacency(attach(edges, influence, ["src"])) as neighbours:
+    with adjacency(attach(edges, influence, ["src"]), values_per_vertex=dimensions) as neighbours:
         for _ in range(epochs):
             for _ in range(steps_per_epoch):
                 sums = (F.expr(f"sum({axis} * influence) AS {axis}") for axis in axes)

@@ -9,7 +9,8 @@ from pyspark.sql.types import BinaryType, DateType, StringType
 from transferlens.functions.time import Day, as_date
 from transferlens.operators.flows import chain_ends
 from transferlens.operators.records import both_ends
-from transferlens.scaling.joins import attach
+from transferlens.runtime.scratch import materialize
+from transferlens.scaling.joins import fan_out_join
 from transferlens.schema import schema_of
 
 # A HyperLogLog sketch with 2**k registers errs by about 1.04 / sqrt(2**k), and is exact and far
@@ -23,6 +24,7 @@ QUANTILE_ACCURACY = 5_000
 
 HUB_SHARE = 0.001
 MERGE_GROUPS = 256
+SKETCH_COPIES_PER_TASK = 10_000
 
 ACTIVITY_SPANS = {"active_day": 1, "active_week": 7, "active_month": 30}
 ACTIVITY_SKETCH_SCHEMA = schema_of(chain=StringType(), date=DateType(), sketch=BinaryType())
@@ -117,11 +119,11 @@ def approx_two_hop_reach(transfers: DataFrame, precision: int = REACH_PRECISION)
     An intermediary hands each of its senders one sketch instead of a list of receivers, so the work
     grows with the number of edges and not with the number of two-hop paths.
     """
-    hops = transfers.selectExpr("fromAddress AS address", "toAddress AS receiver").dropna().distinct()
+    hops = materialize(transfers.selectExpr("fromAddress AS address", "toAddress AS receiver").dropna().distinct())
     onward = hops.groupBy("address").agg(F.expr(_sketch("receiver", precision))).toDF("receiver", "onward")
     both_hops = F.hll_union(F.expr(_sketch("receiver", precision)), F.hll_union_agg("onward"), True)
     return (
-        attach(hops, onward, ["receiver"], "left")
+        fan_out_join(hops, onward, "receiver", "address", SKETCH_COPIES_PER_TASK, "left")
         .groupBy("address")
         .agg(F.count("*").alias("direct_count"), F.hll_sketch_estimate(both_hops).alias("reach"))
         .withColumn("reach", F.greatest("reach", "direct_count"))

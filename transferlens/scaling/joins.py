@@ -47,14 +47,14 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
 def fan_out_join(
     rows: DataFrame, matches: DataFrame, key: str, spread_by: str, rows_per_salt: int, how: str = "inner"
 ) -> DataFrame:
-    """Join where each of ``rows`` meets many ``matches``, salting every key by its row count.
+    """Join where each of ``rows`` meets many or large ``matches``, salting every key by its row count.
 
     The output of such a join can be far larger than its input, which is all that adaptive execution
     measures. Here a key gets one salt per ``rows_per_salt`` rows: its rows are dealt over the salts
-    by ``spread_by``, and its matches are copied to each.
+    by ``spread_by``, and its matches are copied to each. ``rows`` is read twice.
     """
     salts = rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-    salts = salts.where("_salts > 1")
+    salts = broadcast_if_small(salts.where("_salts > 1"))
     salt_count = F.coalesce("_salts", F.lit(1))
     dealt = attach(rows, salts, [key], "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salt_count))
     copied = attach(matches, salts, [key], "left").withColumn(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from transferlens.functions.time import time_slot
 from transferlens.runtime.scratch import materialize
+from transferlens.runtime.session import shuffle_partitions
 from transferlens.scaling.joins import attach
 
 Order = Sequence[Column | str]
@@ -82,10 +83,16 @@ def keep_quota(rows: DataFrame, by: Sequence[str], order: Order, quota: Column)
 
 
 def count_up_to(rows: DataFrame, count: str, number: str) -> DataFrame:
-    """Repeat each row ``count`` (at least 1) times, numbered from 1, without building one long array."""
+    """Repeat each row ``count`` (at least 1) times, numbered from 1.
+
+    A large count is cut into chunks that are spread over the cluster before they are spelled out.
+    """
     chunks = rows.selectExpr("*", f"explode(sequence(1L, {count}, {NUMBERS_PER_CHUNK})) AS _first")
+    spread = chunks.withColumn("_origin", F.spark_partition_id()).repartition(
+        shuffle_partitions(rows.sparkSession), "_origin", "_first"
+    )
     last = f"least({count}, _first + {NUMBERS_PER_CHUNK - 1})"
-    return chunks.selectExpr("*", f"explode(sequence(_first, {last})) AS {number}").drop("_first")
+    return spread.select(*rows.columns, F.expr(f"explode(sequence(_first, {last})) AS {number}"))
 
 
 def next_answer(events: DataFrame, by: Sequence[str], is_answer: Column, horizon_ms: int) -> DataFrame:

@@ -1,9 +1,7 @@
 """Parquet tables that jobs keep up to date: by appending, by replacing dates or by upserting keys."""
 
 import datetime as dt
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,12 +23,10 @@ class PlainTable(VersionedFolder):
         self.schema = schema
 
     def replace(self, rows: DataFrame) -> None:
-        with self.commit(Change.FULL) as folder:
-            self._write(rows, folder.path)
+        self._write(rows, Change.FULL, DEFAULT_TAG)
 
     def append(self, rows: DataFrame, tag: str = DEFAULT_TAG) -> None:
-        with self.commit(Change.APPEND, tag) as folder:
-            self._write(rows, folder.path)
+        self._write(rows, Change.APPEND, tag)
 
     def read(self) -> DataFrame:
         return self.read_versions(self.live_versions())
@@ -39,15 +35,21 @@ class PlainTable(VersionedFolder):
         """The rows that the given versions wrote."""
         return self.spark.read.schema(self.schema).parquet(*(version.path for version in versions))
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        rows.select(*self.schema.names).write.parquet(path)
+    def _write(self, rows: DataFrame, change: Change, tag: str) -> None:
+        with self.commit(change, tag) as folder:
+            rows.select(*self.schema.names).write.parquet(folder.path)
 
 
-class DatedTable(PlainTable):
+class DatedTable(VersionedFolder):
     """A table stored in one folder per ``date``, so date filters and corrections touch few files."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType = RECORD_SCHEMA):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path)
+        self.schema = schema
+
+    def replace(self, rows: DataFrame) -> None:
+        with self.commit(Change.FULL) as folder:
+            self._write(rows, folder.path)
 
     def replace_dates(self, rows: DataFrame, dates: Iterable[dt.date | None]) -> None:
         """Make ``rows`` the whole content of ``dates``; a date without rows becomes empty."""
@@ -57,21 +59,23 @@ class DatedTable(PlainTable):
                 folder.add_folder(f"date={date or _NULL_PARTITION}")
 
     def read(self) -> DataFrame:
-        holders = defaultdict(list)
-        for version in self.live_versions():
-            for name in files.child_names(self.spark, version.path):
-                if name.startswith("date="):
-                    kept = holders[name] if version.change is Change.APPEND else []
-                    holders[name] = [*kept, version.path]
-        folders = defaultdict(list)
-        for name, bases in holders.items():
-            for base in bases:
-                folders[base].append(f"{base}/{name}")
-        parts = (
-            self.spark.read.schema(self.schema).option("basePath", base).parquet(*paths)
-            for base, paths in folders.items()
-        )
-        return reduce(DataFrame.unionByName, parts, self.spark.read.schema(self.schema).parquet().limit(0))
+        """Each date as the newest version that has a folder for it wrote it."""
+        rows = self.spark.read.schema(self.schema).parquet().limit(0)
+        taken = set()
+        for version in reversed(self.live_versions()):
+            names = self._date_folders(version) - taken
+            taken |= names
+            if names:
+                reader = self.spark.read.schema(self.schema).option("basePath", version.path)
+                rows = rows.unionByName(reader.parquet(*(f"{version.path}/{name}" for name in sorted(names))))
+        return rows
+
+    def has_dates(self) -> bool:
+        """Whether the folder holds a table that is laid out by date."""
+        return any(self._date_folders(version) for version in self.live_versions() if version.change != Change.APPEND)
+
+    def _date_folders(self, version: Version) -> set[str]:
+        return {name for name in files.child_names(self.spark, version.path) if name.startswith("date=")}
 
     def _write(self, rows: DataFrame, path: str) -> None:
         # Rebalancing gives quiet dates one file each and spreads a busy date over several tasks.
@@ -85,9 +89,7 @@ class KeyedTable(VersionedFolder):
     ``max_patches`` upserts the table is written in full again, which bounds the rows per key.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], max_patches: int = 16
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], max_patches: int = 16):
         super().__init__(spark, path)
         self.schema = schema
         self.keys = keys
@@ -102,14 +104,14 @@ class KeyedTable(VersionedFolder):
             deleted.alias("_deleted"),
             F.lit(self.next_number()).cast("long").alias("_version"),
         )
-        live = [version.path for version in self.live_versions()]
+        live = self.live_versions()
         change = Change.FULL if len(live) > self.max_patches else Change.PATCH
         if change is Change.FULL:
-            rows = self._newest(self._stored(live).unionByName(rows))
+            rows = self._newest_per_key(self._stored(live).unionByName(rows)).where("NOT _deleted")
         with self.commit(change, tag) as folder:
             rows.write.parquet(folder.path)
         if change is Change.FULL:
-            self._remove_own_folders(keep=live)
+            self._remove_own_folders(keep={version.path for version in live})
         self._own_folders.append(folder)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
@@ -118,18 +120,21 @@ class KeyedTable(VersionedFolder):
         ``narrow`` filters the stored rows before the newest are picked, which spares the others a
         shuffle. If it keeps a row, it must also keep the later rows of that key.
         """
-        stored = self._stored([version.path for version in self.live_versions()])
-        return self._newest(narrow(stored) if narrow else stored).select(*self.schema.names)
+        live = self.live_versions()
+        rows = narrow(self._stored(live)) if narrow else self._stored(live)
+        if len(live) > 1:
+            rows = self._newest_per_key(rows)
+        return rows.where("NOT _deleted").select(*self.schema.names)
 
-    def _stored(self, paths: Sequence[str]) -> DataFrame:
+    def _stored(self, versions: Iterable[Version]) -> DataFrame:
         schema = extended(self.schema, _deleted=BooleanType(), _version=LongType())
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
+    def _newest_per_key(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-        return rows.withColumn("_age", age).where("_age = 1 AND NOT _deleted").drop("_age")
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
-    def _remove_own_folders(self, keep: Sequence[str]) -> None:
+    def _remove_own_folders(self, keep: set[str]) -> None:
         """Free what this object wrote, but for the versions just replaced, which may still be in use."""
         for folder in self._own_folders:
             if folder.path not in keep:

@@ -19,7 +19,7 @@ def read_transfers(spark: SparkSession, source: Source, needed: Sequence[str] =
     """Transfer records with their declared types, matched by column name.
 
     ``source`` is a DataFrame, ``table:NAME`` for a catalog table, or the path of headed CSV files,
-    of Parquet files or of a table that this library stored by date. Raises ``MissingColumnsError``
+    of Parquet files or of a table that a job of this library stored. Raises ``MissingColumnsError``
     if it lacks one of the ``needed`` columns; other absent columns are added as null.
     """
     if isinstance(source, DataFrame):
@@ -27,11 +27,15 @@ def read_transfers(spark: SparkSession, source: Source, needed: Sequence[str] =
     if source.startswith(CATALOG_PREFIX):
         return conform(spark.table(source.removeprefix(CATALOG_PREFIX)), needed, source)
     stored = DatedTable(spark, source)
-    if stored.live_versions():
+    versions = stored.live_versions()
+    if versions and stored.has_dates():
         return stored.read()
-    if _holds_csv(spark, source):
+    if not versions and _holds_csv(spark, source):
         return csv_scan(spark, source, needed=needed)
-    return conform(spark.read.parquet(source), needed, source)
+    rows = spark.read.parquet(*([version.path for version in versions] or [source]))
+    if "_version" in rows.columns:
+        raise ValueError(f"{source} holds several versions of each row; open it as a KeyedTable")
+    return conform(rows, needed, source)
 
 
 def read_exports(spark: SparkSession, source: str | CsvExports) -> CsvExports:

@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 from transferlens.runtime.session import cached
 from transferlens.schema import LOADED_RECORD_SCHEMA, schema_of
 from transferlens.sources.csv_exports import CsvExports
-from transferlens.sources.stored_tables import DatedTable, PlainTable
+from transferlens.sources.stored_tables import PlainTable
 from transferlens.streaming.inputs import FILES_PER_BATCH, landed_files
 from transferlens.streaming.job import StreamJob
 
@@ -40,7 +40,7 @@ class CsvIngest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, open_exports: ExportOpener = open_files):
         super().__init__(spark, folder)
         self.open_exports = open_exports
-        self.transfers = DatedTable(spark, f"{self.folder}/transfers", LOADED_RECORD_SCHEMA)
+        self.transfers = PlainTable(spark, f"{self.folder}/transfers", LOADED_RECORD_SCHEMA)
         self.quarantine = PlainTable(spark, f"{self.folder}/quarantine", LOADED_RECORD_SCHEMA)
         self.ledger = PlainTable(spark, f"{self.folder}/ledger", LEDGER_SCHEMA)
 

@@ -7,7 +7,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 from transferlens.functions.time import MS_PER_HOUR, MS_PER_MINUTE, time_slot
 from transferlens.functions.transfers import all_present, transfer_ends
 from transferlens.runtime.scratch import take_snapshot
-from transferlens.scaling.joins import broadcast_if_small
+from transferlens.scaling.joins import attach, broadcast_if_small
 from transferlens.scaling.ordering import next_answer
 from transferlens.schema import TRANSFER_TYPES, schema_of
 from transferlens.sources.stored_tables import PlainTable
@@ -109,7 +109,7 @@ class RoundTrips(UpsertJob):
 
         def nearby(moves: DataFrame) -> DataFrame:
             close = moves.where(F.col("timestamp").between(earliest, latest))
-            return close.join(_with_opposites(new.rows), list(self.route), "left_semi")
+            return attach(close, _with_opposites(new.rows.select(*self.route).distinct()), self.route, "left_semi")
 
         moves = (
             self.table.read(nearby)
