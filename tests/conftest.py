@@ -13,6 +13,8 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "4g",
             "spark.buffer.pageSize": "1m",
+            # Checksum files double the time that the many small writes take.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

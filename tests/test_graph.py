@@ -136,17 +136,27 @@ def test_a_long_early_trail_overtakes_a_short_late_one(spark, early_pruning):
     assert reached == {address: MONDAY + step for step, address in enumerate([*stops[1:], "beyond"])}
 
 
-def test_betweenness_is_exact_when_every_sender_is_a_source(graph, plain):
-    found = brokers.broker_addresses(graph, sources=len(plain.addresses)).select("address", "betweenness")
+def test_betweenness_is_exact_when_every_address_is_a_source(graph, plain):
+    found = brokers.broker_addresses(graph, sources=2 * len(plain.addresses)).select("address", "betweenness")
     assert dict(found.collect()) == pytest.approx(plain.betweenness())
 
 
-def test_sampled_betweenness_finds_the_top_broker(graph, plain):
+def test_sampled_betweenness_follows_the_exact_values(graph, plain):
     found = dict(brokers.broker_addresses(graph).select("address", "betweenness").collect())
     exact = plain.betweenness()
     assert np.corrcoef([found[address] for address in exact], list(exact.values()))[0, 1] > 0.9
 
 
+def test_sampled_betweenness_finds_the_brokers_between_groups(spark):
+    gates = [f"gate.{group}" for group in range(4)]
+    spokes = [(gate, f"member.{group}.{number}") for group, gate in enumerate(gates) for number in range(30)]
+    pairs = [*itertools.permutations(gates, 2), *spokes, *(spoke[::-1] for spoke in spokes)]
+    rows = [transfer(*pair) for pair in pairs]
+    estimates = brokers.broker_addresses(AddressGraph.from_transfers(frame(spark, rows)))
+    found = dict(estimates.select("address", "betweenness").collect())
+    assert found == pytest.approx(PlainGraph(rows).betweenness(), rel=0.3)
+
+
 def test_components_and_funding_roots_cross_a_long_path_in_few_steps(spark):
     names = [f"x.{number}" for number in random.Random(1).sample(range(10_000), 400)]
     line = frame(spark, trail_along(names))

@@ -15,8 +15,8 @@ from transferlens.jobs.feature_store import FeatureStore
 from transferlens.operators.features import address_features
 from transferlens.operators.feed import delivered_transfers, latest_deliveries
 from transferlens.operators.ranking import NODE_COLUMNS
-from transferlens.schema import FEED_SCHEMA, RECORD_COLUMNS
-from transferlens.sources.stored_tables import KeyedTable
+from transferlens.schema import FEED_SCHEMA, LOADED_RECORD_SCHEMA, RECORD_COLUMNS
+from transferlens.sources.stored_tables import DatedTable, KeyedTable
 from transferlens.sources.tables import load_exports, read_transfers
 
 
@@ -144,6 +144,14 @@ def test_a_merge_rewrites_only_the_dates_it_changes_and_can_be_repeated(spark, t
     assert [row.delivery_id for row in quarantine.collect()] == [4]
 
 
+def test_a_merge_keeps_the_file_names_of_loaded_rows(spark, export, tmp_path):
+    output = str(tmp_path / "output")
+    storage.load_csv_exports(spark, export, output)
+    storage.merge_feed(spark, frame(spark, [delivery(1, MONDAY, transfer("x.a", "x.b"))], FEED_SCHEMA), output)
+    stored = DatedTable(spark, f"{output}/transfers", LOADED_RECORD_SCHEMA).read()
+    assert dict(stored.select("txhash", "file_name").collect()) == {"AAAAAAA": f"file:{export}", "HASH": None}
+
+
 def test_refreshed_features_equal_a_rebuild_despite_stops_and_overlaps(spark, tmp_path):
     rows = awkward_transfers(200)
     history = frame(spark, rows)

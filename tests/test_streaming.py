@@ -12,7 +12,7 @@ from tests.interruptions import stop_before_commit
 from transferlens.jobs.streams import stream
 from transferlens.plans.catalog import PLANS
 from transferlens.schema import FEED_SCHEMA, TABLE_SCHEMAS, TRANSFER_SCHEMA
-from transferlens.sources.tables import load_table, table_path
+from transferlens.sources.tables import load_table
 from transferlens.streaming.activity import SenderStats
 from transferlens.streaming.deliveries import FeedUpsert
 from transferlens.streaming.inputs import replay_table
@@ -94,10 +94,11 @@ def test_an_older_delivery_does_not_revive_a_withdrawn_transfer(spark, tmp_path)
     assert [row.delivery_id for row in FeedUpsert(spark, landing.output).quarantine.read().collect()] == [3]
 
 
-def test_a_replay_delivers_all_rows_in_several_batches(spark, awkward_data, tmp_path):
-    query = SenderStats(spark, str(tmp_path)).start(
-        replay_table(spark, table_path(awkward_data, "transfers"), TRANSFER_SCHEMA)
-    )
+@pytest.mark.parametrize("file_count", [1, 6])
+def test_a_replay_delivers_all_rows_in_several_batches(spark, awkward_data, tmp_path, file_count):
+    table = str(tmp_path / "transfers")
+    load_table(spark, awkward_data, "transfers").repartition(file_count).write.parquet(table)
+    query = SenderStats(spark, str(tmp_path / "output")).start(replay_table(spark, table, TRANSFER_SCHEMA))
     query.awaitTermination()
     sizes = [progress.numInputRows for progress in query.recentProgress]
     assert len(sizes) == 3 and sum(sizes) == len(awkward_tables()["transfers"])

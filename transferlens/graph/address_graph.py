@@ -55,6 +55,11 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", *others)
 
 
+def with_mirror_image(edges: DataFrame) -> DataFrame:
+    """A graph beside its reversal, to search both directions at once. Vertex v becomes 2v and 2v + 1."""
+    return edges.selectExpr("stack(2, 2 * src, 2 * dst, 2 * dst + 1, 2 * src + 1) AS (src, dst)")
+
+
 def relabel(edges: DataFrame, names: DataFrame) -> DataFrame:
     """Replace both ends of each edge by looking them up in ``names``, a table of old and new name."""
     renamed = edges

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transferlens.graph.address_graph import AddressGraph, relabel, undirected
+from transferlens.graph.address_graph import AddressGraph, relabel, undirected, with_mirror_image
 from transferlens.graph.messages import spread_minimum
 from transferlens.runtime.scratch import Snapshot, materialize, take_snapshot
 from transferlens.scaling.joins import attach
@@ -79,8 +79,8 @@ def _without_dead_ends(edges: DataFrame) -> Snapshot:
 
 
 def _lowest_marks(edges: DataFrame, attempt: int) -> DataFrame:
-    """Search both directions at once: vertex v is 2v in the graph and 2v + 1 in its mirror image."""
-    doubled = edges.selectExpr("stack(2, 2 * src, 2 * dst, 2 * dst + 1, 2 * src + 1) AS (src, dst)")
+    """Each vertex's lowest mark ``upstream`` and ``downstream``, and a ``label`` that names the former."""
+    doubled = with_mirror_image(edges)
     ids = doubled.selectExpr("explode(array(src, dst)) AS id").distinct()
     lowest = spread_minimum(doubled, ids.selectExpr("id", f"xxhash64({attempt}, id DIV 2) AS value"))
     marks = lowest.groupBy(F.expr("id DIV 2 AS id")).agg(

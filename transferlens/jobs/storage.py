@@ -43,7 +43,8 @@ def merge_feed(spark: SparkSession, feed: DataFrame, output: str) -> Outcome:
     Only the dates that lose or gain a row are written again. Deliveries without a full identity go to
     ``feed_quarantine``. Merging the same feed again changes nothing.
     """
-    table = DatedTable(spark, f"{output}/transfers")
+    # Read with ``file_name``, so that rows loaded from CSV exports keep it when their date is rewritten.
+    table = DatedTable(spark, f"{output}/transfers", LOADED_RECORD_SCHEMA)
     quarantine = KeyedTable(spark, f"{output}/feed_quarantine", FEED_SCHEMA, ["delivery_id"])
     quarantine.upsert(feed.where(~deliveries.has_identity()).distinct())
 
@@ -53,7 +54,7 @@ def merge_feed(spark: SparkSession, feed: DataFrame, output: str) -> Outcome:
     dates = [row.date for row in deliveries.affected_dates(stored, latest).collect()]
     affected = F.col("date").isin([date for date in dates if date]) | (F.isnull("date") & F.lit(None in dates))
     table.replace_dates(deliveries.apply_deliveries(stored.where(affected), latest), dates)
-    return report(table.read(), table.path, f"Merged the feed into {len(dates)} dates")
+    return report(table.read().drop("file_name"), table.path, f"Merged the feed into {len(dates)} dates")
 
 
 def summarise_activity(spark: SparkSession, source: Source, output: str) -> Outcome:

@@ -33,7 +33,7 @@ def delivered_transfers(latest: DataFrame) -> DataFrame:
 def apply_deliveries(stored: DataFrame, latest: DataFrame) -> DataFrame:
     """``stored`` after each deciding delivery has displaced all rows of its identity."""
     untouched = with_date(stored).join(latest, list(IDENTITY_COLUMNS), "left_anti")
-    return delivered_transfers(latest).unionByName(untouched)
+    return delivered_transfers(latest).unionByName(untouched, allowMissingColumns=True)
 
 
 def affected_dates(stored: DataFrame, latest: DataFrame) -> DataFrame:

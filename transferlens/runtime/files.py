@@ -19,12 +19,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """Sorted names of what lies directly in a folder; none if the folder is absent."""
-    system, location = _locate(spark, path)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+def child_names(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """Sorted names of what lies directly in a folder and matches a glob pattern; none if it is absent."""
+    system, location = _locate(spark, f"{path}/{pattern}")
+    return sorted(status.getPath().getName() for status in system.globStatus(location) or [])
 
 
 def first_data_file(spark: SparkSession, pattern: str) -> str | None:

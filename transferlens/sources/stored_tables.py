@@ -75,7 +75,7 @@ class DatedTable(VersionedFolder):
         return any(self._date_folders(version) for version in self.live_versions() if version.change != Change.APPEND)
 
     def _date_folders(self, version: Version) -> set[str]:
-        return {name for name in files.child_names(self.spark, version.path) if name.startswith("date=")}
+        return set(files.child_names(self.spark, version.path, "date=*"))
 
     def _write(self, rows: DataFrame, path: str) -> None:
         # Rebalancing gives quiet dates one file each and spreads a busy date over several tasks.

@@ -28,6 +28,8 @@ class Change(StrEnum):
 
 
 class Version(NamedTuple):
+    """One committed write."""
+
     number: int
     change: Change
     tag: str
@@ -38,18 +40,20 @@ _VERSION_NAME = re.compile(rf"v(?P<number>\d{{10}})-(?P<change>{'|'.join(Change)
 
 
 class VersionedFolder:
+    """The committed versions under one path."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _newest_first(self, tag: str | None = None) -> Iterator[Version]:
-        for name in reversed(files.child_names(self.spark, self.path)):
+    def _newest_first(self, tag: str = "*") -> Iterator[Version]:
+        for name in reversed(files.child_names(self.spark, self.path, f"v*-*-{tag}-*")):
             parts = _VERSION_NAME.fullmatch(name)
             path = f"{self.path}/{name}"
-            if parts and tag in (None, parts["tag"]) and files.exists(self.spark, f"{path}/{COMMIT_MARKER}"):
+            if parts and files.exists(self.spark, f"{path}/{COMMIT_MARKER}"):
                 yield Version(int(parts["number"]), Change(parts["change"]), parts["tag"], path)
 
-    def newest(self, tag: str | None = None) -> Version | None:
+    def newest(self, tag: str = "*") -> Version | None:
         """The last committed version, or the last with ``tag``. A tag tells if a step has been done."""
         return next(self._newest_first(tag), None)
 

@@ -48,7 +48,7 @@ def replay_table(spark: SparkSession, path: str, schema: StructType, batches: in
 
 def _in_batches(spark: SparkSession, path: str, schema: StructType, batches: int) -> DataFrame:
     file_count = len(spark.read.schema(schema).parquet(path).inputFiles())
-    return parquet_stream(spark, path, schema, max(math.ceil(file_count / batches), 1))
+    return parquet_stream(spark, path, schema, min(math.ceil(max(file_count, 1) / batches), FILES_PER_BATCH))
 
 
 def first_occurrences(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
