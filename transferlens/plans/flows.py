@@ -166,14 +166,16 @@ def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.amount_outliers(load_transfers(spark, data_dir).drop("date"))
 
 
-_PAYMENTS = """(
-    SELECT fromAddress AS address, toAddress AS receiver, count(*) OVER (PARTITION BY fromAddress) AS size
-    FROM transfers WHERE fromAddress IS NOT NULL AND toAddress IS NOT NULL GROUP BY 1, 2 QUALIFY size >= 5)"""
+_RECEIVER_SETS = """(
+    SELECT fromAddress AS address, list_sort(list(DISTINCT toAddress)) AS receivers
+    FROM transfers WHERE fromAddress IS NOT NULL AND toAddress IS NOT NULL
+    GROUP BY fromAddress HAVING count(DISTINCT toAddress) >= 5)"""
 
 SIMILAR_SENDERS_SQL = f"""
+    WITH payments AS (SELECT address, len(receivers) AS size, unnest(receivers) AS receiver FROM {_RECEIVER_SETS})
     SELECT a.address AS address_a, b.address AS address_b, count(*) AS shared_receivers,
            count(*) / (a.size + b.size - count(*)) AS similarity
-    FROM {_PAYMENTS} AS a JOIN {_PAYMENTS} AS b ON a.receiver = b.receiver AND a.address < b.address
+    FROM payments AS a JOIN payments AS b ON a.receiver = b.receiver AND a.address < b.address
     GROUP BY a.address, b.address, a.size, b.size HAVING 10 * count(*) >= 7 * (a.size + b.size - count(*))"""
 
 
@@ -185,8 +187,7 @@ def similar_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 TWIN_SENDERS_SQL = f"""
     SELECT address, min(address) OVER twins AS family, count(*) OVER twins AS family_size,
            len(receivers) AS receiver_count
-    FROM (SELECT address, list_sort(list(receiver)) AS receivers FROM {_PAYMENTS} GROUP BY address)
-    WINDOW twins AS (PARTITION BY receivers) QUALIFY family_size > 1"""
+    FROM {_RECEIVER_SETS} WINDOW twins AS (PARTITION BY receivers) QUALIFY family_size > 1"""
 
 
 def twin_senders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ def top_rows(rows: DataFrame, order: Order, n: int, place: str, by: Sequence[str
     so at most ``TOP_K_SALTS * n`` of them meet in one task, however many tasks saw the group.
     """
     if not by:
+        # The window has no partitions, but it sees only the n rows that the limit leaves.
         best = rows.orderBy(*order).limit(n)
         return best.withColumn(place, F.row_number().over(Window.orderBy(*order)))
     best = rows.withColumn("_salt", F.spark_partition_id() % TOP_K_SALTS)
