@@ -1,6 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -53,6 +54,13 @@ class OwnFolder:
         system, location = _locate(self._spark, f"{self.path}/{name}")
         system.create(location, False).close()
 
+    def add_file(self, name: str, content: bytes) -> str:
+        """Write a small file and return its full URI."""
+        system, location = _locate(self._spark, f"{self.path}/{name}")
+        with closing(system.create(location, False)) as stream:
+            stream.write(content)
+        return system.makeQualified(location).toUri().toString()
+
     def add_folder(self, name: str) -> None:
         system, location = _locate(self._spark, f"{self.path}/{name}")
         system.mkdirs(location)
