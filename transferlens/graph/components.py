@@ -13,22 +13,33 @@ from transferlens.scaling.joins import attach
 
 
 def address_components(graph: AddressGraph) -> DataFrame:
-    """Each address's connected component, named after its smallest address, and its size.
+    """Each address's connected component, named after its smallest address, and its size."""
+    linked = graph.vertices.join(component_labels(graph.edges).rows, "id", "left")
+    return graph.named_groups(linked.selectExpr("id", "coalesce(label, id) AS label"), "component", "component_size")
+
+
+def component_labels(links: DataFrame) -> Snapshot:
+    """Every ``id`` at an end of the stored ``links``, with a ``label`` that is one id of its component.
 
     The graph is contracted level by level: every vertex joins the member of its closed neighbourhood
-    that comes first in a fresh random order (Bögeholz et al., "In-database Connected Component
-    Analysis", 2020). It shrinks by a constant factor per level, even along a path of any length.
+    that comes first. Ordering by id folds a star at once. Every other level uses a fresh random order,
+    which shrinks even a path of any length by a constant factor (Bögeholz et al., "In-database
+    Connected Component Analysis", 2020).
     """
-    levels = []
-    links = graph.edges.select("src", "dst")
-    while not links.isEmpty():
-        choices = links.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (id, choice)")
-        chosen = choices.groupBy("id").agg(F.expr(f"min_by(choice, xxhash64({len(levels)}, choice)) AS label"))
+    levels: list[Snapshot] = []
+    remaining = None
+    while remaining is None or remaining.row_count:
+        rows = remaining.rows if remaining else links.select("src", "dst")
+        order = f"xxhash64({len(levels)}, choice)" if len(levels) % 2 else "choice"
+        choices = rows.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (id, choice)")
+        chosen = choices.groupBy("id").agg(F.expr(f"min_by(choice, {order}) AS label"))
         # Following the choices a little further contracts more per level.
-        levels.append(materialize(_follow_labels([chosen] * 3)))
-        links = materialize(undirected(relabel(links, levels[-1])))
-    labels = materialize(_follow_labels([graph.vertices.selectExpr("id", "id AS label"), *levels]))
-    return graph.named_groups(labels, "component", "component_size")
+        levels.append(take_snapshot(_follow_labels([chosen] * 3)))
+        remaining = take_snapshot(undirected(relabel(rows, levels[-1].rows)), replacing=[remaining])
+    if len(levels) == 1:
+        remaining.discard()
+        return levels[0]
+    return take_snapshot(_follow_labels([level.rows for level in levels]), replacing=[*levels, remaining])
 
 
 def _follow_labels(levels: Sequence[DataFrame]) -> DataFrame:

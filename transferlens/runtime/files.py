@@ -72,6 +72,7 @@ class OwnFolder:
     def remove(self) -> None:
         system, location = _locate(self._spark, self.path)
         system.delete(location, True)
+        system.cancelDeleteOnExit(location)
 
     def remove_at_exit(self) -> None:
         system, location = _locate(self._spark, self.path)

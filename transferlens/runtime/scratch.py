@@ -5,7 +5,9 @@ true size.
 """
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -53,12 +55,47 @@ class Snapshot:
         self.folder.remove()
 
 
-def take_snapshot(rows: DataFrame) -> Snapshot:
-    """Write ``rows`` to the shared folder."""
+class ScratchScope:
+    """The snapshots that were taken inside a ``scratch_scope`` block and are to be freed at its end."""
+
+    def __init__(self, outer: "ScratchScope | None"):
+        self.folders: list[OwnFolder] = []
+        self._outer = outer
+
+    def keep(self, snapshot: Snapshot) -> Snapshot:
+        """Let ``snapshot`` outlive the block."""
+        self.folders.remove(snapshot.folder)
+        if self._outer:
+            self._outer.folders.append(snapshot.folder)
+        return snapshot
+
+
+_open_scope: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[ScratchScope]:
+    """Free, when the block ends, the snapshots that this thread takes in it, also inside other operators."""
+    scope = ScratchScope(_open_scope.get())
+    token = _open_scope.set(scope)
+    try:
+        yield scope
+    finally:
+        _open_scope.reset(token)
+        for folder in scope.folders:
+            folder.remove()
+
+
+def take_snapshot(rows: DataFrame, replacing: Iterable[Snapshot | None] = ()) -> Snapshot:
+    """Write ``rows`` to the shared folder, and then discard the snapshots that they are ``replacing``."""
     spark = rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "snapshot")
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.path)
     folder.remove_at_exit()
+    if scope := _open_scope.get():
+        scope.folders.append(folder)
+    for superseded in filter(None, replacing):
+        superseded.discard()
     return Snapshot(spark.read.schema(rows.schema).parquet(folder.path), folder)
 
 

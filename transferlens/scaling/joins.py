@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transferlens.runtime.scratch import take_snapshot
+from transferlens.runtime.scratch import Snapshot, take_snapshot
 from transferlens.runtime.session import shuffle_partitions
 
 # A table is broadcast only when it is within both limits. Bytes are those of its Parquet files.
@@ -20,7 +20,11 @@ def broadcast_if_small(table: DataFrame, at_most: int | None = None) -> DataFram
     limits comes back unmarked and is joined by a shuffle, whose hot partitions Spark splits.
     ``at_most`` is a known bound on the number of rows, which saves counting them.
     """
-    snapshot = take_snapshot(table)
+    return marked_if_small(take_snapshot(table), at_most)
+
+
+def marked_if_small(snapshot: Snapshot, at_most: int | None = None) -> DataFrame:
+    """The rows of ``snapshot``, marked for broadcast if their measured size allows."""
     if snapshot.folder.size_bytes() <= BROADCAST_BYTES and (at_most or snapshot.row_count) <= BROADCAST_ROWS:
         return F.broadcast(snapshot.rows)
     return snapshot.rows
