@@ -9,7 +9,7 @@ from importlib.resources.abc import Traversable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,27 +24,26 @@ PACKAGE = "transferlens"
 
 
 def with_computed(
-    rows: DataFrame,
-    source: Column,
-    schema: str,
-    compute: Callable[[pa.Array], Sequence],
-    slice_size: int = SLICE_BYTES,
+    rows: DataFrame, sources: Sequence[str], schema: str, compute: Callable[..., Sequence], size: int = SLICE_BYTES
 ) -> DataFrame:
     """Add the columns of ``schema``, replacing any of the same names. Nothing is shuffled.
 
-    ``compute`` gets the texts or lists of ``source`` in slices of about ``slice_size`` bytes or
-    elements, and returns one array per new column. No other column leaves the JVM.
+    ``compute`` gets one array per column of ``sources`` and returns one per new column. The first source
+    holds texts or lists, about ``size`` bytes or elements of them per call. No other column leaves the JVM.
     """
     _ship_package(rows.sparkSession)
     added = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(added))
 
-    def computed(values: pa.Array) -> pa.Array:
-        parts = [_as_struct(compute(part), fields) for part in slices(values, slice_size)]
+    def computed(*columns: pa.Array) -> pa.Array:
+        parts = [
+            _as_struct(compute(*(column[start:end] for column in columns)), fields)
+            for start, end in _runs(_sizes_before(columns[0]) // size)
+        ]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(fields))
 
     # The mark keeps the optimizer from repeating the call in every filter on its result.
-    packed = rows.withColumn("_computed", F.arrow_udf(computed, added).asNondeterministic()(source))
+    packed = rows.withColumn("_computed", F.arrow_udf(computed, added).asNondeterministic()(*sources))
     return packed.withColumns({name: F.col("_computed")[name] for name in added.names}).drop("_computed")
 
 

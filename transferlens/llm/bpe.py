@@ -60,7 +60,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> D
     become U+FFFD.
     """
     codec = encoded.sparkSession.sparkContext.broadcast(Codec.load(tokenizer_path))
-    return with_computed(encoded, F.col("ids"), "text string", lambda ids: [codec.value.decode(ids)])
+    return with_computed(encoded, ["ids"], "text string", lambda ids: [codec.value.decode(ids)])
 
 
 def with_encoded(
@@ -75,7 +75,7 @@ def with_encoded(
     """
     codec = documents.sparkSession.sparkContext.broadcast(Codec.load(tokenizer_path))
     return with_computed(
-        documents, F.col("text"), schema, lambda texts: derive(codec.value, codec.value.encode(texts)), INDEXED_BYTES
+        documents, ["text"], schema, lambda texts: derive(codec.value, codec.value.encode(texts)), INDEXED_BYTES
     )
 
 

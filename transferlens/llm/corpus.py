@@ -1,5 +1,6 @@
 """The corpus tables of a dataset folder, and intermediate tables derived from them."""
 
+from collections.abc import Iterable
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return scoped_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
-def store(rows: DataFrame) -> Snapshot:
+def store(rows: DataFrame, replacing: Iterable[Snapshot | None] = ()) -> Snapshot:
     """End one step of a job: write ``rows`` to the shared folder and free the shuffles that led to them."""
     with freeing_shuffles(rows.sparkSession):
-        return take_snapshot(rows)
+        return take_snapshot(rows, replacing)

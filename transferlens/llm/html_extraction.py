@@ -48,7 +48,7 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
     Broken markup is read as far as it goes. Pages are handled independently and nothing is shuffled.
     Other columns are kept, and ``text`` and ``n_chars`` are replaced.
     """
-    extracted = with_computed(pages, F.col("html"), "text string", partial(_extract, threshold))
+    extracted = with_computed(pages, ["html"], "text string", partial(_extract, threshold))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -63,7 +63,7 @@ def assess_quality(
     A null or empty text measures 0 throughout and is not kept. A tie between labels goes to content.
     Rows are judged independently. Other columns are kept unless they have one of these names.
     """
-    measured = with_computed(documents, F.col("text"), MEASURES, partial(_measure, model))
+    measured = with_computed(documents, ["text"], MEASURES, partial(_measure, model))
     base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
     kept = ~base_failed & (F.col("content_share") >= min_content_share)
     return measured.withColumns({"base_failed": base_failed, "kept": kept})

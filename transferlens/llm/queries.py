@@ -4,12 +4,23 @@ import hashlib
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transferlens.llm import bpe, html_extraction, packing, quality, warc_archive
+from transferlens.llm import (
+    bpe,
+    embedding_dedup,
+    html_extraction,
+    near_dedup,
+    packing,
+    pii,
+    quality,
+    substring_dedup,
+    warc_archive,
+)
 from transferlens.llm.batches import list_parts
 from transferlens.llm.corpus import read_corpus_table
+from transferlens.llm.words import WHITE_SPACE
 from transferlens.runtime.scratch import scratch_path
 
 WARC_ROUND_TRIP_SQL = """
@@ -25,6 +36,11 @@ FROM payloads
 """
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of links and its group, at a cosine of 0.95."""
+    return embedding_dedup.near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page as a WARC record, and describe the records that are rebuilt from the archive."""
     path = scratch_path(spark, "archive")
@@ -59,11 +75,38 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.assess_quality(documents, model).select("doc_id", *counts, "base_failed", "kept", "content_share")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words every document loses to repeated windows of 35 words, and a digest of the rest."""
+    single_spaced = F.trim(F.regexp_replace("text", rf"{WHITE_SPACE}{{2,}}|[\x09-\x0D]", " "))
+    return substring_dedup.remove_repeats(_texts(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.coalesce(single_spaced, F.lit("")), 256).alias("kept_sha256")
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 1024 tokens."""
     return packing.pack_documents(_texts(spark, data_dir))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, by shingles of three words and a similarity of 0.85."""
+    return near_dedup.near_duplicate_groups(_texts(spark, data_dir), shingle_words=3, similarity=0.85)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of those that the strict rules find."""
+    found = pii.find_personal_data(_texts(spark, data_dir), pii.default_span_model(spark))
+    counts = (F.expr(f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) AS n_{kind}") for kind in pii.RULE_KINDS)
+    by_rules = F.filter("spans", lambda span: span["kind"].isin(*pii.RULE_KINDS))
+    return found.select(
+        "doc_id", *counts, F.sha2(_listed(by_rules), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans")
+    )
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 

@@ -1,0 +1,34 @@
+"""Building blocks for Spark SQL expressions over arrays, as text."""
+
+
+def quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
+def let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` bound to ``value``, which is then computed once however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def running(values: str, combine: str) -> str:
+    """The running sum or maximum of an array; ``combine`` is a template such as ``"{} + {}"``.
+
+    Each round doubles how far back an element has looked, so long arrays take n log n steps, not n².
+    """
+    step = combine.format("so_far", "totals[place - shiftleft(1, doubling)]")
+    rounds = "sequence(0, int(log2(size(series) + 1)))"
+    doubled = f"transform(totals, (so_far, place) -> if(place < shiftleft(1, doubling), so_far, {step}))"
+    return let("series", values, f"aggregate({rounds}, series, (totals, doubling) -> {doubled})")
+
+
+def located_matches(text: str, pattern: str, context: int) -> str:
+    """The leftmost non-overlapping matches of a pattern that cannot match the empty text.
+
+    Each has its ``start`` and exclusive ``end`` in code points, its ``value``, and up to ``context``
+    characters ``before`` it that follow the previous match.
+    """
+    ends = running("transform(found, (value, i) -> length(gaps[i]) + length(value))", "{} + {}")
+    match = f"named_struct('start', ends[i] - length(value), 'end', ends[i], 'value', value, 'before', right(gaps[i], {context}))"
+    located = let("ends", ends, f"transform(found, (value, i) -> {match})")
+    gaps = f"if(size(found) = 0, array(), split({text}, {quoted(pattern)}))"
+    return let("found", f"regexp_extract_all({text}, {quoted(pattern)}, 0)", let("gaps", gaps, located))

@@ -12,6 +12,7 @@ import xxhash
 
 from transferlens.llm.batches import binary_array, binary_parts, ranges
 
+WHITE_SPACE = r"[\x20\x09-\x0D]"
 NEWLINE = 10
 SPACE = 32
 
