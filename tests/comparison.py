@@ -3,11 +3,17 @@
 import contextlib
 import io
 import math
+from collections.abc import Iterator
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+from transferlens.runtime.files import child_names
+from transferlens.runtime.scratch import shared_folder
+from transferlens.runtime.session import scoped_settings
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -41,9 +47,34 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def final_plan(rows: DataFrame) -> str:
     """The physical plan after running it, when adaptive execution has made all its choices."""
     rows.collect()
+    return _plan(rows).split("\n+- == Initial Plan ==")[0]
+
+
+@contextlib.contextmanager
+def written_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The physical plans of the intermediate tables that are written inside the block."""
+    plans = []
+    frame_type = type(spark.range(0))
+    write = frame_type.write.fget
+
+    def recording_write(rows: DataFrame):
+        plans.append(_plan(rows))
+        return write(rows)
+
+    with pytest.MonkeyPatch.context() as patch, scoped_settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        patch.setattr(frame_type, "write", property(recording_write))
+        yield plans
+
+
+def _plan(rows: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
         rows.explain()
-    return text.getvalue().split("\n+- == Initial Plan ==")[0]
+    return text.getvalue()
+
+
+def snapshot_count(spark: SparkSession) -> int:
+    """How many intermediate tables lie in the shared folder."""
+    return len(child_names(spark, shared_folder(spark), "snapshot-*"))
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:

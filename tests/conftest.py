@@ -27,14 +27,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def dataset_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the dataset {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return dataset_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return dataset_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

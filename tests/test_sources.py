@@ -6,12 +6,14 @@ import json
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from tests.builders import MONDAY, archived_lines, awkward_exports, awkward_transfers, frame, transfer
+from tests.builders import MONDAY, archived_lines, arrow_table, awkward_exports, awkward_transfers, frame, transfer
 from tests.comparison import assert_same_rows, final_plan
+from tests.interruptions import stop_before_commit
 from transferlens.functions.time import MS_PER_DAY
 from transferlens.operators.records import conform, transfer_records
 from transferlens.operators.search import filter_date_from
@@ -21,8 +23,7 @@ from transferlens.schema import RECORD_COLUMNS, TABLE_SCHEMAS, MissingColumnsErr
 from transferlens.sources.csv_exports import CsvExports, csv_scan
 from transferlens.sources.json_records import read_records, records_export
 from transferlens.sources.stored_tables import DatedTable, KeyedTable, PlainTable
-from transferlens.sources.tables import read_transfers
-from transferlens.sources.versions import Change, VersionedFolder
+from transferlens.sources.tables import UnknownFormatError, read_transfers
 
 CORE_HEADER = "txhash,fromAddress,toAddress,amount,timestamp"
 
@@ -91,16 +92,45 @@ def test_json_records_keep_null_fields_and_a_rerun_replaces_them(spark, tmp_path
     assert read_records(spark, str(tmp_path), export.rows.schema).count() == 1
 
 
+def test_a_plain_reader_finds_each_record_once_at_one_path_after_reruns(spark, tmp_path):
+    assert {records_export(spark.range(count), str(tmp_path)).path for count in (5, 4, 3)} == {f"{tmp_path}/current"}
+    assert spark.read.json(f"{tmp_path}/current").count() == 3
+    assert spark.read.json(str(tmp_path), recursiveFileLookup=True).count() == 3
+    assert len(list(tmp_path.glob("_earlier/*"))) == 2
+
+
 def test_an_unfinished_write_is_ignored_and_other_files_are_left_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("kept")
     export = records_export(spark.range(3), str(tmp_path))
-    with pytest.raises(InterruptedError), VersionedFolder(spark, str(tmp_path)).commit(Change.FULL) as folder:
-        spark.range(5).write.json(folder.path)
-        raise InterruptedError
+    with stop_before_commit(tmp_path.name):
+        records_export(spark.range(5), str(tmp_path))
     assert read_records(spark, str(tmp_path), export.rows.schema).count() == 3
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
+def test_a_folder_that_is_no_export_is_not_replaced(spark, tmp_path):
+    (tmp_path / "current").mkdir()
+    with pytest.raises(FileExistsError):
+        records_export(spark.range(3), str(tmp_path))
+
+
+def test_the_format_can_be_named_where_file_names_do_not_tell_it(spark, tmp_path):
+    path = tmp_path / "export.txt"
+    path.write_text(f"{CORE_HEADER}\nAB,x.a,x.b,3,7\n")
+    assert read_transfers(spark, f"csv:{path}").first().amount == 3.0
+    assert read_transfers(spark, str(path), file_format="csv").first().amount == 3.0
+    with pytest.raises(UnknownFormatError, match="export.txt is unknown; put csv:"):
+        read_transfers(spark, str(path))
+    pq.write_table(arrow_table([transfer("x.a", "x.b")]), tmp_path / "000000_0")
+    assert read_transfers(spark, f"{tmp_path}/000000_0").count() == 1
+
+
+def test_an_export_of_transfers_can_be_the_next_input(spark, tmp_path):
+    records = conform(frame(spark, awkward_transfers(50)))
+    records_export(records, str(tmp_path))
+    assert_same_rows(read_transfers(spark, str(tmp_path)), records)
+
+
 def test_a_dated_table_replaces_and_empties_single_dates(spark, tmp_path):
     def on_days(txhash, *days):
         times = (None if day is None else MONDAY + day * MS_PER_DAY for day in days)
@@ -153,6 +183,22 @@ def test_snapshots_go_to_the_configured_folder(spark):
     assert not Path(snapshot.folder.path).exists()
 
 
+def test_a_scope_frees_all_snapshots_but_those_it_keeps(spark):
+    earlier = scratch.take_snapshot(spark.range(1))
+    with scratch.scratch_scope():
+        with scratch.scratch_scope() as inner:
+            freed, handed_out = scratch.take_snapshot(spark.range(1)), inner.keep(scratch.take_snapshot(spark.range(1)))
+        assert not Path(freed.folder.path).exists() and Path(handed_out.folder.path).exists()
+    assert not Path(handed_out.folder.path).exists() and Path(earlier.folder.path).exists()
+
+
+def test_a_table_that_is_replaced_again_and_again_keeps_two_versions(spark, tmp_path):
+    table = PlainTable(spark, str(tmp_path), spark.range(0).schema)
+    for count in range(5):
+        table.replace(spark.range(count))
+    assert (table.read().count(), len(list(tmp_path.iterdir()))) == (4, 2)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -1,19 +1,25 @@
 """Streaming jobs give the same result whatever the arrival order, the batch cuts and the restarts."""
 
+import os
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import MONDAY, arrow_table, awkward_exports, awkward_tables, delivery, transfer
-from tests.comparison import assert_matches_sql
+from tests.builders import MONDAY, arrow_table, awkward_exports, awkward_tables, delivery, frame, transfer, write_dataset
+from tests.comparison import assert_matches_sql, final_plan, snapshot_count
 from tests.interruptions import stop_before_commit
+from transferlens.functions.time import MS_PER_DAY, MS_PER_MINUTE
+from transferlens.jobs.storage import merge_feed
 from transferlens.jobs.streams import stream
 from transferlens.plans.catalog import PLANS
 from transferlens.schema import FEED_SCHEMA, TABLE_SCHEMAS, TRANSFER_SCHEMA
-from transferlens.sources.tables import load_table
+from transferlens.sources.stored_tables import DatedTable, PlainTable, TableLayoutError
+from transferlens.sources.tables import load_table, read_transfers
 from transferlens.streaming.activity import SenderStats
+from transferlens.streaming.csv_ingest import open_archived
 from transferlens.streaming.deliveries import FeedUpsert
 from transferlens.streaming.inputs import replay_table
 from transferlens.streaming.patterns import RETURN_HORIZON_MS, SESSION_GAP_MS
@@ -67,6 +73,69 @@ def test_landed_csv_files_are_ingested_once_despite_a_stop(spark, awkward_data,
     assert_matches_sql(ledger, PLANS["stream_csv_ingest"].sql, awkward_data)
 
 
+def test_ingesting_and_merging_in_turn_leave_every_row_once(spark, tmp_path):
+    def ingest(*hashes):
+        lines = ["txhash,fromAddress,toAddress,amount,timestamp", *(f"{name},x.a,x.b,1,{MONDAY}" for name in hashes)]
+        (landing.files / f"{hashes[0]}.csv").write_text("\n".join(lines))
+        landing.run()
+
+    landing, snapshots = Landing(spark, tmp_path, "csv_ingest"), snapshot_count(spark)
+    ingest("A", "GONE")
+    ingest("B")
+    changes = [delivery(n, MONDAY, transfer("x.a", "x.b", txhash=name), n == 1) for n, name in enumerate(["C", "GONE"])]
+    merge_feed(spark, frame(spark, changes, FEED_SCHEMA), landing.output)
+    ingest("D")
+    assert sorted(row.txhash for row in read_transfers(spark, f"{landing.output}/transfers").collect()) == list("ABCD")
+    assert snapshot_count(spark) == snapshots
+
+
+def test_a_feed_is_not_merged_into_a_table_of_another_layout(spark, tmp_path):
+    PlainTable(spark, f"{tmp_path}/transfers", TRANSFER_SCHEMA).append(frame(spark, [transfer("x.a", "x.b")]))
+    with pytest.raises(TableLayoutError):
+        merge_feed(spark, frame(spark, [delivery(1, MONDAY, transfer("x.c", "x.d"))], FEED_SCHEMA), str(tmp_path))
+    assert read_transfers(spark, f"{tmp_path}/transfers").count() == 1
+
+
+def test_the_file_names_of_a_batch_reach_the_scan_of_the_archive(spark, awkward_data):
+    opener = open_archived(load_table(spark, awkward_data, "transfer_csv_lines"))
+    plan = final_plan(opener(spark.sql("SELECT 'plain.csv' AS file_name")).lines)
+    assert "EqualTo(file_name,plain.csv)" in plan and "Join" not in plan
+
+
+@pytest.mark.parametrize("job", ["round_trips", "sender_sessions"])
+def test_a_long_stream_reads_and_rewrites_only_the_days_it_touches(spark, tmp_path, monkeypatch, job):
+    def move(day, minute, pair=("x.a", "x.b")):
+        return transfer(*pair, timestamp=MONDAY + day * MS_PER_DAY + (600 + minute) * MS_PER_MINUTE)
+
+    back = ("x.b", "x.a")
+    batches = [[move(day, 0) for day in range(4)], *([move(3, minute)] for minute in range(1, 17))]
+    batches.append([move(3, 20, back), move(0, 5, back)])
+    landing, snapshots, days_read, scan = Landing(spark, tmp_path, job), snapshot_count(spark), [], DatedTable._scan
+
+    def recording_scan(table, paths):
+        paths = list(paths)
+        days_read.append({path[-2:] for path in paths})
+        return scan(table, paths)
+
+    monkeypatch.setattr(DatedTable, "_scan", recording_scan)
+    for number, batch in enumerate(batches):
+        os.utime(landing.deliver(batch).files / f"{number}.parquet", (0, time.time() - 100 + number))
+    whole = write_dataset(tmp_path, {"transfers": [row for batch in batches for row in batch]})
+    assert_matches_sql(landing.run(), PLANS[f"stream_{job}"].sql, whole)
+
+    *earlier, last_batch, _ = days_read
+    assert (set().union(*earlier), last_batch) == ({"11"}, {"08", "11"})
+    assert [folder.name for folder in Path(landing.output).glob("table/*-patch-*/date=*")] == ["date=2024-01-11"]
+    assert snapshot_count(spark) == snapshots
+
+
+def test_a_session_may_run_over_several_days(spark, tmp_path):
+    times = range(MONDAY - 1, MONDAY + 2 * MS_PER_DAY, SESSION_GAP_MS)
+    rows = [transfer("x.a", "x.b", timestamp=time) for time in (*times, times[-1] + SESSION_GAP_MS + 1)]
+    sessions = Landing(spark, tmp_path, "sender_sessions").deliver(rows[::2]).deliver(rows[1::2]).run().collect()
+    assert sorted(row[1:4] for row in sessions) == [(times[0], times[-1], 97), (rows[-1]["timestamp"],) * 2 + (1,)]
+
+
 def test_a_late_row_merges_two_sessions(spark, tmp_path):
     def at(*times):
         return [transfer("x.a", "x.b", timestamp=time) for time in times]

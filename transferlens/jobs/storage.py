@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from transferlens.jobs.outcome import Outcome, report
 from transferlens.operators import feed as deliveries
 from transferlens.operators import sketches
-from transferlens.runtime.session import cached
+from transferlens.runtime.scratch import scratch_scope
 from transferlens.scaling.joins import broadcast_if_small
 from transferlens.schema import ANALYSIS_COLUMNS, FEED_SCHEMA, LOADED_RECORD_SCHEMA
 from transferlens.sources.csv_exports import CsvExports
-from transferlens.sources.stored_tables import DatedTable, KeyedTable, PlainTable
+from transferlens.sources.loaded_records import LoadedRecords
+from transferlens.sources.stored_tables import DatedTable, KeyedTable
 from transferlens.sources.tables import Source, read_exports, read_transfers
 
 
@@ -19,14 +20,10 @@ def load_csv_exports(spark: SparkSession, source: str | CsvExports, output: str)
 
     Both tables lie under ``output`` and are replaced as a whole, so a rerun leaves each record once.
     """
-    table = DatedTable(spark, f"{output}/transfers", LOADED_RECORD_SCHEMA)
-    quarantine = PlainTable(spark, f"{output}/quarantine", LOADED_RECORD_SCHEMA)
-    with cached(read_exports(spark, source).records()) as records:
-        table.replace(records.where("is_valid"))
-        quarantine.replace(records.where("NOT is_valid"))
-        valid, invalid = records.selectExpr("count_if(is_valid)", "count_if(NOT is_valid)").first()
-    rows = table.read().withColumn("is_valid", F.lit(True))
-    rows = rows.unionByName(quarantine.read().withColumn("is_valid", F.lit(False)))
+    loaded = LoadedRecords(spark, output)
+    loaded.replace(read_exports(spark, source).records())
+    rows = loaded.read()
+    valid, invalid = rows.selectExpr("count_if(is_valid)", "count_if(NOT is_valid)").first()
     return report(rows, output, f"Loaded {valid} records and quarantined {invalid}")
 
 
@@ -41,19 +38,21 @@ def merge_feed(spark: SparkSession, feed: DataFrame, output: str) -> Outcome:
     """Apply delivered transfers, corrections and withdrawals to the table ``transfers`` under ``output``.
 
     Only the dates that lose or gain a row are written again. Deliveries without a full identity go to
-    ``feed_quarantine``. Merging the same feed again changes nothing.
+    ``feed_quarantine``. Merging the same feed again changes nothing. A table that is not stored by
+    date is refused.
     """
     # Read with ``file_name``, so that rows loaded from CSV exports keep it when their date is rewritten.
     table = DatedTable(spark, f"{output}/transfers", LOADED_RECORD_SCHEMA)
+    stored = table.read()
     quarantine = KeyedTable(spark, f"{output}/feed_quarantine", FEED_SCHEMA, ["delivery_id"])
     quarantine.upsert(feed.where(~deliveries.has_identity()).distinct())
 
-    stored = table.read()
-    latest = broadcast_if_small(deliveries.latest_deliveries(feed))
-    # One value per calendar day, so the list is small.
-    dates = [row.date for row in deliveries.affected_dates(stored, latest).collect()]
-    affected = F.col("date").isin([date for date in dates if date]) | (F.isnull("date") & F.lit(None in dates))
-    table.replace_dates(deliveries.apply_deliveries(stored.where(affected), latest), dates)
+    with scratch_scope():
+        latest = broadcast_if_small(deliveries.latest_deliveries(feed))
+        # One value per calendar day, so the list is small.
+        dates = [row.date for row in deliveries.affected_dates(stored, latest).collect()]
+        affected = F.col("date").isin([date for date in dates if date]) | (F.isnull("date") & F.lit(None in dates))
+        table.replace_dates(deliveries.apply_deliveries(stored.where(affected), latest), dates)
     return report(table.read().drop("file_name"), table.path, f"Merged the feed into {len(dates)} dates")
 
 

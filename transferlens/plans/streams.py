@@ -9,7 +9,7 @@ from transferlens.runtime.scratch import scratch_path
 from transferlens.schema import TABLE_SCHEMAS
 from transferlens.sources.tables import load_table, table_path
 from transferlens.streaming import activity, csv_ingest, deliveries, patterns
-from transferlens.streaming.inputs import replay_rows, replay_table
+from transferlens.streaming.inputs import replay_file_names, replay_table
 
 
 def _replay(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -26,7 +26,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger per file after ingesting the CSV exports as they arrive."""
     lines = load_table(spark, data_dir, "transfer_csv_lines")
     job = csv_ingest.CsvIngest(spark, scratch_path(spark, "ingest"), csv_ingest.open_archived(lines))
-    return job.catch_up(replay_rows(lines.where("line_no = 1").select("file_name")))
+    return job.catch_up(replay_file_names(lines.where("line_no = 1").select("file_name")))
 
 
 STREAM_FEED_UPSERT_SQL = f"""

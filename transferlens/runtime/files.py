@@ -1,6 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -22,20 +23,34 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def child_names(spark: SparkSession, path: str, pattern: str) -> list[str]:
     """Sorted names of what lies directly in a folder and matches a glob pattern; none if it is absent."""
+    return sorted(child_names_backwards(spark, path, pattern))
+
+
+def child_names_backwards(spark: SparkSession, path: str, pattern: str) -> Iterator[str]:
+    """As ``child_names`` from the last to the first, fetching each name from the JVM only when it is asked for."""
     system, location = _locate(spark, f"{path}/{pattern}")
-    return sorted(status.getPath().getName() for status in system.globStatus(location) or [])
+    return (status.getPath().getName() for status in reversed(system.globStatus(location) or []))
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder an unused name on the same file system."""
+    system, source = _locate(spark, path)
+    _, target = _locate(spark, new_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"Could not rename {path} to {new_path}")
 
 
 def first_data_file(spark: SparkSession, pattern: str) -> str | None:
-    """Name of one data file at or below a path or glob pattern, skipping markers and hidden files."""
+    """The path of one data file at or below a path or glob pattern, skipping markers and hidden files."""
     system, location = _locate(spark, pattern)
 
     def search(statuses) -> str | None:
         for status in statuses:
-            name = status.getPath().getName()
-            if _is_hidden(name):
+            child = status.getPath()
+            if _is_hidden(child.getName()):
                 continue
-            found = name if status.isFile() else search(system.listStatus(status.getPath()))
+            found = child.toString() if status.isFile() else search(system.listStatus(child))
             if found:
                 return found
         return None
@@ -43,6 +58,12 @@ def first_data_file(spark: SparkSession, pattern: str) -> str | None:
     return search(system.globStatus(location) or [])
 
 
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
 class OwnFolder:
     """A folder under a fresh random name. Such folders are all that the library ever removes."""
 

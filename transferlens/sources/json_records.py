@@ -1,12 +1,14 @@
 """Results as folders of JSON files, one object per line, written by the executors."""
 
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from transferlens.sources.versions import Change, VersionedFolder
+from transferlens.runtime import files
+from transferlens.sources.versions import COMMIT_MARKER
 
 
 @dataclass(frozen=True)
@@ -22,19 +24,41 @@ class Export:
 
 
 def records_export(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Export:
-    """Write ``rows`` as JSON records that keep their null fields, replacing any earlier export.
+    """Write ``rows`` as JSON records that keep their null fields to ``<path>/current``.
 
-    The earlier export stays current until the new one is complete.
+    The files are written elsewhere first and that folder is then renamed, so any reader sees a whole
+    export. An earlier one is kept in ``<path>/_earlier``, which Spark and similar readers skip.
     """
-    spark = rows.sparkSession
-    with VersionedFolder(spark, path).commit(Change.FULL) as folder:
-        rows.write.partitionBy(*partition_by).json(folder.path, ignoreNullFields=False)
-    return Export(read_records(spark, path, rows.schema), folder.path)
+    spark, current = rows.sparkSession, _current_path(path)
+    replaces = files.exists(spark, current)
+    if replaces and not current_export(spark, path):
+        raise FileExistsError(f"{current} is not an export, so it is left as it is")
+    pending = files.OwnFolder(spark, path, "_pending")
+    rows.write.partitionBy(*partition_by).json(pending.path, ignoreNullFields=False)
+    pending.add_marker(COMMIT_MARKER)
+    if replaces:
+        files.rename(spark, current, f"{path}/_earlier/until-{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S.%f}")
+    files.rename(spark, pending.path, current)
+    return Export(_read(spark, current, rows.schema), current)
+
+
+def current_export(spark: SparkSession, path: str) -> str | None:
+    """The folder with the files of the export under ``path``, if there is a complete one."""
+    current = _current_path(path)
+    return current if files.exists(spark, f"{current}/{COMMIT_MARKER}") else None
 
 
 def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The current export under ``path``. A damaged line raises instead of turning into nulls."""
-    versions = VersionedFolder(spark, path).live_versions()
-    if not versions:
+    current = current_export(spark, path)
+    if not current:
         raise FileNotFoundError(f"No complete export in {path}")
-    return spark.read.schema(schema).json(versions[-1].path, mode="FAILFAST").select(*schema.names)
+    return _read(spark, current, schema)
+
+
+def _current_path(path: str) -> str:
+    return f"{path.rstrip('/')}/current"
+
+
+def _read(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).json(folder, mode="FAILFAST").select(*schema.names)

@@ -1,7 +1,9 @@
 """Parquet tables that jobs keep up to date: by appending, by replacing dates or by upserting keys."""
 
 import datetime as dt
-from collections.abc import Callable, Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +16,14 @@ from transferlens.sources.versions import DEFAULT_TAG, Change, Version, Versione
 # Spark's name for the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+MAX_PATCHES = 16
+
+Narrowing = Callable[[DataFrame], DataFrame]
+
+
+class TableLayoutError(ValueError):
+    """A folder holds another kind of table than the one it is opened as."""
+
 
 class PlainTable(VersionedFolder):
     """A table that is replaced as a whole or appended to."""
@@ -23,6 +33,8 @@ class PlainTable(VersionedFolder):
         self.schema = schema
 
     def replace(self, rows: DataFrame) -> None:
+        if self._own_folders:
+            self._free_superseded(self.live_versions())
         self._write(rows, Change.FULL, DEFAULT_TAG)
 
     def append(self, rows: DataFrame, tag: str = DEFAULT_TAG) -> None:
@@ -41,45 +53,91 @@ class PlainTable(VersionedFolder):
 
 
 class DatedTable(VersionedFolder):
-    """A table stored in one folder per ``date``, so date filters and corrections touch few files."""
+    """A table stored in one folder per ``date``, so date filters and corrections touch few files.
+
+    Reading or adding to a folder that holds a table of another layout raises ``TableLayoutError``.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType = RECORD_SCHEMA):
         super().__init__(spark, path)
         self.schema = schema
+        self._listings: dict[Version, list[str]] = {}
 
     def replace(self, rows: DataFrame) -> None:
         with self.commit(Change.FULL) as folder:
             self._write(rows, folder.path)
 
+    def append(self, rows: DataFrame, tag: str = DEFAULT_TAG) -> None:
+        self._require_dates()
+        with self.commit(Change.APPEND, tag) as folder:
+            self._write(rows, folder.path)
+
     def replace_dates(self, rows: DataFrame, dates: Iterable[dt.date | None]) -> None:
         """Make ``rows`` the whole content of ``dates``; a date without rows becomes empty."""
-        with self.commit(Change.PATCH) as folder:
-            self._write(rows, folder.path)
-            for date in dates:
-                folder.add_folder(f"date={date or _NULL_PARTITION}")
+        self._replace_folders(rows, map(_date_folder, dates))
+
+    def take_over(self, path: str, change: Change, tag: str = DEFAULT_TAG) -> None:
+        """Make the date folders that were just written at ``path``, if any, the next version."""
+        if change is not Change.FULL:
+            self._require_dates()
+        with self.commit(change, tag) as folder:
+            if files.exists(self.spark, path):
+                files.rename(self.spark, path, folder.path)
 
     def read(self) -> DataFrame:
-        """Each date as the newest version that has a folder for it wrote it."""
-        rows = self.spark.read.schema(self.schema).parquet().limit(0)
-        taken = set()
-        for version in reversed(self.live_versions()):
-            names = self._date_folders(version) - taken
-            taken |= names
-            if names:
-                reader = self.spark.read.schema(self.schema).option("basePath", version.path)
-                rows = rows.unionByName(reader.parquet(*(f"{version.path}/{name}" for name in sorted(names))))
-        return rows
-
-    def has_dates(self) -> bool:
-        """Whether the folder holds a table that is laid out by date."""
-        return any(self._date_folders(version) for version in self.live_versions() if version.change != Change.APPEND)
-
-    def _date_folders(self, version: Version) -> set[str]:
-        return set(files.child_names(self.spark, version.path, "date=*"))
+        return self.read_dates(None)
+
+    def read_dates(self, dates: Iterable[dt.date | None] | None) -> DataFrame:
+        """The rows of ``dates``, or of all dates, in one scan. No folder of another date is opened."""
+        return self._read_folders(None if dates is None else set(map(_date_folder, dates)))
+
+    def read_version(self, version: Version) -> DataFrame:
+        """The rows that one version wrote."""
+        return self._scan(f"{version.path}/{name}" for name in self._listing(version))
+
+    def is_dated(self) -> bool:
+        """Whether the folder holds no current rows but in date folders."""
+        return all(name.startswith("date=") for version in self.live_versions() for name in self._listing(version))
+
+    def _require_dates(self) -> None:
+        if not self.is_dated():
+            raise TableLayoutError(f"{self.path} holds a table that is not stored by date")
+
+    def _holders(self) -> dict[str, list[Version]]:
+        """For each date folder, the versions that hold its rows: the last that replaced it, and those since."""
+        self._require_dates()
+        holders = defaultdict(list)
+        for version in self.live_versions():
+            for name in self._listing(version):
+                if version.change is not Change.APPEND:
+                    holders[name].clear()
+                holders[name].append(version)
+        return holders
+
+    def _listing(self, version: Version) -> list[str]:
+        if version not in self._listings:
+            self._listings[version] = files.child_names(self.spark, version.path, "[!_.]*")
+        return self._listings[version]
+
+    def _read_folders(self, names: Collection[str] | None) -> DataFrame:
+        holders = ((name, versions) for name, versions in self._holders().items() if names is None or name in names)
+        return self._scan(f"{version.path}/{name}" for name, versions in holders for version in versions)
+
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
+        paths = list(paths)
+        # The version folders above the date folders are no partitions.
+        options = {"basePath": self.path, "ignoreInvalidPartitionPaths": True} if paths else {}
+        return self.spark.read.schema(self.schema).options(**options).parquet(*paths).select(*self.schema.names)
+
+    def _replace_folders(self, rows: DataFrame, names: Iterable[str]) -> None:
+        self._free_superseded([*self.live_versions()[-1:], *chain.from_iterable(self._holders().values())])
+        with self.commit(Change.PATCH) as folder:
+            self._write(rows, folder.path)
+            for name in names:
+                folder.add_folder(name)
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        # Rebalancing gives quiet dates one file each and spreads a busy date over several tasks.
-        rows.select(*self.schema.names).hint("rebalance", "date").write.partitionBy("date").parquet(path)
+        write_partitioned(rows.select(*self.schema.names), path, "date")
 
 
 class KeyedTable(VersionedFolder):
@@ -89,32 +147,26 @@ class KeyedTable(VersionedFolder):
     ``max_patches`` upserts the table is written in full again, which bounds the rows per key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], max_patches: int = 16):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], max_patches: int = MAX_PATCHES
+    ):
         super().__init__(spark, path)
         self.schema = schema
         self.keys = keys
         self.max_patches = max_patches
-        self._own_folders: list[files.OwnFolder] = []
 
     def upsert(self, changes: DataFrame, tag: str = DEFAULT_TAG) -> None:
         """Store ``changes``, one row per key. A true ``deleted`` column, if any, removes the key."""
-        deleted = F.col("deleted") if "deleted" in changes.columns else F.lit(False)
-        rows = changes.select(
-            *self.schema.names,
-            deleted.alias("_deleted"),
-            F.lit(self.next_number()).cast("long").alias("_version"),
-        )
+        rows = _stamped(changes, self.schema.names, self.next_number())
         live = self.live_versions()
         change = Change.FULL if len(live) > self.max_patches else Change.PATCH
         if change is Change.FULL:
-            rows = self._newest_per_key(self._stored(live).unionByName(rows)).where("NOT _deleted")
+            self._free_superseded(live)
+            rows = _current(self._stored(live).unionByName(rows), self.keys)
         with self.commit(change, tag) as folder:
             rows.write.parquet(folder.path)
-        if change is Change.FULL:
-            self._remove_own_folders(keep={version.path for version in live})
-        self._own_folders.append(folder)
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(self, narrow: Narrowing | None = None) -> DataFrame:
         """The current rows.
 
         ``narrow`` filters the stored rows before the newest are picked, which spares the others a
@@ -122,21 +174,57 @@ class KeyedTable(VersionedFolder):
         """
         live = self.live_versions()
         rows = narrow(self._stored(live)) if narrow else self._stored(live)
-        if len(live) > 1:
-            rows = self._newest_per_key(rows)
-        return rows.where("NOT _deleted").select(*self.schema.names)
+        return (_current(rows, self.keys) if len(live) > 1 else rows.where("NOT _deleted")).select(*self.schema.names)
 
     def _stored(self, versions: Iterable[Version]) -> DataFrame:
-        schema = extended(self.schema, _deleted=BooleanType(), _version=LongType())
-        return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
-
-    def _newest_per_key(self, rows: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
-
-    def _remove_own_folders(self, keep: set[str]) -> None:
-        """Free what this object wrote, but for the versions just replaced, which may still be in use."""
-        for folder in self._own_folders:
-            if folder.path not in keep:
-                folder.remove()
-        self._own_folders = [folder for folder in self._own_folders if folder.path in keep]
+        return self.spark.read.schema(_with_stamps(self.schema)).parquet(*(version.path for version in versions))
+
+
+class DailyKeyedTable(DatedTable):
+    """A keyed table for rows that never change their ``date``, such as a stream's whole history.
+
+    Each date is read and compacted on its own, so the cost of an upsert does not grow with the other dates.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], max_patches: int = MAX_PATCHES
+    ):
+        super().__init__(spark, path, _with_stamps(schema))
+        self.columns = schema.names
+        self.keys = keys
+        self.max_patches = max_patches
+
+    def upsert(self, changes: DataFrame, tag: str = DEFAULT_TAG) -> None:
+        """As ``KeyedTable.upsert``."""
+        self.append(_stamped(changes, self.columns, self.next_number()), tag)
+        crowded = {name for name, versions in self._holders().items() if len(versions) > self.max_patches}
+        if crowded:
+            self._replace_folders(_current(self._read_folders(crowded), self.keys), crowded)
+
+    def read(self, narrow: Narrowing | None = None, dates: Iterable[dt.date | None] | None = None) -> DataFrame:
+        """As ``KeyedTable.read``, for ``dates`` or for all."""
+        rows = self.read_dates(dates)
+        return _current(narrow(rows) if narrow else rows, self.keys).select(*self.columns)
+
+
+def write_partitioned(rows: DataFrame, path: str, *columns: str) -> None:
+    # Rebalancing gives quiet partitions one file each and spreads a busy one over several tasks.
+    rows.hint("rebalance", *columns).write.partitionBy(*columns).parquet(path)
+
+
+def _date_folder(date: dt.date | None) -> str:
+    return f"date={date or _NULL_PARTITION}"
+
+
+def _with_stamps(schema: StructType) -> StructType:
+    return extended(schema, _deleted=BooleanType(), _version=LongType())
+
+
+def _stamped(changes: DataFrame, columns: Sequence[str], version: int) -> DataFrame:
+    deleted = F.col("deleted") if "deleted" in changes.columns else F.lit(False)
+    return changes.select(*columns, deleted.alias("_deleted"), F.lit(version).cast("long").alias("_version"))
+
+
+def _current(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_version")))
+    return rows.withColumn("_age", age).where("_age = 1 AND NOT _deleted").drop("_age")

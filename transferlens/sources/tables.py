@@ -8,50 +8,79 @@ from transferlens.operators.records import conform
 from transferlens.runtime import files
 from transferlens.schema import ANALYSIS_COLUMNS, CORE_COLUMNS, TABLE_SCHEMAS
 from transferlens.sources.csv_exports import CsvExports, csv_scan
-from transferlens.sources.stored_tables import DatedTable
+from transferlens.sources.json_records import current_export
+from transferlens.sources.stored_tables import DatedTable, TableLayoutError
 
 Source = str | DataFrame
 
 CATALOG_PREFIX = "table:"
+FILE_FORMATS = ("csv", "json", "parquet")
+PARQUET_MAGIC = b"PAR1"
 
 
-def read_transfers(spark: SparkSession, source: Source, needed: Sequence[str] = CORE_COLUMNS) -> DataFrame:
+class UnknownFormatError(ValueError):
+    """Neither the caller nor the files tell how an input is to be read."""
+
+
+def read_transfers(
+    spark: SparkSession, source: Source, needed: Sequence[str] = CORE_COLUMNS, file_format: str | None = None
+) -> DataFrame:
     """Transfer records with their declared types, matched by column name.
 
-    ``source`` is a DataFrame, ``table:NAME`` for a catalog table, or the path of headed CSV files,
-    of Parquet files or of a table that a job of this library stored. Raises ``MissingColumnsError``
-    if it lacks one of the ``needed`` columns; other absent columns are added as null.
+    ``source`` is a DataFrame, ``table:NAME`` for a catalog table, or the path of headed CSV files, JSON
+    records, Parquet files or a table that a job of this library stored. Files whose names do not tell
+    their format need ``file_format`` or a prefix, as in ``csv:exports/*.txt``. Raises
+    ``MissingColumnsError`` if one of the ``needed`` columns is absent; other absent ones are added as null.
     """
     if isinstance(source, DataFrame):
         return conform(source, needed)
     if source.startswith(CATALOG_PREFIX):
         return conform(spark.table(source.removeprefix(CATALOG_PREFIX)), needed, source)
-    stored = DatedTable(spark, source)
-    versions = stored.live_versions()
-    if versions and stored.has_dates():
-        return stored.read()
-    if not versions and _holds_csv(spark, source):
-        return csv_scan(spark, source, needed=needed)
-    rows = spark.read.parquet(*([version.path for version in versions] or [source]))
-    if "_version" in rows.columns:
-        raise ValueError(f"{source} holds several versions of each row; open it as a KeyedTable")
-    return conform(rows, needed, source)
+    named_format, path = _without_format_prefix(source)
+    stored = DatedTable(spark, path)
+    if versions := stored.live_versions():
+        if stored.is_dated():
+            return stored.read()
+        rows = spark.read.parquet(*(version.path for version in versions))
+        if "_version" in rows.columns:
+            raise TableLayoutError(f"{path} holds several versions of each row; open it as a KeyedTable")
+        return conform(rows, needed, path)
+    match file_format or named_format or _detect_format(spark, path):
+        case "csv":
+            return csv_scan(spark, path, needed=needed)
+        case "json":
+            # Reading values as text keeps a hash that looks like a number, and types them as in CSV files.
+            return conform(spark.read.json(current_export(spark, path) or path, primitivesAsString=True), needed, path)
+        case "parquet":
+            return conform(spark.read.parquet(path), needed, path)
+    raise UnknownFormatError(f"file_format must be one of {', '.join(FILE_FORMATS)}, not {file_format!r}")
 
 
 def read_exports(spark: SparkSession, source: str | CsvExports) -> CsvExports:
     """The CSV exports at a path, which holds either the files or a Parquet archive of their lines."""
     if isinstance(source, CsvExports):
         return source
-    if _holds_csv(spark, source):
-        return CsvExports.from_files(spark, source)
-    return CsvExports.from_lines(spark.read.parquet(source))
+    named_format, path = _without_format_prefix(source)
+    if (named_format or _detect_format(spark, path)) == "parquet":
+        return CsvExports.from_lines(spark.read.parquet(path))
+    return CsvExports.from_files(spark, path)
+
+
+def _without_format_prefix(source: str) -> tuple[str | None, str]:
+    prefix, colon, path = source.partition(":")
+    return (prefix, path) if colon and prefix in FILE_FORMATS else (None, source)
 
 
-def _holds_csv(spark: SparkSession, path: str) -> bool:
-    name = files.first_data_file(spark, path)
-    if name is None:
+def _detect_format(spark: SparkSession, path: str) -> str:
+    file = files.first_data_file(spark, path)
+    if file is None:
         raise FileNotFoundError(f"No data files at {path}")
-    return "csv" in name.lower().split(".")[1:]
+    for suffix in reversed(file.rpartition("/")[2].lower().split(".")[1:]):
+        if suffix in FILE_FORMATS:
+            return suffix
+    if files.first_bytes(spark, file, len(PARQUET_MAGIC)) == PARQUET_MAGIC:
+        return "parquet"
+    raise UnknownFormatError(f"The format of {file} is unknown; put csv: or json: before the path")
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -6,7 +6,7 @@ one writer at a time.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from enum import StrEnum
 from typing import NamedTuple
@@ -45,9 +45,11 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._live: list[Version] = []
+        self._own_folders: list[files.OwnFolder] = []
 
     def _newest_first(self, tag: str = "*") -> Iterator[Version]:
-        for name in reversed(files.child_names(self.spark, self.path, f"v*-*-{tag}-*")):
+        for name in files.child_names_backwards(self.spark, self.path, f"v*-*-{tag}-*"):
             parts = _VERSION_NAME.fullmatch(name)
             path = f"{self.path}/{name}"
             if parts and files.exists(self.spark, f"{path}/{COMMIT_MARKER}"):
@@ -58,13 +60,20 @@ class VersionedFolder:
         return next(self._newest_first(tag), None)
 
     def live_versions(self) -> list[Version]:
-        """The versions that make up the current content, oldest first: all from the last full one."""
-        live = []
+        """The versions that make up the current content, oldest first: all from the last full one.
+
+        Only those added since the last call are looked at, so a long-running writer does not slow down.
+        """
+        added, earlier = [], []
         for version in self._newest_first():
-            live.append(version)
+            if version in self._live[-1:]:
+                earlier = self._live
+                break
+            added.append(version)
             if version.change is Change.FULL:
                 break
-        return live[::-1]
+        self._live = [*earlier, *reversed(added)]
+        return self._live
 
     def next_number(self) -> int:
         newest = self.newest()
@@ -78,3 +87,15 @@ class VersionedFolder:
         folder = files.OwnFolder(self.spark, self.path, f"v{self.next_number():010d}-{change}-{tag}")
         yield folder
         folder.add_marker(COMMIT_MARKER)
+        self._own_folders.append(folder)
+
+    def _free_superseded(self, live: Iterable[Version]) -> None:
+        """Remove the versions that this object wrote and that are not ``live``.
+
+        Writers do so before they supersede more, so what a reader has just opened outlasts one change.
+        """
+        keep = {version.path for version in live}
+        for folder in self._own_folders:
+            if folder.path not in keep:
+                folder.remove()
+        self._own_folders = [folder for folder in self._own_folders if folder.path in keep]

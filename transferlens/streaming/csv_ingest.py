@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
-from transferlens.runtime.session import cached
-from transferlens.schema import LOADED_RECORD_SCHEMA, schema_of
+from transferlens.schema import schema_of
 from transferlens.sources.csv_exports import CsvExports
+from transferlens.sources.loaded_records import LoadedRecords
 from transferlens.sources.stored_tables import PlainTable
 from transferlens.streaming.inputs import FILES_PER_BATCH, landed_files
 from transferlens.streaming.job import StreamJob
@@ -21,17 +21,22 @@ LEDGER_SCHEMA = schema_of(
 
 
 def open_files(arrivals: DataFrame) -> CsvExports:
-    """Open the files of one batch. The stream's limit of files per batch bounds the list of paths."""
-    return CsvExports.from_files(arrivals.sparkSession, [row.file_name for row in arrivals.collect()])
+    """Open the files of one batch."""
+    return CsvExports.from_files(arrivals.sparkSession, _file_names(arrivals))
 
 
 def open_archived(lines: DataFrame) -> ExportOpener:
-    """An opener that finds the exports of a batch in a table of archived lines."""
-    return lambda arrivals: CsvExports.from_lines(lines.join(arrivals, "file_name", "left_semi"))
+    """An opener that finds the exports of a batch in a table of archived lines. Their names reach its scan."""
+    return lambda arrivals: CsvExports.from_lines(lines.where(F.col("file_name").isin(_file_names(arrivals))))
+
+
+def _file_names(arrivals: DataFrame) -> list[str]:
+    """The stream's limit of files per batch bounds this list."""
+    return [row.file_name for row in arrivals.collect()]
 
 
 class CsvIngest(StreamJob):
-    """Appends valid records to a transfer table, quarantines the rest and keeps a ledger per file.
+    """Appends valid records to a transfer table by date, quarantines the rest and keeps a ledger per file.
 
     The stream carries only the ``file_name`` of each export. The batch then reads those exports
     whole, each by its own header, with a large one split over many tasks.
@@ -40,8 +45,7 @@ class CsvIngest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, open_exports: ExportOpener = open_files):
         super().__init__(spark, folder)
         self.open_exports = open_exports
-        self.transfers = PlainTable(spark, f"{self.folder}/transfers", LOADED_RECORD_SCHEMA)
-        self.quarantine = PlainTable(spark, f"{self.folder}/quarantine", LOADED_RECORD_SCHEMA)
+        self.loaded = LoadedRecords(spark, self.folder)
         self.ledger = PlainTable(spark, f"{self.folder}/ledger", LEDGER_SCHEMA)
 
     def open_landing(self, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -50,13 +54,8 @@ class CsvIngest(StreamJob):
     def store(self, batch: DataFrame, tag: str) -> None:
         if self.ledger.newest(tag):
             return
-        written = []
-        with cached(self.open_exports(batch).records()) as records:
-            for table, valid in ((self.transfers, True), (self.quarantine, False)):
-                if not table.newest(tag):
-                    table.append(records.where(F.col("is_valid") == valid), tag)
-                written.append(table.read_versions([table.newest(tag)]).withColumn("is_valid", F.lit(valid)))
-        figures = DataFrame.unionByName(*written).groupBy("file_name").agg(
+        self.loaded.append(self.open_exports(batch).records(), tag)
+        figures = self.loaded.read(tag).groupBy("file_name").agg(
             F.expr("count_if(is_valid) AS valid_count"),
             F.expr("count_if(NOT is_valid) AS invalid_count"),
             F.expr("sum(if(is_valid, amount, 0D)) AS total_value"),

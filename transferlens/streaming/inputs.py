@@ -38,6 +38,15 @@ def replay_rows(rows: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
     return _in_batches(spark, path, rows.schema, batches)
 
 
+def replay_file_names(names: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """Each ``file_name`` as if it had landed, in ``batches`` or more runs of neighbouring names."""
+    spark = names.sparkSession
+    path = scratch_path(spark, "replay")
+    per_batch = min(math.ceil(names.count() / batches), FILES_PER_BATCH)
+    names.orderBy("file_name").write.option("maxRecordsPerFile", per_batch).parquet(path)
+    return parquet_stream(spark, path, names.schema, files_per_batch=1)
+
+
 def replay_table(spark: SparkSession, path: str, schema: StructType, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored Parquet table as a stream, for backfills. It is copied only if it has too few files."""
     table = spark.read.schema(schema).parquet(path)

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from transferlens.runtime.scratch import scratch_scope
 from transferlens.runtime.session import scoped_settings, shuffle_partitions
 from transferlens.schema import TRANSFER_SCHEMA
-from transferlens.sources.stored_tables import KeyedTable
+from transferlens.sources.stored_tables import DailyKeyedTable, KeyedTable
 from transferlens.streaming.inputs import FILES_PER_BATCH, parquet_stream
 
 # State grows with the stream, so it is kept in RocksDB, off the heap. A session's own values win.
@@ -59,7 +60,7 @@ class StreamJob(ABC):
         writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, batch_id: self.store(batch, f"batch{batch_id}"))
+            .foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
         )
@@ -71,17 +72,22 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.store(batch, f"batch{batch_id}")
+
 
 class UpsertJob(StreamJob):
     """A job that upserts the changes of each batch into a table with one row per key."""
 
     output_mode = "update"
+    table_type: type[KeyedTable | DailyKeyedTable] = KeyedTable
     schema: StructType
     keys: Sequence[str]
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = KeyedTable(spark, f"{self.folder}/table", self.schema, self.keys)
+        self.table = self.table_type(spark, f"{self.folder}/table", self.schema, self.keys)
 
     def store(self, batch: DataFrame, tag: str) -> None:
         if self.table.newest(tag):

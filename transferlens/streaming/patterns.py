@@ -1,16 +1,18 @@
 """Patterns in a stream of transfers: bursts of activity, sums sent straight back and watched addresses."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType
 
-from transferlens.functions.time import MS_PER_HOUR, MS_PER_MINUTE, time_slot
+from transferlens.functions.time import MS_PER_DAY, MS_PER_HOUR, MS_PER_MINUTE, time_slot, transfer_date
 from transferlens.functions.transfers import all_present, transfer_ends
-from transferlens.runtime.scratch import take_snapshot
+from transferlens.runtime.scratch import materialize
 from transferlens.scaling.joins import attach, broadcast_if_small
 from transferlens.scaling.ordering import next_answer
 from transferlens.schema import TRANSFER_TYPES, schema_of
-from transferlens.sources.stored_tables import PlainTable
+from transferlens.sources.stored_tables import DailyKeyedTable, PlainTable
 from transferlens.streaming.job import StreamJob, UpsertJob
 
 SESSION_GAP_MS = 30 * MS_PER_MINUTE
@@ -21,11 +23,12 @@ class SenderSessions(UpsertJob):
     """Keeps each sender's bursts of activity; a pause of more than half an hour starts a new one.
 
     Without a watermark, Spark's session windows would write all sessions again in every batch, and
-    they gather a sender in one task. Here a batch is first reduced to one piece per sender and half
-    hour, and only the stored sessions near those pieces are read and merged with them. A window then
-    holds about a hundred rows per day, however busy the sender.
+    they gather a sender in one task. Here sessions are stored by day, cut at midnight. A batch is
+    reduced to one piece per sender and half hour, and is merged with what its own senders and days
+    hold. A window then has about a hundred rows, however busy the sender.
     """
 
+    table_type = DailyKeyedTable
     keys = ("fromAddress", "first_timestamp")
     schema = schema_of(
         fromAddress=StringType(),
@@ -33,14 +36,15 @@ class SenderSessions(UpsertJob):
         last_timestamp=LongType(),
         transfer_count=LongType(),
         total_value=DoubleType(),
+        date=DateType(),
     )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(all_present("fromAddress", "timestamp")).select("fromAddress", "timestamp", "amount")
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        pieces = take_snapshot(
-            batch.groupBy("fromAddress", time_slot(SESSION_GAP_MS))
+        pieces = materialize(
+            batch.groupBy("fromAddress", transfer_date().alias("date"), time_slot(SESSION_GAP_MS))
             .agg(
                 F.min("timestamp").alias("first_timestamp"),
                 F.max("timestamp").alias("last_timestamp"),
@@ -49,31 +53,47 @@ class SenderSessions(UpsertJob):
             )
             .select(*self.schema.names)
         )
-        earliest, latest = pieces.rows.selectExpr(
-            f"min(first_timestamp) - {SESSION_GAP_MS}", f"max(last_timestamp) + {SESSION_GAP_MS}"
-        ).first()
-
-        def nearby(sessions: DataFrame) -> DataFrame:
-            return (
-                sessions.where(F.col("last_timestamp") >= earliest)
-                .where(F.col("first_timestamp") <= latest)
-                .join(pieces.rows, "fromAddress", "left_semi")
+        stored = self.table.read(lambda rows: rows.join(pieces, ["fromAddress", "date"], "left_semi"), _dates(pieces))
+        both = stored.withColumn("stored", F.lit(True)).union(pieces.withColumn("stored", F.lit(False)))
+        self.table.upsert(_merge_sessions(both), tag)
+
+    def result(self) -> DataFrame:
+        """Joins the parts of sessions that run past midnight. A sender has at most two such parts per day."""
+        parts = self.table.read().drop("date")
+        near_midnight = time_slot(MS_PER_DAY, F.col("first_timestamp") - SESSION_GAP_MS) < time_slot(
+            MS_PER_DAY, F.col("last_timestamp") + SESSION_GAP_MS
+        )
+        lanes = parts.withColumn("lane", F.when(~near_midnight, F.col("first_timestamp")))
+        return (
+            _with_session_start(lanes, Window.partitionBy("fromAddress", "lane").orderBy("first_timestamp"))
+            .groupBy("fromAddress", "lane", F.col("session_start").alias("first_timestamp"))
+            .agg(
+                F.max("last_timestamp").alias("last_timestamp"),
+                F.sum("transfer_count").alias("transfer_count"),
+                F.sum("total_value").alias("total_value"),
             )
+            .drop("lane")
+        )
 
-        stored = self.table.read(nearby).withColumn("stored", F.lit(True))
-        self.table.upsert(_merge_sessions(stored.union(pieces.rows.withColumn("stored", F.lit(False)))), tag)
-        pieces.discard()
 
+def _dates(rows: DataFrame) -> list[dt.date | None]:
+    """One value per calendar day, so the list is small."""
+    return [row.date for row in rows.select("date").distinct().collect()]
 
-def _merge_sessions(pieces: DataFrame) -> DataFrame:
-    """The sessions that contain a new piece, and deletions of the stored sessions that they absorb."""
-    sender = Window.partitionBy("fromAddress").orderBy("first_timestamp", "stored")
-    active_until = F.max("last_timestamp").over(sender.rowsBetween(Window.unboundedPreceding, -1))
+
+def _with_session_start(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add whether each piece ``opens`` a session, and the ``session_start`` of the one it belongs to."""
+    active_until = F.max("last_timestamp").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("first_timestamp") - active_until > SESSION_GAP_MS, F.lit(True))
-    placed = pieces.withColumn("opens", opens).withColumn(
-        "session_start", F.max(F.when(F.col("opens"), F.col("first_timestamp"))).over(sender)
+    return pieces.withColumn("opens", opens).withColumn(
+        "session_start", F.max(F.when(F.col("opens"), F.col("first_timestamp"))).over(in_order)
     )
-    session = Window.partitionBy("fromAddress", "session_start")
+
+
+def _merge_sessions(pieces: DataFrame) -> DataFrame:
+    """The sessions that contain a new piece, and deletions of the stored sessions that they absorb."""
+    placed = _with_session_start(pieces, Window.partitionBy("fromAddress", "date").orderBy("first_timestamp", "stored"))
+    session = Window.partitionBy("fromAddress", "date", "session_start")
     merged = placed.withColumns(
         {
             "last_timestamp": F.max("last_timestamp").over(session),
@@ -90,41 +110,41 @@ class RoundTrips(UpsertJob):
     """Finds moves whose exact amount is sent straight back within an hour.
 
     A return may arrive before the move it answers, so every distinct move is stored, with the time
-    of its earliest return so far. A batch revisits only the stored moves between the same addresses,
-    of the same amount and close in time.
+    of its earliest return so far. A batch opens only the days within an hour of its moves, and
+    revisits those between the same addresses and of the same amount.
     """
 
+    table_type = DailyKeyedTable
     route = ("fromAddress", "toAddress", "denom", "amount")
     keys = (*route, "timestamp")
-    schema = schema_of(**{name: TRANSFER_TYPES[name] for name in keys}, return_timestamp=LongType())
+    schema = schema_of(**{name: TRANSFER_TYPES[name] for name in keys}, return_timestamp=LongType(), date=DateType())
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(*self.keys).dropna().where("amount > 0 AND fromAddress != toAddress")
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        new = take_snapshot(batch.distinct())
-        earliest, latest = new.rows.selectExpr(
-            f"min(timestamp) - {RETURN_HORIZON_MS}", f"max(timestamp) + {RETURN_HORIZON_MS}"
-        ).first()
+        new = materialize(batch.distinct())
+        reach = (transfer_date(F.col("timestamp") + offset) for offset in (-RETURN_HORIZON_MS, RETURN_HORIZON_MS))
+        routes = new.select(*self.route, F.explode(F.array(*reach)).alias("date")).distinct()
 
         def nearby(moves: DataFrame) -> DataFrame:
-            close = moves.where(F.col("timestamp").between(earliest, latest))
-            return attach(close, _with_opposites(new.rows.select(*self.route).distinct()), self.route, "left_semi")
+            return attach(moves, _with_opposites(routes), [*self.route, "date"], "left_semi")
 
         moves = (
-            self.table.read(nearby)
+            self.table.read(nearby, _dates(routes))
             .withColumn("stored", F.lit(True))
-            .unionByName(new.rows, allowMissingColumns=True)
+            .unionByName(new, allowMissingColumns=True)
             .groupBy(*self.keys)
             .agg(F.min("return_timestamp").alias("known_return"), F.max("stored").alias("stored"))
         )
         answered = next_answer(_with_opposites(moves), self.route, F.col("opposite"), RETURN_HORIZON_MS)
-        updated = answered.withColumn("return_timestamp", F.least("known_return", "answered_at"))
+        updated = answered.withColumns(
+            {"return_timestamp": F.least("known_return", "answered_at"), "date": transfer_date()}
+        )
         self.table.upsert(updated.where("stored IS NULL OR NOT return_timestamp <=> known_return"), tag)
-        new.discard()
 
     def result(self) -> DataFrame:
-        return self.table.read(lambda moves: moves.where("return_timestamp IS NOT NULL"))
+        return self.table.read(lambda moves: moves.where("return_timestamp IS NOT NULL")).drop("date")
 
 
 def _with_opposites(moves: DataFrame) -> DataFrame:
