@@ -1,27 +1,20 @@
 """Running numpy code on the executors over Arrow batches of bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from importlib import resources
-from importlib.resources.abc import Traversable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from transferlens.runtime.files import OwnFolder
-from transferlens.runtime.scratch import shared_folder
+from transferlens.runtime.shipping import ship_package
 
 # The arrays derived from this much text still fit in the processor's cache.
 SLICE_BYTES = 1 << 20
 
-PACKAGE = "transferlens"
-
 
 def with_computed(
     rows: DataFrame, sources: Sequence[str], schema: str, compute: Callable[..., Sequence], size: int = SLICE_BYTES
@@ -31,7 +24,7 @@ def with_computed(
     ``compute`` gets one array per column of ``sources`` and returns one per new column. The first source
     holds texts or lists, about ``size`` bytes or elements of them per call. No other column leaves the JVM.
     """
-    _ship_package(rows.sparkSession)
+    ship_package(rows.sparkSession)
     added = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(added))
 
@@ -51,7 +44,7 @@ def map_batches(
     rows: DataFrame, schema: str, process: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]]
 ) -> DataFrame:
     """``mapInArrow`` for a ``process`` that yields one array per column of ``schema`` at a time."""
-    _ship_package(rows.sparkSession)
+    ship_package(rows.sparkSession)
     fields = list(to_arrow_schema(StructType.fromDDL(schema)))
 
     def processed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,25 +148,3 @@ def _as_struct(columns: Sequence, fields: list[pa.Field]) -> pa.StructArray:
         for column, field in zip(columns, fields, strict=True)
     ]
     return pa.StructArray.from_arrays(arrays, fields=fields)
-
-
-def _ship_package(spark: SparkSession) -> None:
-    """Make the library importable on the executors, once per application."""
-    name = f"{PACKAGE}.zip"
-    if any(path.endswith(f"/{name}") for path in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for path, source in _sources(resources.files(PACKAGE), PACKAGE):
-            archive.writestr(path, source)
-    folder = OwnFolder(spark, shared_folder(spark), "code")
-    folder.remove_at_exit()
-    spark.sparkContext.addPyFile(folder.add_file(name, content.getvalue()))
-
-
-def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _sources(entry, f"{prefix}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{prefix}/{entry.name}", entry.read_bytes()
