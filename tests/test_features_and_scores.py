@@ -103,6 +103,15 @@ def test_entropies_that_differ_only_by_rounding_count_as_constant(spark):
     sends = [("x.a", "x.b")] * 1 + [("x.b", "x.c")] * 3 + [("x.c", "x.a")] * 7
     rows = [transfer(*pair, timestamp=MONDAY + hour * MS_PER_HOUR) for pair in sends for hour in range(3)]
     assert keyed(feature_bounds(address_features(frame(spark, rows))))["hour_entropy"][2] == 1
+    assert {row.norm_hour_entropy for row in score_transfers(frame(spark, rows)).collect()} == {0}
+
+
+@pytest.mark.parametrize("by", [[], ["denom"]])
+def test_huge_amounts_that_nearly_agree_still_span_zero_to_one(spark, by):
+    transfers = frame(spark, [transfer("x.a", "x.b", amount=1e18), transfer("x.b", "x.a", amount=1e18 + 4096)])
+    assert keyed(feature_bounds(address_features(transfers)))["total_sent"][2] == 4096
+    scores = score_transfers(transfers, by=by).select("address", "norm_total_sent", "final_score")
+    assert keyed(scores) == {"x.a": (0, 0.5), "x.b": (1, 0.5)}
 
 
 def test_the_automation_score_is_not_capped(spark):

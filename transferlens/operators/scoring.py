@@ -15,8 +15,8 @@ from transferlens.operators.features import address_features
 from transferlens.scaling.joins import attach
 from transferlens.schema import FEATURE_COLUMNS
 
-# Bounds that differ by less than this fraction are equal values that were summed in another order.
-_SUMMATION_NOISE = 1e-14
+# Equal entropies come out this many bits apart at most when their logarithms are rounded differently.
+_ENTROPY_NOISE = 1e-13
 
 
 def _bounds(features: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -28,9 +28,12 @@ def _bounds(features: DataFrame, columns: Sequence[str], by: Sequence[str]) -> D
     return features.groupBy(*by).agg(*extremes)
 
 
+def _varies(name: str) -> str:
+    return f"max_{name} - min_{name} > {_ENTROPY_NOISE}" if name == "hour_entropy" else f"max_{name} > min_{name}"
+
+
 def _range(name: str) -> str:
-    spread = f"(max_{name} - min_{name})"
-    return f"if({spread} > abs(max_{name}) * {_SUMMATION_NOISE}, {spread}, 1D)"
+    return f"if({_varies(name)}, max_{name} - min_{name}, 1D)"
 
 
 def feature_bounds(features: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
@@ -48,7 +51,7 @@ def minmax_normalize(
 
     All bounds come from one aggregate, which shares the shuffles of ``features`` with the main plan.
     """
-    scaled = (f"({name} - min_{name}) / {_range(name)} AS norm_{name}" for name in columns)
+    scaled = (f"if({_varies(name)}, ({name} - min_{name}) / {_range(name)}, 0D) AS norm_{name}" for name in columns)
     return attach(features, _bounds(features, columns, by), by).selectExpr(*features.columns, *scaled)
 
 
