@@ -1,7 +1,9 @@
 """The filtered similarity join finds exactly the pairs that comparing all senders finds."""
 
 import itertools
+import math
 import random
+from collections import Counter
 from fractions import Fraction
 
 import pytest
@@ -25,3 +27,18 @@ def test_no_pair_is_missed_when_receivers_are_hot_and_salted(spark, monkeypatch,
         if shared >= threshold * combined:
             expected.append((a, b, shared, shared / combined))
     assert sorted(similarity.similar_senders(frame(spark, rows), threshold).collect()) == expected
+
+
+def test_senders_that_share_hubs_give_few_candidates(spark, monkeypatch):
+    choose, counts, overlaps = random.Random(1), [], similarity._overlaps
+    hubs = {f"x.{number}": frozenset(choose.sample(range(16), 9)) for number in range(4000)}
+    rows = [transfer(sender, f"y.{paid}") for sender, chosen in hubs.items() for paid in (*chosen, sender)]
+
+    def counting_overlaps(candidates, entries):
+        counts.append(candidates.count())
+        return overlaps(candidates, entries)
+
+    monkeypatch.setattr(similarity, "_overlaps", counting_overlaps)
+    true_pairs = sum(math.comb(size, 2) for size in Counter(hubs.values()).values())
+    assert similarity.similar_senders(frame(spark, rows)).count() == true_pairs
+    assert counts[0] < 2 * (len(hubs) + true_pairs)

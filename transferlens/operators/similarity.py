@@ -1,7 +1,8 @@
 """Senders that pay nearly the same receivers, a sign of one owner behind many wallets.
 
-This is an exact set-similarity join with prefix and position filtering (Xiao et al., "Efficient
-Similarity Joins for Near Duplicate Detection", 2008). Sets stay as rows, so they may be of any size.
+This is an exact set-similarity join by the pigeonhole principle. If a set may lack at most s of its
+receivers in a match, then of any s + 1 disjoint groups of them the match holds one whole. Such a group of
+several receivers is rare even where each of them is a hub. Sets stay as rows, so they may be of any size.
 """
 
 from fractions import Fraction
@@ -17,6 +18,9 @@ MIN_RECEIVERS = 5
 MIN_SIMILARITY = Fraction(7, 10)
 ROWS_PER_SALT = 500
 
+# A group is looked up by this many of its receivers, the rarest ones.
+SIGNATURE_LENGTH = 8
+
 
 def _payments(transfers: DataFrame) -> DataFrame:
     return transfers.selectExpr("fromAddress AS address", "toAddress AS receiver").dropna().distinct()
@@ -68,35 +72,59 @@ def similar_senders(
 
 
 def _rarest_first(payments: DataFrame) -> DataFrame:
-    """Number each sender's receivers in ``place``, rarest first, and keep those paid by several senders."""
-    popularity = payments.groupBy("receiver").agg(F.count("*").alias("senders"))
+    """The receivers that several senders pay: ``shareable`` of them per sender, in ``place`` from 0 by rarity."""
+    popularity = payments.groupBy("receiver").agg(F.count("*").alias("senders")).where("senders > 1")
     placed = running_total(attach(payments, popularity, ["receiver"]), ["address"], ["senders", "receiver"], F.lit(1))
-    return materialize(placed.where("senders > 1").selectExpr("address", "size", "receiver", "running AS place"))
+    return materialize(placed.selectExpr("address", "size", "receiver", "running - 1 AS place", "group_total AS shareable"))
 
 
 def _candidates(entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs whose first shared receiver comes early enough in both sets to leave room for a match.
+    """Pairs in which the larger set holds a signature of the smaller, and whose sizes allow a match.
 
-    Sets of sizes a <= b must share at least (a + b) * t / (1 + t) receivers. Hubs sort last and so
-    propose no pairs, unless a sender pays hardly anyone else.
+    Sets of sizes a <= b must share at least (a + b) * t / (1 + t) receivers.
     """
     top, bottom = threshold.numerator, threshold.denominator
-    sides = entries.withColumn("room", F.expr("size - place + 1"))
-    small = sides.where(f"room * {top + bottom} >= 2 * size * {top}").selectExpr(
-        "receiver", "address AS small", "size AS small_size", "room AS small_room"
-    )
-    large = sides.where(f"room * {bottom} >= size * {top}").selectExpr(
-        "receiver", "address AS large", "size AS large_size", "room AS large_room"
+    least_shared = f"(2 * size * {top} + {top + bottom - 1}) DIV {top + bottom}"
+    padded = f"transform(sequence(1, {SIGNATURE_LENGTH}), n -> element_at(members, least(n, size(members))).token)"
+    signatures = materialize(
+        entries.withColumn("groups", F.expr(f"shareable - {least_shared} + 1"))
+        .where(f"place < groups * {SIGNATURE_LENGTH}")
+        .groupBy("address", "size", "shareable", F.expr("place % groups"))
+        .agg(F.expr("sort_array(collect_list(struct(place, xxhash64(receiver) AS token))) AS members"))
+        .selectExpr("address AS small", "size AS small_size", "shareable AS small_shareable", f"{padded} AS tokens")
     )
+    holders = materialize(_holders(signatures, entries.where(f"shareable * {bottom} >= size * {top}")))
     return (
-        fan_out_join(large, small, "receiver", "large", ROWS_PER_SALT)
-        .where("small_size < large_size OR (small_size = large_size AND small < large)")
-        .where(f"least(small_room, large_room) * {top + bottom} >= (small_size + large_size) * {top}")
-        .selectExpr("small", "large", "small_size + large_size AS sizes")
+        fan_out_join(holders, signatures.withColumn("signature", F.xxhash64("tokens")), "signature", "large", ROWS_PER_SALT)
+        .where("small_size < size OR (small_size = size AND small < large)")
+        .where(f"least(small_shareable, shareable) * {top + bottom} >= (small_size + size) * {top}")
+        .selectExpr("small", "large", "small_size + size AS sizes")
         .distinct()
     )
 
 
+def _holders(signatures: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each distinct ``signature`` with the senders, as ``large``, that pay all its receivers.
+
+    Signatures are matched one receiver at a time. Those that begin alike share that work, so a hub's
+    payers meet only the few different continuations, which are busier hubs still.
+    """
+    paid = entries.selectExpr("address AS large", "size", "shareable", "xxhash64(receiver) AS token")
+
+    def steps(length: int) -> DataFrame:
+        return signatures.selectExpr(
+            f"xxhash64(slice(tokens, 1, {length - 1})) AS so_far",
+            f"tokens[{length - 1}] AS token",
+            f"xxhash64(slice(tokens, 1, {length})) AS signature",
+        ).distinct()
+
+    matched = attach(paid, steps(1), ["token"])
+    for length in range(2, SIGNATURE_LENGTH + 1):
+        continued = attach(matched.selectExpr("large", "signature AS so_far"), steps(length), ["so_far"])
+        matched = attach(continued, paid, ["large", "token"])
+    return matched.select("signature", "large", "size", "shareable")
+
+
 def _overlaps(candidates: DataFrame, entries: DataFrame) -> DataFrame:
     """The exact sizes of each candidate pair's intersection (``shared``) and union (``combined``)."""
     to_check = attach(candidates, entries.selectExpr("address AS small", "receiver"), ["small"])
