@@ -1,17 +1,21 @@
 """The skew-proof joins and orderings give plain answers, and really do spread a hot key."""
 
+import datetime as dt
 import re
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.builders import awkward_transfers, frame
-from tests.comparison import assert_matches_sql, assert_same_rows, final_plan
-from transferlens.operators import ranking, search
+from tests.builders import MONDAY, awkward_transfers, frame
+from tests.comparison import assert_matches_sql, assert_same_rows, final_plan, written_plans
+from transferlens.functions.time import MS_PER_HOUR
+from transferlens.operators import accounts, ranking, requests, search
 from transferlens.plans.catalog import PLANS
 from transferlens.runtime.session import scoped_settings
 from transferlens.scaling import joins, ordering
+from transferlens.schema import TABLE_SCHEMAS
+from transferlens.sources.tables import load_table, load_transfers
 
 
 @pytest.fixture
@@ -49,9 +53,18 @@ def test_running_totals_carry_across_slabs(skewed, uncoalesced, by):
     assert_same_rows(ordering.running_total(skewed, by, [F.desc("id")], F.col("id")), expected)
 
 
-def test_a_running_total_spreads_a_hot_group(skewed, uncoalesced):
-    totals = ordering.running_total(skewed, ["key"], ["id"], F.lit(1))
-    assert largest_share(totals.where("key IS NULL AND running > 0")) < 0.9
+def test_a_running_total_spreads_a_hot_group(spark, skewed, uncoalesced):
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": "96"}):
+        totals = ordering.running_total(skewed, ["key"], ["id"], F.lit(1))
+        assert largest_share(totals.where("key IS NULL AND running > 0")) < 0.15
+
+
+@pytest.mark.parametrize("limit", [None, 20_000])
+def test_a_long_list_of_nodes_is_numbered_in_many_tasks(skewed, uncoalesced, limit):
+    transfers = skewed.selectExpr("'HASH' AS txhash", "lpad(id, 5, '0') AS fromAddress", "1D AS amount")
+    nodes = accounts.list_nodes(transfers, limit)
+    assert sorted(row[:2] for row in nodes.collect()) == [(n + 1, f"{n:05}") for n in range(limit or 30_000)]
+    assert "TakeOrderedAndProject" not in final_plan(nodes) and largest_share(nodes) < 0.7
 
 
 def test_top_rows_per_group_equal_a_plain_window(skewed):
@@ -140,3 +153,25 @@ def test_search_criteria_reach_the_file_scan(spark, awkward_data):
     for bound in ("GreaterThanOrEqual(timestamp,", "LessThan(timestamp,", "Or(EqualTo(fromChain,"):
         assert bound in pushed
     assert read == "struct<timestamp:bigint,fromChain:string,toChain:string>"
+
+
+def test_the_hours_that_saved_searches_need_reach_the_file_scan(spark, awkward_data):
+    searches = frame(spark, [{"request_id": 1, "start_date": dt.date(2024, 1, 8), "row_limit": 1}], TABLE_SCHEMAS["search_requests"])
+    transfers = load_transfers(spark, awkward_data)
+    with written_plans(spark) as plans:
+        plans.append(final_plan(requests.answer_searches(transfers, searches)))
+    counting, fetching = (plan for plan in plans if "transfers.parquet" in plan)
+    assert "ReadSchema: struct<timestamp:bigint,fromChain:string,toChain:string>" in counting
+    assert f"GreaterThanOrEqual(timestamp,{MONDAY}), LessThanOrEqual(timestamp,{MONDAY + MS_PER_HOUR - 1})" in fetching
+
+
+def test_ranking_requests_meet_daily_tallies_and_not_the_transfers(spark, awkward_data):
+    transfers, rankings = load_transfers(spark, awkward_data), load_table(spark, awkward_data, "ranking_requests")
+    with written_plans(spark) as plans:
+        plans.append(final_plan(requests.answer_rankings(transfers, rankings)))
+    (tallying,) = (plan for plan in plans if "transfers.parquet" in plan)
+    assert "HashAggregate" in tallying and "Join" not in tallying
+
+
+def test_both_lists_of_top_accounts_come_from_one_scan(spark, awkward_data):
+    assert final_plan(accounts.top_accounts(load_transfers(spark, awkward_data))).count("FileScan") == 1

@@ -18,7 +18,7 @@ SEARCH_DELIVERED = "Found {count} transactions matching criteria"
 
 
 def list_nodes(
-    spark: SparkSession, source: Source, output: str, limit: int = accounts.DEFAULT_NODE_LIMIT
+    spark: SparkSession, source: Source, output: str, limit: int | None = accounts.DEFAULT_NODE_LIMIT
 ) -> Outcome:
     """List the busiest senders as the nodes of the transfer graph."""
     export = records_export(accounts.list_nodes(read_transfers(spark, source), limit), output)
@@ -26,7 +26,7 @@ def list_nodes(
 
 
 def node_transfers(
-    spark: SparkSession, source: Source, output: str, address: str, limit: int = search.DEFAULT_ROW_LIMIT
+    spark: SparkSession, source: Source, output: str, address: str, limit: int | None = search.DEFAULT_ROW_LIMIT
 ) -> Outcome:
     """Deliver the earliest transfers of one address, or report that it has none."""
     export = records_export(search.node_transfers(read_transfers(spark, source), address, limit), output)

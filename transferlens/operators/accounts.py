@@ -33,8 +33,8 @@ def sender_stats(transfers: DataFrame) -> DataFrame:
     return sender_totals(transfers).orderBy(*_busiest_first("fromAddress"))
 
 
-def list_nodes(transfers: DataFrame, limit: int = DEFAULT_NODE_LIMIT) -> DataFrame:
-    """The busiest senders with their ``rank``. Addresses that only receive are never listed."""
+def list_nodes(transfers: DataFrame, limit: int | None = DEFAULT_NODE_LIMIT) -> DataFrame:
+    """The busiest senders with their ``rank``; all for ``None``. Addresses that only receive are never listed."""
     totals = sender_totals(transfers)
     return top_rows(totals, _busiest_first("fromAddress"), limit, "rank").select("rank", *totals.columns)
 
@@ -46,24 +46,21 @@ def hourly_activity(transfers: DataFrame, epoch_unit: str = "ms") -> DataFrame:
 
 
 def _busiest(transfers: DataFrame, end: str, n: int) -> DataFrame:
-    totals = transfers.groupBy(end).agg(*volume())
-    return top_rows(totals, _busiest_first(end), n, "rank").select("rank", *totals.columns)
+    return top_rows(transfers.groupBy(end).agg(*volume()), _busiest_first(end), n, "rank").drop("rank")
 
 
 def top_senders(transfers: DataFrame, n: int = DEFAULT_ACCOUNT_LIMIT) -> DataFrame:
     """The ``n`` senders with the most transfers; amounts do not affect the order."""
-    return _busiest(transfers, "fromAddress", n).drop("rank")
+    return _busiest(transfers, "fromAddress", n)
 
 
 def top_receivers(transfers: DataFrame, n: int = DEFAULT_ACCOUNT_LIMIT) -> DataFrame:
     """The ``n`` receivers with the most transfers; amounts do not affect the order."""
-    return _busiest(transfers, "toAddress", n).drop("rank")
+    return _busiest(transfers, "toAddress", n)
 
 
 def top_accounts(transfers: DataFrame, n: int = DEFAULT_ACCOUNT_LIMIT) -> DataFrame:
     """The busiest senders and receivers in one table, ranked within their ``role``."""
-    senders, receivers = (
-        _busiest(transfers, end, n).withColumnRenamed(end, "address").selectExpr(f"'{role}' AS role", "*")
-        for role, end in (("sender", "fromAddress"), ("receiver", "toAddress"))
-    )
-    return senders.unionByName(receivers)
+    ends = transfers.selectExpr("*", "stack(2, 'sender', fromAddress, 'receiver', toAddress) AS (role, address)")
+    best = top_rows(ends.groupBy("role", "address").agg(*volume()), _busiest_first("address"), n, "rank", ["role"])
+    return best.select("role", "rank", "address", "tx_count", "total_value")

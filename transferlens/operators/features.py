@@ -12,6 +12,15 @@ from transferlens.schema import FEATURE_COLUMNS
 # What a tally tells about an address: whom it paid, who paid it, and on which day or hour it sent.
 _PAID, _WAS_PAID, _SENT_ON_DAY, _SENT_IN_HOUR = range(4)
 
+TALLY_KEYS = ("fromAddress", "grain", "toAddress", "slot")
+_TALLIES = {
+    "rows": "count(*)",
+    "hashes": "count(txhash)",
+    "amount": "sum(CAST(amount AS double))",
+    "external_hashes": "count(if(_external, txhash, NULL))",
+    "external_amount": "sum(if(_external, amount, 0D))",
+}
+
 
 def _total(value: str, fact: int) -> str:
     return f"coalesce(sum(if(fact = {fact}, {value}, NULL)), 0)"
@@ -60,7 +69,12 @@ def address_features(
     Those keys spread a hub over the cluster and turn every distinct count into a plain count, so the
     final aggregation per address is additive and is combined before its shuffle.
     """
-    facts = _tallies(transfers, by).selectExpr(
+    return features_of_tallies(tally_transfers(transfers, by), by, columns)
+
+
+def features_of_tallies(tallies: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The features of each address per group of ``by``, from tallies that were made for those groups."""
+    facts = tallies.selectExpr(
         "*", f"explode(if(grain = {_PAID}, array({_PAID}, {_WAS_PAID}), array(grain))) AS fact"
     )
     return (
@@ -71,7 +85,13 @@ def address_features(
     )
 
 
-def _tallies(transfers: DataFrame, by: Sequence[str]) -> DataFrame:
+def add_tallies(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The tallies of the groups of ``by``, added up from those of their parts."""
+    return tallies.groupBy(*by, *TALLY_KEYS).agg(*(F.sum(name).alias(name) for name in _TALLIES))
+
+
+def tally_transfers(transfers: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Counts and sums per group of ``by`` and ``TALLY_KEYS``."""
     # Grouping sets would say the same, but Spark does not share their shuffle with a subquery, and
     # normalising the features reads them in one.
     grains = transfers.withColumns(
@@ -84,10 +104,5 @@ def _tallies(transfers: DataFrame, by: Sequence[str]) -> DataFrame:
     )
     receiver = F.expr(f"if(grain = {_PAID}, toAddress, NULL) AS toAddress")
     slot = F.expr(f"CASE grain WHEN {_SENT_ON_DAY} THEN _day WHEN {_SENT_IN_HOUR} THEN _hour END AS slot")
-    return grains.groupBy(*by, "fromAddress", "grain", receiver, slot).agg(
-        F.expr("count(*) AS rows"),
-        F.expr("count(txhash) AS hashes"),
-        F.expr("sum(CAST(amount AS double)) AS amount"),
-        F.expr("count(if(_external, txhash, NULL)) AS external_hashes"),
-        F.expr("sum(if(_external, amount, 0D)) AS external_amount"),
-    )
+    totals = (F.expr(f"{total} AS {name}") for name, total in _TALLIES.items())
+    return grains.groupBy(*by, "fromAddress", "grain", receiver, slot).agg(*totals)

@@ -3,16 +3,20 @@
 Date ranges are turned into the time slots that they cover, so requests meet transfers in equi-joins.
 """
 
+from itertools import batched, pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transferlens.functions.scores import COMPONENT_COLUMNS, DEFAULT_WEIGHT, Weights, final_score
-from transferlens.functions.time import MS_PER_DAY, MS_PER_HOUR, time_slot
+from transferlens.functions.scores import COMPONENT_COLUMNS, DEFAULT_WEIGHT, SCORED_FEATURES, Weights, final_score
+from transferlens.functions.time import MS_PER_DAY, MS_PER_HOUR, time_slot, transfer_date
 from transferlens.functions.transfers import transfer_order
+from transferlens.operators.features import TALLY_KEYS, add_tallies, features_of_tallies, tally_transfers
 from transferlens.operators.ranking import DEFAULT_TOP_N, top_nodes, transfers_per_node
 from transferlens.operators.records import with_date
-from transferlens.operators.scoring import score_transfers
+from transferlens.operators.scoring import score_addresses
 from transferlens.operators.search import DEFAULT_ROW_LIMIT
+from transferlens.runtime.scratch import materialize
 from transferlens.scaling.joins import attach, broadcast_if_small, fan_out_join
 from transferlens.scaling.ordering import keep_quota
 from transferlens.schema import RECORD_COLUMNS
@@ -20,6 +24,9 @@ from transferlens.schema import RECORD_COLUMNS
 # The slot of transfers without a timestamp. It lies after every real one, as they sort last.
 _UNDATED = 2**62
 
+# The hours that searches need reach the scan as at most this many ranges of time.
+SCAN_RANGES = 32
+
 # Lookups of one address are answered in groups of about this many.
 LOOKUPS_PER_TASK = 1_000
 
@@ -69,7 +76,7 @@ def answer_searches(transfers: DataFrame, searches: DataFrame) -> DataFrame:
     """The transfers that each saved search returns under its own dates, chain and ``row_limit``.
 
     Hourly counts show in which hour each limit runs out. Matches of earlier hours are kept as they
-    are and those of later hours are never joined, so only that one hour has to be put in order.
+    are and later hours are not read again, so only that one hour has to be put in order.
     """
     earlier_hours = Window.partitionBy("request_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     places_left = F.col("row_limit") - F.coalesce(F.sum("matches").over(earlier_hours), F.lit(0))
@@ -79,13 +86,28 @@ def answer_searches(transfers: DataFrame, searches: DataFrame) -> DataFrame:
         .where("places IS NULL OR places > 0")
         .selectExpr("request_id", "chain", "slot", "if(places < matches, places, NULL) AS quota")
     )
-    matches = (
-        _with_search_keys(with_date(transfers), MS_PER_HOUR)
-        .join(wanted, ["chain", "slot"])
-        .select("request_id", *RECORD_COLUMNS, "quota")
-    )
-    last_hours = keep_quota(matches.where("quota IS NOT NULL"), ["request_id"], transfer_order(), F.col("quota"))
-    return matches.where("quota IS NULL").unionByName(last_hours).drop("quota")
+    last_hours = _matches_in(transfers, wanted.where("quota IS NOT NULL"))
+    limited = keep_quota(last_hours, ["request_id"], transfer_order(), F.col("quota"))
+    return _matches_in(transfers, wanted.where("quota IS NULL")).unionByName(limited).drop("quota")
+
+
+def _matches_in(transfers: DataFrame, wanted: DataFrame) -> DataFrame:
+    # One value per hour, so the calendar bounds this list.
+    hours = {row.slot for row in wanted.select("slot").distinct().collect()}
+    keyed = _with_search_keys(with_date(transfers).where(_covering(hours)), MS_PER_HOUR)
+    return keyed.join(wanted, ["chain", "slot"]).select("request_id", *RECORD_COLUMNS, "quota")
+
+
+def _covering(hours: set[int]) -> Column:
+    """Bounds on timestamp and date that a file scan can apply. They leave out the longest gaps between ``hours``."""
+    dated = sorted(hours - {_UNDATED})
+    gaps = sorted((gap for gap in pairwise(dated) if gap[1] > gap[0] + 1), key=lambda gap: gap[0] - gap[1])
+    edges = sorted([*dated[:1], *(hour for gap in gaps[: SCAN_RANGES - 1] for hour in gap), *dated[-1:]])
+    condition = F.isnull("timestamp") if _UNDATED in hours else F.lit(False)
+    for first, last in batched(edges, 2):
+        start, end = F.lit(first * MS_PER_HOUR), F.lit((last + 1) * MS_PER_HOUR - 1)
+        condition |= F.col("timestamp").between(start, end) & F.col("date").between(*map(transfer_date, (start, end)))
+    return condition
 
 
 def answer_lookups(transfers: DataFrame, lookups: DataFrame, limit: int = DEFAULT_ROW_LIMIT) -> DataFrame:
@@ -103,20 +125,23 @@ def answer_lookups(transfers: DataFrame, lookups: DataFrame, limit: int = DEFAUL
 def answer_rankings(transfers: DataFrame, rankings: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """The best addresses for each ranking request under its own dates and weights (null means 50).
 
-    Requests with the same dates share their features and component scores.
+    Transfers are read and tallied per day once. Requests with the same dates share their features and
+    component scores.
     """
     requests = _with_slot_range(rankings, MS_PER_DAY)
     dates = ["first_slot", "last_slot"]
     periods = requests.groupBy(*dates).agg(F.min("request_id").alias("period"))
 
-    daily = transfers.withColumn("slot", _slot(MS_PER_DAY))
+    daily = materialize(tally_transfers(transfers.withColumn("day", _slot(MS_PER_DAY)), ["day"]))
     # The days that have transfers fit one array: their number is bounded by the calendar.
-    calendar = daily.select("slot").distinct().select(F.collect_list("slot").alias("days"))
+    calendar = daily.select("day").distinct().select(F.collect_list("day").alias("days"))
     period_days = attach(periods, calendar, []).selectExpr(
-        "period", "explode(filter(days, day -> day BETWEEN first_slot AND last_slot)) AS slot"
+        "period", "explode(filter(days, day -> day BETWEEN first_slot AND last_slot)) AS day"
     )
-    covered = attach(daily, broadcast_if_small(period_days), ["slot"])
-    components = score_transfers(covered, by=["period"]).select("period", "address", *COMPONENT_COLUMNS)
+    # With all days of a tally in one task, its copies for the periods are added up before any shuffle.
+    covered = attach(daily.repartition(*TALLY_KEYS), broadcast_if_small(period_days), ["day"])
+    features = materialize(features_of_tallies(add_tallies(covered, ["period"]), ["period"], SCORED_FEATURES))
+    components = score_addresses(features, by=["period"]).select("period", "address", *COMPONENT_COLUMNS)
 
     asked = broadcast_if_small(attach(requests, periods, dates).select("period", "request_id", *Weights._fields))
     weights = Weights(*(F.coalesce(name, F.lit(DEFAULT_WEIGHT)) for name in Weights._fields))

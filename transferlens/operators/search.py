@@ -6,14 +6,11 @@ from pyspark.sql import functions as F
 from transferlens.functions.time import MS_PER_DAY, Day, as_date, day_start_ms
 from transferlens.functions.transfers import crosses_chains, transfer_order
 from transferlens.operators.records import with_date
-from transferlens.scaling.ordering import keep_quota, top_rows
+from transferlens.scaling.ordering import LARGEST_SORTED_LIMIT, keep_quota, top_rows
 from transferlens.schema import RECORD_COLUMNS
 
 DEFAULT_ROW_LIMIT = 100
 
-# Spark finishes a sorted limit in one task, which suits limits up to this size.
-LARGEST_SORTED_LIMIT = 10_000
-
 
 def filter_date_from(transfers: DataFrame, start: Day) -> DataFrame:
     """Transfers from the first millisecond of the UTC day ``start``.
@@ -75,7 +72,7 @@ def transfers_limit(transfers: DataFrame, n: int | None = None) -> DataFrame:
     return keep_quota(transfers, [], transfer_order(), F.lit(n))
 
 
-def first_transfers(transfers: DataFrame, n: int) -> DataFrame:
+def first_transfers(transfers: DataFrame, n: int | None) -> DataFrame:
     """The ``n`` earliest transfers as records, numbered from 1 in ``position``."""
     return top_rows(with_date(transfers), transfer_order(), n, "position").select("position", *RECORD_COLUMNS)
 
@@ -91,8 +88,8 @@ def search_transfers(
     return transfers_limit(filter_chain(filter_date_between(transfers, start, end), chain), limit)
 
 
-def node_transfers(transfers: DataFrame, address: str, limit: int = DEFAULT_ROW_LIMIT) -> DataFrame:
-    """The earliest transfers of one address over all dates, numbered in ``position``."""
+def node_transfers(transfers: DataFrame, address: str, limit: int | None = DEFAULT_ROW_LIMIT) -> DataFrame:
+    """The earliest transfers of one address over all dates, numbered in ``position``. ``None`` gives all."""
     return first_transfers(filter_address(transfers, address), limit)
 
 

@@ -32,7 +32,7 @@ LIST_NODES_SQL = f"""
     FROM ({SENDER_STATS_SQL}) QUALIFY rank <= 100"""
 
 
-def list_nodes(spark: SparkSession, data_dir: str, *, limit: int = DEFAULT_NODE_LIMIT) -> DataFrame:
+def list_nodes(spark: SparkSession, data_dir: str, *, limit: int | None = DEFAULT_NODE_LIMIT) -> DataFrame:
     """The hundred busiest senders, delivered as JSON records and read back."""
     return searches.list_nodes(spark, table_path(data_dir, "transfers"), scratch_path(spark, "nodes"), limit).rows
 

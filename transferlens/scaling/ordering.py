@@ -15,13 +15,25 @@ Order = Sequence[Column | str]
 TOP_K_SALTS = 64
 NUMBERS_PER_CHUNK = 100_000
 
+# Spark finishes a sorted limit in one task, which suits limits up to this size.
+LARGEST_SORTED_LIMIT = 10_000
+LARGEST_INT = 2**31 - 1
 
-def top_rows(rows: DataFrame, order: Order, n: int, place: str, by: Sequence[str] = ()) -> DataFrame:
+
+def top_rows(rows: DataFrame, order: Order, n: int | None, place: str, by: Sequence[str] = ()) -> DataFrame:
     """The first ``n`` rows under ``order``, per group of ``by``, numbered from 1 in column ``place``.
 
     Each task keeps its own best ``n`` rows. A group's survivors are then thinned out under a salt,
     so at most ``TOP_K_SALTS * n`` of them meet in one task, however many tasks saw the group.
+    A long list, or all rows for ``None``, is numbered in sorted slabs instead. Its places are longs
+    if an int might not hold them.
     """
+    if n is None or n > LARGEST_SORTED_LIMIT:
+        quota = F.col("group_total") if n is None else F.lit(n)
+        # Written first: a sum that is computed twice may differ in its last bit.
+        numbered = _number_quota(materialize(rows), by, order, quota)
+        return numbered.withColumn(place, F.col("_place").cast("int" if n and n <= LARGEST_INT else "long")).drop("_place")
+    n = max(n, 0)
     if not by:
         # The window has no partitions, but it sees only the n rows that the limit leaves.
         best = rows.orderBy(*order).limit(n)
@@ -76,11 +88,14 @@ def keep_quota(rows: DataFrame, by: Sequence[str], order: Order, quota: Column)
     ``order`` must tell apart any two rows of a group that differ. Equal rows travel as one row with
     a count and are unfolded at the end.
     """
+    return _number_quota(rows, by, order, quota).drop("_place")
+
+
+def _number_quota(rows: DataFrame, by: Sequence[str], order: Order, quota: Column) -> DataFrame:
     distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    counted = running_total(distinct, by, order, F.col("_copies"))
-    places_left = quota - (F.col("running") - F.col("_copies"))
-    kept = counted.withColumn("_copies", F.least("_copies", places_left)).where("_copies > 0")
-    return count_up_to(kept, "_copies", "_copy").select(*rows.columns)
+    counted = running_total(distinct, by, order, F.col("_copies")).withColumn("_ahead", F.expr("running - _copies"))
+    kept = counted.withColumn("_copies", F.least("_copies", quota - F.col("_ahead"))).where("_copies > 0")
+    return count_up_to(kept, "_copies", "_copy").select(*rows.columns, F.expr("_ahead + _copy AS _place"))
 
 
 def count_up_to(rows: DataFrame, count: str, number: str) -> DataFrame:
