@@ -51,8 +51,8 @@ def test_the_wavelet_tree_ranks_in_about_the_entropy_of_its_symbols():
     assert 8 * tree.bits.words.nbytes / len(symbols) < -shares @ np.log2(shares) + 1 < np.log2(len(shares))
 
 
-@pytest.mark.parametrize("most_windows", [4096, 60, 0])
-def test_passages_are_removed_however_the_work_is_divided(spark, most_windows):
+@pytest.mark.parametrize(("most_windows", "shard_bytes"), [(4096, 1 << 20), (60, 2000), (0, 300)])
+def test_passages_are_removed_however_the_work_is_divided(spark, most_windows, shard_bytes):
     shared, base, long = prose(100, 60), prose(101, 400), prose(102, 30_000)
     just_enough, too_short = (" ".join(plain.words(prose(seed, 40))[:count]) for seed, count in ((103, 35), (104, 34)))
     texts = [
@@ -68,7 +68,7 @@ def test_passages_are_removed_however_the_work_is_divided(spark, most_windows):
         long[5000:40_000],
     ]
     given_rows = with_clashing(documents(spark, texts), "removed n_words start shard digest routes _text_hash")
-    rows = by_id(remove_repeats(given_rows, most_windows_per_anchor=most_windows))
+    rows = by_id(remove_repeats(given_rows, 35, most_windows, shard_bytes))
     assert_removes_exactly_the_repeats(rows, texts, 35)
     assert {row.extra for row in rows} == {"mine"}
 
@@ -77,7 +77,7 @@ def test_passages_are_removed_however_the_work_is_divided(spark, most_windows):
 def test_texts_of_very_few_different_words(spark, window):
     draw = random.Random(window)
     texts = [" ".join(draw.choices("aab" + "c" * (i % 2), k=draw.randrange(60))) + f" own{i}" for i in range(60)]
-    rows = by_id(remove_repeats(documents(spark, texts), window, most_windows_per_anchor=100))
+    rows = by_id(remove_repeats(documents(spark, texts), window, most_windows_per_anchor=100, shard_bytes=60))
     assert_removes_exactly_the_repeats(rows, texts, window)
 
 

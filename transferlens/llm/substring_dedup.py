@@ -6,8 +6,8 @@ anchors, and all windows with one anchor go to one shard. A passage therefore on
 the index of its own shard, and text whose anchor occurs once is not indexed at all.
 
 A shard is named after a stretch of one document that holds its anchors, so a long copied passage travels
-in one piece. Identical passages are indexed once. An anchor with too many windows would overfill its
-shard; its windows are sharded one by one, by all their words.
+in one piece. A common anchor gets a shard of its own, and identical passages are indexed once. A shard that
+is still too large is indexed in parts, and the distinct windows of all parts meet in a second set of indexes.
 """
 
 from collections.abc import Iterator
@@ -32,10 +32,10 @@ from transferlens.llm.batches import (
 )
 from transferlens.llm.corpus import store
 from transferlens.llm.fm_index import SEPARATOR, FmIndex
-from transferlens.llm.words import WHITE_SPACE, Words, count_between, covered, run_fingerprints
+from transferlens.llm.words import WHITE_SPACE, Words, count_between, covered, mix, run_fingerprints
 from transferlens.runtime.scratch import Snapshot
 from transferlens.runtime.session import shuffle_partitions
-from transferlens.scaling.joins import attach
+from transferlens.scaling.joins import attach, marked_if_small
 
 WINDOW_WORDS = 35
 
@@ -43,7 +43,8 @@ WINDOW_WORDS = 35
 SHARD_STRETCH = 1024
 MOST_WINDOWS_PER_ANCHOR = 4096
 
-# Small shards share an index up to this much text.
+# A shard is cut into parts of at most about SHARD_BYTES, and small ones share an index up to INDEX_BYTES.
+SHARD_BYTES = 1 << 20
 INDEX_BYTES = 3 << 20
 
 # The hash tells apart rows whose ids are null or repeated.
@@ -51,7 +52,10 @@ DOCUMENT_KEY = ["doc_id", "_text_hash"]
 
 
 def remove_repeats(
-    documents: DataFrame, window: int = WINDOW_WORDS, most_windows_per_anchor: int = MOST_WINDOWS_PER_ANCHOR
+    documents: DataFrame,
+    window: int = WINDOW_WORDS,
+    most_windows_per_anchor: int = MOST_WINDOWS_PER_ANCHOR,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Remove from each ``text`` every run of ``window`` words that also starts anywhere else.
 
@@ -61,13 +65,13 @@ def remove_repeats(
 
     A null text stays null and, like any text shorter than the window, loses nothing. Every row counts,
     whatever its ``doc_id``, so repeated rows remove each other's words. Other columns are kept unless
-    they have one of these names. ``most_windows_per_anchor`` only changes how the work is divided.
+    they have one of these names. The last two arguments only change how the work is divided.
     """
     if window < 1:
         raise ValueError("A window holds at least one word")
     keyed = documents.withColumn("_text_hash", F.xxhash64("text")).drop("removed")
     texts = keyed.select(F.col("doc_id").cast("long"), "_text_hash", "text")
-    intervals = _repeated_intervals(_shard_passages(texts, window, most_windows_per_anchor), window)
+    intervals = _repeated_intervals(_shard_passages(texts, window, most_windows_per_anchor), window, shard_bytes)
     marked = attach(keyed, intervals.rows.hint("shuffle_hash"), DOCUMENT_KEY, "left")
     schema = "text string, n_words long, n_removed long, removed array<struct<start: int, end: int>>"
     return with_computed(marked, ["text", "removed"], schema, _rewrite).drop("_text_hash")
@@ -76,61 +80,62 @@ def remove_repeats(
 def _shard_passages(texts: DataFrame, window: int, most_windows: int) -> Snapshot:
     """The passages that may repeat, with their ``start`` in their document and their ``shard``.
 
-    Each window lies in at most one passage. The shard is null for a passage with a crowded anchor.
+    Each window lies in at most one passage.
     """
     schema = "doc_id long, _text_hash long, anchor long, start int, windows int, sightings int"
     anchors = store(map_batches(texts, schema, partial(_find_anchors, window)))
     stretch = f"xxhash64(doc_id, _text_hash, start DIV {SHARD_STRETCH})"
-    shards = (
-        anchors.rows.groupBy("anchor")
-        .agg(F.expr("sum(sightings) > 1 AS recurs"), F.expr(f"if(sum(windows) <= {most_windows}, min({stretch}), NULL)"))
-        .where("recurs")
-        .drop("recurs")
-        .toDF("anchor", "shard")
+    shards = anchors.rows.groupBy("anchor").agg(
+        F.expr("sum(sightings) > 1 AS recurs"),
+        F.expr(f"if(sum(windows) <= {most_windows}, min({stretch}), anchor) AS shard"),
     )
-    routed = attach(anchors.rows, shards.hint("shuffle_hash"), ["anchor"]).groupBy(*DOCUMENT_KEY)
+    routed = attach(anchors.rows, shards.where("recurs").hint("shuffle_hash"), ["anchor"]).groupBy(*DOCUMENT_KEY)
     routes = store(routed.agg(F.expr("sort_array(collect_set(struct(start, windows, shard))) AS routes")), [anchors])
     passages = map_batches(
         attach(texts, routes.rows.hint("shuffle_hash"), DOCUMENT_KEY),
         "doc_id long, _text_hash long, start int, shard long, text string",
         partial(_cut_passages, window),
     )
-    return store(passages.withColumn("digest", _digest()), [routes])
+    return store(passages.withColumns({"digest": _digest(), "bytes": F.octet_length("text")}), [routes])
 
 
-def _repeated_intervals(passages: Snapshot, window: int) -> Snapshot:
+def _repeated_intervals(passages: Snapshot, window: int, shard_bytes: int) -> Snapshot:
     """Per document with repeats, the intervals of words to be ``removed``, which may overlap."""
+    sizes = passages.rows.select("digest", "shard", "bytes").distinct().groupBy("shard")
+    too_large = store(sizes.agg(F.ceil(F.sum("bytes") / shard_bytes).alias("parts")).where("parts > 1"))
     distinct = passages.rows.groupBy("digest", "shard", "text").agg(F.count("*").alias("copies"))
-    crowded = store(distinct.where("shard IS NULL"))
-    windows = (
-        crowded.rows.select(F.col("digest").alias("passage"), "copies", F.split("text", f"{WHITE_SPACE}+").alias("words"))
-        .withColumn("offset", F.expr(f"explode(sequence(0, size(words) - {window}))"))
-        .selectExpr("passage", "offset", "copies", f"array_join(slice(words, offset + 1, {window}), ' ') AS text")
-        .withColumn("digest", _digest())
+    dealt = attach(distinct, marked_if_small(too_large), ["shard"], "left").withColumns(
+        {"shard": F.expr("xxhash64(shard, pmod(xxhash64(digest), parts))"), "in_part": F.isnotnull("parts")}
     )
-    recurring = windows.groupBy("digest", "text").agg(F.sum("copies").alias("copies")).where("copies > 1")
-    shards = (
-        distinct.where("shard IS NOT NULL")
-        .unionByName(recurring.withColumn("shard", F.xxhash64("digest")))
-        .repartition(shuffle_partitions(distinct.sparkSession), "shard")
-        .sortWithinPartitions("shard")
+    found = store(_search(dealt, window), [too_large])
+
+    offered = found.rows.where("text IS NOT NULL").withColumnRenamed("digest", "passage").withColumn("digest", _digest())
+    across_parts = (
+        offered.groupBy("digest", "text")
+        .agg(F.sum("copies").alias("copies"), F.expr("min(copies) = 1 AS is_missed"))
+        .where("copies > 1 AND is_missed")
+        .withColumns({"shard": F.xxhash64("digest"), "in_part": F.lit(False)})
     )
-    found = store(map_batches(shards, "digest binary, first int, end int", partial(_search_shards, window)))
-
-    in_crowded = (
-        attach(windows.select("digest", "passage", "offset"), found.rows.select("digest"), ["digest"], "left_semi")
-        .groupBy("passage")
-        .agg(F.sort_array(F.collect_list("offset")).alias("offsets"))
-        .selectExpr(
-            "passage",
-            "filter(offsets, (x, i) -> NOT get(offsets, i - 1) <=> x - 1) AS firsts",
-            f"transform(filter(offsets, (x, i) -> NOT get(offsets, i + 1) <=> x + 1), x -> x + {window}) AS ends",
-        )
-        .selectExpr("passage", "inline(arrays_zip(firsts, ends))")
+    missed = attach(offered.where("copies = 1"), _search(across_parts, window).select("digest"), ["digest"], "left_semi")
+    repeats = found.rows.where("text IS NULL").select("digest", "first", "end")
+    located = attach(
+        passages.rows.select(*DOCUMENT_KEY, "start", "digest"),
+        repeats.union(missed.select("passage", "first", "end")),
+        ["digest"],
     )
-    located = attach(passages.rows.select(*DOCUMENT_KEY, "start", "digest"), found.rows.union(in_crowded), ["digest"])
     removed = F.expr("collect_set(named_struct('start', start + first, 'end', start + end)) AS removed")
-    return store(located.groupBy(*DOCUMENT_KEY).agg(removed), [passages, crowded, found])
+    return store(located.groupBy(*DOCUMENT_KEY).agg(removed), [passages, found])
+
+
+def _search(passages: DataFrame, window: int) -> DataFrame:
+    """The repeated intervals of each passage, and, in rows with a ``text``, each distinct window of a part."""
+    shards = (
+        passages.select("shard", "in_part", "digest", "text", "copies")
+        .repartition(shuffle_partitions(passages.sparkSession), "shard")
+        .sortWithinPartitions("shard")
+    )
+    schema = "digest binary, first int, end int, text string, copies int"
+    return map_batches(shards, schema, partial(_search_shards, window))
 
 
 def _digest() -> Column:
@@ -168,11 +173,8 @@ def _cut_passages(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tu
         document = owners(rows["routes"].value_lengths().to_numpy())
         begins = words.first[document] + routes.field("start").to_numpy()
         ends, shards = begins + routes.field("windows").to_numpy(), routes.field("shard")
-        apart = run_starts(shards.fill_null(0).to_numpy()) | shards.is_null().to_numpy(zero_copy_only=False)
-        firsts = np.flatnonzero(apart | run_starts(document) | (begins != np.roll(ends, 1)))
-        last_words = ends[np.append(firsts[1:], len(ends)) - 1] + window - 2
-        data = words.data.tobytes()
-        texts = [data[a:b] for a, b in zip(words.starts[begins[firsts]].tolist(), words.ends[last_words].tolist())]
+        firsts = np.flatnonzero(run_starts(shards.to_numpy()) | run_starts(document) | (begins != np.roll(ends, 1)))
+        texts = words.stretches(begins[firsts], ends[np.append(firsts[1:], len(ends)) - 1] + window - 1)
         keys = rows.select(DOCUMENT_KEY).take(document[firsts])
         yield *keys.columns, routes.field("start").take(firsts), shards.take(firsts), texts
 
@@ -185,11 +187,20 @@ def _search_shards(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[t
         by_frequency = np.argsort(np.argsort(-np.bincount(numbers))).astype(np.int32) + 1
         text = np.insert(by_frequency[numbers], words.first[1:], SEPARATOR)
         index = FmIndex(text, np.repeat(rows["copies"].to_numpy() > 1, words.counts + 1), window)
-        repeats = np.flatnonzero(index.matching_statistics(text, occurrences=2) >= window)
+        is_repeat = index.matching_statistics(text, occurrences=2) >= window
+        repeats, bases = np.flatnonzero(is_repeat), offsets_of(words.counts + 1)
         starts, ends = _intervals(covered(repeats, repeats + window, len(text)))
-        passage_starts = offsets_of(words.counts + 1)
-        passage = np.searchsorted(passage_starts, starts, "right") - 1
-        yield rows["digest"].take(passage), starts - passage_starts[passage], ends - passage_starts[passage]
+        passage = np.searchsorted(bases, starts, "right") - 1
+        yield rows["digest"].take(passage), starts - bases[passage], ends - bases[passage], *[pa.nulls(len(starts))] * 2
+
+        counts = words.window_counts(window) * np.asarray(rows["in_part"])
+        if counts.any():
+            starts = ranges(bases[:-1], counts)
+            firsts = np.unique(run_fingerprints(mix(text), window)[starts], return_index=True)[1]
+            starts, passage = starts[firsts], owners(counts)[firsts]
+            spellings = [b" ".join(part.split()) for part in words.stretches(starts - passage, starts - passage + window)]
+            places = starts - bases[passage]
+            yield rows["digest"].take(passage), places, places + window, spellings, 1 + is_repeat[starts]
 
 
 def _intervals(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -60,6 +60,11 @@ class Words:
         """The words at which ``length`` consecutive words of one text begin."""
         return ranges(self.first[:-1], self.window_counts(length))
 
+    def stretches(self, firsts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        """The text from each of the words ``firsts`` to just before the white space ahead of ``ends``."""
+        data = self.data.tobytes()
+        return [data[start:end] for start, end in zip(self.starts[firsts].tolist(), self.ends[ends - 1].tolist())]
+
     def fingerprints(self) -> np.ndarray:
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
         eight_bytes_at = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
