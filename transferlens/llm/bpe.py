@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from transferlens.llm.batches import (
     binary_array,
@@ -166,15 +167,22 @@ class Codec:
 
     def _pieces(self, word: str) -> list[str]:
         if not any(map(word.__contains__, self._special_ids)):
-            return PIECE.findall(word)
+            return _split(word)
         parts = enumerate(self._special.split(word))
-        return [piece for place, part in parts for piece in ([part] if place % 2 else PIECE.findall(part))]
+        return [piece for place, part in parts for piece in ([part] if place % 2 else _split(part))]
 
     def _forget(self) -> None:
         self._known_words = pa.array([], pa.binary())
         self._known_ids = pa.array([], pa.list_(pa.int32()))
 
 
+def _split(text: str) -> list[str]:
+    if text.isascii() or text.isprintable():
+        return PIECE.findall(text)
+    # Whether a character of the newest Unicode versions is a letter depends on the regular expression engine.
+    return [text[start:end] for _, (start, end) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
+
+
 def _byte_alphabet() -> list[str]:
     """The letter that stands for each byte in a vocabulary: itself if visible, else one from U+0100 on."""
     invisible = [byte for byte in range(256) if byte == SPACE or not chr(byte).isprintable()]
