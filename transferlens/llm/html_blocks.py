@@ -28,6 +28,9 @@ IMPLIED_ENDS = {
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
 
+# The path of a block with more than this share of link text ends in the link.
+LINK_SHARE = 0.8
+
 # Every branch also accepts the end of the page, so unfinished markup is read once, not once per "<".
 _MARKUP = re.compile(
     r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))
@@ -109,6 +112,8 @@ class _Reader:
             path = self.path
             while path.hidden:
                 path = path.parent
+            if self.link_chars > LINK_SHARE * len(text) and path.tag not in HEADINGS:
+                path = self._child(path, "a", "", False)
             if text:
                 self.blocks.append(Block(path, text, min(self.link_chars, len(text))))
             self.parts, self.link_chars = [], 0
@@ -139,13 +144,15 @@ class _Reader:
                 pass
 
     def _enter(self, tag: str, names: str, hidden: bool) -> None:
-        step = (tag, names, hidden)
-        if step not in self.path.children:
-            self.paths.append(TagPath(self.path, *step))
-            self.path.children[step] = self.paths[-1]
-        self.path = self.path.children[step]
+        self.path = self._child(self.path, tag, names, hidden)
         self.open_tags[tag] += 1
 
+    def _child(self, parent: TagPath, *step: str | bool) -> TagPath:
+        if step not in parent.children:
+            parent.children[step] = TagPath(parent, *step)
+            self.paths.append(parent.children[step])
+        return parent.children[step]
+
     def _leave(self) -> str:
         tag, self.path = self.path.tag, self.path.parent
         self.open_tags[tag] -= 1
