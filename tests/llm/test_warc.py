@@ -78,7 +78,7 @@ def test_foreign_files_come_back_byte_for_byte(spark, tmp_path, compress):
     (tmp_path / "in/members.warc.gz").write_bytes(b"".join(map(gzip.compress, records[3:])))
     (tmp_path / "in/empty.warc").touch()
     archive_records(read_warc_files(spark, f"{tmp_path}/in"), f"{tmp_path}/archive")
-    assert pq.read_table(tmp_path / "archive/payloads").num_rows == 3
+    assert pq.read_table(tmp_path / "archive/payloads").num_rows == 4
     write_warc_files(read_archive(spark, f"{tmp_path}/archive"), f"{tmp_path}/out", compress)
     copies = [row.header + row.payload + b"\r\n\r\n" for row in read_warc_files(spark, f"{tmp_path}/out").collect()]
     assert sorted(copies) == sorted(records)

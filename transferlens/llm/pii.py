@@ -39,17 +39,15 @@ def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
 
     Places count code points from 0. Spans are ordered by start, then by kind as in ``RULE_KINDS`` and
     ``MODEL_KINDS``. All spans of the rules are reported, even where they overlap. An accepted proposal is
-    added unless it lies within another span. A null or empty text has no spans. Rows are handled
+    added unless it lies within a wider or likelier span. A null or empty text has no spans. Rows are handled
     independently, and other columns are kept.
     """
     thresholds = ", ".join(f"{quoted(kind)}, {threshold!r}D" for kind, threshold in model.thresholds.items())
     probability = model.trees.probability_sql([f"p.features[{place}]" for place in range(len(FEATURE_NAMES))])
     priority = f"{len(RULE_KINDS)} + int(array_position(array({', '.join(map(quoted, MODEL_KINDS))}), p.kind))"
-    accepted = (
-        f"transform(filter({proposals('text')}, p -> {probability} >= map({thresholds})[p.kind]), "
-        f"p -> struct(p.start, {priority} AS priority, p.end, p.kind))"
-    )
-    widest_first = f"sort_array(transform(concat({rule_spans('text')}, {accepted}), s -> struct(s.start, -s.end, s))).s"
+    scored = f"transform({proposals('text')}, p -> struct(p.start, {priority} AS priority, p.end, p.kind, {probability} AS chance))"
+    accepted = f"concat({rule_spans('text')}, filter({scored}, s -> s.chance >= map({thresholds})[s.kind]))"
+    widest_first = f"sort_array(transform({accepted}, s -> struct(s.start, -s.end, -s.chance, s))).s"
     outermost = f"filter(every, (s, i) -> s.priority < {len(RULE_KINDS)} OR s.end > coalesce(get(reach, i - 1), 0))"
     chosen = let("every", widest_first, let("reach", running("every.end", "greatest({}, {})"), outermost))
     return documents.withColumn("spans", F.expr(f"transform(sort_array({chosen}), s -> struct(s.kind, s.start, s.end))"))

@@ -161,10 +161,10 @@ FEATURE_NAMES = ("generator", "is_typical", "has_cue", "passes_check", *SHARED_F
 
 
 def rule_spans(text: str) -> str:
-    """The spans of ``RULES`` in ``text``, each with ``start``, ``priority``, ``end`` and ``kind``."""
+    """The spans of ``RULES`` in ``text``, each with ``start``, ``priority``, ``end``, ``kind`` and ``chance``."""
     spans = (
         f"transform(filter({_matches(text, rule)}, m -> {rule.check}), "
-        f"m -> struct(m.start, {priority} AS priority, m.end, '{rule.kind}' AS kind))"
+        f"m -> struct(m.start, {priority} AS priority, m.end, '{rule.kind}' AS kind, 1D AS chance))"
         for priority, rule in enumerate(RULES)
     )
     return f"concat({', '.join(spans)})"
