@@ -18,7 +18,9 @@ def repeated_places(texts: list[str | None], length: int) -> list[set[int]]:
     """For each text, the words in a window that occurs twice in all texts together."""
     each = [windows(words(text), length) for text in texts]
     counts = Counter(window for own in each for window in own)
-    return [{start + i for start, window in enumerate(own) if counts[window] > 1 for i in range(length)} for own in each]
+    return [
+        {start + i for start, window in enumerate(own) if counts[window] > 1 for i in range(length)} for own in each
+    ]
 
 
 def quality_counts(text: str | None) -> tuple[int, ...]:

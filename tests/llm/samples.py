@@ -17,7 +17,7 @@ ODD_TEXTS = [
     "one",
     "Two  words ",
     "\n\nline\n\nline\nline \n",
-    "no break space\x1cand\x00null ﻿mark",
+    "no\xa0break\u2003space\x1cand\x00null \ufeffmark",
     "😀 astral 𝒳 and 漢字 の 文",
     "x" * 5000,
     "again " * 80,

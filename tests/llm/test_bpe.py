@@ -13,7 +13,7 @@ from transferlens.llm import bpe, queries
 from transferlens.llm.pair_index import Merges
 
 FRAGMENTS = [
-    *" \n\t\r\x0b\x1c\x85\xa0 　",
+    *" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000",
     *["  ", "\n\n", "'s", "'ll", "'", "a", "aaa", "The", "é", "漢", "😀", "0", "2024", "²", ".", "...", "-", "<", "|>"],
     "<|endoftext|>",
 ]
@@ -39,7 +39,9 @@ def test_any_texts_get_the_ids_of_the_tokenizers_library(codec, tokenizer, texts
 def test_every_character_is_classed_as_the_tokenizers_library_classes_it(codec, tokenizer):
     # The apostrophe starts a piece after a letter or digit, and joins any other sign.
     points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x40000, 7)]
-    texts = ["".join(f" {chr(point)}'s" for point in points[start : start + 500]) for start in range(0, len(points), 500)]
+    texts = [
+        "".join(f" {chr(point)}'s" for point in points[start : start + 500]) for start in range(0, len(points), 500)
+    ]
     assert codec.encode(pa.array(texts)).to_pylist() == expected_ids(tokenizer, texts)
 
 
@@ -81,7 +83,11 @@ def test_other_kinds_of_tokenizer_are_refused():
 
 def test_digests_of_a_whole_table(spark, small_data, small_texts, tokenizer):
     expected = [
-        (len(ids), hashlib.sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest(), hashlib.sha256(text.encode()).hexdigest())
+        (
+            len(ids),
+            hashlib.sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest(),
+            hashlib.sha256(text.encode()).hexdigest(),
+        )
         for text, ids in zip(small_texts, expected_ids(tokenizer, small_texts))
     ]
     assert [row[1:] for row in by_id(queries.bpe_round_trip(spark, small_data))] == expected

@@ -36,15 +36,28 @@ def chats(spark):
     rows = [
         says(1, 0, "user", 'Is it "cold" in Zürich?\n'),
         answers(1, 1, "n", "noted"),
-        calls(1, 2, call("n", "w", arguments='{"z": [1.50, {"b": null, "a": true}], "a": 1}'), call("w", name="weather", arguments='{ "city" : "Z\\u00fcrich" }')),
+        calls(
+            1,
+            2,
+            call("n", "w", arguments='{"z": [1.50, {"b": null, "a": true}], "a": 1}'),
+            call("w", name="weather", arguments='{ "city" : "Z\\u00fcrich" }'),
+        ),
         says(1, 3, "assistant", "Yes."),
         answers(1, 4, "w", "-3"),
         calls(2, 0, call("d", "b", "c"), call("c", "a"), call("b", "c"), call("a"), call("e")),
         calls(2, 1, call("f", "d")),
         *(answers(2, 2 + place, name) for place, name in enumerate("fedcba")),
-        calls(3, 0, call("x", "y"), call("y", "x"), call("early", "late"), call("lost", "nowhere"), call("self", "self")),
+        calls(
+            3, 0, call("x", "y"), call("y", "x"), call("early", "late"), call("lost", "nowhere"), call("self", "self")
+        ),
         calls(3, 1, call("late"), call("x"), call(None), call("silent")),
-        calls(3, 2, call("who", name="other"), call("cut", arguments='{"a":'), call("bad", name="weather", arguments='{"city": 5}')),
+        calls(
+            3,
+            2,
+            call("who", name="other"),
+            call("cut", arguments='{"a":'),
+            call("bad", name="weather", arguments='{"city": 5}'),
+        ),
         *(answers(3, 3, name) for name in ("x", "y", "early", "lost", "self", "late", "who", "cut", "bad", "w")),
         answers(3, 4, "late", "again"),
         says(None, None, "user", "last"),
@@ -68,7 +81,12 @@ def test_a_conversation_with_its_results_moved_behind_their_calls(chats):
                 "role": "assistant",
                 "tool_calls": [
                     {"id": "w", "name": "weather", "arguments": {"city": "Zürich"}},
-                    {"id": "n", "name": "note", "arguments": {"a": 1, "z": [1.5, {"a": True, "b": None}]}, "depends_on": ["w"]},
+                    {
+                        "id": "n",
+                        "name": "note",
+                        "arguments": {"a": 1, "z": [1.5, {"a": True, "b": None}]},
+                        "depends_on": ["w"],
+                    },
                 ],
             },
             {"role": "tool", "tool_call_id": "w", "content": "-3"},
@@ -142,8 +160,16 @@ def test_no_messages_give_no_rows(spark):
         ({"type": ["string", "null"], "maxLength": 2, "pattern": "^\\w+$"}, ["ab", None], ["abc", "a-", 1]),
         ({"enum": ["a", 1, {"x": [None]}]}, ["a", 1.0, {"x": [None]}], ["1", {"x": []}]),
         ({"items": {"items": {"type": "boolean"}}, "minItems": 1}, [[[True]], [3], "text"], [[], [[None]]]),
-        ({"properties": {"a": {"required": ["b"]}}, "additionalProperties": False}, [{}, {"a": {"b": None}}], [{"a": {}}, {"c": 1}]),
-        ({"properties": {"a": {"type": "string"}}, "additionalProperties": {"const": 2}}, [{"a": "", "b": 2}], [{"a": None}, {"b": 3}]),
+        (
+            {"properties": {"a": {"required": ["b"]}}, "additionalProperties": False},
+            [{}, {"a": {"b": None}}],
+            [{"a": {}}, {"c": 1}],
+        ),
+        (
+            {"properties": {"a": {"type": "string"}}, "additionalProperties": {"const": 2}},
+            [{"a": "", "b": 2}],
+            [{"a": None}, {"b": 3}],
+        ),
         ({"anyOf": [{"type": "array"}, {"allOf": [{"type": "number"}, {"maximum": -1}]}]}, [[], -1.5], [0, {}]),
     ],
 )

@@ -38,14 +38,25 @@ def clustered(dims):
 def test_links_equal_those_of_all_pairs_however_the_work_is_divided(spark, dims, cell_rows):
     vectors = clustered(dims)
     given = table(spark, list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")
-    rows = by_id(near_duplicate_vectors(with_clashing(given, "id label copies kept n_links"), cell_rows=cell_rows), "vec_id")
+    rows = by_id(
+        near_duplicate_vectors(with_clashing(given, "id label copies kept n_links"), cell_rows=cell_rows), "vec_id"
+    )
     assert list(map(tuple, rows)) == expected_groups(vectors)
 
 
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, NAN], [1.0, INFINITY], [-INFINITY, 1.0]]
-    usable = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300, 1e290]), (22, [1e-300, -0.0]), (23, [1.0, 0.0, 0.0]), (24, [-1.0, 0.0])]
-    given = table(spark, [*enumerate(unusable * 2), *usable, (None, [1.0, 0.0])], "vec_id long, embedding array<double>")
+    usable = [
+        (20, [1.0, 0.0]),
+        (20, [1.0, 0.0]),
+        (21, [1e300, 1e290]),
+        (22, [1e-300, -0.0]),
+        (23, [1.0, 0.0, 0.0]),
+        (24, [-1.0, 0.0]),
+    ]
+    given = table(
+        spark, [*enumerate(unusable * 2), *usable, (None, [1.0, 0.0])], "vec_id long, embedding array<double>"
+    )
     assert list(map(tuple, by_id(near_duplicate_vectors(given, cell_rows=2), "vec_id"))) == [
         *((i, 0, i, True) for i in range(14)),
         (20, 3, 20, True),
@@ -64,7 +75,9 @@ def test_no_vectors_give_no_rows(spark):
 
 def test_groups_of_a_whole_table(spark, small_data):
     vectors = np.array([row.embedding for row in by_id(read_corpus_table(spark, small_data, "embeddings"), "vec_id")])
-    assert list(map(tuple, by_id(queries.embedding_duplicates(spark, small_data), "vec_id"))) == expected_groups(vectors)
+    assert list(
+        map(tuple, by_id(queries.embedding_duplicates(spark, small_data), "vec_id"))
+    ) == expected_groups(vectors)
 
 
 @pytest.mark.parametrize("dims", [1, 7, 64])

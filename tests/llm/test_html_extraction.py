@@ -12,7 +12,9 @@ from transferlens.llm.corpus import read_corpus_table
 from transferlens.llm.html_extraction import extract_main_text, main_text
 
 # The pages in this file are made up for the tests.
-PARAGRAPHS = [f"Paragraph {n} tells, at some length, how the river rose; nobody was hurt. Repairs begin soon." for n in range(6)]
+PARAGRAPHS = [
+    f"Paragraph {n} tells, at some length, how the river rose; nobody was hurt. Repairs begin soon." for n in range(6)
+]
 BODY = "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Another story, number {n}</a>' for n in range(12)) + "</ul>"
 
@@ -21,7 +23,9 @@ def test_the_article_of_every_page_of_a_whole_table(spark, small_data):
     pages = by_id(read_corpus_table(spark, small_data, "pages"), "page_id")
     for page, row in zip(pages, by_id(queries.page_texts(spark, small_data), "page_id"), strict=True):
         article = re.search("<article>(.*)</article>", page.html, re.DOTALL)[1]
-        blocks = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in re.split("</?(?:p|h1)>", article))
+        blocks = (
+            " ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in re.split("</?(?:p|h1)>", article)
+        )
         text = "\n\n".join(filter(None, blocks))
         assert tuple(row) == (page.page_id, page.url, text, len(text))
 
@@ -29,7 +33,8 @@ def test_the_article_of_every_page_of_a_whole_table(spark, small_data):
 def test_ratios_alone_find_an_article_that_nothing_marks():
     page = f"""<body><div class=a><div>Daily Example</div>{LINKS}</div>
         <div class=b><h1>Flood</h1><div class=c>{BODY}<h2>Costs</h2><ul><li>Roads<li>Bridges</ul>{LINKS}</div></div>
-        <div class=d><div><p>Buy boots, now at half price!</p></div></div><div class=e><p>All rights reserved.</p></div>"""
+        <div class=d><div><p>Buy boots, now at half price!</p></div></div>
+        <div class=e><p>All rights reserved.</p></div>"""
     assert main_text(page).split("\n\n") == ["Flood", *PARAGRAPHS, "Costs", "Roads", "Bridges"]
 
 
@@ -61,7 +66,13 @@ def test_markup_is_read_as_a_browser_shows_it(page, text):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from([*"<>/='\" &#;x9", "<p>", "</p>", "<div hidden>", "</div>", "<li>", "<!--", "<svg>", "<script>", "<h1>"])))
+@given(
+    st.lists(
+        st.sampled_from(
+            [*"<>/='\" &#;x9", "<p>", "</p>", "<div hidden>", "</div>", "<li>", "<!--", "<svg>", "<script>", "<h1>"]
+        )
+    )
+)
 def test_any_soup_of_markup_gives_trimmed_blocks(parts):
     text = main_text("".join(parts))
     assert not text or all(block == " ".join(block.split()) != "" for block in text.split("\n\n"))
@@ -79,6 +90,8 @@ def test_odd_long_deep_and_repeated_pages(spark):
     pages = with_clashing(table(spark, list(enumerate([*expected, ""])), "page_id long, html string"), "text n_chars")
     extracted = extract_main_text(pages)
     rows = by_id(extracted, "page_id")
-    assert [(row.text, row.n_chars, row.extra) for row in rows] == [(text, len(text), "mine") for text in [*expected.values(), ""]]
+    assert [(row.text, row.n_chars, row.extra) for row in rows] == [
+        (text, len(text), "mine") for text in [*expected.values(), ""]
+    ]
     assert "Exchange" not in final_plan(extracted)
     assert extract_main_text(pages.limit(0)).collect() == []

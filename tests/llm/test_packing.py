@@ -32,7 +32,9 @@ def expected_pieces(tokenizer, texts, capacity):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, END_ID]
         cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
         for piece, (start, end) in enumerate(zip(cuts, cuts[1:])):
-            pieces.append((doc_id, piece, start, end - start, zlib.crc32(struct.pack(f"<{end - start}I", *ids[start:end]))))
+            pieces.append(
+                (doc_id, piece, start, end - start, zlib.crc32(struct.pack(f"<{end - start}I", *ids[start:end])))
+            )
     return pieces
 
 
@@ -87,7 +89,9 @@ def test_no_documents_give_no_pieces(spark):
 def test_the_search_beats_best_fit_decreasing_and_ignores_partitioning(spark):
     lengths = triplets(200, seed=1)
     pieces = table(spark, list(enumerate(lengths)), "id long, length long")
-    first, second = (sorted(pack_pieces(rows, 1000, Evolution(pool_size=300)).collect()) for rows in (pieces, pieces.repartition(7)))
+    first, second = (
+        sorted(pack_pieces(rows, 1000, Evolution(pool_size=300)).collect()) for rows in (pieces, pieces.repartition(7))
+    )
     assert first == second
     assert count_sequences(first, 1000) <= 212 < best_fit_decreasing(lengths, 1000)
 

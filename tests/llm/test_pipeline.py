@@ -1,10 +1,9 @@
 import pytest
 
 import corpus_pipeline
+from tests.comparison import snapshot_count
 from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS, edited, prose, table, with_clashing
-from transferlens.runtime.files import child_names
-from transferlens.runtime.scratch import shared_folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -65,7 +64,7 @@ def test_no_documents_pass_through_every_stage(spark, small_data, tmp_path):
 
 
 def test_a_whole_run_leaves_only_its_result_behind(spark, small_data):
-    before = child_names(spark, shared_folder(spark), "snapshot-*")
+    before = snapshot_count(spark)
     packed = corpus_pipeline.run(spark, small_data)
     assert 700 < packed.select("doc_id").distinct().count() < 900
-    assert len(child_names(spark, shared_folder(spark), "snapshot-*")) == len(before) + 1
+    assert snapshot_count(spark) == before + 1

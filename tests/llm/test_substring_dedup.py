@@ -22,19 +22,30 @@ def assert_removes_exactly_the_repeats(rows, texts, window):
     places = plain.repeated_places(texts, window)
     assert [{i for start, end in row.removed for i in range(start, end)} for row in rows] == places
     assert [plain.words(row.text) for row in rows] == kept_words(texts, window)
-    assert [(row.n_words, row.n_removed) for row in rows] == [(len(plain.words(t)), len(p)) for t, p in zip(texts, places)]
+    assert [(row.n_words, row.n_removed) for row in rows] == [
+        (len(plain.words(t)), len(p)) for t, p in zip(texts, places)
+    ]
     assert all(row.text == text for row, text in zip(rows, texts) if not row.n_removed)
 
 
 @settings(max_examples=120, deadline=None)
-@given(st.lists(st.integers(0, 3), max_size=220), st.lists(st.integers(0, 3), max_size=400), st.integers(1, 12), st.integers(1, 3))
+@given(
+    st.lists(st.integers(0, 3), max_size=220),
+    st.lists(st.integers(0, 3), max_size=400),
+    st.integers(1, 12),
+    st.integers(1, 3),
+)
 def test_matching_statistics_equal_a_plain_search(text, stream, depth, occurrences):
     text = [*text, 1, 2, 3, SEPARATOR]
     stream = [*stream, *text]
 
     def longest(start):
         runs = (stream[start : start + length] for length in range(1, min(depth, len(stream) - start) + 1))
-        found = (run for run in runs if SEPARATOR not in run and plain.windows(text, len(run)).count(tuple(run)) >= occurrences)
+        found = (
+            run
+            for run in runs
+            if SEPARATOR not in run and plain.windows(text, len(run)).count(tuple(run)) >= occurrences
+        )
         return max(map(len, found), default=0)
 
     index = FmIndex(np.array(text, np.int32), np.zeros(len(text), bool), depth)
@@ -94,7 +105,11 @@ def test_no_documents_give_no_rows(spark):
 
 def test_digests_of_a_whole_table(spark, small_data, small_texts):
     expected = [
-        (len(plain.words(text)), len(plain.words(text)) - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest())
+        (
+            len(plain.words(text)),
+            len(plain.words(text)) - len(kept),
+            hashlib.sha256(" ".join(kept).encode()).hexdigest(),
+        )
         for text, kept in zip(small_texts, kept_words(small_texts, 35))
     ]
     assert [row[1:] for row in by_id(queries.repeated_passages(spark, small_data))] == expected

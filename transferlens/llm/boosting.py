@@ -68,7 +68,9 @@ def _logistic(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2
 
 
-def _grow(bins: np.ndarray, cuts: list[np.ndarray], errors: np.ndarray, weights: np.ndarray, depth: int) -> Split | float:
+def _grow(
+    bins: np.ndarray, cuts: list[np.ndarray], errors: np.ndarray, weights: np.ndarray, depth: int
+) -> Split | float:
     error, weight = errors.sum(), weights.sum()
     best_score, best = error**2 / (weight + LEAF_PENALTY) + LEAST_GAIN, None
     for feature, edges in enumerate(cuts if depth else ()):
@@ -96,7 +98,8 @@ def _leaf_values(tree: Split | float, features: np.ndarray) -> np.ndarray | floa
 def _tree_sql(tree: Split | float, features: Sequence[str]) -> str:
     if not isinstance(tree, Split):
         return f"{tree!r}D"
-    return f"if({features[tree.feature]} <= {tree.cut!r}D, {_tree_sql(tree.low, features)}, {_tree_sql(tree.high, features)})"
+    low, high = _tree_sql(tree.low, features), _tree_sql(tree.high, features)
+    return f"if({features[tree.feature]} <= {tree.cut!r}D, {low}, {high})"
 
 
 def _balanced_sum(terms: list[str]) -> str:

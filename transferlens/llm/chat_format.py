@@ -61,13 +61,14 @@ def format_chats(messages: DataFrame, tools: Mapping[str, Mapping], part_message
         "tool_call_id": _json_value("tool_call_id"),
         "tool_calls": _json_array("calls.json"),
     }
-    orphan = "if(role = 'tool' AND follows IS NULL, array(struct(tool_call_id AS id, 'orphan_result' AS kind)), array())"
+    orphan = "if(role = 'tool' AND follows IS NULL, struct(tool_call_id AS id, 'orphan_result' AS kind), NULL)"
     entries = placed.selectExpr(
         "conv_id",
         f"coalesce(follows, number) DIV {part_messages} AS part",
         f"""struct(
             coalesce(follows, number) AS number, coalesce(rank, 0) AS rank, {_json_object(members)} AS json,
-            coalesce(calls.name, array()) AS tools, concat(coalesce(flatten(calls.problems), array()), {orphan}) AS problems
+            coalesce(calls.name, array()) AS tools,
+            array_compact(array_append(coalesce(flatten(calls.problems), array()), {orphan})) AS problems
         ) AS entry""",
     )
     definitions = (
@@ -166,7 +167,9 @@ def _in_dependency_order(calls: str) -> str:
     places = f"sequence(0, size({calls}) - 1)"
     unblocked = f"filter(state.waiting, place -> arrays_overlap({calls}[place].depends_on, waiting_ids) IS NOT TRUE)"
     ready = let("waiting_ids", f"transform(state.waiting, place -> {calls}[place].id)", unblocked)
-    advanced = "named_struct('done', concat(state.done, ready), 'waiting', array_except(state.waiting, ready), 'stuck', size(ready) = 0)"
+    advanced = """named_struct(
+        'done', concat(state.done, ready), 'waiting', array_except(state.waiting, ready), 'stuck', size(ready) = 0
+    )"""
     ranked = f"named_struct('call', {calls}[place], 'rank', i + 1, 'is_cyclic', i >= size(state.done))"
     return f"""aggregate(
         {places},

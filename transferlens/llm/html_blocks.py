@@ -163,5 +163,6 @@ class _Reader:
 def _read_attributes(attributes: str) -> tuple[str, bool]:
     """An element's class, id and role, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE_STYLE.search(values.get("style", ""))
-    return " ".join(values[name] for name in ("class", "id", "role") if name in values), bool(hidden)
+    invisible = _INVISIBLE_STYLE.search(values.get("style", "")) is not None
+    hidden = invisible or "hidden" in values or values.get("aria-hidden") == "true"
+    return " ".join(values[name] for name in ("class", "id", "role") if name in values), hidden

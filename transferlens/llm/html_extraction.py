@@ -24,6 +24,9 @@ THRESHOLD = 0.3
 SIBLING_SHARE = 0.7
 OUTWARD_SHARE = 0.3
 
+# A title often stands just outside the element that holds the paragraphs.
+TITLE_BONUS = 2.0
+
 # The weight of text outside the article on a page that marks its article.
 OUTSIDE_ARTICLE_WEIGHT = 0.05
 
@@ -120,9 +123,10 @@ def _smooth(
             nearby[path.parent] = raised(nearby[path.parent], nearby[path], OUTWARD_SHARE)
     for path in paths[1:]:
         nearby[path] = raised(nearby[path], nearby[path.parent], 1.0)
-    # A title often stands just outside the element that holds the paragraphs.
-    return {path: raised(values, nearby[path], 2.0 if path.tag == "h1" and not articles[path] else 1.0)
-            for path, values in measures.items()}
+    return {
+        path: raised(values, nearby[path], TITLE_BONUS if path.tag == "h1" and not articles[path] else 1.0)
+        for path, values in measures.items()
+    }
 
 
 def _enclosing_articles(paths: list[TagPath]) -> dict[TagPath, TagPath | None]:

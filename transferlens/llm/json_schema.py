@@ -53,7 +53,9 @@ def _condition(value: str, schema: Mapping, keyword: str) -> str:
     members, items = f"try_cast({value} AS map<string, variant>)", f"try_cast({value} AS array<variant>)"
     if keyword in BOUNDS:
         kind, comparison = BOUNDS[keyword]
-        measure = {"number": f"try_cast({value} AS double)", "string": f"length(string({value}))", "array": f"size({items})"}
+        measure = {
+            "number": f"try_cast({value} AS double)", "string": f"length(string({value}))", "array": f"size({items})"
+        }
         return _if_type(value, kind, f"{measure[kind]} {comparison} {float(setting)!r}D")
     match keyword:
         case "type":
@@ -73,7 +75,9 @@ def _condition(value: str, schema: Mapping, keyword: str) -> str:
             present = _all([f"map_contains_key(members, {quoted(name)})" for name in setting])
             return _if_type(value, "object", let("members", members, present))
         case "properties":
-            fitting = [f"(member.key != {quoted(name)} OR {conforms('member.value', part)})" for name, part in setting.items()]
+            fitting = [
+                f"(member.key != {quoted(name)} OR {conforms('member.value', part)})" for name, part in setting.items()
+            ]
             return _if_type(value, "object", f"forall(map_entries({members}), member -> {_all(fitting)})")
         case "additionalProperties":
             declared = [f"member.key = {quoted(name)}" for name in schema.get("properties", {})]

@@ -41,7 +41,10 @@ AFFORDABLE_COPIES = 4
 
 
 def near_duplicate_groups(
-    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY, block_bytes: int = BLOCK_BYTES
+    documents: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    similarity: float = SIMILARITY,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Link documents whose sets of shingles have a Jaccard ``similarity`` of at least the given one.
 
@@ -71,9 +74,7 @@ def near_duplicate_groups(
             break
         is_last = cost <= AFFORDABLE_COPIES * blocks or cost > earlier_cost / 2
         seats = store(_seats(visits.rows, block_bytes, attempt, is_last), [visits])
-        seated = texts.join(marked_if_small(seats), "doc_id").repartition(shuffle_partitions(texts.sparkSession), "meeting")
-        verify = partial(_verify, shingle_words, similarity)
-        links = store(map_batches(seated.sortWithinPartitions("meeting", "label"), "src long, dst long", verify), [seats])
+        links = store(_links(texts.join(marked_if_small(seats), "doc_id"), shingle_words, similarity), [seats])
         groups, earlier_cost = _merged(groups, links), cost
         if is_last:
             break
@@ -162,6 +163,13 @@ def _seats(visits: DataFrame, block_bytes: int, seed: int, meet_all: bool) -> Da
     )
 
 
+def _links(seated: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+    """Verified links between labels: per meeting, just enough to connect all that belongs together."""
+    meetings = seated.repartition(shuffle_partitions(seated.sparkSession), "meeting")
+    verify = partial(_verify, shingle_words, similarity)
+    return map_batches(meetings.sortWithinPartitions("meeting", "label"), "src long, dst long", verify)
+
+
 def _merged(groups: Snapshot | None, links: Snapshot) -> Snapshot:
     """Every linked ``doc_id`` with the ``label`` and number of ``members`` of its group, after new ``links``."""
     components = component_labels(links.rows)
@@ -208,7 +216,8 @@ class _Comparison:
     def link_to_later(self, document: int, meeting: slice) -> None:
         labels, later = self.labels, slice(document + 1, meeting.stop)
         unlinked = (labels[later] != labels[document]) & (self.sizes[later] > 0)
-        others = later.start + np.flatnonzero(unlinked & ((self.sides[later] != self.sides[document]) | (self.sides[later] < 0)))
+        may_meet = (self.sides[later] != self.sides[document]) | (self.sides[later] < 0)
+        others = later.start + np.flatnonzero(unlinked & may_meet)
         others = others[(self.bands[others] == self.bands[document]).any(1)]
         if not len(others):
             return
@@ -225,4 +234,5 @@ class _Comparison:
         hits = self.marks[np.concatenate([self.sets[other] for other in others.tolist()])]
         self.marks[self.sets[document]] = False
         common = np.add.reduceat(hits, offsets_of(self.sizes[others])[:-1], dtype=np.int64)
-        return common * self.ratio.denominator >= (self.sizes[document] + self.sizes[others] - common) * self.ratio.numerator
+        combined = self.sizes[document] + self.sizes[others] - common
+        return common * self.ratio.denominator >= combined * self.ratio.numerator

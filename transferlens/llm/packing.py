@@ -95,7 +95,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, evolution: E
     )
     # A sequence is named after one of its items, which keeps the names of all pools apart.
     return items.join(places, "_item", "left").select(
-        *columns, F.coalesce("sequence_id", "_item").alias("sequence_id"), F.coalesce("offset", F.lit(0)).alias("offset")
+        *columns,
+        F.coalesce("sequence_id", "_item").alias("sequence_id"),
+        F.coalesce("offset", F.lit(0)).alias("offset"),
     )
 
 

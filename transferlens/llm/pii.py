@@ -45,12 +45,15 @@ def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
     thresholds = ", ".join(f"{quoted(kind)}, {threshold!r}D" for kind, threshold in model.thresholds.items())
     probability = model.trees.probability_sql([f"p.features[{place}]" for place in range(len(FEATURE_NAMES))])
     priority = f"{len(RULE_KINDS)} + int(array_position(array({', '.join(map(quoted, MODEL_KINDS))}), p.kind))"
-    scored = f"transform({proposals('text')}, p -> struct(p.start, {priority} AS priority, p.end, p.kind, {probability} AS chance))"
+    judged = f"struct(p.start, {priority} AS priority, p.end, p.kind, {probability} AS chance)"
+    scored = f"transform({proposals('text')}, p -> {judged})"
     accepted = f"concat({rule_spans('text')}, filter({scored}, s -> s.chance >= map({thresholds})[s.kind]))"
     widest_first = f"sort_array(transform({accepted}, s -> struct(s.start, -s.end, -s.chance, s))).s"
     outermost = f"filter(every, (s, i) -> s.priority < {len(RULE_KINDS)} OR s.end > coalesce(get(reach, i - 1), 0))"
     chosen = let("every", widest_first, let("reach", running("every.end", "greatest({}, {})"), outermost))
-    return documents.withColumn("spans", F.expr(f"transform(sort_array({chosen}), s -> struct(s.kind, s.start, s.end))"))
+    return documents.withColumn(
+        "spans", F.expr(f"transform(sort_array({chosen}), s -> struct(s.kind, s.start, s.end))")
+    )
 
 
 def redact_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
@@ -73,7 +76,9 @@ def default_span_model(spark: SparkSession) -> SpanModel:
     return fit_span_model(made_up_examples(spark, MADE_UP_EXAMPLES))
 
 
-def fit_span_model(examples: DataFrame, max_proposals: int = TRAINING_PROPOSALS, miss_cost: float = MISS_COST) -> SpanModel:
+def fit_span_model(
+    examples: DataFrame, max_proposals: int = TRAINING_PROPOSALS, miss_cost: float = MISS_COST
+) -> SpanModel:
     """Learn from rows of ``text`` and its ``private`` spans, an array of ``start`` and ``end``.
 
     The sample is at most ``max_proposals`` proposals, chosen by hash. Two thirds fit the trees. The rest
@@ -87,7 +92,8 @@ def fit_span_model(examples: DataFrame, max_proposals: int = TRAINING_PROPOSALS,
     trees = BoostedTrees.fit(features[~held_out], labels[~held_out]).calibrated(features[held_out], labels[held_out])
     chances = trees.probabilities(features)
     of_kind = {kind: held_out & (kinds == kind) for kind in MODEL_KINDS}
-    return SpanModel(trees, {kind: _cheapest_threshold(chances[rows], labels[rows], miss_cost) for kind, rows in of_kind.items()})
+    thresholds = {kind: _cheapest_threshold(chances[rows], labels[rows], miss_cost) for kind, rows in of_kind.items()}
+    return SpanModel(trees, thresholds)
 
 
 def labelled_proposals(examples: DataFrame) -> DataFrame:

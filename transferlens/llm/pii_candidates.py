@@ -74,7 +74,9 @@ RULES = (
 )
 
 # Words that announce a credential, and the openings of well-known kinds of access token.
-SECRET_CUES = "token|secret|key|pass(?:word|wd|phrase|wort)?|passe|contraseña|pwd|credentials?|auth(?:orization)?|bearer"
+SECRET_CUES = (
+    "token|secret|key|pass(?:word|wd|phrase|wort)?|passe|contraseña|pwd|credentials?|auth(?:orization)?|bearer"
+)
 SECRET_PREFIXES = r"(?:AKIA|ASIA|AIza|gh[opsu]_|github_pat_|xox[abps]-|[sr]k[-_]|eyJ).{12,}"
 
 # Words that announce a number or code which is nobody's personal data.
@@ -100,7 +102,8 @@ GENERATORS = (
         "phone_number",
         DIGITS,
         r"(?=[+(0-9])(?<![\w+./-])\+?\(?[0-9](?:[ ()./-]{0,2}+[0-9]){6,14}(?!\w|[./-][0-9])",
-        r"(?:\+?1[ .-]?)?\(?[0-9]{3}[ ).-]{1,2}[0-9]{3}[ .-][0-9]{4}|\+[0-9 ().-]{9,}|\(?0[1-9][0-9]{0,3}\)?(?:[ /-][0-9]{2,8}){1,4}",
+        r"(?:\+?1[ .-]?)?\(?[0-9]{3}[ ).-]{1,2}[0-9]{3}[ .-][0-9]{4}|\+[0-9 ().-]{9,}"
+        r"|\(?0[1-9][0-9]{0,3}\)?(?:[ /-][0-9]{2,8}){1,4}",
         "(?:tele)?phone|tel|telefon|téléphone|teléfono|mobile|cell|fax|call|whatsapp",
     ),
     Generator(

@@ -23,21 +23,49 @@ VERSIONED = ["commit ", "sha256: ", "checksum = ", 'etag: "', "build ", "revisio
 TEMPLATES = [
     (True, CREDENTIAL, ["%" * 32, "%" * 40, "%" * 64, "#" + "*" * 23, "#" + "*" * 39, "#" + "*" * 42 + "="]),
     (True, CREDENTIAL[:4], ["#*******", "&?????##!", "??????####", "#" + "*" * 13, "#&" * 20, "A##F#C##" * 5]),
-    (True, PLAIN + CREDENTIAL, ["AKIA#" + "&" * 15, "ghp_#" + "*" * 35, "sk-#" + "*" * 31, "xoxb-" + "#" * 11 + "-" + "*" * 24]),
+    (
+        True,
+        PLAIN + CREDENTIAL,
+        ["AKIA#" + "&" * 15, "ghp_#" + "*" * 35, "sk-#" + "*" * 31, "xoxb-" + "#" * 11 + "-" + "*" * 24],
+    ),
     (True, PLAIN + CREDENTIAL, ["eyJ#" + "*" * 16 + ".eyJ" + "*" * 30 + "." + "*" * 43]),
     (False, PLAIN + VERSIONED, ["%" * 32, "%" * 40, "%" * 64, "%" * 8 + "-%%%%-%%%%-%%%%-" + "%" * 12, "#.##.#-rc#"]),
-    (False, PLAIN, ["?" * 7, "&" + "?" * 11, "?" * 22, "&" * 24, "????-???????-?????-####", "/???/?????/???#/???????", "######"]),
+    (
+        False,
+        PLAIN,
+        ["?" * 7, "&" + "?" * 11, "?" * 22, "&" * 24, "????-???????-?????-####", "/???/?????/???#/???????", "######"],
+    ),
     (False, ["https:", "url = http:"], ["//???.example.org/?????/####", "//example.com/????-?????-????????-##"]),
     (False, CREDENTIAL, ["?" * 6, "?" * 9, "&???????", "???.???????()", "????_?????", "<????????>", "?" * 21]),
     (True, [*PLAIN, "mail ", "contact: "], ["é???.##@????.example.com", "???ü?@example.org", "?????@exämple.net"]),
     (True, [*PLAIN, "email: "], ["????? [at] example [dot] com", "???.????(at)example.org", "??????@example.com"]),
     (False, [*PLAIN, "install "], ["?????@latest", "????@#.#.##", "root@?????", "???@##"]),
-    (True, [*PLAIN, "call "], ["(###) 555-####", "###-555-####", "###.555.####", "+1 (###) 555-####", "+## ## #### ####"]),
+    (
+        True,
+        [*PLAIN, "call "],
+        ["(###) 555-####", "###-555-####", "###.555.####", "+1 (###) 555-####", "+## ## #### ####"],
+    ),
     (True, [*PLAIN, "Tel. "], ["02# #### ####", "06 ## ## ## ##", "03#/########", "(04#) ### ####"]),
-    (True, ["phone: ", "call me on ", "mobile ", "Fax ", "teléfono "], ["555-####", "#" * 10, "### ### ###", "#### ######"]),
-    (False, PLAIN + NUMBERED, ["#" * 7, "#" * 8, "#" * 9, "#" * 10, "#" * 12, "1## ### ###", "1#.###.###", "1####.####"]),
-    (False, PLAIN + NUMBERED, ["20##-0#-1#", "1#/0#/19##", "0#.1#.20##", "0#/1#/20##", "19##-20##", "20##-0#-2# 1#", "(19##) ###"]),
-    (False, PLAIN + VERSIONED, ["1##.###.##.###", "3##.#.##.###", "1#.#.#####", "1# ## ## ## ##", "978-#-###-#####-#", "+1 ### ###"]),
+    (
+        True,
+        ["phone: ", "call me on ", "mobile ", "Fax ", "teléfono "],
+        ["555-####", "#" * 10, "### ### ###", "#### ######"],
+    ),
+    (
+        False,
+        PLAIN + NUMBERED,
+        ["#" * 7, "#" * 8, "#" * 9, "#" * 10, "#" * 12, "1## ### ###", "1#.###.###", "1####.####"],
+    ),
+    (
+        False,
+        PLAIN + NUMBERED,
+        ["20##-0#-1#", "1#/0#/19##", "0#.1#.20##", "0#/1#/20##", "19##-20##", "20##-0#-2# 1#", "(19##) ###"],
+    ),
+    (
+        False,
+        PLAIN + VERSIONED,
+        ["1##.###.##.###", "3##.#.##.###", "1#.#.#####", "1# ## ## ## ##", "978-#-###-#####-#", "+1 ### ###"],
+    ),
     (True, [*PLAIN, "card "], ["4" + "#" * 14 + "~", "#" * 15 + "~", "5### #### #### ###~", "37" + "#" * 12 + "~"]),
     (True, ["card number: ", "Visa ", "account "], ["4" + "#" * 15, "####-####-####-####", "#" * 14]),
     (False, NUMBERED, ["#" * 13, "#" * 15 + "~", "#" * 18, "####-####-####-####"]),
@@ -47,7 +75,11 @@ TEMPLATES = [
     (True, [*PLAIN, "SSN "], ["###-##-####"]),
     (True, ["SSN: ", "social security number ", "passport "], ["#" * 9, "### ## ####"]),
     (False, NUMBERED, ["###-##-####"]),
-    (True, [*PLAIN, "address "], ["%%:%%:%%:%%:%%:%%", "2001:db8:%%%%:%%%:%%%%:%%%%:%%:%%%%", "2001:db8::%%%%:%%", "fe80::%%%%:%%%%"]),
+    (
+        True,
+        [*PLAIN, "address "],
+        ["%%:%%:%%:%%:%%:%%", "2001:db8:%%%%:%%%:%%%%:%%%%:%%:%%%%", "2001:db8::%%%%:%%", "fe80::%%%%:%%%%"],
+    ),
     (False, [*PLAIN, "time "], ["1#:3#:4#", "#:0#:1#", "0#:1#:2#:###", "1#:9:#", "a::b"]),
 ]
 
@@ -74,7 +106,7 @@ def made_up_examples(spark: SparkSession, count: int) -> DataFrame:
         )
         .selectExpr(
             "concat(lead, value, ', and so on.') AS text",
-            "if(private, array(struct(length(lead) AS start, length(lead) + length(value) AS end)), array()) AS private",
+            "if(private, array(struct(length(lead) AS start, length(lead || value) AS end)), array()) AS private",
         )
     )
 

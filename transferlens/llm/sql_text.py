@@ -28,7 +28,7 @@ def located_matches(text: str, pattern: str, context: int) -> str:
     characters ``before`` it that follow the previous match.
     """
     ends = running("transform(found, (value, i) -> length(gaps[i]) + length(value))", "{} + {}")
-    match = f"named_struct('start', ends[i] - length(value), 'end', ends[i], 'value', value, 'before', right(gaps[i], {context}))"
+    match = f"struct(ends[i] - length(value) AS start, ends[i] AS end, value, right(gaps[i], {context}) AS before)"
     located = let("ends", ends, f"transform(found, (value, i) -> {match})")
     gaps = f"if(size(found) = 0, array(), split({text}, {quoted(pattern)}))"
     return let("found", f"regexp_extract_all({text}, {quoted(pattern)}, 0)", let("gaps", gaps, located))

@@ -108,7 +108,8 @@ class Grid:
         axes = range(block.axes.start, block.axes.stop)
         for place, axis in enumerate(axes[: self.halvings]):
             count = 2 ** min(len(range(place, self.halvings, len(axes))), MOST_HALVINGS_PER_AXIS)
-            cuts = self.centre[axis] + self.spread * np.array([NormalDist().inv_cdf(k / count) for k in range(1, count)])
+            quantiles = np.array([NormalDist().inv_cdf(cut / count) for cut in range(1, count)])
+            cuts = self.centre[axis] + self.spread * quantiles
             values = codes[:, axis, None]
             gaps = values - np.clip(values, np.append(-np.inf, cuts), np.append(cuts, np.inf))
             totals = spent[:, None] + gaps[rows] ** 2

@@ -32,7 +32,7 @@ from transferlens.llm.batches import (
 )
 from transferlens.llm.corpus import store
 from transferlens.llm.fm_index import SEPARATOR, FmIndex
-from transferlens.llm.words import WHITE_SPACE, Words, count_between, covered, mix, run_fingerprints
+from transferlens.llm.words import Words, count_between, covered, mix, run_fingerprints
 from transferlens.runtime.scratch import Snapshot
 from transferlens.runtime.session import shuffle_partitions
 from transferlens.scaling.joins import attach, marked_if_small
@@ -109,14 +109,15 @@ def _repeated_intervals(passages: Snapshot, window: int, shard_bytes: int) -> Sn
     )
     found = store(_search(dealt, window), [too_large])
 
-    offered = found.rows.where("text IS NOT NULL").withColumnRenamed("digest", "passage").withColumn("digest", _digest())
+    offered = found.rows.where("text IS NOT NULL").withColumns({"passage": F.col("digest"), "digest": _digest()})
     across_parts = (
         offered.groupBy("digest", "text")
         .agg(F.sum("copies").alias("copies"), F.expr("min(copies) = 1 AS is_missed"))
         .where("copies > 1 AND is_missed")
         .withColumns({"shard": F.xxhash64("digest"), "in_part": F.lit(False)})
     )
-    missed = attach(offered.where("copies = 1"), _search(across_parts, window).select("digest"), ["digest"], "left_semi")
+    confirmed = _search(across_parts, window).select("digest")
+    missed = attach(offered.where("copies = 1"), confirmed, ["digest"], "left_semi")
     repeats = found.rows.where("text IS NULL").select("digest", "first", "end")
     located = attach(
         passages.rows.select(*DOCUMENT_KEY, "start", "digest"),
@@ -154,7 +155,8 @@ def _find_anchors(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tu
         firsts = np.flatnonzero(run_starts(anchors) | (starts % SHARD_STRETCH == 0))
         lengths = np.diff(firsts, append=len(anchors))
         keys = rows.select(DOCUMENT_KEY).take(owners(counts)[firsts])
-        yield *keys.columns, anchors[firsts], starts[firsts], lengths, 1 + (chosen[firsts] != chosen[firsts + lengths - 1])
+        sightings = 1 + (chosen[firsts] != chosen[firsts + lengths - 1])
+        yield *keys.columns, anchors[firsts], starts[firsts], lengths, sightings
 
 
 def _sliding_argmin(values: np.ndarray, width: int) -> np.ndarray:
@@ -188,19 +190,29 @@ def _search_shards(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[t
         text = np.insert(by_frequency[numbers], words.first[1:], SEPARATOR)
         index = FmIndex(text, np.repeat(rows["copies"].to_numpy() > 1, words.counts + 1), window)
         is_repeat = index.matching_statistics(text, occurrences=2) >= window
-        repeats, bases = np.flatnonzero(is_repeat), offsets_of(words.counts + 1)
-        starts, ends = _intervals(covered(repeats, repeats + window, len(text)))
-        passage = np.searchsorted(bases, starts, "right") - 1
-        yield rows["digest"].take(passage), starts - bases[passage], ends - bases[passage], *[pa.nulls(len(starts))] * 2
-
-        counts = words.window_counts(window) * np.asarray(rows["in_part"])
-        if counts.any():
-            starts = ranges(bases[:-1], counts)
-            firsts = np.unique(run_fingerprints(mix(text), window)[starts], return_index=True)[1]
-            starts, passage = starts[firsts], owners(counts)[firsts]
-            spellings = [b" ".join(part.split()) for part in words.stretches(starts - passage, starts - passage + window)]
-            places = starts - bases[passage]
-            yield rows["digest"].take(passage), places, places + window, spellings, 1 + is_repeat[starts]
+        yield _repeats_by_passage(rows, words, is_repeat, window)
+        if rows["in_part"].true_count:
+            yield _distinct_windows(rows, words, text, is_repeat, window)
+
+
+def _repeats_by_passage(rows: pa.RecordBatch, words: Words, is_repeat: np.ndarray, window: int) -> tuple:
+    repeats, bases = np.flatnonzero(is_repeat), offsets_of(words.counts + 1)
+    starts, ends = _intervals(covered(repeats, repeats + window, len(is_repeat)))
+    passage, nothing = np.searchsorted(bases, starts, "right") - 1, pa.nulls(len(starts))
+    return rows["digest"].take(passage), starts - bases[passage], ends - bases[passage], nothing, nothing
+
+
+def _distinct_windows(
+    rows: pa.RecordBatch, words: Words, text: np.ndarray, is_repeat: np.ndarray, window: int
+) -> tuple:
+    """One place of each window of the passages ``in_part``, with its words and 2 copies if it repeats here."""
+    counts = words.window_counts(window) * np.asarray(rows["in_part"])
+    starts = ranges(offsets_of(words.counts + 1)[:-1], counts)
+    chosen = np.unique(run_fingerprints(mix(text), window)[starts], return_index=True)[1]
+    passage, places = owners(counts)[chosen], ranges(0, counts)[chosen]
+    first_words = words.first[passage] + places
+    spellings = [b" ".join(stretch.split()) for stretch in words.stretches(first_words, first_words + window)]
+    return rows["digest"].take(passage), places, places + window, spellings, 1 + is_repeat[starts[chosen]]
 
 
 def _intervals(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -43,8 +43,8 @@ def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for name, content in zip(batch["path"].to_pylist(), batch["content"]):
             stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
             records = _records(gzip.open(stream) if stream.peek().startswith(GZIP_MAGIC) else stream, name)
-            for rows in batched(((name, position, *record) for position, record in enumerate(records)), RECORDS_PER_BATCH):
-                yield list(zip(*rows))
+            rows = ((name, position, *record) for position, record in enumerate(records))
+            yield from (list(zip(*some)) for some in batched(rows, RECORDS_PER_BATCH))
 
 
 def _records(stream: BinaryIO, name: str) -> Iterator[tuple[bytes, bytes]]:
