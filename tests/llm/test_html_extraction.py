@@ -38,6 +38,13 @@ def test_ratios_alone_find_an_article_that_nothing_marks():
     assert main_text(page).split("\n\n") == ["Flood", *PARAGRAPHS, "Costs", "Roads", "Bridges"]
 
 
+def test_unmarked_comments_go_even_when_they_are_longer_than_the_titled_text():
+    comments = "<div><b>A reader</b><p>I was there, too; what a night it was, honestly. Never again, I hope!</div>" * 12
+    assert main_text(
+        f"<div><h1>Flood</h1>{BODY}</div><section>{comments}</section>"
+    ).split("\n\n") == ["Flood", *PARAGRAPHS]
+
+
 def test_marked_surroundings_go_even_when_they_outweigh_the_article():
     page = f"""<header><h1>Site</h1>{BODY}</header><div id=cookieBanner>{BODY}</div><nav>{LINKS}</nav>
         <div class="page has-sidebar"><main><article><header><h1><a href=/>Title</a></h1></header><p>Short.

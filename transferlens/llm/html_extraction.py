@@ -27,8 +27,10 @@ OUTWARD_SHARE = 0.3
 # A title often stands just outside the element that holds the paragraphs.
 TITLE_BONUS = 2.0
 
-# The weight of text outside the article on a page that marks its article.
+# The weight of text outside the article. On a page that marks none, that is the element with the title
+# and at least TITLED_SHARE of the text.
 OUTSIDE_ARTICLE_WEIGHT = 0.05
+TITLED_SHARE = 0.3
 
 # Elements, and words in a class, id or role, by which pages mark what surrounds an article.
 SURROUNDING_TAGS = frozenset("aside dialog footer form header menu nav search".split())
@@ -93,17 +95,18 @@ def _tally(blocks: list[Block]) -> dict[TagPath, _Tally]:
 
 
 def _path_scores(paths: list[TagPath], tallies: dict[TagPath, _Tally]) -> dict[TagPath, float]:
-    """The geometric mean of each path's smoothed measures, discounted by its share of link text."""
-    articles = _enclosing_articles(paths)
+    """The geometric mean of each path's smoothed measures, discounted by its place and its share of link text."""
+    articles = _innermost(paths, {path for path in paths if path.tag in ("article", "main")})
     surrounding = _surrounding_paths(paths, tallies, articles)
     tallies = {path: tally for path, tally in tallies.items() if path not in surrounding}
-    outside_weight = OUTSIDE_ARTICLE_WEIGHT if any(articles[path] for path in tallies) else 1.0
-    weights = {path: 1.0 if articles[path] else outside_weight for path in tallies}
+    inside = articles if any(articles[path] for path in tallies) else _innermost(paths, {_titled_part(paths, tallies)})
     smoothed = _smooth(paths, {path: tally.measures() for path, tally in tallies.items()}, articles)
-    return {
-        path: math.prod(smoothed[path]) ** 0.25 * weights[path] * min(2 * tally.prose / tally.chars, 1)
-        for path, tally in tallies.items()
-    }
+
+    def score(path: TagPath, tally: _Tally) -> float:
+        weight = 1.0 if inside[path] else OUTSIDE_ARTICLE_WEIGHT
+        return math.prod(smoothed[path]) ** 0.25 * weight * min(2 * tally.prose / tally.chars, 1)
+
+    return {path: score(path, tally) for path, tally in tallies.items()}
 
 
 def _smooth(
@@ -129,12 +132,28 @@ def _smooth(
     }
 
 
-def _enclosing_articles(paths: list[TagPath]) -> dict[TagPath, TagPath | None]:
-    """For each path, the innermost element on it that is marked as an article or as the main part."""
-    articles = {}
+def _innermost(paths: list[TagPath], parts: set[TagPath]) -> dict[TagPath, TagPath | None]:
+    """For each path, the innermost of ``parts`` that it runs through."""
+    enclosing = {}
     for path in paths:
-        articles[path] = path if path.tag in ("article", "main") else articles.get(path.parent)
-    return articles
+        enclosing[path] = path if path in parts else enclosing.get(path.parent)
+    return enclosing
+
+
+def _totals_below(paths: list[TagPath], amounts: dict[TagPath, int]) -> dict[TagPath, int]:
+    """For each path, the sum of its own amount and those of all paths that continue it."""
+    totals = {path: amounts.get(path, 0) for path in paths}
+    for path in reversed(paths[1:]):
+        totals[path.parent] += totals[path]
+    return totals
+
+
+def _titled_part(paths: list[TagPath], tallies: dict[TagPath, _Tally]) -> TagPath:
+    """The smallest element with all titles and a fair share of the other text; without a title, the page."""
+    titles = _totals_below(paths, {path: path.tag == "h1" for path in tallies})
+    prose = _totals_below(paths, {path: tally.prose for path, tally in tallies.items() if path.tag != "h1"})
+    with_titles = (path for path in reversed(paths) if titles[path] == titles[paths[0]] > 0)
+    return next((path for path in with_titles if prose[path] >= TITLED_SHARE * prose[paths[0]]), paths[0])
 
 
 def _surrounding_paths(
@@ -145,14 +164,8 @@ def _surrounding_paths(
     Some pages wrap everything in a form or in a class like "has-sidebar". A mark is therefore ignored on
     an element that holds the main part, or the title and most of the text, or a form with nearly all of it.
     """
-    prose = {path: tallies[path].prose if path in tallies else 0 for path in paths}
-    holds_main = {path for path in paths if path.tag == "main"}
-    holds_title = {path for path in paths if path.tag == "h1"}
-    for path in reversed(paths[1:]):
-        prose[path.parent] += prose[path]
-        for holders in (holds_main, holds_title):
-            if path in holders:
-                holders.add(path.parent)
+    prose = _totals_below(paths, {path: tally.prose for path, tally in tallies.items()})
+    mains, titles = (_totals_below(paths, {path: path.tag == tag for path in paths}) for tag in ("main", "h1"))
 
     surrounding = set()
     for path in paths[1:]:
@@ -160,7 +173,7 @@ def _surrounding_paths(
         if articles[path] and articles[path].tag == "article":
             marks = marks - {"header"}
         share = prose[path] / max(prose[paths[0]], 1)
-        wraps_page = path in holds_main or (share > 0.5 and path in holds_title and path.tag != "header")
+        wraps_page = mains[path] or (share > 0.5 and titles[path] and path.tag != "header")
         wraps_page = wraps_page or (path.tag == "form" and share > 0.9 and prose[path] > 500)
         if path.parent in surrounding or (marks and not wraps_page):
             surrounding.add(path)
