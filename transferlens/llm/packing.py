@@ -21,9 +21,10 @@ from transferlens.llm.batches import list_array, list_parts, map_batches, offset
 from transferlens.llm.bpe import Codec, encode_documents, with_encoded
 from transferlens.llm.corpus import store
 from transferlens.llm.genetic import Island
+from transferlens.runtime.scratch import scratch_scope
 from transferlens.runtime.session import shuffle_partitions
 from transferlens.scaling.joins import attach
-from transferlens.scaling.ordering import running_total
+from transferlens.scaling.ordering import top_rows
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
@@ -68,16 +69,14 @@ def pack_documents(
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, evolution: Evolution = Evolution()) -> DataFrame:
     """Add or replace ``sequence_id`` and ``offset`` for rows whose ``length`` is from 1 to ``capacity``."""
     columns = pieces.drop("sequence_id", "offset").columns
-    distinct = store(pieces.groupBy(*columns).agg(F.count("*").alias("_copies")))
-    short, misfits = distinct.rows.selectExpr(
-        f"coalesce(sum(_copies) FILTER (WHERE length < {capacity}), 0)",
-        f"count_if((length BETWEEN 1 AND {capacity}) IS NOT TRUE)",
+    with scratch_scope() as scope:
+        ranked = top_rows(pieces.select(*columns), ["length", *columns], None, "_item")
+        items = scope.keep(store(ranked.withColumn("_item", F.col("_item") - 1))).rows
+    short, misfits = items.selectExpr(
+        f"count_if(length < {capacity})", f"count_if((length BETWEEN 1 AND {capacity}) IS NOT TRUE)"
     ).first()
     if misfits:
         raise ValueError(f"Every length must be from 1 to {capacity}")
-    ranked = running_total(distinct.rows, [], ["length", *columns], F.col("_copies"))
-    distinct.discard()
-    items = ranked.selectExpr(*columns, "explode(sequence(running - _copies, running - 1)) AS _item")
 
     pools = max(math.ceil(short / evolution.pool_size), 1)
     islands = (
