@@ -1,7 +1,8 @@
 """Models are accurate on held-out data, never see that data, and agree with plain linear algebra."""
 
+import datetime as dt
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,7 @@ from transferlens.learning.new_payees import next_counterparties
 from transferlens.learning.returning_senders import next_week_senders
 from transferlens.learning.weights import fit_score_weights
 from transferlens.operators.features import address_features
+from transferlens.operators.records import conform
 from transferlens.operators.scoring import score_transfers
 from transferlens.plans.standing import FORECAST_START, HOLDOUT_FROM
 from transferlens.schema import FEATURE_COLUMNS, TABLE_SCHEMAS
@@ -46,8 +48,18 @@ def inputs(spark, data_dir: str):
     return load_transfers(spark, data_dir), load_table(spark, data_dir, "address_labels")
 
 
+def with_huge_amounts(spark, data_dir: str):
+    """The inputs, with transfers beyond single precision between addresses that are trained on."""
+    transfers, labels = inputs(spark, data_dir)
+    trained = verdicts(spark, data_dir).query("not held_out").index
+    huge = [
+        transfer(trained[n % 3], trained[n + 3], amount=amount) for n, amount in enumerate([1e308, 1e39, 1e77, 1e308])
+    ]
+    return transfers.unionByName(conform(frame(spark, huge))), labels
+
+
 def test_bots_are_told_apart_on_held_out_addresses(spark, large_data):
-    rows, quality = classifiers.bot_classifier(*inputs(spark, large_data), HOLDOUT_FROM)
+    rows, quality = classifiers.bot_classifier(*with_huge_amounts(spark, large_data), HOLDOUT_FROM)
     tested = by_address(rows).join(verdicts(spark, large_data).query("held_out"), how="inner")
     area = roc_area(tested.bot_probability, tested.label == "bot")
     assert area > 0.95
@@ -55,7 +67,7 @@ def test_bots_are_told_apart_on_held_out_addresses(spark, large_data):
 
 
 def test_kinds_are_told_apart_on_held_out_addresses(spark, large_data):
-    rows, quality = classifiers.address_kind_classifier(*inputs(spark, large_data), HOLDOUT_FROM)
+    rows, quality = classifiers.address_kind_classifier(*with_huge_amounts(spark, large_data), HOLDOUT_FROM)
     tested = by_address(rows).join(verdicts(spark, large_data).query("held_out"), how="inner")
     right = tested.predicted_label == tested.label
     mean_recall = right.groupby(tested.label).mean().mean()
@@ -63,6 +75,20 @@ def test_kinds_are_told_apart_on_held_out_addresses(spark, large_data):
     assert tuple(quality.first()) == pytest.approx((len(tested), right.mean(), mean_recall))
 
 
+def test_every_one_of_very_many_labels_is_learned(spark):
+    # Kinds differ in how many receivers they pay and how much. The last is the rarest.
+    kinds = {f"x.{kind}.{member}": kind for kind in range(130) for member in range(3 if kind == 129 else 6)}
+    rows = [
+        transfer(name, f"shop.{n}", amount=kind + 1.0) for name, kind in kinds.items() for n in range(kind % 13 + 1)
+    ]
+    labels = [
+        {"address": name, "label": f"kind {kind}", "labeled_on": dt.date(2024, 2, 1)} for name, kind in kinds.items()
+    ]
+    tables = frame(spark, rows), frame(spark, labels, TABLE_SCHEMAS["address_labels"])
+    predicted = by_address(classifiers.address_kind_classifier(*tables, HOLDOUT_FROM).rows).predicted_label
+    assert predicted[list(kinds)].tolist() == [label["label"] for label in labels]
+
+
 def test_held_out_labels_do_not_influence_predictions(spark, awkward_data):
     transfers, labels = inputs(spark, awkward_data)
     known = verdicts(spark, awkward_data)
@@ -160,6 +186,34 @@ def test_every_sender_gets_all_the_proposals_that_exist(spark):
         assert sorted(proposed[sender].values()) == list(range(1, min(len(strangers), 10) + 1))
 
 
+def test_proposals_are_the_best_over_all_paths_even_around_a_hub(spark):
+    choose = random.Random(6)
+    names = [f"x.{number}" for number in range(150)]
+    pairs = [*(("hub", name) for name in names), *((name, "sink") for name in names[:60])]
+    history = [
+        transfer(*pair) for pair in pairs + [choose.sample(names, 2) for _ in range(200)] + choose.choices(pairs, k=90)
+    ]
+    plain = PlainGraph(history)
+    payers = Counter(receiver for _, receiver in plain.weights)
+    ties = {a: {b: plain.weights[a, b] + plain.weights[b, a] for b in plain.links[a]} for a in plain.addresses}
+    shares = {a: Counter({b: weight / sum(own.values()) for b, weight in own.items()}) for a, own in ties.items()}
+
+    def merit(sender, candidate):
+        two_steps = max(share * shares[via][candidate] for via, share in shares[sender].items())
+        return -max(
+            0.5 * shares[sender][candidate], two_steps, payers[candidate] / len(plain.weights)
+        ), -payers[candidate], candidate
+
+    expected = [
+        (sender, rank, candidate)
+        for sender, paid in plain.receivers.items()
+        for rank, (*_, candidate) in enumerate(
+            sorted(merit(sender, other) for other in {*plain.addresses} - paid - {sender})[:10], 1
+        )
+    ]
+    assert sorted(next_counterparties(frame(spark, history), FORECAST_START).rows.collect()) == sorted(expected)
+
+
 @pytest.mark.parametrize("forecast", [next_week_senders, next_counterparties])
 def test_later_and_undated_transfers_do_not_influence_a_forecast(spark, awkward_data, forecast):
     transfers = load_transfers(spark, awkward_data)

@@ -1,5 +1,6 @@
 """Learning from analysts' labels what stands behind an address."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +15,8 @@ from transferlens.operators.records import both_ends
 from transferlens.runtime.scratch import materialize
 from transferlens.schema import TRANSFER_KINDS
 
-# A forest keeps statistics for every class, so it predicts only this many of the most common labels.
-MAX_KINDS = 100
+# MLlib grows no deeper trees.
+DEEPEST_TREE = 30
 
 # Aggregates taken once over an address's sends and once over its receipts; {only} picks the side.
 _HABITS = {
@@ -71,7 +72,8 @@ def address_kind_classifier(transfers: DataFrame, labels: DataFrame, holdout_fro
     """
     addresses, columns = _split_profiles(transfers, labels, holdout_from)
     frequencies = addresses.where("split = 'train'").groupBy("label").count()
-    vocabulary = [row.label for row in frequencies.orderBy(F.desc("count"), "label").take(MAX_KINDS)]
+    # The model itself holds a count per label, so this list is never the larger burden on memory.
+    vocabulary = [row.label for row in frequencies.orderBy(F.desc("count"), "label").collect()]
     kinds = F.lit(vocabulary or [None]).cast("array<string>")
 
     likeliest = F.expr("CAST(array_position(probabilities, array_max(probabilities)) AS int)")
@@ -100,5 +102,7 @@ def _split_profiles(transfers: DataFrame, labels: DataFrame, holdout_from: Day)
 
 
 def _classify(addresses: DataFrame, columns: Sequence[str], target: Column, class_count: int) -> DataFrame:
-    examples = addresses.where("split = 'train'").withColumn("target", target).where("target >= 0")
-    return class_probabilities(examples, addresses, columns, class_count, max_depth=9, min_leaf=2)
+    """Trees get deep enough to give every class leaves of its own, even a class with one example."""
+    examples = addresses.where("split = 'train'").withColumn("target", target)
+    depth = min(7 + 2 * math.ceil(math.log2(class_count)), DEEPEST_TREE)
+    return class_probabilities(examples, addresses, columns, class_count, max_depth=depth, min_leaf=1)

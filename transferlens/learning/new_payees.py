@@ -16,16 +16,13 @@ from transferlens.scaling.ordering import count_up_to, running_total, top_rows
 
 PROPOSALS = 10
 
-# A contact is close when it accounts for at least this share of an address's transfers.
-CLOSE_SHARE = 0.02
-
 
 class Blend(NamedTuple):
     """How strongly each reason for paying someone new counts."""
 
     paid_me: float = 0.5
     mutual_contact: float = 1.0
-    popular: float = 2.0
+    popular: float = 1.0
 
 
 DEFAULT_BLEND = Blend()
@@ -36,28 +33,30 @@ def next_counterparties(
 ) -> Predictions:
     """For every sender before ``start``, the known addresses it is most likely to pay for the first time.
 
-    A candidate's score blends three chances: that of reaching it in one step along the sender's
-    transfers, in two steps over close contacts, and by picking a random payment of anyone. Transfers
-    from ``start`` on only measure quality, against always proposing the most-paid addresses.
+    A candidate's score is the highest of three weighted chances: that of reaching it in one step along the
+    sender's transfers, that of the likeliest path of two steps, and that of picking it as the receiver of
+    anyone's payment. The proposals are exactly the best of all addresses under that score. Transfers from
+    ``start`` on only measure quality, against always proposing the most-paid addresses.
     """
     moves = transfers.where("fromAddress != toAddress")
     graph = AddressGraph.from_transfers(filter_date_until(moves, as_date(start) - dt.timedelta(1)))
     popularity = _popularity(graph)
-    most_paid = materialize(_most_paid_strangers(graph.edges, popularity, proposals))
+    # Of any list of addresses, a sender rules out only itself and its receivers.
+    depths = materialize(graph.edges.groupBy("src").agg((F.count("*") + proposals + 1).alias("depth")))
+    most_paid = materialize(_most_paid_strangers(graph.edges, popularity, depths, proposals))
 
-    strangers = _acquaintances(graph.edges, blend).join(graph.edges, ["src", "dst"], "left_anti")
-    candidates = (
-        strangers.unionByName(most_paid.withColumn("affinity", F.lit(0.0)))
+    scored = (
+        _acquaintances(graph.edges, popularity, depths, blend)
+        .unionByName(most_paid.select("src", "dst", "place", (F.col("popularity") * blend.popular).alias("score")))
         .groupBy("src", "dst")
-        .agg(F.sum("affinity").alias("affinity"))
+        .agg(F.max("score").alias("score"), F.min("place").alias("place"))
+        .join(graph.edges, ["src", "dst"], "left_anti")
     )
-    score = F.round(F.col("affinity") + F.col("popularity") * blend.popular, 12)
-    scored = attach(candidates, popularity, ["dst"]).withColumn("score", score)
     best = top_rows(scored, [F.desc("score"), "place"], proposals, "rank", ["src"]).select("src", "rank", "dst")
     rows = materialize(relabel(best, graph.vertices))
 
     paid = filter_date_from(moves, start).selectExpr("fromAddress AS src", "toAddress AS dst").distinct()
-    both = rows.unionByName(relabel(most_paid, graph.vertices), allowMissingColumns=True)
+    both = rows.unionByName(relabel(most_paid.select("src", "dst"), graph.vertices), allowMissingColumns=True)
     quality = both.join(paid, ["src", "dst"]).selectExpr(
         "count(rank) AS hits",
         "count_if(rank IS NULL) AS baseline_hits",
@@ -75,31 +74,31 @@ def _popularity(graph: AddressGraph) -> DataFrame:
     return materialize(with_total.selectExpr("dst", "running AS place", "payers / edge_count AS popularity"))
 
 
-def _most_paid_strangers(edges: DataFrame, popularity: DataFrame, proposals: int) -> DataFrame:
-    """The most-paid vertices that each sender has not paid itself.
-
-    For a sender with n receivers they lie within the first ``n + proposals + 1`` places, so the
-    search is exact and its size grows only with the number of edges.
-    """
-    senders = edges.groupBy("src").agg((F.count("*") + proposals + 1).alias("depth"))
-    options = attach(count_up_to(senders, "depth", "place"), popularity, ["place"]).where("src != dst")
-    strangers = options.join(edges, ["src", "dst"], "left_anti")
-    return top_rows(strangers, ["place"], proposals, "rank", ["src"]).select("src", "dst")
+def _most_paid_strangers(edges: DataFrame, popularity: DataFrame, depths: DataFrame, proposals: int) -> DataFrame:
+    """The most-paid vertices that each sender has not paid itself. They lie within its first ``depth`` places."""
+    options = attach(count_up_to(depths, "depth", "place"), popularity, ["place"]).where("src != dst")
+    return top_rows(options.join(edges, ["src", "dst"], "left_anti"), ["place"], proposals, "rank", ["src"])
 
 
-def _acquaintances(edges: DataFrame, blend: Blend) -> DataFrame:
-    """Contributions to the ``affinity`` of pairs that are one or two steps apart.
+def _acquaintances(edges: DataFrame, popularity: DataFrame, depths: DataFrame, blend: Blend) -> DataFrame:
+    """The ``score`` of every path of one step, and of every path of two that could end among the proposals.
 
-    A vertex has at most ``1 / CLOSE_SHARE`` close contacts, even if it is a hub, so the number of
-    two-step paths stays proportional to the number of vertices.
+    Every contact of a sender is followed, however slight. Paths through one contact rank as that contact's
+    own contacts do, so the first ``depth`` of these already beat all others. A hub thus costs each of its
+    neighbours a few rows, not one for every address that the hub deals with.
     """
     ties = both_ways(edges).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
     totals = both_ways(edges).groupBy("src").agg(F.sum("weight").alias("total"))
-    steps = materialize(attach(ties, totals, ["src"]).selectExpr("src", "dst", "weight / total AS share"))
-    from_senders = attach(steps, edges.select("src").distinct(), ["src"])
-    is_close = F.col("share") >= CLOSE_SHARE
-    first_steps = from_senders.where(is_close).toDF("src", "via", "first")
-    paths = attach(first_steps, steps.where(is_close).toDF("via", "dst", "second"), ["via"])
-    direct = from_senders.select("src", "dst", (F.col("share") * blend.paid_me).alias("affinity"))
-    indirect = paths.select("src", "dst", (F.expr("first * second") * blend.mutual_contact).alias("affinity"))
+    described = materialize(attach(attach(ties, totals, ["src"]), popularity.select("dst", "place"), ["dst"]))
+    steps = running_total(described, ["src"], [F.desc("weight"), "place"], F.lit(1)).selectExpr(
+        "src AS via", "running AS choice", "dst", "place", "weight / total AS onward"
+    )
+    first_steps = attach(described, depths, ["src"]).withColumn("share", F.expr("weight / total"))
+    contact_counts = described.groupBy(F.col("src").alias("dst")).agg(F.count("*").alias("contacts"))
+    wanted = attach(first_steps, contact_counts, ["dst"]).selectExpr(
+        "src", "dst AS via", "share", "least(depth, contacts) AS choices"
+    )
+    paths = attach(count_up_to(wanted, "choices", "choice"), steps, ["via", "choice"])
+    direct = first_steps.select("src", "dst", "place", (F.col("share") * blend.paid_me).alias("score"))
+    indirect = paths.select("src", "dst", "place", (F.expr("share * onward") * blend.mutual_contact).alias("score"))
     return direct.unionByName(indirect).where("src != dst")

@@ -23,11 +23,16 @@ class Predictions(NamedTuple):
     quality: DataFrame
 
 
-def feature_vector(columns: Sequence[str]) -> Column:
+def feature_vector(columns: Sequence[Column | str]) -> Column:
     """The columns as one vector. Single precision hides the last-bit noise of distributed sums."""
     return array_to_vector(F.array(*columns).cast("array<float>"))
 
 
+def _tree_inputs(columns: Sequence[str]) -> Column:
+    """Logarithms keep the order of a column's values, which is all that trees use, and never overflow."""
+    return feature_vector([F.expr(f"nanvl(sign({name}) * log1p(least(abs({name}), 1e308)), 0D)") for name in columns])
+
+
 def class_probabilities(
     examples: DataFrame,
     rows: DataFrame,
@@ -48,15 +53,23 @@ def class_probabilities(
     )
     classes = {"ml_attr": {"type": "nominal", "num_vals": class_count}}
     target = F.col("target").cast("double").alias("target", metadata=classes)
-    with cached(laid_out.select(target, feature_vector(columns).alias("features"))) as training:
+    with cached(laid_out.select(target, _tree_inputs(columns).alias("features"))) as training:
         counts = dict(training.groupBy("target").count().collect())
         if len(counts) < 2:
             total = sum(counts.values()) + class_count
             return rows.withColumn("probabilities", F.lit([(counts.get(i, 0) + 1) / total for i in range(class_count)]))
         forest = RandomForestClassifier(
-            labelCol="target", numTrees=trees, maxDepth=max_depth, minInstancesPerNode=min_leaf, seed=SEED
+            labelCol="target",
+            numTrees=trees,
+            maxDepth=max_depth,
+            minInstancesPerNode=min_leaf,
+            # Entropy halves a set of many classes, where the Gini index would peel them off one by one.
+            impurity="entropy",
+            # A node becomes a leaf if none of the features drawn for it varies, which buries rare classes.
+            featureSubsetStrategy="onethird",
+            seed=SEED,
         ).fit(training)
-    predicted = forest.transform(rows.withColumn("features", feature_vector(columns)))
+    predicted = forest.transform(rows.withColumn("features", _tree_inputs(columns)))
     return predicted.select(*rows.columns, vector_to_array(F.col("probability")).alias("probabilities"))
 
 
