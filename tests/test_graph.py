@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 
 from tests.builders import MONDAY, frame, transfer
-from tests.comparison import final_plan
+from tests.comparison import final_plan, snapshot_count
 from tests.plain_graph import PlainGraph
-from transferlens.graph import brokers, cohesion, communities, components, messages, paths, walks
+from transferlens.graph import brokers, cohesion, communities, components, messages, path_credits, paths, walks
 from transferlens.graph.address_graph import AddressGraph
 from transferlens.sources.tables import load_transfers
 
@@ -136,18 +136,33 @@ def test_a_long_early_trail_overtakes_a_short_late_one(spark, early_pruning):
     assert reached == {address: MONDAY + step for step, address in enumerate([*stops[1:], "beyond"])}
 
 
-def test_betweenness_is_exact_when_every_address_is_a_source(graph, plain):
-    found = brokers.broker_addresses(graph, sources=2 * len(plain.addresses)).select("address", "betweenness")
-    assert dict(found.collect()) == pytest.approx(plain.betweenness())
+@pytest.mark.parametrize("broadcast_edges", [path_credits.BROADCAST_EDGES, 0])
+def test_betweenness_is_exact_when_no_error_is_allowed(spark, graph, plain, monkeypatch, broadcast_edges):
+    monkeypatch.setattr(path_credits, "BROADCAST_EDGES", broadcast_edges)
+    monkeypatch.setattr(brokers, "FIRST_SOURCES", 64)
+    snapshots = snapshot_count(spark)
+    found = brokers.broker_addresses(graph, relative_error=0).collect()
+    assert {row.address: row.betweenness for row in found} == pytest.approx(plain.betweenness())
+    assert {row.standard_error for row in found} == {0} and snapshot_count(spark) == snapshots + 1
 
 
-def test_sampled_betweenness_follows_the_exact_values(graph, plain):
-    found = dict(brokers.broker_addresses(graph).select("address", "betweenness").collect())
+def test_sampled_betweenness_follows_the_exact_values(graph, plain, monkeypatch):
+    monkeypatch.setattr(brokers, "FIRST_SOURCES", 32)
+    found = dict(brokers.broker_addresses(graph, 0.3, top_n=10).select("address", "betweenness").collect())
     exact = plain.betweenness()
     assert np.corrcoef([found[address] for address in exact], list(exact.values()))[0, 1] > 0.9
 
 
-def test_sampled_betweenness_finds_the_brokers_between_groups(spark):
+def test_the_hundred_leading_brokers_are_as_accurate_as_asked(spark, small_data):
+    sample = AddressGraph.from_transfers(load_transfers(spark, small_data))
+    exact, found = (brokers.broker_addresses(sample, error).toPandas().set_index("address") for error in (0, 0.1))
+    leaders = found.nlargest(100, "betweenness")
+    assert len(leaders.index.intersection(exact.nlargest(100, "betweenness").index)) >= 90
+    assert 0 < np.sqrt(np.mean((exact.betweenness[leaders.index] / leaders.betweenness - 1) ** 2)) < 0.13
+
+
+def test_sampled_betweenness_finds_the_brokers_between_groups(spark, monkeypatch):
+    monkeypatch.setattr(brokers, "FIRST_SOURCES", 32)
     gates = [f"gate.{group}" for group in range(4)]
     spokes = [(gate, f"member.{group}.{number}") for group, gate in enumerate(gates) for number in range(30)]
     pairs = [*itertools.permutations(gates, 2), *spokes, *(spoke[::-1] for spoke in spokes)]
@@ -166,8 +181,10 @@ def test_components_and_funding_roots_cross_a_long_path_in_few_steps(spark):
     assert keyed(paths.funding_roots(line)) == {name: (funder, names[0], depth, 400) for name, funder, depth in funded}
 
 
-def test_communities_are_well_formed_and_stay_within_components(graph, plain):
+def test_communities_are_well_formed_and_stay_within_components(spark, graph, plain):
+    snapshots = snapshot_count(spark)
     found = keyed(communities.address_communities(graph))
+    assert snapshot_count(spark) == snapshots + 1
     for address, (name, size) in found.items():
         members = [other for other in plain.addresses if found[other][0] == name]
         assert (name, size) == (min(members), len(members)), address

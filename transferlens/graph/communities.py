@@ -6,51 +6,52 @@ made at once, so every new division is measured and kept only if it is better.
 """
 
 import itertools
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transferlens.graph.address_graph import AddressGraph, both_ways, relabel
-from transferlens.runtime.scratch import materialize, take_snapshot
+from transferlens.runtime.scratch import Snapshot, materialize, scratch_scope, take_snapshot
 from transferlens.scaling.joins import attach
 
-# Bold merging ends when it gains less modularity than this.
-MIN_MERGE_GAIN = 0.03
-
-# Refining ends when it gains less than the first value, or the second while modularity is still weak.
-MIN_REFINE_GAIN = 0.01
-MIN_REFINE_GAIN_WHILE_WEAK = 0.0005
-WEAK_MODULARITY = 0.33
+# The search ends when no kind of move gains this much modularity any more.
+MIN_GAIN = 0.002
 
 
 @dataclass(frozen=True)
 class Division:
     """``members`` gives each ``id`` its ``label``, and ``ties`` counts the link ends between two labels."""
 
-    members: DataFrame
-    ties: DataFrame
+    members: Snapshot
+    ties: Snapshot
     modularity: float
 
     def volumes(self) -> DataFrame:
-        return self.ties.groupBy("src").agg(F.sum("weight")).toDF("label", "volume")
+        return self.ties.rows.groupBy("src").agg(F.sum("weight")).toDF("label", "volume")
 
 
-def address_communities(graph: AddressGraph) -> DataFrame:
+def address_communities(graph: AddressGraph, min_gain: float = MIN_GAIN) -> DataFrame:
     """Each address's community, named after its smallest address, and its size.
 
-    Labels travel only along links, so a community never spans two components.
+    Each kind of move is repeated while it gains at least ``min_gain``, and the kinds take turns until
+    none does. Labels travel only along links, so a community never spans two components.
     """
-    search = _Search(graph)
-    if search.link_ends:
-        while search.merge(mutual_only=False) >= MIN_MERGE_GAIN:
-            pass
-        for seed in itertools.count():
-            weak = search.best.modularity < WEAK_MODULARITY
-            enough = MIN_REFINE_GAIN_WHILE_WEAK if weak else MIN_REFINE_GAIN
-            if search.move_vertices(seed) < enough and search.merge(mutual_only=True) < enough:
-                break
-    return graph.named_groups(search.best.members, "community", "community_size")
+    with scratch_scope() as scope:
+        search = _Search(graph)
+        moves = (
+            partial(search.merge, mutual_only=False), search.move_vertices, partial(search.merge, mutual_only=True)
+        )
+        turn = fruitless = 0
+        while search.link_ends and fruitless < len(moves):
+            if moves[turn % len(moves)]() >= min_gain:
+                fruitless = 0
+            else:
+                turn, fruitless = turn + 1, fruitless + 1
+        members = scope.keep(search.best.members)
+    return graph.named_groups(members.rows, "community", "community_size")
 
 
 class _Search:
@@ -61,39 +62,53 @@ class _Search:
         self.edges = edges.rows
         self.link_ends = edges.row_count
         self.degrees = materialize(self.edges.groupBy("src").count().toDF("id", "degree"))
-        alone = graph.vertices.selectExpr("id", "id AS label")
-        self.best = Division(alone, self.edges.withColumn("weight", F.lit(1)), modularity=-1.0)
+        self.seeds = itertools.count()
+        alone = take_snapshot(graph.vertices.selectExpr("id", "id AS label"))
+        self.best = Division(alone, take_snapshot(self.edges.withColumn("weight", F.lit(1))), modularity=-1.0)
 
     def merge(self, mutual_only: bool) -> float:
         """Let each community join the neighbour it gains most from, or only if that choice is mutual."""
-        sized = relabel(self.best.ties.where("src != dst"), self.best.volumes().selectExpr("label", "struct(*)"))
+        sized = relabel(self.best.ties.rows.where("src != dst"), self.best.volumes().selectExpr("label", "struct(*)"))
         gain = f"weight - src.volume / {self.link_ends} * dst.volume"
         # Ties are broken alike from both ends, so choices never run in a circle of more than two.
         luck = "xxhash64(src.label) ^ xxhash64(dst.label)"
-        choices = materialize(
+        choices = take_snapshot(
             sized.where(f"{gain} > 0")
             .groupBy("src.label")
             .agg(F.expr(f"max_by(dst.label, struct(round({gain}, 9), {luck})) AS choice"))
         )
-        onward = attach(choices, choices.toDF("choice", "next_choice"), ["choice"])
+        onward = attach(choices.rows, choices.rows.toDF("choice", "next_choice"), ["choice"])
         mutual = F.col("next_choice") == F.col("label")
         targets = (onward.where(mutual) if mutual_only else onward).select(
             "label", F.when(mutual, F.least("label", "choice")).otherwise(F.col("choice")).alias("target")
         )
-        moved = self.best.members
-        for _ in range(1 if mutual_only else 2):
-            moved = attach(moved, targets, ["label"], "left").selectExpr("id", "coalesce(target, label) AS label")
-        return self._consider(materialize(moved))
-
-    def move_vertices(self, seed: int) -> float:
+        if not mutual_only:
+            further = attach(targets, targets.toDF("target", "further"), ["target"], "left")
+            targets = further.selectExpr("label", "coalesce(further, target) AS target")
+        merges = take_snapshot(targets, replacing=[choices])
+
+        def merged(rows: DataFrame, column: str) -> DataFrame:
+            found = attach(rows, merges.rows.toDF(column, "target"), [column], "left")
+            return found.withColumn(column, F.coalesce("target", column)).drop("target")
+
+        # The ties between the merged communities follow from the far fewer ties between the present ones.
+        ties = merged(merged(self.best.ties.rows, "src"), "dst")
+        gained = self._consider(ties, lambda: take_snapshot(merged(self.best.members.rows, "label")))
+        merges.discard()
+        return gained
+
+    def move_vertices(self) -> float:
         """Move each vertex to its best neighbouring community, one random half after the other.
 
         Neighbours that all moved together could swap places for ever.
         """
-        members = self.best.members
-        for half in (0, 1):
-            members = materialize(self._moved(members, f"pmod(xxhash64({seed}, id), 2) = {half}"))
-        return self._consider(members)
+        half = f"pmod(xxhash64({next(self.seeds)}, id), 2)"
+        halfway = take_snapshot(self._moved(self.best.members.rows, f"{half} = 0"))
+        members = take_snapshot(self._moved(halfway.rows, f"{half} = 1"), replacing=[halfway])
+        gained = self._consider(relabel(self.edges, members.rows).withColumn("weight", F.lit(1)), lambda: members)
+        if members is not self.best.members:
+            members.discard()
+        return gained
 
     def _moved(self, members: DataFrame, may_move: str) -> DataFrame:
         sized = members.join(self.degrees, "id")
@@ -109,15 +124,20 @@ class _Search:
         moves = weighed.groupBy("id").agg(F.expr(f"max(struct({gain}, label = own, label)).label AS target"))
         return members.join(moves, "id", "left").selectExpr("id", "coalesce(target, label) AS label")
 
-    def _consider(self, members: DataFrame) -> float:
-        ties = materialize(relabel(self.edges, members).groupBy("src", "dst").agg(F.count("*").alias("weight")))
+    def _consider(self, links: DataFrame, members: Callable[[], Snapshot]) -> float:
+        """Adopt a division, given as its ``links`` between labels, if it is better. The worse one is freed."""
+        ties = take_snapshot(links.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
         (modularity,) = (
-            ties.groupBy("src")
+            ties.rows.groupBy("src")
             .agg(F.expr("sum(if(src = dst, weight, 0)) AS inside"), F.expr("sum(weight) AS volume"))
             .selectExpr(f"sum(inside / {self.link_ends} - pow(volume / {self.link_ends}, 2))")
             .first()
         )
         gain = modularity - self.best.modularity
         if gain > 0:
-            self.best = Division(members, ties, modularity)
+            earlier, self.best = self.best, Division(members(), ties, modularity)
+            earlier.members.discard()
+            earlier.ties.discard()
+        else:
+            ties.discard()
         return gain

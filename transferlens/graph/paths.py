@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transferlens.functions.time import Day, day_start_ms
-from transferlens.graph.address_graph import AddressGraph
+from transferlens.graph.address_graph import AddressGraph, relabel
 from transferlens.graph.messages import spread_minimum
+from transferlens.operators.profiles import address_universe
 from transferlens.operators.records import both_ends
 from transferlens.operators.search import filter_date_from
 from transferlens.runtime.scratch import materialize, take_snapshot
@@ -22,7 +23,7 @@ def hops_from_leaders(graph: AddressGraph, leaders: DataFrame) -> DataFrame:
     """
     numbered = leaders.select("address", F.row_number().over(Window.orderBy("address")).cast("long").alias("value"))
     seeds = graph.vertices.join(numbered, "address").select("id", "value")
-    reached = spread_minimum(graph.edges.select("src", "dst"), seeds, f"value + {_HOP}").selectExpr(
+    reached = spread_minimum(graph.edges.select("src", "dst"), seeds, f"value + {_HOP}", graph.vertices).selectExpr(
         "id", f"CAST(value DIV {_HOP} AS int) AS hops", f"value % {_HOP} AS leader"
     )
     named = attach(reached.join(graph.vertices, "id"), numbered.toDF("nearest_leader", "leader"), ["leader"])
@@ -34,16 +35,13 @@ def trace_funds(transfers: DataFrame, source: str, start: Day) -> DataFrame:
 
     A trail continues with any positive transfer that its last receiver sends strictly later.
     """
-    moves = materialize(
-        filter_date_from(transfers, start)
-        .where("amount > 0 AND fromAddress != toAddress")
-        .selectExpr("fromAddress AS src", "toAddress AS dst", "timestamp")
-        .distinct()
-    )
-    origin = moves.where(F.col("src") == source).limit(1)
-    seed = origin.selectExpr("src AS id", f"{day_start_ms(start) - 1}L AS value")
-    reached = spread_minimum(moves, seed, "if(timestamp > value, timestamp, NULL)")
-    return reached.where(F.col("id") != source).toDF("address", "first_reached_ms")
+    payments = filter_date_from(transfers, start).where("amount > 0 AND fromAddress != toAddress")
+    vertices = materialize(address_universe(payments).withColumn("id", F.monotonically_increasing_id()))
+    moves = relabel(payments.selectExpr("fromAddress AS src", "toAddress AS dst", "timestamp"), vertices).distinct()
+    seed = vertices.where(F.col("address") == source).selectExpr("id", f"{day_start_ms(start) - 1}L AS value")
+    reached = spread_minimum(moves, seed, "if(timestamp > value, timestamp, NULL)", vertices)
+    others = reached.join(vertices, "id").where(F.col("address") != source)
+    return others.selectExpr("address", "value AS first_reached_ms")
 
 
 def first_funders(transfers: DataFrame) -> DataFrame:
