@@ -13,7 +13,19 @@ def test_matches_its_sql_on_awkward_rows(spark, awkward_data, name):
     assert_matches_sql(PLANS[name].run(spark, awkward_data), PLANS[name].sql, awkward_data)
 
 
-@pytest.mark.parametrize("name", ["address_scores", "rank_addresses", "ranking_document", "search_transfers"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "address_scores",
+        "feature_drift",
+        "rank_addresses",
+        "ranking_document",
+        "repair_transfers",
+        "search_transfers",
+        "swap_rates",
+        "token_cost_basis",
+    ],
+)
 def test_matches_its_sql_on_the_sample_dataset(spark, small_data, name):
     assert_matches_sql(PLANS[name].run(spark, small_data), PLANS[name].sql, small_data)
 
@@ -25,6 +37,8 @@ def test_matches_its_sql_on_the_sample_dataset(spark, small_data, name):
         "address_pagerank",
         "address_segments",
         "bot_classifier",
+        "broker_addresses",
+        "label_exposure",
         "merge_transfer_feed",
         "search_requests_batch",
         "stream_sender_sessions",

@@ -156,7 +156,9 @@ def test_search_criteria_reach_the_file_scan(spark, awkward_data):
 
 
 def test_the_hours_that_saved_searches_need_reach_the_file_scan(spark, awkward_data):
-    searches = frame(spark, [{"request_id": 1, "start_date": dt.date(2024, 1, 8), "row_limit": 1}], TABLE_SCHEMAS["search_requests"])
+    searches = frame(
+        spark, [{"request_id": 1, "start_date": dt.date(2024, 1, 8), "row_limit": 1}], TABLE_SCHEMAS["search_requests"]
+    )
     transfers = load_transfers(spark, awkward_data)
     with written_plans(spark) as plans:
         plans.append(final_plan(requests.answer_searches(transfers, searches)))

@@ -8,7 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import MONDAY, arrow_table, awkward_exports, awkward_tables, delivery, frame, transfer, write_dataset
+from tests.builders import (
+    MONDAY,
+    arrow_table,
+    awkward_exports,
+    awkward_tables,
+    delivery,
+    frame,
+    transfer,
+    write_dataset,
+)
 from tests.comparison import assert_matches_sql, final_plan, snapshot_count
 from tests.interruptions import stop_before_commit
 from transferlens.functions.time import MS_PER_DAY, MS_PER_MINUTE

@@ -20,6 +20,8 @@ from transferlens.jobs.outcome import Outcome, log
 from transferlens.plans.catalog import PLANS
 from transferlens.runtime.session import build_session
 from transferlens.schema import MissingColumnsError
+from transferlens.sources.stored_tables import TableLayoutError
+from transferlens.sources.tables import UnknownFormatError
 
 JOBS = (
     searches.search_transfers,
@@ -41,6 +43,7 @@ JOBS = (
     analyses.address_scores,
     analyses.top_nodes,
     analyses.graph_edges,
+    analyses.repair_transfers,
     storage.load_csv_exports,
     storage.store_transfers,
     storage.merge_feed,
@@ -55,7 +58,7 @@ JOBS = (
 )
 
 OPTIONS = {
-    "source": {"help": "CSV files, Parquet files, a stored transfer table or table:NAME"},
+    "source": {"help": "CSV, JSON or Parquet files (csv:PATH names the format), a stored table or table:NAME"},
     "output": {"help": "folder for the results"},
     "data_dir": {"help": "dataset folder with one <table>.parquet per table"},
     "start": {"type": dt.date.fromisoformat, "help": "first UTC day, as YYYY-MM-DD"},
@@ -65,6 +68,7 @@ OPTIONS = {
     "address": {"help": "a whole address, matched exactly"},
     "limit": {"type": int, "help": "most rows to return"},
     "top_n": {"type": int, "help": "length of the top list"},
+    "relative_error": {"type": float, "help": "standard error to reach in the top list, as a fraction; 0 is exact"},
     "weights": {"type": float, "nargs": 3, "metavar": ("AUTOMATION", "COUNT", "AMOUNT"), "help": "in percent"},
     "epoch_unit": {"choices": sorted(TICKS_PER_HOUR), "help": "unit of the timestamps"},
     "searches": {"help": "Parquet table of saved searches"},
@@ -130,7 +134,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         outcome = run(spark or build_session(), arguments)
         summary = {"success": outcome.success, "message": outcome.message, "output": outcome.path}
-    except (MissingColumnsError, FileNotFoundError) as error:
+    except (MissingColumnsError, TableLayoutError, UnknownFormatError, FileExistsError, FileNotFoundError) as error:
         summary = {"success": False, "message": str(error), "output": None}
     print(json.dumps(summary, ensure_ascii=False))
     return 0 if summary["success"] else 1

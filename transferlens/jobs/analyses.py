@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transferlens.functions.scores import DEFAULT_WEIGHTS, Weights
 from transferlens.jobs.outcome import Outcome, report
-from transferlens.operators import accounts, features, flows, ranking, scoring
+from transferlens.operators import accounts, features, flows, ranking, repair, scoring
 from transferlens.schema import ANALYSIS_COLUMNS
 from transferlens.sources.json_records import records_export
 from transferlens.sources.stored_tables import PlainTable
@@ -71,3 +71,8 @@ def _features(spark: SparkSession, source: Source) -> DataFrame:
 def graph_edges(spark: SparkSession, source: Source, output: str) -> Outcome:
     """Publish the transfer graph as a table of weighted, directed edges."""
     return publish_table(flows.graph_edges(read_transfers(spark, source)), output, "the edges")
+
+
+def repair_transfers(spark: SparkSession, source: Source, output: str) -> Outcome:
+    """Publish the transfers with unified spellings and restored chains and chain ids as a table."""
+    return publish_table(repair.repair_transfers(read_transfers(spark, source)), output, "the cleaned transfers")

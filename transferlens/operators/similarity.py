@@ -75,7 +75,9 @@ def _rarest_first(payments: DataFrame) -> DataFrame:
     """The receivers that several senders pay: ``shareable`` of them per sender, in ``place`` from 0 by rarity."""
     popularity = payments.groupBy("receiver").agg(F.count("*").alias("senders")).where("senders > 1")
     placed = running_total(attach(payments, popularity, ["receiver"]), ["address"], ["senders", "receiver"], F.lit(1))
-    return materialize(placed.selectExpr("address", "size", "receiver", "running - 1 AS place", "group_total AS shareable"))
+    return materialize(
+        placed.selectExpr("address", "size", "receiver", "running - 1 AS place", "group_total AS shareable")
+    )
 
 
 def _candidates(entries: DataFrame, threshold: Fraction) -> DataFrame:
@@ -94,8 +96,9 @@ def _candidates(entries: DataFrame, threshold: Fraction) -> DataFrame:
         .selectExpr("address AS small", "size AS small_size", "shareable AS small_shareable", f"{padded} AS tokens")
     )
     holders = materialize(_holders(signatures, entries.where(f"shareable * {bottom} >= size * {top}")))
+    owners = signatures.withColumn("signature", F.xxhash64("tokens"))
     return (
-        fan_out_join(holders, signatures.withColumn("signature", F.xxhash64("tokens")), "signature", "large", ROWS_PER_SALT)
+        fan_out_join(holders, owners, "signature", "large", ROWS_PER_SALT)
         .where("small_size < size OR (small_size = size AND small < large)")
         .where(f"least(small_shareable, shareable) * {top + bottom} >= (small_size + size) * {top}")
         .selectExpr("small", "large", "small_size + size AS sizes")

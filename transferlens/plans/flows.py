@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from transferlens.jobs import analyses
-from transferlens.operators import behaviour, flows, similarity
-from transferlens.plans.sql_parts import RECORDS_SQL, WEEK_SQL
+from transferlens.operators import behaviour, cost_basis, flows, similarity, swaps
+from transferlens.plans.sql_parts import DATE_SQL, RECORDS_SQL, WEEK_SQL
 from transferlens.runtime.scratch import scratch_path
-from transferlens.sources.tables import load_transfers, table_path
+from transferlens.sources.tables import load_table, load_transfers, table_path
 
 GRAPH_EDGES_SQL = """
     WITH edges AS (
@@ -193,3 +193,67 @@ TWIN_SENDERS_SQL = f"""
 def twin_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of senders that pay exactly the same receivers."""
     return similarity.twin_senders(load_transfers(spark, data_dir))
+
+
+TOKEN_COST_BASIS_SQL = """
+    WITH quotes AS (
+        SELECT denom, epoch_us(quoted_at) AS micros, max(price) AS price
+        FROM token_prices WHERE price IS NOT NULL GROUP BY 1, 2),
+    booked AS (
+        SELECT *, timestamp * 1000 AS micros, TRY_CAST(CAST(amount AS VARCHAR) AS DECIMAL(38, 6)) AS exact
+        FROM transfers WHERE denom IS NOT NULL AND timestamp IS NOT NULL AND amount < 1e20
+                             AND fromAddress IS DISTINCT FROM toAddress),
+    events AS (
+        SELECT address, denom, timestamp, price, sends, sum(exact) AS quantity
+        FROM (SELECT *, unnest([toAddress, fromAddress]) AS address, unnest([false, true]) AS sends
+              FROM booked ASOF LEFT JOIN quotes USING (denom, micros))
+        WHERE address IS NOT NULL AND exact > 0 GROUP BY ALL),
+    totals AS (
+        SELECT *, sum(if(sends, 0, quantity)) OVER history AS came, sum(if(sends, quantity, 0)) OVER history AS went
+        FROM events WINDOW history AS (PARTITION BY address, denom ORDER BY timestamp, sends)),
+    covered AS (
+        SELECT *, went - greatest(max(went - came) OVER history, 0) AS taken
+        FROM totals WINDOW history AS (PARTITION BY address, denom ORDER BY timestamp, sends)),
+    sales AS (
+        SELECT *, lag(taken, 1, 0) OVER (PARTITION BY address, denom ORDER BY timestamp) AS taken_before
+        FROM covered WHERE sends),
+    matches AS (
+        SELECT address, denom, sales.timestamp - lots.timestamp AS hold, lots.price AS paid, sales.price AS got,
+               CAST(least(lots.came, taken) - greatest(lots.came - lots.quantity, taken_before) AS DOUBLE) AS part
+        FROM sales JOIN (FROM totals WHERE NOT sends) AS lots USING (address, denom)
+        WHERE lots.came > taken_before AND lots.came - lots.quantity < taken),
+    valued AS (
+        SELECT address, denom, sum(part * hold) / sum(part) AS avg_hold_ms, sum(part * paid) AS cost,
+               sum(part * got) FILTER (paid IS NOT NULL) AS gain
+        FROM matches GROUP BY 1, 2)
+    SELECT address, denom, max(taken) AS matched, max(went - taken) AS uncovered, max(came) - max(taken) AS held,
+           max(avg_hold_ms) AS avg_hold_ms, coalesce(max(cost), 0) AS cost_basis, coalesce(max(gain), 0) AS proceeds
+    FROM covered LEFT JOIN valued USING (address, denom) GROUP BY 1, 2"""
+
+
+def token_cost_basis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each address's sends matched to its receipts, oldest first, with holding time, cost and proceeds."""
+    return cost_basis.token_cost_basis(load_transfers(spark, data_dir), load_table(spark, data_dir, "token_prices"))
+
+
+SWAP_RATES_SQL = f"""
+    WITH legs AS (
+        FROM (SELECT DISTINCT txhash, fromAddress, toAddress, denom, amount, timestamp FROM transfers
+              WHERE type = 'swap' AND amount > 0 AND fromAddress <> toAddress
+                    AND denom IS NOT NULL AND timestamp IS NOT NULL)
+        QUALIFY count(*) OVER (PARTITION BY txhash) = 2),
+    swaps AS (
+        SELECT a.txhash, a.denom AS base_denom, b.denom AS quote_denom, least(a.timestamp, b.timestamp) AS timestamp,
+               a.amount AS base, b.amount AS quote, b.amount / a.amount AS rate
+        FROM legs AS a JOIN legs AS b ON a.txhash = b.txhash AND a.denom < b.denom
+             AND a.fromAddress = b.toAddress AND a.toAddress = b.fromAddress)
+    SELECT base_denom, quote_denom, {DATE_SQL} AS date, count(*) AS swap_count, sum(base) AS base_volume,
+           sum(quote) AS quote_volume, sum(quote) / sum(base) AS avg_rate,
+           first(rate ORDER BY timestamp, txhash) AS open_rate, max(rate) AS high_rate, min(rate) AS low_rate,
+           last(rate ORDER BY timestamp, txhash) AS close_rate
+    FROM swaps GROUP BY 1, 2, 3"""
+
+
+def swap_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each token pair's daily exchange rates and traded volume, from swaps rebuilt out of their two transfers."""
+    return swaps.swap_rates(load_transfers(spark, data_dir))

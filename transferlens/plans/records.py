@@ -1,9 +1,11 @@
 """Loading, conforming, checking, exporting and updating transfer records."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 
 from transferlens.functions import time, transfers
-from transferlens.jobs import searches, storage
+from transferlens.jobs import analyses, searches, storage
 from transferlens.operators import profiles, quality, records
 from transferlens.plans.sql_parts import (
     DATE_SQL,
@@ -110,6 +112,41 @@ def deduplicate_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.deduplicate_transfers(load_transfers(spark, data_dir))
 
 
+_LOWERED = f"nullif(translate(trim({{}}, ' '), '{ascii_uppercase}', '{ascii_lowercase}'), '')"
+
+REPAIR_TRANSFERS_SQL = f"""
+    WITH numbered AS MATERIALIZED (SELECT row_number() OVER () AS n, * FROM transfers),
+    ends AS (
+        SELECT n, side, timestamp, chain_id, {_LOWERED.format("given")} AS address,
+               {_LOWERED.format("given_chain")} AS chain,
+               nullif(regexp_extract(address, '^([^.]*)[.]', 1), '') AS prefix,
+               regexp_replace(address, '^[^.]*[.]', '') AS id
+        FROM (SELECT n, timestamp, unnest([0, 1]) AS side, unnest([fromAddress, toAddress]) AS given,
+                     unnest([fromChain, toChain]) AS given_chain, unnest([fromChainId, toChainId]) AS chain_id
+              FROM numbered)),
+    sole AS (SELECT id, min(prefix) AS found FROM ends GROUP BY id HAVING count(DISTINCT prefix) = 1),
+    chained AS (
+        SELECT n, side, timestamp, chain_id, coalesce(found || '.' || id, address) AS address,
+               coalesce(chain, prefix, found) AS chain
+        FROM ends LEFT JOIN sole USING (id)),
+    ids AS (SELECT chain, timestamp, max(chain_id) AS known FROM chained WHERE chain_id IS NOT NULL GROUP BY 1, 2),
+    whole AS (
+        SELECT n, side, address, chain, coalesce(chain_id, known) AS chain_id
+        FROM chained ASOF LEFT JOIN ids USING (chain, timestamp)),
+    cleaned AS (
+        SELECT nullif(translate(trim(txhash, ' '), '{ascii_lowercase}', '{ascii_uppercase}'), '') AS txhash,
+               a.address AS fromAddress, b.address AS toAddress, amount, timestamp, type, denom, dpDenom,
+               a.chain AS fromChain, a.chain_id AS fromChainId, b.chain AS toChain, b.chain_id AS toChainId, original
+        FROM (SELECT *, ({TRANSFER_FIELDS_SQL}) AS original FROM numbered) AS t
+        JOIN whole AS a ON a.n = t.n AND a.side = 0 JOIN whole AS b ON b.n = t.n AND b.side = 1)
+    SELECT {TRANSFER_FIELDS_SQL}, ({TRANSFER_FIELDS_SQL}) IS DISTINCT FROM original AS repaired FROM cleaned"""
+
+
+def repair_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transfers with unified spellings and restored chains and chain ids, written and read back."""
+    return analyses.repair_transfers(spark, table_path(data_dir, "transfers"), scratch_path(spark, "cleaned")).rows
+
+
 MERGE_TRANSFER_FEED_SQL = f"""
     SELECT * FROM {RECORDS_SQL} ANTI JOIN {LATEST_DELIVERIES_SQL} USING (txhash, fromAddress, toAddress)
     UNION ALL

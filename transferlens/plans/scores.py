@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from transferlens.functions import scores
-from transferlens.functions.scores import DEFAULT_WEIGHTS, Weights
-from transferlens.operators import leaderboards, ranking, scoring
+from transferlens.functions.scores import DEFAULT_WEIGHTS, SCORED_FEATURES, Weights
+from transferlens.operators import drift, leaderboards, ranking, scoring
 from transferlens.operators.features import address_features
-from transferlens.plans.sql_parts import SCORES_SQL, features_sql
+from transferlens.plans.sql_parts import SCORES_SQL, WEEK_SQL, features_sql
 from transferlens.schema import FEATURE_COLUMNS
 from transferlens.sources.tables import load_transfers
 
@@ -121,3 +121,27 @@ ADDRESS_LEADERBOARD_SQL = f"""
 def address_leaderboard(spark: SparkSession, data_dir: str, *, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
     """Every address's exact place and percentile."""
     return leaderboards.address_leaderboard(scoring.score_transfers(load_transfers(spark, data_dir), weights))
+
+
+_WEEKLY_VALUES = " UNION ALL ".join(
+    f"SELECT cohort, '{name}' AS feature, round(CAST({name} AS DOUBLE), 6) AS value FROM weekly"
+    for name in SCORED_FEATURES
+)
+
+FEATURE_DRIFT_SQL = f"""
+    WITH weekly AS MATERIALIZED {features_sql("(FROM transfers WHERE timestamp IS NOT NULL)", WEEK_SQL)},
+    pooled AS (SELECT *, unnest([cohort, cohort + 7]) AS week_start FROM ({_WEEKLY_VALUES})),
+    shares AS (
+        SELECT week_start, feature,
+               count(*) FILTER (cohort = week_start) OVER series AS address_count,
+               count(*) FILTER (cohort < week_start) OVER series AS previous_count,
+               count(*) FILTER (cohort = week_start) OVER (series ORDER BY value) / address_count
+                   - count(*) FILTER (cohort < week_start) OVER (series ORDER BY value) / previous_count AS gap
+        FROM pooled WINDOW series AS (PARTITION BY week_start, feature))
+    SELECT week_start, feature, address_count, previous_count, max(abs(gap)) AS drift
+    FROM shares WHERE address_count > 0 AND previous_count > 0 GROUP BY ALL"""
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the distribution of each scored feature shifts from one week to the next."""
+    return drift.feature_drift(load_transfers(spark, data_dir))

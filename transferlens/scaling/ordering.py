@@ -32,7 +32,8 @@ def top_rows(rows: DataFrame, order: Order, n: int | None, place: str, by: Seque
         quota = F.col("group_total") if n is None else F.lit(n)
         # Written first: a sum that is computed twice may differ in its last bit.
         numbered = _number_quota(materialize(rows), by, order, quota)
-        return numbered.withColumn(place, F.col("_place").cast("int" if n and n <= LARGEST_INT else "long")).drop("_place")
+        place_type = "int" if n and n <= LARGEST_INT else "long"
+        return numbered.withColumn(place, F.col("_place").cast(place_type)).drop("_place")
     n = max(n, 0)
     if not by:
         # The window has no partitions, but it sees only the n rows that the limit leaves.
