@@ -15,26 +15,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from transferlens.llm.batches import (
-    binary_array,
-    binary_parts,
-    list_array,
-    list_parts,
-    offsets_of,
-    slices,
-    with_computed,
-)
+from transferlens.llm.batches import binary_array, binary_parts, list_array, list_parts, slices, with_computed
 from transferlens.llm.pair_index import Merges, apply_merges
-from transferlens.llm.words import SPACE, is_white_space
+from transferlens.llm.words import SPACE, is_one_of, is_white_space
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # The pieces of text within which byte-level BPE merges.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+# A word of Latin letters alone is one piece, and these signs end a piece when they follow a letter.
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+CLOSING_SIGNS = ".,;:!?"
+
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
@@ -96,9 +91,12 @@ class Codec:
         self._special = regex.compile("(" + ("|".join(map(regex.escape, longest_first)) or "(?!)") + ")")
         self._begins_word = np.arange(256) > SPACE
         self._begins_word[[*WIDE_SPACE_LEADS, *(text.encode()[0] for text in self._special_ids)]] = False
+        self._closing_signs = [ord(sign) for sign in CLOSING_SIGNS if sign not in "".join(self._special_ids)]
 
         as_bytes = {ord(letter): byte for byte, letter in enumerate(alphabet)}
-        spellings = {number: token.translate(as_bytes).encode("latin-1", "replace") for token, number in vocabulary.items()}
+        spellings = {
+            number: token.translate(as_bytes).encode("latin-1", "replace") for token, number in vocabulary.items()
+        }
         spellings |= {number: text.encode() for text, number in self._special_ids.items()}
         # The last entry is empty and stands for every unknown id.
         self._spellings = pa.array([spellings.get(number, b"") for number in range(max(spellings) + 2)])
@@ -133,11 +131,14 @@ class Codec:
         """Places where a piece surely ends, whatever surrounds them, found without the pattern.
 
         The last white space before a word starts a piece. Unless it is a space, it is a piece by itself.
+        Cutting off closing signs as well leaves far fewer distinct words.
         """
         spaces = np.flatnonzero(is_white_space(data[:-1]))
         last = spaces[self._begins_word[data[spaces + 1]]]
         cuts = np.zeros(len(data) + 1, bool)
         cuts[text_offsets] = cuts[last] = cuts[last[data[last] != SPACE] + 1] = True
+        signs = np.flatnonzero(is_one_of(data[1:], self._closing_signs))
+        cuts[signs[(data[signs] | 0x20) - np.uint8(ord("a")) < 26] + 1] = True
         return np.flatnonzero(cuts)
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
@@ -155,7 +156,7 @@ class Codec:
         return self._known_ids.take(places)
 
     def _merge_words(self, words: pa.Array) -> pa.ListArray:
-        pieces = pa.array([self._pieces(word) for word in words.cast(pa.string()).to_pylist()], pa.list_(pa.string()))
+        pieces = self._cut_into_pieces(words.cast(pa.string()))
         distinct = pieces.values.dictionary_encode()
         offsets, data = binary_parts(distinct.dictionary)
         merged = list_array(*apply_merges(self._merges, offsets, self._byte_ids[data]))
@@ -165,6 +166,15 @@ class Codec:
         piece_ids = choices.take(pc.coalesce(pc.add(special, len(merged)), distinct.indices))
         return list_array(piece_ids.offsets.to_numpy()[pieces.offsets.to_numpy()], piece_ids.values)
 
+    def _cut_into_pieces(self, words: pa.Array) -> pa.ListArray:
+        is_plain = np.asarray(pc.match_substring_regex(words, PLAIN_WORD))
+        for text in self._special_ids:
+            is_plain = is_plain & ~np.asarray(pc.match_substring(words, text))
+        plain = list_array(np.arange(is_plain.sum() + 1), words.filter(is_plain))
+        others = pa.array([self._pieces(word) for word in words.filter(~is_plain).to_pylist()], plain.type)
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([plain, others]).take(places)
+
     def _pieces(self, word: str) -> list[str]:
         if not any(map(word.__contains__, self._special_ids)):
             return _split(word)
@@ -195,7 +205,11 @@ def _require_byte_level(definition: dict) -> None:
         model.get("type") != "BPE" or splitter.get("type") != "ByteLevel",
         definition.get("normalizer") or splitter.get("add_prefix_space") or not splitter.get("use_regex", True),
         *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
-        *(token.get(flag) for token in definition.get("added_tokens", []) for flag in ("single_word", "lstrip", "rstrip")),
+        *(
+            token.get(flag)
+            for token in definition.get("added_tokens", [])
+            for flag in ("single_word", "lstrip", "rstrip")
+        ),
     ]
     if any(unsupported):
         raise ValueError("Only plain byte-level BPE tokenizers, without normalizer or prefix space, are supported")

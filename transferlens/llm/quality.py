@@ -9,9 +9,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transferlens.llm.batches import binary_array, list_array, map_batches, offsets_of, owners, row_slices, with_computed
+from transferlens.llm.batches import (
+    binary_array,
+    list_array,
+    map_batches,
+    offsets_of,
+    owners,
+    row_slices,
+    with_computed,
+)
 from transferlens.llm.line_crf import ChainCrf
-from transferlens.llm.words import NEWLINE, Words, count_between, covered, mix, run_fingerprints
+from transferlens.llm.words import NEWLINE, Words, count_between, covered, is_one_of, mix, run_fingerprints
 
 MIN_WORDS = 10
 REPEAT_WINDOW = 5
@@ -154,12 +162,12 @@ def _describe_lines(texts: pa.Array) -> _Lines:
     count = np.diff(word_bounds)
     continuations = count_between(data & 0xC0 == 0x80, byte_bounds)
     chars = np.diff(offsets_of(words.ends - words.starts)[word_bounds]) - continuations
-    symbols = count_between(_is_one_of(data, SYMBOLS), byte_bounds)
+    symbols = count_between(is_one_of(data, SYMBOLS), byte_bounds)
     repeat_words = count_between(_in_repeated_window(words, prints), word_bounds)
     features = {
         "constant": np.ones(len(filled)),
         "length": np.log(chars) / np.log(400),
-        "ends_sentence": _is_one_of(data[words.ends[word_bounds[1:] - 1] - 1], SENTENCE_ENDS),
+        "ends_sentence": is_one_of(data[words.ends[word_bounds[1:] - 1] - 1], SENTENCE_ENDS),
         "symbols_per_word": symbols / count,
         "exclamations_per_word": count_between(data == ord("!"), byte_bounds) / count,
         "capital_share": count_between(data - np.uint8(ord("A")) < 26, byte_bounds) / chars,
@@ -173,10 +181,6 @@ def _describe_lines(texts: pa.Array) -> _Lines:
     return _Lines(first, filled - first_of_all[text_of_line], count, chars, symbols, is_duplicate, repeat_words, matrix)
 
 
-def _is_one_of(data: np.ndarray, characters: bytes) -> np.ndarray:
-    return np.logical_or.reduce([data == character for character in characters])
-
-
 def _in_repeated_window(words: Words, prints: np.ndarray) -> np.ndarray:
     starts = words.window_starts(REPEAT_WINDOW)
     text_marks = np.repeat(mix(np.arange(len(words.counts))), words.window_counts(REPEAT_WINDOW))

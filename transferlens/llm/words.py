@@ -4,6 +4,7 @@ A word is a longest run of characters other than space and U+0009 to U+000D. Fin
 and depend only on the bytes, so they agree between tasks.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -91,6 +92,13 @@ def is_white_space(data: np.ndarray) -> np.ndarray:
     return (data == SPACE) | (data - np.uint8(9) < 5)
 
 
+def is_one_of(data: np.ndarray, values: Iterable[int]) -> np.ndarray:
+    found = np.zeros(len(data), bool)
+    for value in values:
+        found |= data == value
+    return found
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one."""
     values = values.astype(np.uint64)
