@@ -1,46 +1,46 @@
-"""Gradient-boosted decision trees that are fitted to a small sample and applied as a SQL expression."""
+"""Gradient-boosted decision trees that are fitted to a small sample and applied as a column expression."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-TREES = 60
+TREES = 40
 DEPTH = 4
-LEARNING_RATE = 0.3
+LEAVES = 2**DEPTH
+LEARNING_RATE = 0.4
 LEAF_PENALTY = 1.0
 LEAST_GAIN = 0.2
 CUTS_PER_FEATURE = 32
 
 
-@dataclass(frozen=True)
-class Split:
-    feature: int
-    cut: float
-    low: "Split | float"
-    high: "Split | float"
-
-
 @dataclass(frozen=True)
 class BoostedTrees:
-    """The trees' summed leaves, times ``slope`` plus ``intercept``, are the log odds of the positive class."""
+    """Complete binary trees, one per row of the arrays.
+
+    Node n, from 1 for the root, leads to node 2n + 1 if feature ``tested[n]`` exceeds ``cuts[n]``, and else
+    to node 2n. The summed ``leaves``, times ``slope`` plus ``intercept``, are the log odds of a positive.
+    """
 
-    trees: tuple[Split | float, ...]
+    tested: np.ndarray
+    cuts: np.ndarray
+    leaves: np.ndarray
     slope: float = 1.0
     intercept: float = 0.0
 
     @classmethod
     def fit(cls, features: np.ndarray, labels: np.ndarray) -> "BoostedTrees":
         """Newton boosting of the logistic loss. ``features`` has one row per label."""
-        shares = np.linspace(0, 1, CUTS_PER_FEATURE, endpoint=False)
-        cuts = [np.unique(np.quantile(np.unique(column), shares, method="lower")) for column in features.T]
-        bins = np.stack([np.searchsorted(edges, column) for edges, column in zip(cuts, features.T)])
+        shares = np.linspace(0, 1, CUTS_PER_FEATURE)
+        options = np.array([np.quantile(np.unique(column), shares, method="lower") for column in features.T])
+        bins = np.array([np.searchsorted(edges, column) for edges, column in zip(options, features.T)])
         trees, margins = [], np.zeros(len(labels))
         for _ in range(TREES):
             chances = _logistic(margins)
-            trees.append(_grow(bins, cuts, labels - chances, chances * (1 - chances), DEPTH))
-            margins += _leaf_values(trees[-1], features)
-        return cls(tuple(trees))
+            trees.append(_grow(bins, options, labels - chances, chances * (1 - chances)))
+            margins += _leaf_values(*trees[-1], features)
+        return cls(*map(np.array, zip(*trees)))
 
     def calibrated(self, features: np.ndarray, labels: np.ndarray) -> "BoostedTrees":
         """Rescale the odds to fit rows that the trees have not seen (Platt, "Probabilistic Outputs", 1999)."""
@@ -51,58 +51,54 @@ class BoostedTrees:
             chances = _logistic(design @ line)
             curvature = design.T * chances * (1 - chances) @ design + 1e-6 * np.eye(2)
             line += np.linalg.solve(curvature, design.T @ (targets - chances))
-        return BoostedTrees(self.trees, *line.tolist())
+        return replace(self, slope=float(line[0]), intercept=float(line[1]))
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         return _logistic(self.slope * self._margins(features) + self.intercept)
 
-    def probability_sql(self, features: Sequence[str]) -> str:
-        margin = _balanced_sum([_tree_sql(tree, features) for tree in self.trees])
-        return f"1 / (1 + exp(-({self.slope!r}D * {margin} + {self.intercept!r}D)))"
+    def probability(self, features: Column) -> Column:
+        """As ``probabilities``, for an array column. The trees are constants, so more do not grow the plan."""
+        tested, cuts, leaves = (F.lit(values.ravel()) for values in (self.tested, self.cuts, self.leaves))
+
+        def add_tree(margin: Column, first: Column) -> Column:
+            def descend(node: Column, _: Column) -> Column:
+                return 2 * node + (features[tested[first + node]] > cuts[first + node]).cast("int")
+
+            return margin + leaves[first + F.aggregate(F.array_repeat(F.lit(0), DEPTH), F.lit(1), descend) - LEAVES]
+
+        margin = F.aggregate(F.lit(np.arange(0, self.leaves.size, LEAVES, np.int32)), F.lit(0.0), add_tree)
+        return 1 / (1 + F.exp(-(self.slope * margin + self.intercept)))
 
     def _margins(self, features: np.ndarray) -> np.ndarray:
-        return sum((_leaf_values(tree, features) for tree in self.trees), np.zeros(len(features)))
+        return sum(_leaf_values(*tree, features) for tree in zip(self.tested, self.cuts, self.leaves))
 
 
 def _logistic(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2
 
 
-def _grow(
-    bins: np.ndarray, cuts: list[np.ndarray], errors: np.ndarray, weights: np.ndarray, depth: int
-) -> Split | float:
-    error, weight = errors.sum(), weights.sum()
-    best_score, best = error**2 / (weight + LEAF_PENALTY) + LEAST_GAIN, None
-    for feature, edges in enumerate(cuts if depth else ()):
-        low_errors = np.bincount(bins[feature], errors, len(edges)).cumsum()[: len(edges)]
-        low_weights = np.bincount(bins[feature], weights, len(edges)).cumsum()[: len(edges)]
-        scores = low_errors**2 / (low_weights + LEAF_PENALTY)
-        scores += (error - low_errors) ** 2 / (weight - low_weights + LEAF_PENALTY)
-        if scores.max() > best_score:
-            best_score, best = scores.max(), (feature, scores.argmax())
-    if best is None:
-        return float(LEARNING_RATE * error / (weight + LEAF_PENALTY))
-    feature, cut = best
-    is_low = bins[feature] <= cut
-    low, high = (_grow(bins[:, side], cuts, errors[side], weights[side], depth - 1) for side in (is_low, ~is_low))
-    return Split(feature, float(cuts[feature][cut]), low, high)
-
-
-def _leaf_values(tree: Split | float, features: np.ndarray) -> np.ndarray | float:
-    if not isinstance(tree, Split):
-        return tree
-    is_low = features[:, tree.feature] <= tree.cut
-    return np.where(is_low, _leaf_values(tree.low, features), _leaf_values(tree.high, features))
-
-
-def _tree_sql(tree: Split | float, features: Sequence[str]) -> str:
-    if not isinstance(tree, Split):
-        return f"{tree!r}D"
-    low, high = _tree_sql(tree.low, features), _tree_sql(tree.high, features)
-    return f"if({features[tree.feature]} <= {tree.cut!r}D, {low}, {high})"
-
-
-def _balanced_sum(terms: list[str]) -> str:
-    """A shallow sum takes Spark fewer passes to analyse than a long chain."""
-    half = len(terms) // 2
-    return f"({_balanced_sum(terms[:half])} + {_balanced_sum(terms[half:])})" if half else terms[0]
+def _grow(bins: np.ndarray, options: np.ndarray, errors: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One tree. A node that no cut improves sends every row to its first child."""
+    tested, cuts, nodes = np.zeros(LEAVES, np.int32), np.full(LEAVES, np.inf), np.ones(len(errors), np.int64)
+    for node in range(1, LEAVES):
+        rows = np.flatnonzero(nodes == node)
+        error, weight = (
+            np.array([np.bincount(column, values[rows], CUTS_PER_FEATURE) for column in bins[:, rows]]).cumsum(1)
+            for values in (errors, weights)
+        )
+        scores = error**2 / (weight + LEAF_PENALTY)
+        scores += (error[0, -1] - error) ** 2 / (weight[0, -1] - weight + LEAF_PENALTY)
+        feature, cut = np.unravel_index(scores.argmax(), scores.shape)
+        nodes[rows] *= 2
+        if scores[feature, cut] > scores[0, -1] + LEAST_GAIN:
+            tested[node], cuts[node] = feature, options[feature, cut]
+            nodes[rows] += bins[feature, rows] > cut
+    error, weight = (np.bincount(nodes - LEAVES, values, LEAVES) for values in (errors, weights))
+    return tested, cuts, LEARNING_RATE * error / (weight + LEAF_PENALTY)
+
+
+def _leaf_values(tested: np.ndarray, cuts: np.ndarray, leaves: np.ndarray, features: np.ndarray) -> np.ndarray:
+    nodes, rows = np.ones(len(features), np.int64), np.arange(len(features))
+    for _ in range(DEPTH):
+        nodes = 2 * nodes + (features[rows, tested[nodes]] > cuts[nodes])
+    return leaves[nodes - LEAVES]

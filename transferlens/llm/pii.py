@@ -1,4 +1,4 @@
-"""Finding and redacting personal data, entirely in Spark SQL expressions and without a shuffle.
+"""Finding and redacting personal data, entirely in built-in expressions and without a shuffle.
 
 Strict rules find e-mail addresses, IPv4 addresses, card numbers and international phone numbers. Loose
 generators propose further spans, and boosted trees judge each by its format and context.
@@ -8,17 +8,20 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transferlens.llm.boosting import BoostedTrees
-from transferlens.llm.pii_candidates import FEATURE_NAMES, GENERATORS, RULES, proposals, rule_spans
+from transferlens.llm.expressions import let, record, running
+from transferlens.llm.pii_candidates import GENERATORS, RULES, proposals, rule_spans
 from transferlens.llm.pii_examples import made_up_examples
-from transferlens.llm.sql_text import let, quoted, running
 
 RULE_KINDS = tuple(rule.kind for rule in RULES)
 MODEL_KINDS = tuple(dict.fromkeys(generator.kind for generator in GENERATORS))
 
+# It starts every stretch of UTF-32, so that decoding keeps such a mark in the text itself.
+BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
+
 MADE_UP_EXAMPLES = 8000
 TRAINING_PROPOSALS = 20_000
 
@@ -42,18 +45,16 @@ def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
     added unless it lies within a wider or likelier span. A null or empty text has no spans. Rows are handled
     independently, and other columns are kept.
     """
-    thresholds = ", ".join(f"{quoted(kind)}, {threshold!r}D" for kind, threshold in model.thresholds.items())
-    probability = model.trees.probability_sql([f"p.features[{place}]" for place in range(len(FEATURE_NAMES))])
-    priority = f"{len(RULE_KINDS)} + int(array_position(array({', '.join(map(quoted, MODEL_KINDS))}), p.kind))"
-    judged = f"struct(p.start, {priority} AS priority, p.end, p.kind, {probability} AS chance)"
-    scored = f"transform({proposals('text')}, p -> {judged})"
-    accepted = f"concat({rule_spans('text')}, filter({scored}, s -> s.chance >= map({thresholds})[s.kind]))"
-    widest_first = f"sort_array(transform({accepted}, s -> struct(s.start, -s.end, -s.chance, s))).s"
-    outermost = f"filter(every, (s, i) -> s.priority < {len(RULE_KINDS)} OR s.end > coalesce(get(reach, i - 1), 0))"
-    chosen = let("every", widest_first, let("reach", running("every.end", "greatest({}, {})"), outermost))
-    return documents.withColumn(
-        "spans", F.expr(f"transform(sort_array({chosen}), s -> struct(s.kind, s.start, s.end))")
-    )
+    text = F.col("text")
+    thresholds = F.create_map(*(F.lit(value) for pair in model.thresholds.items() for value in pair))
+
+    def weighed(span: Column, chance: Column) -> Column:
+        return record(kind=span.kind, start=span.start, end=span.end, chance=chance)
+
+    certain = F.transform(rule_spans(text), lambda span: weighed(span, F.lit(1.0)))
+    judged = F.transform(proposals(text), lambda span: weighed(span, model.trees.probability(span.features)))
+    accepted = F.filter(judged, lambda span: span.chance >= thresholds[span.kind])
+    return documents.withColumn("spans", _in_order(_without_enclosed(F.concat(certain, accepted))))
 
 
 def redact_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
@@ -61,14 +62,9 @@ def redact_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
 
     Overlapping spans give one placeholder, that of the first. A null text stays null.
     """
-    # In UTF-32 a place is found without scanning. The byte order mark protects one in the text itself.
-    stretch = "decode(concat(X'0000FEFF', substring(wide, 4 * {0} + 1, 4 * ({1} - {0}))), 'UTF-32')".format
-    placeholder = f"concat({stretch('reach[i]', 's.start')}, '[', upper(s.kind), ']')"
-    pieces = f"transform(spans, (s, i) -> if(s.start < reach[i], '', {placeholder}))"
-    joined = f"concat(array_join({pieces}, ''), {stretch('element_at(reach, -1)', 'length(text)')})"
-    reach = running("array_prepend(spans.end, 0)", "greatest({}, {})")
-    redacted = let("wide", "encode(make_valid_utf8(text), 'UTF-32')", let("reach", reach, joined))
-    return find_personal_data(documents, model).withColumn("text", F.expr(f"if(size(spans) = 0, text, {redacted})"))
+    text, spans = F.col("text"), F.col("spans")
+    redacted = F.when(F.size(spans) > 0, _with_placeholders(text, spans)).otherwise(text)
+    return find_personal_data(documents, model).withColumn("text", redacted)
 
 
 def default_span_model(spark: SparkSession) -> SpanModel:
@@ -79,7 +75,7 @@ def default_span_model(spark: SparkSession) -> SpanModel:
 def fit_span_model(
     examples: DataFrame, max_proposals: int = TRAINING_PROPOSALS, miss_cost: float = MISS_COST
 ) -> SpanModel:
-    """Learn from rows of ``text`` and its ``private`` spans, an array of ``start`` and ``end``.
+    """Learn from rows of ``text`` and its ``private`` spans, each with one of ``MODEL_KINDS``, ``start`` and ``end``.
 
     The sample is at most ``max_proposals`` proposals, chosen by hash. Two thirds fit the trees. The rest
     calibrate their odds and set, for each kind, the threshold at which mistakes cost least.
@@ -97,16 +93,68 @@ def fit_span_model(
 
 
 def labelled_proposals(examples: DataFrame) -> DataFrame:
-    """Every proposal in ``examples``. Its ``label`` tells whether most of it lies in one private span."""
-    overlap = "least(p.end, s.end) - greatest(p.start, s.start)"
-    return examples.selectExpr("text", "private", f"explode({proposals('text')}) AS p").selectExpr(
-        "xxhash64(text) AS draw",
-        "p.kind",
-        "p.features",
-        f"coalesce(exists(private, s -> 2 * ({overlap}) > p.end - p.start), false) AS label",
+    """Every proposal in ``examples``. Its ``label`` tells whether most of it lies in a private span of its kind."""
+    proposal = F.col("proposal")
+
+    def covers(span: Column) -> Column:
+        overlap = F.least(span.end, proposal.end) - F.greatest(span.start, proposal.start)
+        return (span.kind == proposal.kind) & (2 * overlap > proposal.end - proposal.start)
+
+    return examples.select("text", "private", F.explode(proposals(F.col("text"))).alias("proposal")).select(
+        F.xxhash64("text").alias("draw"),
+        "proposal.kind",
+        "proposal.features",
+        F.exists("private", covers).eqNullSafe(True).alias("label"),
     )
 
 
+def _without_enclosed(spans: Column) -> Column:
+    """Drop the proposals that lie within a wider span, or that repeat a likelier one."""
+
+    def outermost(ordered: Column) -> Column:
+        def stays(reach: Column) -> Column:
+            return F.filter(ordered, lambda span, i: span.kind.isin(*RULE_KINDS) | (span.end > reach[i]))
+
+        return let(_reach(ordered), stays)
+
+    keyed = F.transform(spans, lambda span: record(start=span.start, short=-span.end, doubt=-span.chance, span=span))
+    return let(F.sort_array(keyed).span, outermost)
+
+
+def _in_order(spans: Column) -> Column:
+    kinds = F.lit([*RULE_KINDS, *MODEL_KINDS])
+
+    def keyed(span: Column) -> Column:
+        fields = record(kind=span.kind, start=span.start, end=span.end)
+        return record(start=span.start, priority=F.array_position(kinds, span.kind), span=fields)
+
+    return F.sort_array(F.transform(spans, keyed)).span
+
+
+def _reach(spans: Column) -> Column:
+    """For each span, and once more after the last, where the spans before it end."""
+    return running(F.array_prepend(spans.end, 0), F.greatest)
+
+
+def _with_placeholders(text: Column, spans: Column) -> Column:
+    """The text is cut in UTF-32, where a place is found without scanning for it."""
+
+    def assembled(given: Column) -> Column:
+        def stretch(start: Column, end: Column) -> Column:
+            return F.decode(
+                F.concat(F.lit(BYTE_ORDER_MARK), given.wide.substr(4 * start + 1, 4 * (end - start))), "UTF-32"
+            )
+
+        def piece(span: Column, i: Column) -> Column:
+            placeholder = F.concat(F.lit("["), F.upper(span.kind), F.lit("]"))
+            return F.when(span.start >= given.reach[i], F.concat(stretch(given.reach[i], span.start), placeholder))
+
+        rest = stretch(F.element_at(given.reach, -1), F.octet_length(text))
+        return F.concat(F.array_join(F.transform(spans, piece), ""), rest)
+
+    return let(record(wide=F.encode(F.make_valid_utf8(text), "UTF-32"), reach=_reach(spans)), assembled)
+
+
 def _cheapest_threshold(chances: np.ndarray, labels: np.ndarray, miss_cost: float) -> float:
     """Of equally cheap thresholds, that nearest to the best one for perfectly calibrated odds."""
 

@@ -1,33 +1,46 @@
-"""The patterns that propose spans of personal data, and the features that describe a proposal, as SQL.
+"""The patterns that propose spans of personal data, and the features that describe a proposal.
 
 Quantifiers are possessive and most patterns start only at the edge of a run. That keeps matching linear
 in time and flat on the stack, even in a token of a million characters.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from transferlens.llm.sql_text import let, located_matches, quoted
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from transferlens.llm.expressions import let, located_matches, record
 
 CONTEXT_CHARS = 32
 
 
-def digits_of(value: str) -> str:
-    return f"regexp_replace({value}, '[^0-9]+', '')"
+def passes_luhn(value: Column) -> Column:
+    """Whether ``value`` has 12 to 19 digits with a right Luhn check digit."""
+
+    def term(digit: Column, place: Column) -> Column:
+        weighted = digit.cast("int") * (1 + place % 2)
+        return F.when(weighted > 9, weighted - 9).otherwise(weighted)
 
+    def checks_out(digits: Column) -> Column:
+        total = F.aggregate(F.transform(F.split(F.reverse(digits), ""), term), F.lit(0), lambda a, b: a + b)
+        return F.when(F.length(digits).between(12, 19), total % 10 == 0).otherwise(False)
 
-def passes_luhn(value: str) -> str:
-    """Whether ``value`` has 12 to 19 digits with a right Luhn check digit."""
-    digit = "int(substr(digits, -back, 1))"
-    term = f"if(back % 2 = 1, {digit}, {digit} * 2 - if({digit} > 4, 9, 0))"
-    total = f"aggregate(sequence(1, length(digits)), 0, (total, back) -> total + {term})"
-    return let("digits", digits_of(value), f"if(length(digits) BETWEEN 12 AND 19, {total} % 10 = 0, false)")
+    return let(_digits(value), checks_out)
 
 
-def iban_remainder(value: str) -> str:
+def iban_remainder(value: Column) -> Column:
     """The remainder by 97 that is 1 for a valid international bank account number."""
-    letters = "split(concat(substr(compact, 5), left(compact, 4)), '')"
-    step = "(rest * if(letter <= '9', 10, 100) + int(conv(letter, 36, 10))) % 97"
-    return let("compact", f"replace({value}, ' ')", f"aggregate({letters}, 0, (rest, letter) -> {step})")
+
+    def appended(rest: Column, letter: Column) -> Column:
+        return (rest * F.when(letter <= "9", 10).otherwise(100) + F.conv(letter, 36, 10).cast("int")) % 97
+
+    rotated = F.regexp_replace(F.replace(value, F.lit(" ")), "^(.{4})(.*)", "$2$1")
+    return F.aggregate(F.split(rotated, ""), F.lit(0), appended)
+
+
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]+", "")
 
 
 @dataclass(frozen=True)
@@ -40,7 +53,7 @@ class Rule:
     kind: str
     needs: str
     pattern: str
-    check: str = "true"
+    check: Callable[[Column], Column] = F.isnotnull
 
 
 @dataclass(frozen=True)
@@ -56,7 +69,7 @@ class Generator:
     pattern: str
     typical: str
     cues: str
-    check: str = "false"
+    check: Callable[[Column], Column] = F.isnull
 
 
 DIGITS = "0123456789"
@@ -67,10 +80,10 @@ RULES = (
         "ip",
         DIGITS,
         r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}",
-        "forall(split(m.value, '[.]'), part -> part RLIKE '^0*+(1?[0-9]{0,2}|2[0-4][0-9]|25[0-5])$')",
+        lambda value: value.rlike(r"^(?:0*+(?:1?[0-9]{0,2}|2[0-4][0-9]|25[0-5])(?:\.|$)){4}"),
     ),
-    Rule("card", DIGITS, r"[0-9](?:[\x20-]?[0-9])++", passes_luhn("m.value")),
-    Rule("phone", "+", r"\+[0-9][\x20().0-9-]+[0-9]", f"length({digits_of('m.value')}) BETWEEN 9 AND 15"),
+    Rule("card", DIGITS, r"[0-9](?:[\x20-]?[0-9])++", passes_luhn),
+    Rule("phone", "+", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(9, 15)),
 )
 
 # Words that announce a credential, and the openings of well-known kinds of access token.
@@ -85,6 +98,8 @@ HARMLESS_CUES = (
     "uuid|version|build|total|price|amount|timestamp|date|time|install|path|file|url"
 )
 
+_YEAR = r"(?:1[5-9]|20)\d\d"
+_DATE = rf"^(?:{_YEAR}([./-])\d\d\1\d\d|\d\d([./-])\d\d\2{_YEAR}|{_YEAR}[ /-]+{_YEAR})(?!\d)"
 _NAME = r"[\p{L}\p{N}._%+-]"
 _DOT = r"(?:\.| ?[\[(]dot[\])] ?)"
 
@@ -112,7 +127,7 @@ GENERATORS = (
         r"(?=[0-9])(?<![\w.-])(?:[0-9]{13,19}+|[0-9]{4}(?:[ -][0-9]{4}){3})(?!\w)",
         r"(?:4|5[1-5]|3[47]|6011|65).*",
         "card|visa|mastercard|amex|account|karte|carte|tarjeta",
-        passes_luhn("m.value"),
+        passes_luhn,
     ),
     Generator(
         "iban",
@@ -120,7 +135,7 @@ GENERATORS = (
         r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
         r"[A-Z]{2}[0-9 ]{3}[A-Z]{0,4}[0-9 ]{10,}",
         "iban|account|bank|konto|compte|cuenta",
-        f"{iban_remainder('m.value')} = 1",
+        lambda value: iban_remainder(value) == 1,
     ),
     Generator(
         "national_id",
@@ -139,60 +154,69 @@ GENERATORS = (
 )
 
 
-def _count(pattern: str) -> str:
-    return f"regexp_count(m.value, {quoted(pattern)})"
+def rule_spans(text: Column) -> Column:
+    """The spans of ``RULES`` in ``text``, each with ``kind``, ``start`` and ``end``."""
+
+    def spans(rule: Rule) -> Column:
+        valid = F.filter(_matches(text, rule), lambda match: rule.check(match.value))
+        return F.transform(valid, lambda match: record(kind=F.lit(rule.kind), start=match.start, end=match.end))
+
+    return F.concat(*map(spans, RULES))
 
 
-def _announced_by(words: str) -> str:
-    return "m.before RLIKE " + quoted(rf"(?:(?<!\p{{L}})|(?=\p{{Lu}}\p{{Ll}}))(?iu:{words})(?!\p{{L}})")
+def proposals(text: Column) -> Column:
+    """The matches of all ``GENERATORS``, which may overlap, with ``kind``, ``start``, ``end`` and ``features``."""
 
+    def generated(generator: Generator) -> Column:
+        kind = F.lit(generator.kind)
+        return F.transform(
+            _matches(text, generator), lambda match: record(kind=kind, match=match, own=_own_features(generator, match))
+        )
 
-# Features of a proposal ``m`` that do not depend on its generator.
-SHARED_FEATURES = {
-    "length": "length(m.value)",
-    "digits": _count("[0-9]"),
-    "digit_share": f"{_count('[0-9]')} / length(m.value)",
-    "capital_share": f"{_count('[A-Z]')} / length(m.value)",
-    "separators": _count("[^A-Za-z0-9]"),
-    "class_changes": f"{_count('[0-9](?=[A-Za-z])|[a-z](?=[0-9A-Z])|[A-Z](?=[0-9])')} / length(m.value)",
-    "is_hexadecimal": "m.value RLIKE '^[0-9A-Fa-f]++$'",
-    "is_date": "m.value RLIKE " + quoted(r"^(?:(?:19|20)\d\d([./-])\d\d\1\d\d|\d\d([./-])\d\d\2(?:19|20)\d\d)(?!\d)"),
-    "is_assigned": "m.before RLIKE " + quoted(r"""[:=]\s*["']?$"""),
-    "has_harmless_cue": _announced_by(HARMLESS_CUES),
-}
-FEATURE_NAMES = ("generator", "is_typical", "has_cue", "passes_check", *SHARED_FEATURES)
+    def described(found: Column) -> Column:
+        features = F.concat(found.own, _shared_features(found.match))
+        return record(kind=found.kind, start=found.match.start, end=found.match.end, features=features)
 
+    return F.transform(F.concat(*map(generated, GENERATORS)), described)
 
-def rule_spans(text: str) -> str:
-    """The spans of ``RULES`` in ``text``, each with ``start``, ``priority``, ``end``, ``kind`` and ``chance``."""
-    spans = (
-        f"transform(filter({_matches(text, rule)}, m -> {rule.check}), "
-        f"m -> struct(m.start, {priority} AS priority, m.end, '{rule.kind}' AS kind, 1D AS chance))"
-        for priority, rule in enumerate(RULES)
+
+def _own_features(generator: Generator, match: Column) -> Column:
+    return _numbers(
+        generator=F.lit(GENERATORS.index(generator)),
+        is_typical=match.value.rlike(f"^(?:{generator.typical})$"),
+        has_cue=_announced_by(match, generator.cues),
+        passes_check=generator.check(match.value),
     )
-    return f"concat({', '.join(spans)})"
 
 
-def proposals(text: str) -> str:
-    """The matches of all ``GENERATORS``, which may overlap, with ``start``, ``end``, ``kind`` and ``features``."""
-    generated = (
-        f"transform({_matches(text, generator)}, m -> struct(m.start, m.end, m.value, m.before, "
-        f"'{generator.kind}' AS kind, {_numbers(_own_features(number, generator))} AS own))"
-        for number, generator in enumerate(GENERATORS)
+def _shared_features(match: Column) -> Column:
+    length = F.length(match.value)
+
+    def count(pattern: str) -> Column:
+        return F.regexp_count(match.value, F.lit(pattern))
+
+    return _numbers(
+        length=length,
+        digits=count("[0-9]"),
+        digit_share=count("[0-9]") / length,
+        capital_share=count("[A-Z]") / length,
+        separators=count("[^A-Za-z0-9]"),
+        class_changes=count("[0-9](?=[A-Za-z])|[a-z](?=[0-9A-Z])|[A-Z](?=[0-9])") / length,
+        is_hexadecimal=match.value.rlike("^[0-9A-Fa-f]++$"),
+        is_date=match.value.rlike(_DATE),
+        is_assigned=match.before.rlike(r"""[:=]\s*["']?$"""),
+        has_harmless_cue=_announced_by(match, HARMLESS_CUES),
     )
-    features = f"concat(m.own, {_numbers(list(SHARED_FEATURES.values()))})"
-    return f"transform(concat({', '.join(generated)}), m -> struct(m.start, m.end, m.kind, {features} AS features))"
 
 
-def _own_features(number: int, generator: Generator) -> list[str]:
-    is_typical = "m.value RLIKE " + quoted(f"^(?:{generator.typical})$")
-    return [str(number), is_typical, _announced_by(generator.cues), generator.check]
+def _announced_by(match: Column, words: str) -> Column:
+    return match.before.rlike(rf"(?:(?<!\p{{L}})|(?=\p{{Lu}}\p{{Ll}}))(?iu:{words})(?!\p{{L}})")
 
 
-def _numbers(values: list[str]) -> str:
-    return f"array({', '.join(f'double({value})' for value in values)})"
+def _numbers(**features: Column) -> Column:
+    return F.array(*(value.cast("double") for value in features.values()))
 
 
-def _matches(text: str, finder: Rule | Generator) -> str:
-    worth_searching = " OR ".join(f"contains({text}, {quoted(character)})" for character in finder.needs)
-    return located_matches(f"if({worth_searching}, {text}, '')", finder.pattern, CONTEXT_CHARS)
+def _matches(text: Column, finder: Rule | Generator) -> Column:
+    worth_searching = F.exists(F.split(F.lit(finder.needs), ""), lambda character: text.contains(character))
+    return located_matches(F.when(worth_searching, text).otherwise(""), finder.pattern, CONTEXT_CHARS)

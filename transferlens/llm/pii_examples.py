@@ -1,9 +1,12 @@
 """Made-up sentences with personal data and harmless look-alikes, to train on where no annotated text exists."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from transferlens.llm.expressions import let, record
 from transferlens.llm.pii_candidates import DIGITS, iban_remainder, passes_luhn
-from transferlens.llm.sql_text import let, quoted
 
 LOWER = "abcdefghijklmnopqrstuvwxyz"
 
@@ -19,109 +22,112 @@ CREDENTIAL = [
 NUMBERED = ["order ", "invoice no. ", "tracking number: ", "ISBN ", "serial ", "ref: ", "total ", "timestamp="]
 VERSIONED = ["commit ", "sha256: ", "checksum = ", 'etag: "', "build ", "revision ", 'hash = "']
 
-# Whether a value is personal data, what may stand before it, and its forms.
+# The kind of personal data that a value is, if any, what may stand before it, and its forms.
 TEMPLATES = [
-    (True, CREDENTIAL, ["%" * 32, "%" * 40, "%" * 64, "#" + "*" * 23, "#" + "*" * 39, "#" + "*" * 42 + "="]),
-    (True, CREDENTIAL[:4], ["#*******", "&?????##!", "??????####", "#" + "*" * 13, "#&" * 20, "A##F#C##" * 5]),
+    ("secret", CREDENTIAL, ["%" * 32, "%" * 40, "%" * 64, "#" + "*" * 23, "#" + "*" * 39, "#" + "*" * 42 + "="]),
+    ("secret", CREDENTIAL[:4], ["#*******", "&?????##!", "??????####", "#" + "*" * 13, "#&" * 20, "A##F#C##" * 5]),
     (
-        True,
+        "secret",
         PLAIN + CREDENTIAL,
         ["AKIA#" + "&" * 15, "ghp_#" + "*" * 35, "sk-#" + "*" * 31, "xoxb-" + "#" * 11 + "-" + "*" * 24],
     ),
-    (True, PLAIN + CREDENTIAL, ["eyJ#" + "*" * 16 + ".eyJ" + "*" * 30 + "." + "*" * 43]),
-    (False, PLAIN + VERSIONED, ["%" * 32, "%" * 40, "%" * 64, "%" * 8 + "-%%%%-%%%%-%%%%-" + "%" * 12, "#.##.#-rc#"]),
+    ("secret", PLAIN + CREDENTIAL, ["eyJ#" + "*" * 16 + ".eyJ" + "*" * 30 + "." + "*" * 43]),
+    (None, PLAIN + VERSIONED, ["%" * 32, "%" * 40, "%" * 64, "%" * 8 + "-%%%%-%%%%-%%%%-" + "%" * 12, "#.##.#-rc#"]),
     (
-        False,
+        None,
         PLAIN,
         ["?" * 7, "&" + "?" * 11, "?" * 22, "&" * 24, "????-???????-?????-####", "/???/?????/???#/???????", "######"],
     ),
-    (False, ["https:", "url = http:"], ["//???.example.org/?????/####", "//example.com/????-?????-????????-##"]),
-    (False, CREDENTIAL, ["?" * 6, "?" * 9, "&???????", "???.???????()", "????_?????", "<????????>", "?" * 21]),
-    (True, [*PLAIN, "mail ", "contact: "], ["é???.##@????.example.com", "???ü?@example.org", "?????@exämple.net"]),
-    (True, [*PLAIN, "email: "], ["????? [at] example [dot] com", "???.????(at)example.org", "??????@example.com"]),
-    (False, [*PLAIN, "install "], ["?????@latest", "????@#.#.##", "root@?????", "???@##"]),
+    (None, ["https:", "url = http:"], ["//???.example.org/?????/####", "//example.com/????-?????-????????-##"]),
+    (None, CREDENTIAL, ["?" * 6, "?" * 9, "&???????", "???.???????()", "????_?????", "<????????>", "?" * 21]),
+    ("mailbox", [*PLAIN, "mail ", "contact: "], ["é???.##@????.example.com", "???ü?@example.org", "?????@exämple.net"]),
+    ("mailbox", [*PLAIN, "email: "], ["????? [at] example [dot] com", "???.????(at)example.org", "??????@example.com"]),
+    (None, [*PLAIN, "install "], ["?????@latest", "????@#.#.##", "root@?????", "???@##"]),
     (
-        True,
+        "phone_number",
         [*PLAIN, "call "],
         ["(###) 555-####", "###-555-####", "###.555.####", "+1 (###) 555-####", "+## ## #### ####"],
     ),
-    (True, [*PLAIN, "Tel. "], ["02# #### ####", "06 ## ## ## ##", "03#/########", "(04#) ### ####"]),
+    ("phone_number", [*PLAIN, "Tel. "], ["02# #### ####", "06 ## ## ## ##", "03#/########", "(04#) ### ####"]),
     (
-        True,
+        "phone_number",
         ["phone: ", "call me on ", "mobile ", "Fax ", "teléfono "],
         ["555-####", "#" * 10, "### ### ###", "#### ######"],
     ),
     (
-        False,
+        None,
         PLAIN + NUMBERED,
         ["#" * 7, "#" * 8, "#" * 9, "#" * 10, "#" * 12, "1## ### ###", "1#.###.###", "1####.####"],
     ),
     (
-        False,
+        None,
         PLAIN + NUMBERED,
         ["20##-0#-1#", "1#/0#/19##", "0#.1#.20##", "0#/1#/20##", "19##-20##", "20##-0#-2# 1#", "(19##) ###"],
     ),
     (
-        False,
+        None,
         PLAIN + VERSIONED,
         ["1##.###.##.###", "3##.#.##.###", "1#.#.#####", "1# ## ## ## ##", "978-#-###-#####-#", "+1 ### ###"],
     ),
-    (True, [*PLAIN, "card "], ["4" + "#" * 14 + "~", "#" * 15 + "~", "5### #### #### ###~", "37" + "#" * 12 + "~"]),
-    (True, ["card number: ", "Visa ", "account "], ["4" + "#" * 15, "####-####-####-####", "#" * 14]),
-    (False, NUMBERED, ["#" * 13, "#" * 15 + "~", "#" * 18, "####-####-####-####"]),
-    (False, PLAIN, ["#" * 13, "#" * 16, "4" + "#" * 15, "#" * 19, "#### #### #### ####", "####-####-####-####"]),
-    (True, [*PLAIN, "IBAN "], ["DE^^" + "#" * 18, "GB^^ &&&& #### #### #### ##", "ES^^ #### #### #### #### ####"]),
-    (False, PLAIN + NUMBERED, ["&&##" + "#" * 9, "&&##&&##&&##&&", "&&" + "#" * 20]),
-    (True, [*PLAIN, "SSN "], ["###-##-####"]),
-    (True, ["SSN: ", "social security number ", "passport "], ["#" * 9, "### ## ####"]),
-    (False, NUMBERED, ["###-##-####"]),
     (
-        True,
+        "account_number",
+        [*PLAIN, "card "],
+        ["4" + "#" * 14 + "~", "#" * 15 + "~", "5### #### #### ###~", "37" + "#" * 12 + "~"],
+    ),
+    ("account_number", ["card number: ", "Visa ", "account "], ["4" + "#" * 15, "####-####-####-####", "#" * 14]),
+    (None, NUMBERED, ["#" * 13, "#" * 15 + "~", "#" * 18, "####-####-####-####"]),
+    (None, PLAIN, ["#" * 13, "#" * 16, "4" + "#" * 15, "#" * 19, "#### #### #### ####", "####-####-####-####"]),
+    ("iban", [*PLAIN, "IBAN "], ["DE^^" + "#" * 18, "GB^^ &&&& #### #### #### ##", "ES^^ #### #### #### #### ####"]),
+    (None, PLAIN + NUMBERED, ["&&##" + "#" * 9, "&&##&&##&&##&&", "&&" + "#" * 20]),
+    ("national_id", [*PLAIN, "SSN "], ["###-##-####"]),
+    ("national_id", ["SSN: ", "social security number ", "passport "], ["#" * 9, "### ## ####"]),
+    (None, NUMBERED, ["###-##-####"]),
+    (
+        "device_address",
         [*PLAIN, "address "],
         ["%%:%%:%%:%%:%%:%%", "2001:db8:%%%%:%%%:%%%%:%%%%:%%:%%%%", "2001:db8::%%%%:%%", "fe80::%%%%:%%%%"],
     ),
-    (False, [*PLAIN, "time "], ["1#:3#:4#", "#:0#:1#", "0#:1#:2#:###", "1#:9:#", "a::b"]),
+    (None, [*PLAIN, "time "], ["1#:3#:4#", "#:0#:1#", "0#:1#:2#:###", "1#:9:#", "a::b"]),
 ]
 
 
 def made_up_examples(spark: SparkSession, count: int) -> DataFrame:
     """``count`` rows of ``text`` and its ``private`` spans, always the same ones."""
-    templates = ", ".join(
-        f"struct({private} AS private, {_strings(leads)} AS leads, {_strings(forms)} AS forms)"
-        for private, leads, forms in TEMPLATES
+    templates = F.from_json(
+        F.lit(json.dumps([{"kind": kind, "leads": leads, "forms": forms} for kind, leads, forms in TEMPLATES])),
+        "array<struct<kind: string, leads: array<string>, forms: array<string>>>",
     )
-    card = f"filter(transform(sequence(0, 9), d -> replace(value, '~', string(d))), v -> {passes_luhn('v')})[0]"
-    check_digits = "lpad(string(98 - " + iban_remainder("replace(value, '^^', '00')") + "), 2, '0')"
-    checked = f"""
-        CASE WHEN contains(value, '~') THEN {card}
-             WHEN contains(value, '^^') THEN replace(value, '^^', {check_digits})
-             ELSE value END"""
-    return (
-        spark.range(count)
-        .selectExpr("id", f"inline(array({_pick(f'array({templates})', '0')}))")
-        .selectExpr(
-            "private",
-            f"concat('Line 1 of ', {_filled(_pick('leads', '1'))}) AS lead",
-            f"{let('value', _filled(_pick('forms', '2')), checked)} AS value",
-        )
-        .selectExpr(
-            "concat(lead, value, ', and so on.') AS text",
-            "if(private, array(struct(length(lead) AS start, length(lead || value) AS end)), array()) AS private",
-        )
+    chosen = spark.range(count).select("id", F.inline(F.array(_pick(templates, F.lit("template")))))
+    written = chosen.select(
+        "kind",
+        F.concat(F.lit("Line 1 of "), _filled(_pick(F.col("leads"), F.lit("lead")))).alias("lead"),
+        let(_filled(_pick(F.col("forms"), F.lit("form"))), _with_check_digits).alias("value"),
     )
+    span = record(kind=F.col("kind"), start=F.length("lead"), end=F.length("lead") + F.length("value"))
+    return written.select(
+        F.concat("lead", "value", F.lit(", and so on.")).alias("text"),
+        F.filter(F.array(span), lambda own: own.kind.isNotNull()).alias("private"),
+    )
+
 
+def _pick(options: Column, *draw: Column) -> Column:
+    return options[F.pmod(F.xxhash64("id", *draw), F.size(options))]
 
-def _strings(texts: list[str]) -> str:
-    return f"array({', '.join(map(quoted, texts))})"
 
+def _filled(form: Column) -> Column:
+    alphabets = F.create_map(*(F.lit(text) for pair in ALPHABETS.items() for text in pair))
 
-def _pick(options: str, draw: str) -> str:
-    return let("options", options, f"options[int(pmod(xxhash64(id, {draw}), size(options)))]")
+    def drawn(sign: Column, place: Column) -> Column:
+        return _pick(F.split(F.coalesce(alphabets[sign], sign), ""), sign, place)
 
+    return F.array_join(F.transform(F.split(form, ""), drawn), "")
 
-def _filled(form: str) -> str:
-    drawn = " ".join(
-        f"WHEN {quoted(sign)} THEN substr('{letters}', int(1 + pmod(xxhash64(id, sign, place), {len(letters)})), 1)"
-        for sign, letters in ALPHABETS.items()
+
+def _with_check_digits(value: Column) -> Column:
+    cards = F.transform(F.split(F.lit(DIGITS), ""), lambda digit: F.replace(value, F.lit("~"), digit))
+    check = 98 - iban_remainder(F.replace(value, F.lit("^^"), F.lit("00")))
+    return (
+        F.when(value.contains("~"), F.filter(cards, passes_luhn)[0])
+        .when(value.contains("^^"), F.replace(value, F.lit("^^"), F.format_string("%02d", check)))
+        .otherwise(value)
     )
-    return f"array_join(transform(split({form}, ''), (sign, place) -> CASE sign {drawn} ELSE sign END), '')"
