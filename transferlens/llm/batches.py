@@ -33,6 +33,8 @@ def with_computed(
             _as_struct(compute(*(column[start:end] for column in columns)), fields)
             for start, end in _runs(_sizes_before(columns[0]) // size)
         ]
+        # Workers outlive their tasks, and Arrow would keep the most memory that each has ever needed.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(fields))
 
     # The mark keeps the optimizer from repeating the call in every filter on its result.
@@ -50,6 +52,7 @@ def map_batches(
     def processed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in process(batches):
             yield pa.RecordBatch.from_struct_array(_as_struct(columns, fields))
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(processed, schema)
 

@@ -34,7 +34,7 @@ CLOSING_SIGNS = ".,;:!?"
 WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
 # The words of this much text share one pair index.
-INDEXED_BYTES = 12 << 20
+INDEXED_BYTES = 8 << 20
 
 # A worker forgets the words it has encoded once they take more memory than this.
 REMEMBERED_BYTES = 48 << 20
