@@ -1,6 +1,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import final_plan
 from tests.llm.samples import table, with_clashing
@@ -175,10 +176,10 @@ def test_no_messages_give_no_rows(spark):
 )
 def test_schema_keywords(spark, schema, valid, invalid):
     values = table(spark, [(json.dumps(value),) for value in (*valid, *invalid)], "value string")
-    verdicts = [row[0] for row in values.selectExpr(conforms("parse_json(value)", schema)).collect()]
+    verdicts = [row[0] for row in values.select(conforms(F.parse_json("value"), schema)).collect()]
     assert verdicts == [True] * len(valid) + [False] * len(invalid)
 
 
-def test_an_unsupported_keyword_is_refused():
+def test_an_unsupported_keyword_is_refused(spark):
     with pytest.raises(ValueError, match="not supported"):
-        conforms("value", {"$ref": "#/other"})
+        conforms(F.col("value"), {"$ref": "#/other"})

@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transferlens.llm.corpus import store
+from transferlens.llm.expressions import any_of, let, record
 from transferlens.llm.json_schema import canonical_json, conforms
-from transferlens.llm.sql_text import let, quoted
 from transferlens.scaling.joins import attach
 from transferlens.scaling.ordering import running_total
 
@@ -24,6 +24,7 @@ ROLE_ORDER = ("system", "user", "assistant", "tool")
 
 PART_MESSAGES = 1000
 
+MESSAGE_KEY = ["conv_id", "number"]
 CALL_KEY = ["conv_id", "id"]
 
 
@@ -49,45 +50,23 @@ def format_chats(messages: DataFrame, tools: Mapping[str, Mapping], part_message
     broken by ``ROLE_ORDER`` and then by a digest. Other columns are ignored, and no rows give no rows.
     """
     numbered = _numbered(messages)
-    calls = store(_linked_calls(numbered, tools)).rows
-    made = calls.groupBy("conv_id", "number").agg(
-        F.expr("sort_array(collect_list(struct(rank, name, json, problems))) AS calls")
-    )
-    answered = calls.where("result IS NOT NULL").selectExpr("conv_id", "result AS number", "number AS follows", "rank")
-    placed = attach(attach(numbered, made, ["conv_id", "number"], "left"), answered, ["conv_id", "number"], "left")
-    members = {
-        "content": _json_value("text"),
-        "role": _json_value("role"),
-        "tool_call_id": _json_value("tool_call_id"),
-        "tool_calls": _json_array("calls.json"),
-    }
-    orphan = "if(role = 'tool' AND follows IS NULL, struct(tool_call_id AS id, 'orphan_result' AS kind), NULL)"
-    entries = placed.selectExpr(
-        "conv_id",
-        f"coalesce(follows, number) DIV {part_messages} AS part",
-        f"""struct(
-            coalesce(follows, number) AS number, coalesce(rank, 0) AS rank, {_json_object(members)} AS json,
-            coalesce(calls.name, array()) AS tools,
-            array_compact(array_append(coalesce(flatten(calls.problems), array()), {orphan})) AS problems
-        ) AS entry""",
+    entries = _entries(numbered, store(_checked(_linked_calls(numbered), tools)).rows)
+    parts = entries.groupBy("conv_id", F.floor(F.col("number") / part_messages).alias("part")).agg(
+        F.expr("sort_array(collect_list(struct(number, rank, json, tools, problems))) AS entries")
     )
+    called = F.flatten("entries.tools")
     definitions = (
-        f"if(array_contains(flatten(entries.tools), {quoted(name)}), "
-        f"{quoted(canonical_json({'name': name, 'parameters': tools[name]}))}, NULL)"
+        F.when(F.array_contains(called, name), canonical_json({"name": name, "parameters": tools[name]}))
         for name in sorted(tools)
     )
-    document = {"messages": _json_array("entries.json"), "tools": _json_array(f"array({', '.join(definitions)})")}
-    return (
-        entries.groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
-        .selectExpr(
-            "conv_id",
-            "part",
-            f"{_json_object(document)} AS json",
-            "size(entries) AS n_messages",
-            "size(flatten(entries.tools)) AS n_calls",
-            "flatten(entries.problems) AS problems",
-        )
+    document = _json_object(messages=_json_array(F.col("entries.json")), tools=_json_array(F.array(*definitions)))
+    return parts.select(
+        "conv_id",
+        "part",
+        document.alias("json"),
+        F.size("entries").alias("n_messages"),
+        F.size(called).alias("n_calls"),
+        F.flatten("entries.problems").alias("problems"),
     )
 
 
@@ -105,12 +84,12 @@ def _numbered(messages: DataFrame) -> DataFrame:
     return store(counted.selectExpr("conv_id", "running - 1 AS number", *MESSAGE_TYPES)).rows
 
 
-def _linked_calls(numbered: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    """Each call with its ``rank`` in its message, its ``json``, its ``problems`` and the number of its ``result``."""
+def _linked_calls(numbered: DataFrame) -> DataFrame:
+    """Each call with its ``rank`` in its message and the number of the first ``result`` that has its id."""
     calls = (
         numbered.where("size(tool_calls) > 0")
-        .selectExpr("conv_id", "number", f"inline({_in_dependency_order('tool_calls')})")
-        .select("conv_id", "number", "rank", "is_cyclic", "call.*")
+        .select(*MESSAGE_KEY, F.inline(_in_dependency_order(F.col("tool_calls"))))
+        .select(*MESSAGE_KEY, "rank", "is_cyclic", "call.*")
     )
     first_calls = calls.where("id IS NOT NULL").groupBy(*CALL_KEY).agg(F.expr("min(struct(number, rank)) AS first"))
     results = numbered.where("role = 'tool' AND tool_call_id IS NOT NULL").withColumnRenamed("tool_call_id", "id")
@@ -123,71 +102,110 @@ def _linked_calls(numbered: DataFrame, tools: Mapping[str, Mapping]) -> DataFram
         .distinct()
     )
     linked = calls
-    for lookup, keys in ((first_calls, CALL_KEY), (first_results, CALL_KEY), (unmet, ["conv_id", "number", "rank"])):
+    for lookup, keys in ((first_calls, CALL_KEY), (first_results, CALL_KEY), (unmet, [*MESSAGE_KEY, "rank"])):
         linked = attach(linked, lookup.hint("shuffle_hash"), keys, "left")
+    return linked.withColumn("is_first", F.expr("first = struct(number, rank)"))
 
-    fits = " ".join(f"WHEN name = {quoted(name)} THEN {conforms('parsed', schema)}" for name, schema in tools.items())
-    checked = (
-        linked.withColumn("parsed", F.try_parse_json("arguments"))
-        .withColumn("is_first", F.expr("first = struct(number, rank)"))
-        .withColumn("fits", F.expr(f"CASE WHEN parsed IS NULL THEN true {fits} END"))
-    )
+
+def _checked(calls: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
+    """Each linked call with its ``json`` and its ``problems``. Only the first call with an id keeps the ``result``."""
+    name, parsed, is_first = F.col("name"), F.col("parsed"), F.col("is_first")
     faults = {
-        "unknown_tool": f"(name IN ({', '.join(['NULL', *map(quoted, tools)])})) IS NOT TRUE",
-        "malformed_arguments": "parsed IS NULL",
-        "invalid_arguments": "NOT fits",
-        "missing_id": "id IS NULL",
-        "duplicate_id": "NOT is_first",
-        "missing_result": "is_first AND result IS NULL",
-        "unmet_dependency": "is_unmet",
-        "cyclic_dependency": "is_cyclic",
+        "unknown_tool": ~name.isin(*tools).eqNullSafe(True),
+        "malformed_arguments": parsed.isNull(),
+        "invalid_arguments": any_of((name == tool) & ~conforms(parsed, schema) for tool, schema in tools.items()),
+        "missing_id": F.isnull("id"),
+        "duplicate_id": ~is_first,
+        "missing_result": is_first & F.isnull("result"),
+        "unmet_dependency": F.col("is_unmet"),
+        "cyclic_dependency": F.col("is_cyclic"),
     }
-    kinds = ", ".join(f"if({condition}, '{kind}', NULL)" for kind, condition in faults.items())
-    members = {
-        "arguments": "to_json(parsed)",
-        "depends_on": "nullif(to_json(sort_array(array_distinct(array_compact(depends_on)))), '[]')",
-        "id": _json_value("id"),
-        "name": _json_value("name"),
-        "raw_arguments": _json_value("if(parsed IS NULL, arguments, NULL)"),
-    }
-    return checked.selectExpr(
-        *("conv_id", "number", "rank", "name"),
-        "if(is_first, result, NULL) AS result",
-        f"{_json_object(members)} AS json",
-        f"transform(array_compact(array({kinds})), kind -> struct(id, kind)) AS problems",
+    needed = F.sort_array(F.array_distinct(F.array_compact("depends_on")))
+    written = _json_object(
+        arguments=F.to_json(parsed),
+        depends_on=F.when(F.size(needed) > 0, F.to_json(needed)),
+        id=_json_value("id"),
+        name=_json_value("name"),
+        raw_arguments=F.when(parsed.isNull(), _json_value("arguments")),
+    )
+    return calls.withColumn("parsed", F.try_parse_json("arguments")).select(
+        *MESSAGE_KEY,
+        "rank",
+        "name",
+        F.when(is_first, F.col("result")).alias("result"),
+        written.alias("json"),
+        _problems(F.col("id"), faults).alias("problems"),
     )
 
 
-def _in_dependency_order(calls: str) -> str:
+def _entries(numbered: DataFrame, calls: DataFrame) -> DataFrame:
+    """Each message as ``json``, placed by ``number`` and ``rank``. A linked result takes those of its call."""
+    made = calls.groupBy(*MESSAGE_KEY).agg(
+        F.expr("sort_array(collect_list(struct(rank, name, json, problems))) AS calls")
+    )
+    answered = calls.where("result IS NOT NULL").selectExpr("conv_id", "result AS number", "number AS follows", "rank")
+    written = _json_object(
+        content=_json_value("text"),
+        role=_json_value("role"),
+        tool_call_id=_json_value("tool_call_id"),
+        tool_calls=_json_array(F.col("calls.json")),
+    )
+    as_result = _problems(F.col("tool_call_id"), {"orphan_result": F.expr("role = 'tool' AND follows IS NULL")})
+    return attach(attach(numbered, made, MESSAGE_KEY, "left"), answered, MESSAGE_KEY, "left").select(
+        "conv_id",
+        F.coalesce("follows", "number").alias("number"),
+        F.coalesce("rank", F.lit(0)).alias("rank"),
+        written.alias("json"),
+        F.coalesce("calls.name", F.array()).alias("tools"),
+        F.concat(F.coalesce(F.flatten("calls.problems"), F.array()), as_result).alias("problems"),
+    )
+
+
+def _problems(call_id: Column, faults: Mapping[str, Column]) -> Column:
+    found = (F.when(condition, record(id=call_id, kind=F.lit(kind))) for kind, condition in faults.items())
+    return F.array_compact(F.array(*found))
+
+
+def _in_dependency_order(calls: Column) -> Column:
     """Each ``call`` of a non-empty array with its topological ``rank``, from 1, and whether it ``is_cyclic``.
 
     Round after round takes, in their given order, all calls that depend on no waiting call (Kahn,
     "Topological Sorting of Large Networks", 1962). Those in or behind a cycle are left over and come last.
     """
-    places = f"sequence(0, size({calls}) - 1)"
-    unblocked = f"filter(state.waiting, place -> arrays_overlap({calls}[place].depends_on, waiting_ids) IS NOT TRUE)"
-    ready = let("waiting_ids", f"transform(state.waiting, place -> {calls}[place].id)", unblocked)
-    advanced = """named_struct(
-        'done', concat(state.done, ready), 'waiting', array_except(state.waiting, ready), 'stuck', size(ready) = 0
-    )"""
-    ranked = f"named_struct('call', {calls}[place], 'rank', i + 1, 'is_cyclic', i >= size(state.done))"
-    return f"""aggregate(
-        {places},
-        named_struct('done', cast(array() AS array<int>), 'waiting', {places}, 'stuck', false),
-        (state, _) -> if(state.stuck, state, {let("ready", ready, advanced)}),
-        state -> transform(concat(state.done, state.waiting), (place, i) -> {ranked})
-    )"""
+
+    def next_round(state: Column, _: Column) -> Column:
+        def unblocked(ids: Column) -> Column:
+            return F.filter(
+                state.waiting, lambda place: ~F.arrays_overlap(calls[place].depends_on, ids).eqNullSafe(True)
+            )
+
+        def taken(ready: Column) -> Column:
+            waiting = F.array_except(state.waiting, ready)
+            return record(done=F.concat(state.done, ready), waiting=waiting, stuck=F.size(ready) == 0)
+
+        waiting_ids = F.transform(state.waiting, lambda place: calls[place].id)
+        return F.when(state.stuck, state).otherwise(let(let(waiting_ids, unblocked), taken))
+
+    def ranked(state: Column) -> Column:
+        order = F.concat(state.done, state.waiting)
+        return F.transform(
+            order, lambda place, i: record(call=calls[place], rank=i + 1, is_cyclic=i >= F.size(state.done))
+        )
+
+    places = F.sequence(F.lit(0), F.size(calls) - 1)
+    start = record(done=F.array().cast("array<int>"), waiting=places, stuck=F.lit(False))
+    return F.aggregate(places, start, next_round, ranked)
 
 
-def _json_value(text: str) -> str:
-    return f"to_json(cast({text} AS variant))"
+def _json_value(column: str) -> Column:
+    return F.to_json(F.col(column).cast("variant"))
 
 
-def _json_array(items: str) -> str:
-    return f"concat('[', array_join({items}, ','), ']')"
+def _json_array(items: Column) -> Column:
+    return F.concat(F.lit("["), F.array_join(items, ","), F.lit("]"))
 
 
-def _json_object(members: Mapping[str, str]) -> str:
+def _json_object(**members: Column) -> Column:
     """An object of members that are JSON already. Null ones are left out."""
-    written = ", ".join(f"""concat('"{name}":', {members[name]})""" for name in sorted(members))
-    return f"concat('{{', concat_ws(',', {written}), '}}')"
+    written = (F.concat(F.lit(f'"{name}":'), members[name]) for name in sorted(members))
+    return F.concat(F.lit("{"), F.concat_ws(",", *written), F.lit("}"))

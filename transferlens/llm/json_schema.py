@@ -1,9 +1,13 @@
-"""Checking JSON values against a JSON Schema with Spark SQL expressions."""
+"""Checking JSON values against a JSON Schema with built-in expressions."""
 
 import json
+import operator
 from collections.abc import Mapping
 
-from transferlens.llm.sql_text import let, quoted
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from transferlens.llm.expressions import all_of, any_of
 
 # Keywords that describe a value without constraining it.
 ANNOTATIONS = {"$comment", "$id", "$schema", "default", "deprecated", "description", "examples", "format", "title"}
@@ -20,14 +24,14 @@ TYPE_PATTERNS = {
 
 # Keywords that bound a measure of one type of value.
 BOUNDS = {
-    "minimum": ("number", ">="),
-    "maximum": ("number", "<="),
-    "exclusiveMinimum": ("number", ">"),
-    "exclusiveMaximum": ("number", "<"),
-    "minLength": ("string", ">="),
-    "maxLength": ("string", "<="),
-    "minItems": ("array", ">="),
-    "maxItems": ("array", "<="),
+    "minimum": ("number", operator.ge),
+    "maximum": ("number", operator.le),
+    "exclusiveMinimum": ("number", operator.gt),
+    "exclusiveMaximum": ("number", operator.lt),
+    "minLength": ("string", operator.ge),
+    "maxLength": ("string", operator.le),
+    "minItems": ("array", operator.ge),
+    "maxItems": ("array", operator.le),
 }
 
 
@@ -35,72 +39,58 @@ def canonical_json(value: object) -> str:
     return json.dumps(value, ensure_ascii=False, separators=(",", ":"), sort_keys=True)
 
 
-def conforms(value: str, schema: Mapping | bool) -> str:
-    """A SQL condition that the variant ``value`` meets ``schema``.
+def conforms(value: Column, schema: Mapping | bool) -> Column:
+    """Whether the variant ``value`` meets ``schema``.
 
     Supports type, enum, const, anyOf, allOf, properties, required, additionalProperties, items, pattern
     and the bounds on numbers, lengths and item counts. Any other constraint raises ValueError, since
     ignoring it would pass wrong values.
     """
     if isinstance(schema, bool):
-        return str(schema)
-    conditions = [_condition(value, schema, keyword) for keyword in schema if keyword not in ANNOTATIONS]
-    return _all(conditions)
+        return F.lit(schema)
+    return all_of(_condition(value, schema, keyword) for keyword in schema if keyword not in ANNOTATIONS)
 
 
-def _condition(value: str, schema: Mapping, keyword: str) -> str:
+def _condition(value: Column, schema: Mapping, keyword: str) -> Column:
     setting = schema[keyword]
-    members, items = f"try_cast({value} AS map<string, variant>)", f"try_cast({value} AS array<variant>)"
+    text, items, members = map(value.try_cast, ("string", "array<variant>", "map<string, variant>"))
     if keyword in BOUNDS:
-        kind, comparison = BOUNDS[keyword]
-        measure = {
-            "number": f"try_cast({value} AS double)", "string": f"length(string({value}))", "array": f"size({items})"
-        }
-        return _if_type(value, kind, f"{measure[kind]} {comparison} {float(setting)!r}D")
+        kind, compare = BOUNDS[keyword]
+        measures = {"number": value.try_cast("double"), "string": F.length(text), "array": F.size(items)}
+        return _if_type(value, kind, compare(measures[kind], setting))
     match keyword:
         case "type":
-            return _any([_has_type(value, kind) for kind in ([setting] if isinstance(setting, str) else setting)])
-        case "enum" | "const":
-            options = map(canonical_json, setting if keyword == "enum" else [setting])
-            return _any([f"to_json({value}) = to_json(parse_json({quoted(option)}))" for option in options])
+            return any_of(_has_type(value, kind) for kind in ([setting] if isinstance(setting, str) else setting))
+        case "enum":
+            return any_of(conforms(value, {"const": option}) for option in setting)
+        case "const":
+            return F.to_json(value) == F.to_json(F.parse_json(F.lit(canonical_json(setting))))
         case "anyOf":
-            return _any([conforms(value, option) for option in setting])
+            return any_of(conforms(value, option) for option in setting)
         case "allOf":
-            return _all([conforms(value, option) for option in setting])
+            return all_of(conforms(value, option) for option in setting)
         case "pattern":
-            return _if_type(value, "string", f"string({value}) RLIKE {quoted(setting)}")
+            return _if_type(value, "string", text.rlike(setting))
         case "items":
-            return _if_type(value, "array", f"forall({items}, item -> {conforms('item', setting)})")
+            return _if_type(value, "array", F.forall(items, lambda item: conforms(item, setting)))
         case "required":
-            present = _all([f"map_contains_key(members, {quoted(name)})" for name in setting])
-            return _if_type(value, "object", let("members", members, present))
+            return _if_type(value, "object", all_of(F.map_contains_key(members, name) for name in setting))
         case "properties":
-            fitting = [
-                f"(member.key != {quoted(name)} OR {conforms('member.value', part)})" for name, part in setting.items()
-            ]
-            return _if_type(value, "object", f"forall(map_entries({members}), member -> {_all(fitting)})")
+            fitting = (members[name].isNull() | conforms(members[name], part) for name, part in setting.items())
+            return _if_type(value, "object", all_of(fitting))
         case "additionalProperties":
-            declared = [f"member.key = {quoted(name)}" for name in schema.get("properties", {})]
-            allowed = _any([*declared, conforms("member.value", setting)])
-            return _if_type(value, "object", f"forall(map_entries({members}), member -> {allowed})")
+            others = F.map_filter(members, lambda name, _: ~name.isin(*schema.get("properties", {})))
+            return _if_type(value, "object", F.forall(F.map_values(others), lambda other: conforms(other, setting)))
     raise ValueError(f"The JSON Schema keyword {keyword!r} is not supported")
 
 
-def _has_type(value: str, kind: str) -> str:
+def _has_type(value: Column, kind: str) -> Column:
     if kind == "integer":
-        return f"({_has_type(value, 'number')} AND try_cast({value} AS double) % 1 = 0)"
+        return _has_type(value, "number") & (value.try_cast("double") % 1 == 0)
     if kind not in TYPE_PATTERNS:
         raise ValueError(f"{kind!r} is not a JSON Schema type")
-    return f"to_json({value}) RLIKE {quoted(TYPE_PATTERNS[kind])}"
-
-
-def _if_type(value: str, kind: str, condition: str) -> str:
-    return f"if({_has_type(value, kind)}, {condition}, true)"
-
-
-def _all(conditions: list[str]) -> str:
-    return f"({' AND '.join(conditions) or 'true'})"
+    return F.to_json(value).rlike(TYPE_PATTERNS[kind])
 
 
-def _any(conditions: list[str]) -> str:
-    return f"({' OR '.join(conditions) or 'false'})"
+def _if_type(value: Column, kind: str, condition: Column) -> Column:
+    return F.when(_has_type(value, kind), condition).otherwise(True)
