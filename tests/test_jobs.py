@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.builders import MONDAY, awkward_feed, awkward_transfers, delivery, frame, transfer
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, snapshot_count
 from tests.interruptions import stop_before_commit
 from transferlens import cli
 from transferlens.functions.time import MS_PER_DAY
@@ -109,6 +109,13 @@ def test_the_ranking_document_nests_both_lists_in_order(spark, export, tmp_path)
     assert (tuple(nodes[0]), tuple(related[0])) == (NODE_COLUMNS, RECORD_COLUMNS)
 
 
+def test_jobs_leave_no_intermediate_tables_behind(spark, export, tmp_path):
+    snapshots = snapshot_count(spark)
+    for _ in range(2):
+        assert rankings.related_transfers(spark, export, str(tmp_path / "output")).rows.count() == 2
+    assert snapshot_count(spark) == snapshots
+
+
 def test_no_transfers_still_give_a_document(spark, tmp_path):
     (document,) = written_records(rankings.publish_ranking(spark, frame(spark, []), str(tmp_path)).path)
     assert document["data"] == {"nodes": [], "related_transactions": []}

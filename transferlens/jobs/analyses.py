@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from transferlens.functions.scores import DEFAULT_WEIGHTS, Weights
-from transferlens.jobs.outcome import Outcome, report
+from transferlens.jobs.outcome import Outcome, frees_scratch, report
 from transferlens.operators import accounts, features, flows, ranking, repair, scoring
 from transferlens.schema import ANALYSIS_COLUMNS
 from transferlens.sources.json_records import records_export
@@ -24,17 +24,20 @@ def publish_records(rows: DataFrame, output: str, content: str) -> Outcome:
     return report(export.rows, export.path, f"Published {content}")
 
 
+@frees_scratch
 def sender_stats(spark: SparkSession, source: Source, output: str) -> Outcome:
     """Report every sender's transfer count, total and average amount, busiest first."""
     return publish_records(accounts.sender_stats(read_transfers(spark, source)), output, "the sender statistics")
 
 
+@frees_scratch
 def hourly_activity(spark: SparkSession, source: Source, output: str, epoch_unit: str = "ms") -> Outcome:
     """Report how transfers spread over the hours of the day."""
     hours = accounts.hourly_activity(read_transfers(spark, source), epoch_unit)
     return publish_records(hours, output, "the hourly activity")
 
 
+@frees_scratch
 def top_accounts(
     spark: SparkSession, source: Source, output: str, top_n: int = accounts.DEFAULT_ACCOUNT_LIMIT
 ) -> Outcome:
@@ -42,16 +45,19 @@ def top_accounts(
     return publish_records(accounts.top_accounts(read_transfers(spark, source), top_n), output, "the top accounts")
 
 
+@frees_scratch
 def address_features(spark: SparkSession, source: Source, output: str) -> Outcome:
     """Publish the twelve features of every address as a table."""
     return publish_table(_features(spark, source), output, "the address features")
 
 
+@frees_scratch
 def address_scores(spark: SparkSession, source: Source, output: str, weights: Weights = DEFAULT_WEIGHTS) -> Outcome:
     """Publish every address's features, component scores, score and tier as a table."""
     return publish_table(scoring.score_addresses(_features(spark, source), weights), output, "the address scores")
 
 
+@frees_scratch
 def top_nodes(
     spark: SparkSession,
     source: Source,
@@ -68,11 +74,13 @@ def _features(spark: SparkSession, source: Source) -> DataFrame:
     return features.address_features(read_transfers(spark, source, ANALYSIS_COLUMNS))
 
 
+@frees_scratch
 def graph_edges(spark: SparkSession, source: Source, output: str) -> Outcome:
     """Publish the transfer graph as a table of weighted, directed edges."""
     return publish_table(flows.graph_edges(read_transfers(spark, source)), output, "the edges")
 
 
+@frees_scratch
 def repair_transfers(spark: SparkSession, source: Source, output: str) -> Outcome:
     """Publish the transfers with unified spellings and restored chains and chain ids as a table."""
     return publish_table(repair.repair_transfers(read_transfers(spark, source)), output, "the cleaned transfers")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from transferlens.functions.time import Day
-from transferlens.jobs.outcome import Outcome, report
+from transferlens.jobs.outcome import Outcome, frees_scratch, report
 from transferlens.operators import running_features as running
 from transferlens.operators.feed import delivered_transfers, latest_deliveries
 from transferlens.operators.profiles import address_universe
@@ -79,6 +79,7 @@ class FeatureStore:
         return attach(rows, listed, keys, "left_anti")
 
 
+@frees_scratch
 def build_features(spark: SparkSession, source: Source, output: str) -> Outcome:
     """Store the features of a history of transfers, with what later refreshes need."""
     store = FeatureStore(spark, output)
@@ -88,6 +89,7 @@ def build_features(spark: SparkSession, source: Source, output: str) -> Outcome:
     return report(store.features(), output, "Built the feature store")
 
 
+@frees_scratch
 def refresh_features(spark: SparkSession, feed: DataFrame, output: str, start: Day) -> Outcome:
     """Add the feed's transfers from ``start``, the first day after the history, to the feature store.
 

@@ -4,28 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transferlens.functions.time import Day
 from transferlens.jobs.analyses import publish_table
-from transferlens.jobs.outcome import Outcome, report
+from transferlens.jobs.outcome import Outcome, frees_scratch, report
 from transferlens.learning import classifiers, new_payees, returning_senders
 from transferlens.learning.training import Predictions
 from transferlens.sources.json_records import records_export
 from transferlens.sources.tables import Source, read_transfers
 
 
+@frees_scratch
 def classify_bots(spark: SparkSession, source: Source, output: str, labels: DataFrame, holdout_from: Day) -> Outcome:
     """Learn from analysts' labels how likely each address is a bot."""
     return _publish(classifiers.bot_classifier(read_transfers(spark, source), labels, holdout_from), output)
 
 
+@frees_scratch
 def classify_kinds(spark: SparkSession, source: Source, output: str, labels: DataFrame, holdout_from: Day) -> Outcome:
     """Learn from analysts' labels what kind of owner stands behind each address."""
     return _publish(classifiers.address_kind_classifier(read_transfers(spark, source), labels, holdout_from), output)
 
 
+@frees_scratch
 def forecast_senders(spark: SparkSession, source: Source, output: str, start: Day) -> Outcome:
     """Predict which senders will send again in the week from a start date."""
     return _publish(returning_senders.next_week_senders(read_transfers(spark, source), start), output)
 
 
+@frees_scratch
 def forecast_payees(spark: SparkSession, source: Source, output: str, start: Day) -> Outcome:
     """Predict whom each sender will pay for the first time from a start date on."""
     return _publish(new_payees.next_counterparties(read_transfers(spark, source), start), output)

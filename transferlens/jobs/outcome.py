@@ -5,8 +5,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from transferlens.runtime.scratch import scratch_scope
+
 log = logging.getLogger("transferlens")
 
+# Decorates a job. Its outcome is read from its output, so its intermediate tables can go when it returns.
+frees_scratch = scratch_scope()
+
 
 @dataclass(frozen=True)
 class Outcome:

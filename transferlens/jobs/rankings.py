@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from transferlens.functions.scores import DEFAULT_WEIGHTS, Weights
 from transferlens.functions.time import Day
 from transferlens.functions.transfers import short_address
-from transferlens.jobs.outcome import Outcome, report
+from transferlens.jobs.outcome import Outcome, frees_scratch, report
 from transferlens.operators import ranking, requests
 from transferlens.operators.ranking import DEFAULT_TOP_N, RANKING_MESSAGE
 from transferlens.operators.search import filter_date_between
@@ -14,6 +14,7 @@ from transferlens.sources.json_records import records_export
 from transferlens.sources.tables import Source, read_exports, read_transfers
 
 
+@frees_scratch
 def rank_addresses(
     spark: SparkSession,
     source: Source,
@@ -29,6 +30,7 @@ def rank_addresses(
     return report(export.rows, export.path, RANKING_MESSAGE % export.count())
 
 
+@frees_scratch
 def related_transfers(
     spark: SparkSession,
     source: Source,
@@ -44,6 +46,7 @@ def related_transfers(
     return report(export.rows, export.path, f"Retrieved {export.count()} related transactions")
 
 
+@frees_scratch
 def publish_ranking(
     spark: SparkSession,
     source: Source,
@@ -59,6 +62,7 @@ def publish_ranking(
     return report(export.rows, export.path, export.rows.select("message").first().message)
 
 
+@frees_scratch
 def rank_csv_exports(
     spark: SparkSession,
     source: str | CsvExports,
@@ -75,6 +79,7 @@ def rank_csv_exports(
     return report(export.rows, export.path, RANKING_MESSAGE % export.count())
 
 
+@frees_scratch
 def answer_rankings(
     spark: SparkSession, source: Source, output: str, rankings: DataFrame, top_n: int = DEFAULT_TOP_N
 ) -> Outcome:

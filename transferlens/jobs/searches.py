@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from transferlens.functions.time import Day
-from transferlens.jobs.outcome import Outcome, report
+from transferlens.jobs.outcome import Outcome, frees_scratch, report
 from transferlens.operators import accounts, requests, search
 from transferlens.schema import ANALYSIS_COLUMNS, CORE_COLUMNS
 from transferlens.sources.json_records import records_export
@@ -17,6 +17,7 @@ PERIOD_DELIVERED = "Found {count} transactions between {start} and {end}"
 SEARCH_DELIVERED = "Found {count} transactions matching criteria"
 
 
+@frees_scratch
 def list_nodes(
     spark: SparkSession, source: Source, output: str, limit: int | None = accounts.DEFAULT_NODE_LIMIT
 ) -> Outcome:
@@ -25,6 +26,7 @@ def list_nodes(
     return report(export.rows, export.path, NODES_LISTED.format(count=export.count()))
 
 
+@frees_scratch
 def node_transfers(
     spark: SparkSession, source: Source, output: str, address: str, limit: int | None = search.DEFAULT_ROW_LIMIT
 ) -> Outcome:
@@ -36,6 +38,7 @@ def node_transfers(
     return report(export.rows, export.path, ADDRESS_FOUND.format(count=count))
 
 
+@frees_scratch
 def transfers_between_dates(
     spark: SparkSession, source: Source, output: str, start: Day | None = None, end: Day | None = None
 ) -> Outcome:
@@ -44,6 +47,7 @@ def transfers_between_dates(
     return report(export.rows, export.path, PERIOD_DELIVERED.format(count=export.count(), start=start, end=end))
 
 
+@frees_scratch
 def search_transfers(
     spark: SparkSession,
     source: Source,
@@ -59,12 +63,14 @@ def search_transfers(
     return report(export.rows, export.path, SEARCH_DELIVERED.format(count=export.count()))
 
 
+@frees_scratch
 def export_transfers(spark: SparkSession, source: Source, output: str) -> Outcome:
     """Export all transfers as JSON records that read back without loss."""
     export = records_export(read_transfers(spark, source), output)
     return report(export.rows, export.path, "Exported all transfers")
 
 
+@frees_scratch
 def answer_searches(spark: SparkSession, source: Source, output: str, searches: DataFrame) -> Outcome:
     """Answer a table of saved searches, with one folder of records per request."""
     answers = requests.answer_searches(read_transfers(spark, source, ANALYSIS_COLUMNS), searches)
@@ -72,6 +78,7 @@ def answer_searches(spark: SparkSession, source: Source, output: str, searches:
     return report(export.rows, export.path, "Answered all searches")
 
 
+@frees_scratch
 def answer_lookups(spark: SparkSession, source: Source, output: str, lookups: DataFrame) -> Outcome:
     """Answer a table of address lookups."""
     export = records_export(requests.answer_lookups(read_transfers(spark, source), lookups), output)

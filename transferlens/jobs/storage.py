@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transferlens.jobs.outcome import Outcome, report
+from transferlens.jobs.outcome import Outcome, frees_scratch, report
 from transferlens.operators import feed as deliveries
 from transferlens.operators import sketches
-from transferlens.runtime.scratch import scratch_scope
 from transferlens.scaling.joins import broadcast_if_small
 from transferlens.schema import ANALYSIS_COLUMNS, FEED_SCHEMA, LOADED_RECORD_SCHEMA
 from transferlens.sources.csv_exports import CsvExports
@@ -15,6 +14,7 @@ from transferlens.sources.stored_tables import DatedTable, KeyedTable
 from transferlens.sources.tables import Source, read_exports, read_transfers
 
 
+@frees_scratch
 def load_csv_exports(spark: SparkSession, source: str | CsvExports, output: str) -> Outcome:
     """Load raw CSV exports: valid records by date into ``transfers``, the rest into ``quarantine``.
 
@@ -27,6 +27,7 @@ def load_csv_exports(spark: SparkSession, source: str | CsvExports, output: str)
     return report(rows, output, f"Loaded {valid} records and quarantined {invalid}")
 
 
+@frees_scratch
 def store_transfers(spark: SparkSession, source: Source, output: str) -> Outcome:
     """Write transfers as the table ``transfers`` under ``output``, stored by date."""
     table = DatedTable(spark, f"{output}/transfers")
@@ -34,6 +35,7 @@ def store_transfers(spark: SparkSession, source: Source, output: str) -> Outcome
     return report(table.read(), table.path, "Stored the transfers by date")
 
 
+@frees_scratch
 def merge_feed(spark: SparkSession, feed: DataFrame, output: str) -> Outcome:
     """Apply delivered transfers, corrections and withdrawals to the table ``transfers`` under ``output``.
 
@@ -47,15 +49,15 @@ def merge_feed(spark: SparkSession, feed: DataFrame, output: str) -> Outcome:
     quarantine = KeyedTable(spark, f"{output}/feed_quarantine", FEED_SCHEMA, ["delivery_id"])
     quarantine.upsert(feed.where(~deliveries.has_identity()).distinct())
 
-    with scratch_scope():
-        latest = broadcast_if_small(deliveries.latest_deliveries(feed))
-        # One value per calendar day, so the list is small.
-        dates = [row.date for row in deliveries.affected_dates(stored, latest).collect()]
-        affected = F.col("date").isin([date for date in dates if date]) | (F.isnull("date") & F.lit(None in dates))
-        table.replace_dates(deliveries.apply_deliveries(stored.where(affected), latest), dates)
+    latest = broadcast_if_small(deliveries.latest_deliveries(feed))
+    # One value per calendar day, so the list is small.
+    dates = [row.date for row in deliveries.affected_dates(stored, latest).collect()]
+    affected = F.col("date").isin([date for date in dates if date]) | (F.isnull("date") & F.lit(None in dates))
+    table.replace_dates(deliveries.apply_deliveries(stored.where(affected), latest), dates)
     return report(table.read().drop("file_name"), table.path, f"Merged the feed into {len(dates)} dates")
 
 
+@frees_scratch
 def summarise_activity(spark: SparkSession, source: Source, output: str) -> Outcome:
     """Add transfers to the stored daily sketches of active addresses, and estimate from those alone.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transferlens.jobs.outcome import Outcome, report
+from transferlens.jobs.outcome import Outcome, frees_scratch, report
 from transferlens.streaming import activity, csv_ingest, deliveries, patterns
 from transferlens.streaming.inputs import FILES_PER_BATCH
 
@@ -20,6 +20,7 @@ STREAM_JOBS = {
 }
 
 
+@frees_scratch
 def stream(
     spark: SparkSession,
     job: str,
