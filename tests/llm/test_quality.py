@@ -50,7 +50,8 @@ def test_the_fitted_model_is_right_about_held_out_documents(spark, large_data):
     assert kept_share[1] >= 0.995 and kept_share[0] <= 0.03
 
 
-def test_without_usable_labels_or_documents_nothing_is_learned(spark):
+def test_without_usable_labels_or_documents_nothing_is_learned(spark, tmp_path):
+    assert queries.line_model(spark, str(tmp_path)) is UNTRAINED
     labels = table(spark, [(0, 1), (1, None), (None, 0), (2, 0)], "doc_id long, quality int")
     assert fit_line_model(documents(spark, [prose(1, 30), prose(2, 30), None]), labels) is UNTRAINED
     assert fit_line_model(documents(spark, []), labels) is UNTRAINED

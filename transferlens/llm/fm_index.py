@@ -2,7 +2,8 @@
 
 The text is kept only as its Burrows-Wheeler transform, in a wavelet tree that gives frequent words short
 paths. It thus takes about as many bits per word as the entropy of the words (Ferragina and Manzini,
-"Opportunistic Data Structures with Applications", 2000).
+"Opportunistic Data Structures with Applications", 2000). The arrays by which a cursor shortens its match
+are plain ones, of ten bytes per word.
 """
 
 import numpy as np

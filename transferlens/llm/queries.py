@@ -20,8 +20,11 @@ from transferlens.llm import (
 )
 from transferlens.llm.batches import list_parts
 from transferlens.llm.corpus import read_corpus_table
+from transferlens.llm.line_crf import ChainCrf
 from transferlens.llm.words import WHITE_SPACE
+from transferlens.runtime import files
 from transferlens.runtime.scratch import scratch_path
+from transferlens.sources.tables import table_path
 
 WARC_ROUND_TRIP_SQL = """
 WITH payloads AS (
@@ -69,10 +72,16 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality measures and verdict, under a line model learned from the labels."""
-    documents = _texts(spark, data_dir)
-    model = quality.fit_line_model(documents, read_corpus_table(spark, data_dir, "labels"))
+    judged = quality.assess_quality(_texts(spark, data_dir), line_model(spark, data_dir))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return quality.assess_quality(documents, model).select("doc_id", *counts, "base_failed", "kept", "content_share")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "content_share")
+
+
+def line_model(spark: SparkSession, data_dir: str) -> ChainCrf:
+    """The quality model fitted to a dataset's labels, or the untrained one if it has no such table."""
+    if not files.exists(spark, table_path(data_dir, "labels")):
+        return quality.UNTRAINED
+    return quality.fit_line_model(_texts(spark, data_dir), read_corpus_table(spark, data_dir, "labels"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
