@@ -12,7 +12,8 @@ from transferlens.llm.corpus import read_corpus_table, store
 from transferlens.llm.near_dedup import drop_near_duplicates
 from transferlens.llm.packing import pack_documents
 from transferlens.llm.pii import default_span_model, redact_personal_data
-from transferlens.llm.quality import assess_quality, fit_line_model
+from transferlens.llm.quality import assess_quality
+from transferlens.llm.queries import line_model
 from transferlens.llm.substring_dedup import remove_repeats
 from transferlens.runtime.scratch import scratch_scope
 
@@ -21,7 +22,7 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, null and empty texts included. The dataset's labels train the model."""
-    model = fit_line_model(read_corpus_table(spark, sf_dir, "documents"), read_corpus_table(spark, sf_dir, "labels"))
+    model = line_model(spark, sf_dir)
     return assess_quality(docs.select(*DOCUMENT_COLUMNS), model).where("kept").select(*DOCUMENT_COLUMNS)
 
 
