@@ -167,12 +167,13 @@ def test_the_hours_that_saved_searches_need_reach_the_file_scan(spark, awkward_d
     assert f"GreaterThanOrEqual(timestamp,{MONDAY}), LessThanOrEqual(timestamp,{MONDAY + MS_PER_HOUR - 1})" in fetching
 
 
-def test_ranking_requests_meet_daily_tallies_and_not_the_transfers(spark, awkward_data):
+def test_ranking_requests_meet_tallies_and_not_the_transfers(spark, awkward_data):
     transfers, rankings = load_transfers(spark, awkward_data), load_table(spark, awkward_data, "ranking_requests")
     with written_plans(spark) as plans:
         plans.append(final_plan(requests.answer_rankings(transfers, rankings)))
     (tallying,) = (plan for plan in plans if "transfers.parquet" in plan)
-    assert "HashAggregate" in tallying and "Join" not in tallying
+    above_scan, _ = tallying.split("transfers.parquet")
+    assert "Join" in above_scan and "HashAggregate" in above_scan.rpartition("Join")[2]
 
 
 def test_both_lists_of_top_accounts_come_from_one_scan(spark, awkward_data):

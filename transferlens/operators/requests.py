@@ -125,21 +125,22 @@ def answer_lookups(transfers: DataFrame, lookups: DataFrame, limit: int = DEFAUL
 def answer_rankings(transfers: DataFrame, rankings: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """The best addresses for each ranking request under its own dates and weights (null means 50).
 
-    Transfers are read and tallied per day once. Requests with the same dates share their features and
-    component scores.
+    Transfers are read once, and tallied per stretch of days that no request's dates cut. Requests with the
+    same dates share their features and component scores.
     """
     requests = _with_slot_range(rankings, MS_PER_DAY)
     dates = ["first_slot", "last_slot"]
     periods = requests.groupBy(*dates).agg(F.min("request_id").alias("period"))
 
-    daily = materialize(tally_transfers(transfers.withColumn("day", _slot(MS_PER_DAY)), ["day"]))
-    # The days that have transfers fit one array: their number is bounded by the calendar.
-    calendar = daily.select("day").distinct().select(F.collect_list("day").alias("days"))
-    period_days = attach(periods, calendar, []).selectExpr(
-        "period", "explode(filter(days, day -> day BETWEEN first_slot AND last_slot)) AS day"
-    )
-    # With all days of a tally in one task, its copies for the periods are added up before any shuffle.
-    covered = attach(daily.repartition(*TALLY_KEYS), broadcast_if_small(period_days), ["day"])
+    # Each bound is a day, so the calendar limits their number.
+    bounds = periods.selectExpr("explode(array(first_slot, last_slot + 1)) AS day").distinct().collect()
+    starts = sorted({-_UNDATED, *(row.day for row in bounds)})
+    dated = transfers.withColumn("day", _slot(MS_PER_DAY))
+    tallies = tally_transfers(dated.withColumn("stretch", _last_up_to(starts, F.col("day"))), ["stretch"])
+    inside = F.filter(F.lit(starts), lambda start: start.between(F.col("first_slot"), F.col("last_slot")))
+    stretches = broadcast_if_small(periods.select("period", F.explode(inside).alias("stretch")))
+    # With all stretches of a tally in one task, its copies for the periods are added up before any shuffle.
+    covered = attach(tallies.repartition(*TALLY_KEYS), stretches, ["stretch"])
     features = materialize(features_of_tallies(add_tallies(covered, ["period"]), ["period"], SCORED_FEATURES))
     components = score_addresses(features, by=["period"]).select("period", "address", *COMPONENT_COLUMNS)
 
@@ -147,3 +148,12 @@ def answer_rankings(transfers: DataFrame, rankings: DataFrame, top_n: int = DEFA
     weights = Weights(*(F.coalesce(name, F.lit(DEFAULT_WEIGHT)) for name in Weights._fields))
     scores = attach(components, asked, ["period"]).withColumn("final_score", final_score(weights))
     return top_nodes(scores, top_n, ["request_id"]).select("request_id", "rank", "address", "final_score")
+
+
+def _last_up_to(ascending: list[int], value: Column) -> Column:
+    """The last of some numbers that does not exceed ``value``, by binary search."""
+    half = len(ascending) // 2
+    if not half:
+        return F.lit(ascending[0])
+    lower, upper = _last_up_to(ascending[:half], value), _last_up_to(ascending[half:], value)
+    return F.when(value < ascending[half], lower).otherwise(upper)
