@@ -197,3 +197,13 @@ def test_communities_of_the_sample_dataset_have_high_modularity(spark, small_dat
     found = communities.address_communities(AddressGraph.from_transfers(transfers))
     plain = PlainGraph(transfers.toArrow().to_pylist())
     assert plain.modularity(dict(found.select("address", "community").collect())) > 0.5
+
+
+def test_two_weakly_separated_communities_are_found(spark):
+    choose, rows = random.Random(2), []
+    for _ in range(3000):
+        side = choose.randrange(2)
+        other = side if choose.random() < 0.91 else 1 - side
+        rows.append(transfer(f"{choose.randrange(150)}.{side}", f"{choose.randrange(150)}.{other}"))
+    found = communities.address_communities(AddressGraph.from_transfers(frame(spark, rows)))
+    assert PlainGraph(rows).modularity(dict(found.select("address", "community").collect())) > 0.38

@@ -144,6 +144,16 @@ def test_a_dated_table_replaces_and_empties_single_dates(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(date" in final_plan(filter_date_from(stored, "2024-01-09"))
 
 
+def test_replacing_every_date_does_not_revive_an_earlier_table(spark, tmp_path):
+    old, new = (conform(frame(spark, [transfer("x.a", "x.b", timestamp=time)])) for time in (0, MONDAY))
+    DatedTable(spark, str(tmp_path)).replace(old)
+    table = DatedTable(spark, str(tmp_path))
+    table.replace(new)
+    for _ in range(3):
+        table.replace_dates(new, [dt.date(2024, 1, 8)])
+    assert_same_rows(read_transfers(spark, str(tmp_path)), new)
+
+
 def test_appended_transfers_are_read_whole_but_upserted_ones_are_refused(spark, tmp_path):
     one = frame(spark, [transfer("x.a", "x.b")])
     appended = PlainTable(spark, str(tmp_path / "appended"), one.schema)

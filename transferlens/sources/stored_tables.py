@@ -130,7 +130,9 @@ class DatedTable(VersionedFolder):
         return self.spark.read.schema(self.schema).options(**options).parquet(*paths).select(*self.schema.names)
 
     def _replace_folders(self, rows: DataFrame, names: Iterable[str]) -> None:
-        self._free_superseded([*self.live_versions()[-1:], *chain.from_iterable(self._holders().values())])
+        live = self.live_versions()
+        # The first version hides all that came before it, and the last gives the next its number.
+        self._free_superseded([*live[:1], *live[-1:], *chain.from_iterable(self._holders().values())])
         with self.commit(Change.PATCH) as folder:
             self._write(rows, folder.path)
             for name in names:

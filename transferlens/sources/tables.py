@@ -39,12 +39,12 @@ def read_transfers(
     named_format, path = _without_format_prefix(source)
     stored = DatedTable(spark, path)
     if versions := stored.live_versions():
+        sample = next(filter(None, (files.first_data_file(spark, version.path) for version in versions)), None)
+        if sample and "_version" in spark.read.parquet(sample).columns:
+            raise TableLayoutError(f"{path} holds several versions of each row; open it as a KeyedTable")
         if stored.is_dated():
             return stored.read()
-        rows = spark.read.parquet(*(version.path for version in versions))
-        if "_version" in rows.columns:
-            raise TableLayoutError(f"{path} holds several versions of each row; open it as a KeyedTable")
-        return conform(rows, needed, path)
+        return conform(spark.read.parquet(*(version.path for version in versions)), needed, path)
     match file_format or named_format or _detect_format(spark, path):
         case "csv":
             return csv_scan(spark, path, needed=needed)

@@ -94,8 +94,9 @@ class VersionedFolder:
 
         Writers do so before they supersede more, so what a reader has just opened outlasts one change.
         """
-        keep = {version.path for version in live}
+        gone = {folder.path for folder in self._own_folders} - {version.path for version in live}
         for folder in self._own_folders:
-            if folder.path not in keep:
+            if folder.path in gone:
                 folder.remove()
-        self._own_folders = [folder for folder in self._own_folders if folder.path in keep]
+        self._own_folders = [folder for folder in self._own_folders if folder.path not in gone]
+        self._live = [version for version in self._live if version.path not in gone]
