@@ -9,18 +9,25 @@ from transferlens.runtime.scratch import Snapshot, take_snapshot
 from transferlens.runtime.session import scoped_settings
 from transferlens.sources.tables import table_path
 
+FRUGAL_SETTINGS = {
+    # Shuffle files go as soon as the write that needed them is complete.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of long texts is held several times over, outside the heap and in the Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``pages``, ``embeddings`` and ``conversations``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
-    """Inside the block, Spark drops the shuffle files of each write as soon as the write is complete."""
-    return scoped_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+def frugal_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, writes use ``FRUGAL_SETTINGS``."""
+    return scoped_settings(spark, FRUGAL_SETTINGS)
 
 
 def store(rows: DataFrame, replacing: Iterable[Snapshot | None] = ()) -> Snapshot:
     """End one step of a job: write ``rows`` to the shared folder and free the shuffles that led to them."""
-    with freeing_shuffles(rows.sparkSession):
+    with frugal_writes(rows.sparkSession):
         return take_snapshot(rows, replacing)

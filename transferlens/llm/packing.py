@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from transferlens.llm.batches import list_array, list_parts, map_batches, offsets_of, whole_groups
 from transferlens.llm.bpe import Codec, encode_documents, with_encoded
-from transferlens.llm.corpus import store
+from transferlens.llm.corpus import frugal_writes, store
 from transferlens.llm.genetic import Island
 from transferlens.runtime.scratch import scratch_scope
 from transferlens.runtime.session import shuffle_partitions
@@ -69,7 +69,7 @@ def pack_documents(
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, evolution: Evolution = Evolution()) -> DataFrame:
     """Add or replace ``sequence_id`` and ``offset`` for rows whose ``length`` is from 1 to ``capacity``."""
     columns = pieces.drop("sequence_id", "offset").columns
-    with scratch_scope() as scope:
+    with frugal_writes(pieces.sparkSession), scratch_scope() as scope:
         ranked = top_rows(pieces.select(*columns), ["length", *columns], None, "_item")
         items = scope.keep(store(ranked.withColumn("_item", F.col("_item") - 1))).rows
     short, misfits = items.selectExpr(

@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transferlens.llm.corpus import freeing_shuffles, store
+from transferlens.llm.corpus import frugal_writes, store
 from transferlens.scaling.joins import attach
 
 # A shorter payload is not worth a revisit record.
@@ -107,7 +107,7 @@ def _key(payload: Column) -> Column:
 def _write_archive(headers: DataFrame, payloads: DataFrame, path: str) -> None:
     """Copies of a payload are dropped within each task first, so a very common one is not a hot key."""
     distinct = payloads.select(_key(F.col("payload")).alias("payload_key"), "payload").dropDuplicates(["payload_key"])
-    with freeing_shuffles(headers.sparkSession):
+    with frugal_writes(headers.sparkSession):
         distinct.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(f"{path}/payloads")
         headers.write.parquet(f"{path}/headers")
 
