@@ -4,7 +4,7 @@ import struct
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.comparison import final_plan
@@ -30,6 +30,7 @@ def expected_ids(tokenizer, texts):
 
 @settings(max_examples=150, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text(max_size=20), max_size=8))
+@example(["a\n\n", "b  ", "", "c", ".", "<|endof", "text|>"])
 def test_any_texts_get_the_ids_of_the_tokenizers_library(codec, tokenizer, texts):
     ids = codec.encode(pa.array(texts, pa.string()))
     assert ids.to_pylist() == expected_ids(tokenizer, texts)

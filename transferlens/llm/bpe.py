@@ -133,10 +133,11 @@ class Codec:
         The last white space before a word starts a piece. Unless it is a space, it is a piece by itself.
         Cutting off closing signs as well leaves far fewer distinct words.
         """
-        spaces = np.flatnonzero(is_white_space(data[:-1]))
-        last = spaces[self._begins_word[data[spaces + 1]]]
         cuts = np.zeros(len(data) + 1, bool)
-        cuts[text_offsets] = cuts[last] = cuts[last[data[last] != SPACE] + 1] = True
+        cuts[text_offsets] = True
+        spaces = np.flatnonzero(is_white_space(data[:-1]))
+        last = spaces[self._begins_word[data[spaces + 1]] & ~cuts[spaces + 1]]
+        cuts[last] = cuts[last[data[last] != SPACE] + 1] = True
         signs = np.flatnonzero(is_one_of(data[1:], self._closing_signs))
         cuts[signs[(data[signs] | 0x20) - np.uint8(ord("a")) < 26] + 1] = True
         return np.flatnonzero(cuts)
