@@ -150,6 +150,31 @@ def test_a_very_long_conversation_without_tool_columns_comes_in_parts(spark):
     assert not any(step in final_plan(formatted) for step in ("Python", "Arrow", "Cartesian", "NestedLoop"))
 
 
+def test_results_join_their_calls_across_parts_and_repeats_fill_no_part(spark):
+    rows = [
+        calls(1, 0, call("early")),
+        answers(1, 1, "late"),
+        *[says(1, 2, "user", "again")] * 50,
+        calls(1, 3, call("late", "early")),
+        answers(1, 4, "early"),
+        says(1, 5, "user", "end"),
+        *[says(2, 0, "user", "alone")] * 3,
+    ]
+    parts = {
+        (row.conv_id, row.part): [
+            message.get("tool_call_id") or message.get("content") for message in json.loads(row.json)["messages"]
+        ]
+        for row in format_chats(table(spark, rows, SCHEMA), TOOLS, part_messages=2).collect()
+    }
+    assert parts == {(1, 0): [None, "early"], (1, 1): ["again", None, "late"], (1, 2): ["end"], (2, 0): ["alone"]}
+
+
+def test_texts_are_shuffled_once(spark):
+    rows = [says(1, 0, "user", "Hello"), calls(1, 1, call("a")), answers(1, 2, "a")]
+    plan = final_plan(format_chats(table(spark, rows, SCHEMA), TOOLS))
+    assert plan.count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_no_messages_give_no_rows(spark):
     assert format_chats(table(spark, [], SCHEMA), TOOLS).collect() == []
 

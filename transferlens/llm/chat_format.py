@@ -1,4 +1,8 @@
-"""Formatting conversations with tool calls as canonical JSON, with DataFrame operations only."""
+"""Formatting conversations with tool calls as canonical JSON, with DataFrame operations only.
+
+Every message is known by its place, a key that sorts like the conversation. Calls are linked and long
+conversations are divided on places alone, so the texts are shuffled once, straight to their part.
+"""
 
 from collections.abc import Mapping
 
@@ -8,7 +12,7 @@ from pyspark.sql import functions as F
 from transferlens.llm.corpus import store
 from transferlens.llm.expressions import any_of, let, record
 from transferlens.llm.json_schema import canonical_json, conforms
-from transferlens.scaling.joins import attach
+from transferlens.scaling.joins import attach, marked_if_small
 from transferlens.scaling.ordering import running_total
 
 MESSAGE_TYPES = {
@@ -24,7 +28,8 @@ ROLE_ORDER = ("system", "user", "assistant", "tool")
 
 PART_MESSAGES = 1000
 
-MESSAGE_KEY = ["conv_id", "number"]
+MESSAGE_KEY = ["conv_id", "place"]
+PART_KEY = ["conv_id", "part"]
 CALL_KEY = ["conv_id", "id"]
 
 
@@ -49,10 +54,11 @@ def format_chats(messages: DataFrame, tools: Mapping[str, Mapping], part_message
     Identical rows count once. A null ``conv_id`` is one conversation, null turns come last, and ties are
     broken by ``ROLE_ORDER`` and then by a digest. Other columns are ignored, and no rows give no rows.
     """
-    numbered = _numbered(messages)
-    entries = _entries(numbered, store(_checked(_linked_calls(numbered), tools)).rows)
-    parts = entries.groupBy("conv_id", F.floor(F.col("number") / part_messages).alias("part")).agg(
-        F.expr("sort_array(collect_list(struct(number, rank, json, tools, problems))) AS entries")
+    placed = _placed(messages)
+    calls = store(_checked(_linked_calls(placed), tools)).rows
+    entries = _entries(_gathered(placed, calls, _later_parts(placed, calls, part_messages)))
+    parts = entries.groupBy(*PART_KEY).agg(
+        F.expr("sort_array(collect_list(struct(place, rank, json, tools, problems))) AS entries")
     )
     called = F.flatten("entries.tools")
     definitions = (
@@ -70,41 +76,40 @@ def format_chats(messages: DataFrame, tools: Mapping[str, Mapping], part_message
     )
 
 
-def _numbered(messages: DataFrame) -> DataFrame:
-    """Distinct messages with their ``number`` in their conversation, from 0. No task holds a whole conversation."""
+def _placed(messages: DataFrame) -> DataFrame:
+    """Each message with its ``place``. Identical rows have the same one."""
     typed = (
         (F.col(name) if name in messages.columns else F.lit(None)).cast(kind).alias(name)
         for name, kind in MESSAGE_TYPES.items()
     )
-    role_place = F.array_position(F.lit(list(ROLE_ORDER)), F.col("role"))
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*MESSAGE_TYPES)), 256))
-    distinct = messages.select("conv_id", *typed).distinct()
-    keyed = distinct.withColumn("sort_key", F.struct(F.isnull("turn"), "turn", role_place, digest))
-    counted = running_total(keyed, ["conv_id"], ["sort_key"], F.lit(1))
-    return store(counted.selectExpr("conv_id", "running - 1 AS number", *MESSAGE_TYPES)).rows
-
-
-def _linked_calls(numbered: DataFrame) -> DataFrame:
-    """Each call with its ``rank`` in its message and the number of the first ``result`` that has its id."""
-    calls = (
-        numbered.where("size(tool_calls) > 0")
-        .select(*MESSAGE_KEY, F.inline(_in_dependency_order(F.col("tool_calls"))))
-        .select(*MESSAGE_KEY, "rank", "is_cyclic", "call.*")
+    place = record(
+        is_unnumbered=F.isnull("turn"),
+        turn=F.coalesce("turn", F.lit(0)),
+        role=F.array_position(F.lit(list(ROLE_ORDER)), F.coalesce("role", F.lit(""))),
+        digest=F.xxhash64(F.to_json(F.struct(*MESSAGE_TYPES))),
     )
-    first_calls = calls.where("id IS NOT NULL").groupBy(*CALL_KEY).agg(F.expr("min(struct(number, rank)) AS first"))
-    results = numbered.where("role = 'tool' AND tool_call_id IS NOT NULL").withColumnRenamed("tool_call_id", "id")
-    first_results = results.groupBy(*CALL_KEY).agg(F.min("number").alias("result"))
-    needs = calls.selectExpr("conv_id", "number", "rank", "explode(array_compact(depends_on)) AS id")
+    return messages.select("conv_id", *typed).withColumn("place", place)
+
+
+def _linked_calls(placed: DataFrame) -> DataFrame:
+    """Each call with its ``rank`` in its message and the place of the first ``result`` that has its id."""
+    calling = placed.where("size(tool_calls) > 0").select(*MESSAGE_KEY, "tool_calls").distinct()
+    ordered = calling.select(*MESSAGE_KEY, F.inline(_in_dependency_order(F.col("tool_calls"))))
+    calls = store(ordered.select(*MESSAGE_KEY, "rank", "is_cyclic", "call.*")).rows
+    first_calls = calls.where("id IS NOT NULL").groupBy(*CALL_KEY).agg(F.expr("min(struct(place, rank)) AS first"))
+    results = placed.where("role = 'tool' AND tool_call_id IS NOT NULL").withColumnRenamed("tool_call_id", "id")
+    first_results = results.groupBy(*CALL_KEY).agg(F.min("place").alias("result"))
+    needs = calls.selectExpr(*MESSAGE_KEY, "rank", "explode(array_compact(depends_on)) AS id")
     unmet = (
         attach(needs, first_calls.hint("shuffle_hash"), CALL_KEY, "left")
-        .where("first IS NULL OR first.number > number")
-        .selectExpr("conv_id", "number", "rank", "true AS is_unmet")
+        .where("first IS NULL OR first.place > place")
+        .selectExpr(*MESSAGE_KEY, "rank", "true AS is_unmet")
         .distinct()
     )
-    linked = calls
-    for lookup, keys in ((first_calls, CALL_KEY), (first_results, CALL_KEY), (unmet, [*MESSAGE_KEY, "rank"])):
-        linked = attach(linked, lookup.hint("shuffle_hash"), keys, "left")
-    return linked.withColumn("is_first", F.expr("first = struct(number, rank)"))
+    linked = attach(calls, marked_if_small(store(unmet)), [*MESSAGE_KEY, "rank"], "left")
+    for lookup in (first_calls, first_results):
+        linked = attach(linked, lookup.hint("shuffle_hash"), CALL_KEY, "left")
+    return linked.withColumn("is_first", F.expr("first = struct(place, rank)"))
 
 
 def _checked(calls: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
@@ -138,26 +143,61 @@ def _checked(calls: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     )
 
 
-def _entries(numbered: DataFrame, calls: DataFrame) -> DataFrame:
-    """Each message as ``json``, placed by ``number`` and ``rank``. A linked result takes those of its call."""
-    made = calls.groupBy(*MESSAGE_KEY).agg(
-        F.expr("sort_array(collect_list(struct(rank, name, json, problems))) AS calls")
+def _later_parts(placed: DataFrame, calls: DataFrame, part_messages: int) -> DataFrame:
+    """The ``part`` of each message that is not in the first one. No task holds a whole conversation."""
+    long = placed.groupBy("conv_id").count().where(F.col("count") > part_messages).select("conv_id")
+    outline = attach(placed, marked_if_small(store(long)), ["conv_id"]).select(*MESSAGE_KEY).distinct()
+    counted = running_total(outline, ["conv_id"], ["place"], F.lit(1))
+    by_turn = store(counted.selectExpr(*MESSAGE_KEY, f"(running - 1) DIV {part_messages} AS part"))
+    answered = attach(calls.where("result IS NOT NULL"), marked_if_small(by_turn), MESSAGE_KEY)
+    by_call = answered.selectExpr("conv_id", "result AS place", "part AS part_of_call")
+    parts = attach(by_turn.rows, by_call, MESSAGE_KEY, "left").selectExpr(
+        *MESSAGE_KEY, "coalesce(part_of_call, part) AS part"
+    )
+    return marked_if_small(store(parts.where("part > 0"), [by_turn]))
+
+
+def _gathered(placed: DataFrame, calls: DataFrame, later_parts: DataFrame) -> DataFrame:
+    """Distinct messages, partitioned by part, with the ``calls`` they make and the call that a result ``follows``."""
+    said = placed.selectExpr(*MESSAGE_KEY, "struct(role, text, tool_call_id) AS message")
+    made = calls.selectExpr(*MESSAGE_KEY, "struct(rank, name, json, problems) AS call")
+    answered = calls.dropna(subset="result").selectExpr("conv_id", "result AS place", "struct(place, rank) AS follows")
+    facts = said.unionByName(made, allowMissingColumns=True).unionByName(answered, allowMissingColumns=True)
+    # Collecting sets drops repeated rows before the shuffle, however many there are.
+    shuffled = (
+        attach(facts, later_parts, MESSAGE_KEY, "left")
+        .fillna({"part": 0})
+        .groupBy(*PART_KEY)
+        .agg(F.expr("collect_set(struct(place, message, call, follows)) AS facts"))
+    )
+    return (
+        shuffled.select(*PART_KEY, F.inline("facts"))
+        .groupBy(*PART_KEY, "place")
+        .agg(
+            F.collect_list("message").alias("messages"),
+            F.sort_array(F.collect_list("call")).alias("calls"),
+            F.max("follows").alias("follows"),
+        )
+        .select(*PART_KEY, "place", "calls", "follows", F.inline("messages"))
     )
-    answered = calls.where("result IS NOT NULL").selectExpr("conv_id", "result AS number", "number AS follows", "rank")
+
+
+def _entries(gathered: DataFrame) -> DataFrame:
+    """Each message as ``json``, ordered by ``place`` and ``rank``. A linked result takes those of its call."""
     written = _json_object(
         content=_json_value("text"),
         role=_json_value("role"),
         tool_call_id=_json_value("tool_call_id"),
-        tool_calls=_json_array(F.col("calls.json")),
+        tool_calls=F.when(F.size("calls") > 0, _json_array(F.col("calls.json"))),
     )
     as_result = _problems(F.col("tool_call_id"), {"orphan_result": F.expr("role = 'tool' AND follows IS NULL")})
-    return attach(attach(numbered, made, MESSAGE_KEY, "left"), answered, MESSAGE_KEY, "left").select(
-        "conv_id",
-        F.coalesce("follows", "number").alias("number"),
-        F.coalesce("rank", F.lit(0)).alias("rank"),
+    return gathered.select(
+        *PART_KEY,
+        F.coalesce("follows.place", "place").alias("place"),
+        F.coalesce("follows.rank", F.lit(0)).alias("rank"),
         written.alias("json"),
-        F.coalesce("calls.name", F.array()).alias("tools"),
-        F.concat(F.coalesce(F.flatten("calls.problems"), F.array()), as_result).alias("problems"),
+        F.col("calls.name").alias("tools"),
+        F.concat(F.flatten("calls.problems"), as_result).alias("problems"),
     )
 
 
