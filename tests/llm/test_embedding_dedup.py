@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from tests.comparison import assert_matches_sql
 from tests.llm import plain
 from tests.llm.samples import by_id, table, with_clashing
 from transferlens.llm import queries
@@ -75,9 +76,9 @@ def test_no_vectors_give_no_rows(spark):
 
 def test_groups_of_a_whole_table(spark, small_data):
     vectors = np.array([row.embedding for row in by_id(read_corpus_table(spark, small_data, "embeddings"), "vec_id")])
-    assert list(
-        map(tuple, by_id(queries.embedding_duplicates(spark, small_data), "vec_id"))
-    ) == expected_groups(vectors)
+    groups = queries.embedding_duplicates(spark, small_data)
+    assert list(map(tuple, by_id(groups, "vec_id"))) == expected_groups(vectors)
+    assert_matches_sql(groups, queries.EMBEDDING_DUPLICATES_SQL, small_data)
 
 
 @pytest.mark.parametrize("dims", [1, 7, 64])

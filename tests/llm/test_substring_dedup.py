@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.comparison import assert_matches_sql
 from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS, by_id, documents, edited, prose, with_clashing
 from transferlens.llm import queries
@@ -112,4 +113,6 @@ def test_digests_of_a_whole_table(spark, small_data, small_texts):
         )
         for text, kept in zip(small_texts, kept_words(small_texts, 35))
     ]
-    assert [row[1:] for row in by_id(queries.repeated_passages(spark, small_data))] == expected
+    digests = queries.repeated_passages(spark, small_data)
+    assert [row[1:] for row in by_id(digests)] == expected
+    assert_matches_sql(digests, queries.REPEATED_PASSAGES_SQL, small_data)

@@ -38,6 +38,77 @@ SELECT page_id, payload_bytes, payload_digest,
 FROM payloads
 """
 
+EMBEDDING_DUPLICATES_SQL = """
+WITH RECURSIVE numbered AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_id, vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+), usable AS (
+    SELECT * FROM numbered
+    WHERE vec_id IS NOT NULL AND len([x FOR x IN vector IF x <> 0]) > 0
+      AND len([x FOR x IN vector IF isfinite(x)]) = len(vector)
+), links AS MATERIALIZED (
+    SELECT a.row_id AS src, b.row_id AS dst
+    FROM usable a JOIN usable b ON len(a.vector) = len(b.vector) AND a.row_id <> b.row_id
+    WHERE list_cosine_similarity(a.vector, b.vector) >= 0.95
+), reached AS (
+    SELECT row_id, vec_id AS other FROM numbered
+    UNION
+    SELECT dst, other FROM reached JOIN links ON src = row_id
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE src = row_id) AS n_links, min(other) AS component_id,
+       min(other) IS NOT DISTINCT FROM vec_id AS kept
+FROM numbered JOIN reached USING (row_id)
+GROUP BY row_id, vec_id
+"""
+
+REPEATED_PASSAGES_SQL = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_id, doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), places AS (
+    SELECT row_id, len(words) AS last_place, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM texts
+), windows AS (
+    SELECT *, CASE WHEN place + 34 <= last_place THEN string_agg(word, ' ') OVER onward END AS passage
+    FROM places
+    WINDOW onward AS (PARTITION BY row_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+), judged AS (
+    SELECT row_id, place, word, count(passage) OVER (PARTITION BY passage) > 1 AS repeats FROM windows
+), marked AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY row_id ORDER BY place ROWS 34 PRECEDING) AS removed FROM judged
+)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM texts LEFT JOIN marked USING (row_id)
+GROUP BY row_id, doc_id
+"""
+
+NEAR_DUPLICATES_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT row_number() OVER () AS row_id, doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), shingled AS MATERIALIZED (
+    SELECT row_id, doc_id, CASE WHEN len(words) > 0 THEN list_distinct([
+        concat_ws(' ', words[i], words[i + 1], words[i + 2]) FOR i IN generate_series(1, greatest(len(words) - 2, 1))
+    ]) ELSE [] END AS shingles, len(shingles) AS n_shingles
+    FROM texts
+), held AS (
+    SELECT row_id, doc_id, n_shingles, unnest(shingles) AS shingle FROM shingled WHERE doc_id IS NOT NULL
+), links AS MATERIALIZED (
+    SELECT a.doc_id AS src, b.doc_id AS dst
+    FROM held a JOIN held b USING (shingle)
+    GROUP BY a.row_id, a.doc_id, a.n_shingles, b.row_id, b.doc_id, b.n_shingles
+    HAVING 100 * count(*) >= 85 * (a.n_shingles + b.n_shingles - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS other FROM shingled
+    UNION
+    SELECT dst, other FROM reached JOIN links ON src = doc_id
+)
+SELECT doc_id, n_shingles, min(other) AS component_id, min(other) IS NOT DISTINCT FROM doc_id AS kept
+FROM shingled LEFT JOIN reached USING (doc_id)
+GROUP BY row_id, doc_id, n_shingles
+"""
+
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's number of links and its group, at a cosine of 0.95."""
