@@ -87,6 +87,16 @@ def test_the_rotation_keeps_lengths_and_angles(dims):
     assert rotation @ rotation.T == pytest.approx(np.eye(dims))
 
 
+@pytest.mark.parametrize("resident_count", [0, 1, 1500])
+def test_the_range_join_finds_each_pair_within_the_budget_once(resident_count):
+    draw = np.random.default_rng(1)
+    codes, block = codes_of(np.vstack([clustered(64), draw.normal(size=(1500, 64))])), blocks_of(64, 8, 0.95)[3]
+    probes, residents = np.arange(len(codes)), draw.permutation(len(codes))[:resident_count]
+    pairs = np.stack(np.meshgrid(probes, residents)).reshape(2, -1)
+    found = [pair for some in block.range_join(codes, probes, residents) for pair in zip(*some)]
+    assert sorted(found) == sorted(zip(*pairs[:, block.finds(codes, *pairs)]))
+
+
 def test_few_unrelated_pairs_become_candidates_and_cells_fill_evenly():
     vectors = np.random.default_rng(0).normal(size=(4000, 64)) + 0.5
     codes, rows, block = codes_of(vectors), np.arange(4000), blocks_of(64, 8, 0.95)[0]

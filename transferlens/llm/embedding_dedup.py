@@ -1,9 +1,9 @@
 """Near-duplicate embeddings by a subspace pigeonhole join, which loses no link.
 
 Each block of the rotated vectors is range-joined through a grid: the rows of one cell meet in one task,
-and an overfull cell is cut into parts. A task verifies its candidates at once, each in the first block that
-finds it, and returns only counts and a spanning forest, so pairs are never shuffled. Identical vectors
-take part as one.
+and an overfull cell is cut into parts. A task searches its rows through a k-d tree, verifies its candidates
+at once, each in the first block that finds it, and returns only counts and a spanning forest, so pairs are
+never shuffled. Identical vectors take part as one.
 """
 
 from collections.abc import Iterator
@@ -34,7 +34,7 @@ COSINE = 0.95
 BLOCK_DIMS = 8
 
 # The grid aims at this many residents per cell. A task takes a few times as many before a cell is cut up.
-CELL_ROWS = 8192
+CELL_ROWS = 16_384
 CELLS_PER_PART = 4
 
 VALUES_AT_ONCE = 1 << 18

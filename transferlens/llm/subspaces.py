@@ -22,7 +22,8 @@ ROTATION_ROUNDS = 3
 # Finer slices would be much narrower than the search radius and would only add copies.
 MOST_HALVINGS_PER_AXIS = 2
 
-PROBES_AT_ONCE = 64
+LEAF_ROWS = 128
+PROBES_AT_ONCE = 2048
 
 
 def rescaled(vectors: np.ndarray) -> np.ndarray:
@@ -61,21 +62,42 @@ class Block:
     def range_join(
         self, codes: np.ndarray, probes: np.ndarray, residents: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The pairs of one of ``probes`` and one of ``residents`` within the budget, a few probes at a time.
+        """The pairs of one of ``probes`` and one of ``residents`` within the budget, a bounded number at a time."""
+        points = codes[:, self.axes].astype(np.float32)
+        squares, ones = np.einsum("ij,ij->i", points, points), np.ones(len(points), np.float32)
+        # The product of a row of the first with a row of the second is their squared distance.
+        asking, answering = np.column_stack([points, squares, ones]), np.column_stack([-2 * points, ones, squares])
+        for near, inside in self._boxes(points.T.copy(), probes, residents):
+            targets = answering.take(inside, 0).T.copy()
+            for start in range(0, len(near), PROBES_AT_ONCE):
+                some = near[start : start + PROBES_AT_ONCE]
+                found = np.flatnonzero(asking.take(some, 0) @ targets <= self.budget)
+                if len(found):
+                    yield some[found // len(inside)], inside[found % len(inside)]
+
+    def _boxes(
+        self, columns: np.ndarray, probes: np.ndarray, residents: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each leaf of a k-d tree of ``residents``, the probes that reach it and the residents in it.
 
-        Both are swept along the block's last axis, so a probe only meets residents within its radius there.
+        All probes go down the tree together, each with the part of its budget ``spent`` on reaching the box.
         """
-        points, radius = codes[:, self.axes].astype(np.float32), math.isqrt(self.budget)
-        squares, sweep = np.einsum("ij,ij->i", points, points), points[:, -1]
-        probes, residents = probes[np.argsort(sweep[probes])], residents[np.argsort(sweep[residents])]
-        along, targets = sweep[residents], np.vstack([-2 * points[residents].T, squares[residents]])
-        for start in range(0, len(probes), PROBES_AT_ONCE):
-            some = probes[start : start + PROBES_AT_ONCE]
-            low, high = np.searchsorted(along, np.float32([sweep[some[0]] - radius, sweep[some[-1]] + radius + 1]))
-            partial_distances = np.column_stack([points[some], np.ones(len(some), np.float32)]) @ targets[:, low:high]
-            near = np.flatnonzero(partial_distances <= (self.budget - squares[some])[:, None])
-            if len(near):
-                yield some[near // (high - low)], residents[low + near % (high - low)]
+        everywhere = np.float32([[-np.inf, np.inf]] * len(columns))
+        boxes = [(everywhere, residents, probes, np.zeros(len(probes), np.float32))]
+        while boxes:
+            bounds, inside, near, spent = boxes.pop()
+            if len(inside) <= LEAF_ROWS:
+                yield near, inside
+                continue
+            axis = columns.take(inside, 1).var(1).argmax()
+            values = columns[axis].take(near)
+            on_other_axes = spent - (values - values.clip(*bounds[axis])) ** 2
+            for half in np.array_split(inside[np.argsort(columns[axis].take(inside))], 2):
+                narrower = bounds.copy()
+                narrower[axis] = columns[axis, half[[0, -1]]]
+                totals = on_other_axes + (values - values.clip(*narrower[axis])) ** 2
+                reaching = np.flatnonzero(totals <= self.budget)
+                boxes.append((narrower, half, near.take(reaching), totals.take(reaching)))
 
 
 def blocks_of(dims: int, block_dims: int, cosine: float) -> list[Block]:
