@@ -2,9 +2,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tests.comparison import assert_matches_sql
 from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS, by_id, documents, edited, prose, with_clashing
-from transferlens.llm import hyperminhash, queries
+from transferlens.llm import hyperminhash, near_dedup, queries
 from transferlens.llm.hyperminhash import Shingles, band_keys, estimate_jaccard, may_reach
 from transferlens.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 
@@ -20,8 +21,25 @@ def numbered(name, start, end):
 
 
 def test_groups_of_a_whole_table(spark, small_data, small_texts):
-    rows = by_id(queries.near_duplicates(spark, small_data))
-    assert list(map(tuple, rows)) == expected_groups(small_texts, 3, "0.85")
+    groups = queries.near_duplicates(spark, small_data)
+    assert list(map(tuple, by_id(groups))) == expected_groups(small_texts, 3, "0.85")
+    assert_matches_sql(groups, queries.NEAR_DUPLICATES_SQL, small_data)
+
+
+def test_documents_that_only_share_a_passage_do_not_all_meet(spark, monkeypatch):
+    passage = prose(1, 120)
+    unrelated = [f"{passage} {prose(seed, 60)}" for seed in range(100, 1000)]
+    texts = [*unrelated, *(edited(text, 2, seed=0) for text in unrelated[:20]), passage, f"{passage} and more"]
+    sent, links = [], near_dedup._links
+
+    def counted_links(seated, *settings):
+        sent.append(seated.count())
+        return links(seated, *settings)
+
+    monkeypatch.setattr(near_dedup, "_links", counted_links)
+    rows = by_id(near_duplicate_groups(documents(spark, texts), block_bytes=6000))
+    assert list(map(tuple, rows)) == expected_groups(texts, 5, "0.8")
+    assert max(sent) < 2 * len(texts)
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 21, 6000])

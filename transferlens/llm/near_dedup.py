@@ -6,7 +6,8 @@ of bounded size, and a task compares two blocks and reports only links that join
 
 In the first passes each guest meets one block of one host. That is linear, and joins a group of copies of
 any size. The last pass lets all blocks of a host meet, except the host's own with each other, so that no
-link between candidates is lost.
+link between candidates is lost. Where that would be costly, because many different documents share a
+passage, a linear count first rules out those with too many shingles that no other group has.
 """
 
 import itertools
@@ -39,6 +40,9 @@ DOCUMENT_OVERHEAD_BYTES = 1000
 # The last pass may start once it would send a block to no more than this many tasks on average.
 AFFORDABLE_COPIES = 4
 
+# Counting the shingles of a block costs about as much as sending it to this many tasks.
+SCREENING_COPIES = 8
+
 
 def near_duplicate_groups(
     documents: DataFrame,
@@ -73,6 +77,10 @@ def near_duplicate_groups(
         if not cost:
             break
         is_last = cost <= AFFORDABLE_COPIES * blocks or cost > earlier_cost / 2
+        if is_last and cost > SCREENING_COPIES * blocks:
+            visitors = texts.join(marked_if_small(visits).select("doc_id", "label"), "doc_id")
+            candidates = _screened(candidates, visitors, shingle_words, similarity)
+            visits = store(_visits(candidates.rows, groups), [visits])
         seats = store(_seats(visits.rows, block_bytes, attempt, is_last), [visits])
         links = store(_links(texts.join(marked_if_small(seats), "doc_id"), shingle_words, similarity), [seats])
         groups, earlier_cost = _merged(groups, links), cost
@@ -120,6 +128,22 @@ def _visits(candidates: DataFrame, groups: Snapshot | None) -> DataFrame:
     )
 
 
+def _screened(candidates: Snapshot, visitors: DataFrame, shingle_words: int, similarity: float) -> Snapshot:
+    """The candidates that may still link: other groups must hold at least ``similarity`` of their shingles."""
+    listed = with_computed(visitors, ["text"], "shingles array<long>", partial(_list_shingles, shingle_words))
+    shingle = F.explode(F.array_distinct("shingles")).alias("shingle")
+    held = listed.withColumn("text_hash", F.xxhash64("text")).select("doc_id", "text_hash", "label", shingle)
+    spread = held.groupBy("shingle").agg(F.expr("min(label) < max(label) AS is_shared"))
+    shared = store(spread.where("is_shared"))
+    linkable = (
+        attach(held, marked_if_small(shared), ["shingle"], "left")
+        .groupBy("doc_id", "text_hash")
+        .agg((F.count("is_shared") >= F.floor(similarity * F.count("*"))).alias("may_link"))
+        .where("may_link")
+    )
+    return store(candidates.rows.join(linkable, "doc_id", "left_semi"), [candidates, shared])
+
+
 def _block_counts(members: DataFrame, block_bytes: int) -> DataFrame:
     return members.groupBy("host").agg(
         F.expr(f"ceil(sum(if(label = host, 0, bytes)) / {block_bytes}) AS guest_blocks"),
@@ -189,6 +213,11 @@ def _sketch(shingle_words: int, similarity: float, texts: pa.Array) -> tuple:
     return shingles.set_sizes(), weights, list_array(offsets_of(has_words * keys.shape[1]), keys.ravel())
 
 
+def _list_shingles(shingle_words: int, texts: pa.Array) -> list[pa.ListArray]:
+    shingles = Shingles.of(texts, shingle_words)
+    return [list_array(offsets_of(shingles.counts), shingles.prints.view(np.int64))]
+
+
 def _verify(shingle_words: int, similarity: float, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for rows in whole_groups(batches, "meeting", "text", BLOCK_BYTES):
         meetings, labels = rows["meeting"].to_numpy(), rows["label"].to_numpy()
