@@ -54,6 +54,24 @@ def test_marked_surroundings_go_even_when_they_outweigh_the_article():
     assert main_text(page) == "Title\n\nShort.\n\nEnd"
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<article class="post tag-social category-ads"><h2>Title</h2>{}</article><footer>Imprint.</footer>',
+        '<div class="layout has-sidebar"><div><h2>Title</h2>{}</div><div class=sidebar><p>Side, text.</div></div>',
+        '<div class="sidebar-left"><div><h1>Title</h1>{}</div><div class=sidebar><p>Side, text.</div></div>',
+        "<div><div class=entry-header><h1>Title</h1></div><div>{}</div><div id=respond><p>Leave a note.</div></div>",
+        "<header><h1>Site</h1></header><main><header><h1>Title</h1></header>{}</main>",
+        "<main><header><h1>Site</h1></header><article><h2>Title</h2>{}</article></main>",
+        "<article><h1>Title <span class=advert>Buy boots!</span></h1>{}<ins class=adsbygoogle>Sale</ins></article>",
+        "<article><h1>Title</h1>{}<ol class=commentlist><li><p>Nice post, thanks; I liked it.</ol></article>",
+        "<cookie-banner>We use cookies.</cookie-banner><h1>Ti<x-em>t</x-em>le</h1>{}<app-footer><p>Bye.</app-footer>",
+    ],
+)
+def test_common_layouts_give_the_title_and_paragraphs_alone(layout):
+    assert main_text(layout.format(BODY)).split("\n\n") == ["Title", *PARAGRAPHS]
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [

@@ -5,6 +5,8 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 
+from transferlens.llm.html_marks import ADVERT_WORDS, marks_of
+
 # HTML elements by the part they play in the layout of text.
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
@@ -88,7 +90,10 @@ def read_blocks(page: str) -> tuple[list[TagPath], list[Block]]:
 
 
 class _Reader:
-    """Follows the open elements. Visible inline elements are not part of a path, as they do not end a block."""
+    """Follows the open elements. Visible inline elements are not part of a path, as they do not end a block.
+
+    An inline advert counts as hidden, and a custom element with a mark as a block.
+    """
 
     def __init__(self):
         self.path = TagPath(None, "")
@@ -130,12 +135,16 @@ class _Reader:
         if tag in VOID or (tag in NOT_PROSE and attributes.endswith("/")):
             return
         names, hidden = _read_attributes(attributes) if attributes else ("", False)
-        hidden = hidden or self.path.hidden or tag in NOT_PROSE
-        if hidden or tag in BLOCKS:
+        marks = frozenset() if tag in BLOCKS else marks_of(tag, names)
+        is_custom_block = "-" in tag and bool(marks)
+        if is_custom_block:
+            self.end_block()
+        hidden = hidden or self.path.hidden or tag in NOT_PROSE or bool(marks & ADVERT_WORDS)
+        if hidden or is_custom_block or tag in BLOCKS:
             self._enter(tag, names, hidden)
 
     def close(self, tag: str) -> None:
-        if tag in BLOCKS:
+        if tag in BLOCKS or (self.open_tags[tag] and not self.path.hidden):
             self.end_block()
         if tag == "a":
             self.in_link = False

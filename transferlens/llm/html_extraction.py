@@ -6,9 +6,8 @@ Four measures are taken per path, smoothed between related paths, fused into a s
 """
 
 import math
-import re
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from transferlens.llm.batches import with_computed
 from transferlens.llm.html_blocks import HEADINGS, Block, TagPath, read_blocks
+from transferlens.llm.html_marks import marks_of
 
 # A path is selected if its score is at least this share of the page's best.
 THRESHOLD = 0.3
@@ -32,18 +32,8 @@ TITLE_BONUS = 2.0
 OUTSIDE_ARTICLE_WEIGHT = 0.05
 TITLED_SHARE = 0.3
 
-# Elements, and words in a class, id or role, by which pages mark what surrounds an article.
-SURROUNDING_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-SURROUNDING_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright disclaimer footer header masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply share sidebar social sponsor sponsored "
-    "subscribe toolbar widget".split()
-)
 PUNCTUATION = ".,;:!?。，、；：！？،؟।"
 
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``text``, the article in each whole ``html``, and ``n_chars``, its code points.
@@ -161,16 +151,19 @@ def _surrounding_paths(
 ) -> set[TagPath]:
     """The paths through an element that is marked as a menu, advert, form, comment or the like.
 
-    Some pages wrap everything in a form or in a class like "has-sidebar". A mark is therefore ignored on
+    Some pages wrap everything in a form or in a class like "sidebar-left". A mark is therefore ignored on
     an element that holds the main part, or the title and most of the text, or a form with nearly all of it.
+    A header belongs to the article if it lies in one, or has the only title of a main part without one.
     """
     prose = _totals_below(paths, {path: tally.prose for path, tally in tallies.items()})
-    mains, titles = (_totals_below(paths, {path: path.tag == tag for path in paths}) for tag in ("main", "h1"))
+    mains, stories, titles = (
+        _totals_below(paths, {path: path.tag == tag for path in paths}) for tag in ("main", "article", "h1")
+    )
 
     surrounding = set()
     for path in paths[1:]:
-        marks = _marks(path.tag, path.names)
-        if articles[path] and articles[path].tag == "article":
+        marks, part = marks_of(path.tag, path.names), articles[path]
+        if part and (part.tag == "article" or (not stories[part] and titles[path] == titles[part] > 0)):
             marks = marks - {"header"}
         share = prose[path] / max(prose[paths[0]], 1)
         wraps_page = mains[path] or (share > 0.5 and titles[path] and path.tag != "header")
@@ -178,9 +171,3 @@ def _surrounding_paths(
         if path.parent in surrounding or (marks and not wraps_page):
             surrounding.add(path)
     return surrounding
-
-
-@lru_cache(maxsize=4096)
-def _marks(tag: str, names: str) -> frozenset[str]:
-    words = () if tag in ("html", "body") else map(str.lower, _NAME_WORD.findall(names))
-    return SURROUNDING_WORDS.intersection(words) | (SURROUNDING_TAGS & {tag})
