@@ -27,6 +27,7 @@ from transferlens.plans.catalog import PLANS
 from transferlens.schema import FEED_SCHEMA, TABLE_SCHEMAS, TRANSFER_SCHEMA
 from transferlens.sources.stored_tables import DatedTable, PlainTable, TableLayoutError
 from transferlens.sources.tables import load_table, read_transfers
+from transferlens.streaming import inputs
 from transferlens.streaming.activity import SenderStats
 from transferlens.streaming.csv_ingest import open_archived
 from transferlens.streaming.deliveries import FeedUpsert
@@ -180,3 +181,10 @@ def test_a_replay_delivers_all_rows_in_several_batches(spark, awkward_data, tmp_
     query.awaitTermination()
     sizes = [progress.numInputRows for progress in query.recentProgress]
     assert len(sizes) == 3 and sum(sizes) == len(awkward_tables()["transfers"])
+
+
+def test_a_replay_sizes_its_batches_without_fetching_every_file_name(spark, tmp_path, monkeypatch):
+    names = iter(range(1_000_000))
+    monkeypatch.setattr(inputs, "data_files", lambda *_: names)
+    assert replay_table(spark, str(tmp_path), TRANSFER_SCHEMA).isStreaming
+    assert next(names) <= inputs.REPLAY_BATCHES * (inputs.FILES_PER_BATCH + 1)

@@ -41,23 +41,26 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not rename {path} to {new_path}")
 
 
-def first_data_file(spark: SparkSession, pattern: str) -> str | None:
-    """The path of one data file at or below a path or glob pattern, skipping markers and hidden files."""
+def data_files(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The data files at or below a path or glob pattern, skipping markers and hidden files.
+
+    A folder is listed only once its files are asked for.
+    """
     system, location = _locate(spark, pattern)
 
-    def search(statuses) -> str | None:
+    def search(statuses) -> Iterator[str]:
         for status in statuses:
             child = status.getPath()
-            if _is_hidden(child.getName()):
-                continue
-            found = child.toString() if status.isFile() else search(system.listStatus(child))
-            if found:
-                return found
-        return None
+            if not _is_hidden(child.getName()):
+                yield from [child.toString()] if status.isFile() else search(system.listStatus(child))
 
     return search(system.globStatus(location) or [])
 
 
+def first_data_file(spark: SparkSession, pattern: str) -> str | None:
+    return next(data_files(spark, pattern), None)
+
+
 def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
     system, location = _locate(spark, path)
     with closing(system.open(location)) as stream:

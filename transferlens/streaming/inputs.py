@@ -2,12 +2,14 @@
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from transferlens.runtime.files import data_files
 from transferlens.runtime.scratch import scratch_path
 
 FILES_PER_BATCH = 1_000
@@ -49,15 +51,20 @@ def replay_file_names(names: DataFrame, batches: int = REPLAY_BATCHES) -> DataFr
 
 def replay_table(spark: SparkSession, path: str, schema: StructType, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored Parquet table as a stream, for backfills. It is copied only if it has too few files."""
-    table = spark.read.schema(schema).parquet(path)
-    if len(table.inputFiles()) < max(batches, 2):
-        return replay_rows(table, batches)
+    enough = max(batches, 2)
+    if _count_files(spark, path, enough) < enough:
+        return replay_rows(spark.read.schema(schema).parquet(path), batches)
     return _in_batches(spark, path, schema, batches)
 
 
 def _in_batches(spark: SparkSession, path: str, schema: StructType, batches: int) -> DataFrame:
-    file_count = len(spark.read.schema(schema).parquet(path).inputFiles())
-    return parquet_stream(spark, path, schema, min(math.ceil(max(file_count, 1) / batches), FILES_PER_BATCH))
+    file_count = _count_files(spark, path, batches * FILES_PER_BATCH)
+    return parquet_stream(spark, path, schema, math.ceil(max(file_count, 1) / batches))
+
+
+def _count_files(spark: SparkSession, path: str, enough: int) -> int:
+    """The number of data files, counted no further than ``enough``."""
+    return sum(1 for _ in islice(data_files(spark, path), enough))
 
 
 def first_occurrences(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
