@@ -178,3 +178,12 @@ def test_ranking_requests_meet_tallies_and_not_the_transfers(spark, awkward_data
 
 def test_both_lists_of_top_accounts_come_from_one_scan(spark, awkward_data):
     assert final_plan(accounts.top_accounts(load_transfers(spark, awkward_data))).count("FileScan") == 1
+
+
+@pytest.mark.parametrize("keys", [["id"], []])
+def test_attaching_leaves_columns_of_any_name_alone(spark, keys):
+    names = ["_lookup", "_LOOKUP_id", "a.b"]
+    rows = spark.range(1).withColumns({name: F.lit("mine") for name in names})
+    lookup = spark.range(1).select(*keys, F.lit(7).alias("value"))
+    attached = joins.attach(rows, lookup, keys)
+    assert attached.first().asDict() == {"id": 0, **dict.fromkeys(names, "mine"), "value": 7}

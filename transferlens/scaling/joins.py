@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transferlens.functions.names import unused_name
 from transferlens.runtime.scratch import Snapshot, take_snapshot
 from transferlens.runtime.session import shuffle_partitions
 
@@ -41,9 +42,9 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     Without ``keys``, ``lookup`` must have one row, which reaches all rows as a scalar subquery.
     """
     if not keys:
-        packed = rows.withColumn("_lookup", lookup.select(F.struct("*")).scalar())
-        return packed.select(*rows.columns, "_lookup.*")
-    aliases = {key: f"_lookup_{key}" for key in keys}
+        packed = unused_name("_lookup", rows, lookup)
+        return rows.withColumn(packed, lookup.select(F.struct("*")).scalar()).select("*", f"{packed}.*").drop(packed)
+    aliases = {key: unused_name(f"_lookup_{key}", rows, lookup) for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
