@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from transferlens.functions.names import unused_name
 from transferlens.runtime.shipping import ship_package
 
 # The arrays derived from this much text still fit in the processor's cache.
@@ -37,9 +38,10 @@ def with_computed(
         pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(fields))
 
+    result = unused_name("_computed", rows)
     # The mark keeps the optimizer from repeating the call in every filter on its result.
-    packed = rows.withColumn("_computed", F.arrow_udf(computed, added).asNondeterministic()(*sources))
-    return packed.withColumns({name: F.col("_computed")[name] for name in added.names}).drop("_computed")
+    packed = rows.withColumn(result, F.arrow_udf(computed, added).asNondeterministic()(*sources))
+    return packed.withColumns({name: F.col(result)[name] for name in added.names}).drop(result)
 
 
 def map_batches(

@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transferlens.functions.names import quoted
 from transferlens.graph.components import component_labels
 from transferlens.llm.batches import list_array, map_batches, offsets_of, whole_groups, with_computed
 from transferlens.llm.corpus import store
@@ -103,11 +104,12 @@ def drop_near_duplicates(
     """
     verdicts = near_duplicate_groups(documents, shingle_words, similarity).where("doc_id IS NOT NULL")
     special = store(verdicts.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"))
-    single = documents.join(marked_if_small(special).select("doc_id"), "doc_id", "left_anti").select(*documents.columns)
+    columns = [quoted(name) for name in documents.columns]
+    single = documents.join(marked_if_small(special).select("doc_id"), "doc_id", "left_anti").select(*columns)
     repeated = marked_if_small(special).where("kept").select("doc_id")
     if repeated.isEmpty():
         return single
-    first = F.min_by(F.struct(*documents.columns), F.coalesce("text", F.lit(""))).alias("first")
+    first = F.min_by(F.struct(*columns), F.coalesce("text", F.lit(""))).alias("first")
     return single.union(documents.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(first).select("first.*"))
 
 

@@ -68,9 +68,10 @@ def pack_documents(
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, evolution: Evolution = Evolution()) -> DataFrame:
     """Add or replace ``sequence_id`` and ``offset`` for rows whose ``length`` is from 1 to ``capacity``."""
-    columns = pieces.drop("sequence_id", "offset").columns
+    given = pieces.drop("sequence_id", "offset")
+    columns = ["length" if name.lower() == "length" else f"given_{n}" for n, name in enumerate(given.columns)]
     with frugal_writes(pieces.sparkSession), scratch_scope() as scope:
-        ranked = top_rows(pieces.select(*columns), ["length", *columns], None, "_item")
+        ranked = top_rows(given.toDF(*columns), ["length", *columns], None, "_item")
         items = scope.keep(store(ranked.withColumn("_item", F.col("_item") - 1))).rows
     short, misfits = items.selectExpr(
         f"count_if(length < {capacity})", f"count_if((length BETWEEN 1 AND {capacity}) IS NOT TRUE)"
@@ -93,10 +94,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, evolution: E
         _gathered(islands, "pool"), "_item long, sequence_id long, offset long", partial(_place_best, capacity, pools)
     )
     # A sequence is named after one of its items, which keeps the names of all pools apart.
-    return items.join(places, "_item", "left").select(
-        *columns,
-        F.coalesce("sequence_id", "_item").alias("sequence_id"),
-        F.coalesce("offset", F.lit(0)).alias("offset"),
+    return (
+        items.join(places, "_item", "left")
+        .select(*columns, F.coalesce("sequence_id", "_item"), F.coalesce("offset", F.lit(0)))
+        .toDF(*given.columns, "sequence_id", "offset")
     )
 
 

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from transferlens.functions.names import unused_name
 from transferlens.llm.batches import (
     binary_array,
     list_array,
@@ -69,12 +70,14 @@ def remove_repeats(
     """
     if window < 1:
         raise ValueError("A window holds at least one word")
-    keyed = documents.withColumn("_text_hash", F.xxhash64("text")).drop("removed")
-    texts = keyed.select(F.col("doc_id").cast("long"), "_text_hash", "text")
+    texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("_text_hash"), "text")
     intervals = _repeated_intervals(_shard_passages(texts, window, most_windows_per_anchor), window, shard_bytes)
-    marked = attach(keyed, intervals.rows.hint("shuffle_hash"), DOCUMENT_KEY, "left")
+    text_hash = unused_name("_text_hash", documents)
+    keyed = documents.withColumn(text_hash, F.xxhash64("text")).drop("removed")
+    found = intervals.rows.withColumnRenamed("_text_hash", text_hash).hint("shuffle_hash")
+    marked = attach(keyed, found, ["doc_id", text_hash], "left")
     schema = "text string, n_words long, n_removed long, removed array<struct<start: int, end: int>>"
-    return with_computed(marked, ["text", "removed"], schema, _rewrite).drop("_text_hash")
+    return with_computed(marked, ["text", "removed"], schema, _rewrite).drop(text_hash)
 
 
 def _shard_passages(texts: DataFrame, window: int, most_windows: int) -> Snapshot:
