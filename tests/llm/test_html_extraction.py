@@ -17,6 +17,15 @@ PARAGRAPHS = [
 ]
 BODY = "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Another story, number {n}</a>' for n in range(12)) + "</ul>"
+REMARK = "<p>I was there, too; what a night it was, honestly. Never again, I hope!</p>"
+PARTS = {
+    "story": f"<h1>Title</h1>{BODY}",
+    "body": BODY,
+    "links": LINKS,
+    "remark": REMARK,
+    "comments": f"<div><b>A reader</b>{REMARK}</div>" * 12,
+    "teasers": f"<article><h3><a href=/next>Another story</a></h3>{REMARK}</article>" * 3,
+}
 
 
 def test_the_article_of_every_page_of_a_whole_table(spark, small_data):
@@ -72,6 +81,65 @@ def test_common_layouts_give_the_title_and_paragraphs_alone(layout):
     assert main_text(layout.format(BODY)).split("\n\n") == ["Title", *PARAGRAPHS]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main><article>{story}</article><div>{remark}</div></main>",
+        "<main><article>{story}</article>{teasers}</main>",
+        "<main><article>{story}</article><section>{comments}</section></main>",
+        "<main>{story}{teasers}</main>",
+        "<div>{story}{teasers}</div>",
+        "<article>{story}<section>{teasers}</section></article>",
+        "<article>{story}<section><h2>12 Comments</h2>{comments}</section></article>",
+        "<article>{story}<h3>Kommentare (12)</h3>{comments}</article>",
+        "<article>{story}<div><h3>Elsewhere</h3>{links}</div></article>",
+        "<article>{story}<div aria-label=Advertisement>{remark}</div></article>",
+        "<table><tr><td>{links}<td>{story}<td>{remark}<tr><td colspan=3>Made by hand, with care.</table>",
+        "<div>{links}</div><div>{story}</div><div>{remark}</div>",
+        "<div>{remark}</div><div role=main><h2>Title</h2>{body}</div><div>{remark}</div>",
+        "<div><h1>Site</h1>{links}</div><div><h2>Title</h2>{body}</div>",
+        "<div><h1><a href=/>Site</a></h1>{links}</div><div>{story}</div><div>{comments}</div>",
+        "<div><p>We use cookies, as everyone does.</div>{story}<div><p>&copy; 2020 Example.</div>",
+    ],
+)
+def test_text_beside_the_article_goes_although_no_class_marks_it(layout):
+    assert main_text(layout.format(**PARTS)).split("\n\n") == ["Title", *PARAGRAPHS]
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=content-sidebar-wrap><article><h2>Title</h2>{body}</article><div class=sidebar>{links}</div></div>",
+        '<article class="post comments-open">{story}</article><div id=comments>{comments}</div>',
+        "<main><h1>Title</h1><article>{body}</article></main>",
+        "<div><h1>Title</h1></div><div><article>{body}</article></div>",
+        "<article><h1>Title</h1></article><div>{body}</div>",
+        "<article><h1>Title</h1><article>{body}</article></article>",
+        "<article><div><h1>Title</h1>{links}</div>{body}</article>",
+        '<article aria-label="How to share cookies"><h2>Title</h2>{body}</article>',
+    ],
+)
+def test_misleading_marks_do_not_cost_the_title_or_the_article(layout):
+    assert main_text(layout.format(**PARTS)).split("\n\n") == ["Title", *PARAGRAPHS]
+
+
+def test_an_article_may_speak_of_comments_and_copyright():
+    own = ["Comments", "A comment starts with a hash sign.", "All rights reserved."]
+    page = "<div><h1>Title</h1>{}<h2>{}</h2><p>{}<p>{}</div>".format(BODY, *own)
+    assert main_text(page).split("\n\n") == ["Title", *PARAGRAPHS, *own]
+
+
+def test_an_article_continues_after_a_box_of_other_stories():
+    page = f"<article><h1>Title</h1>{BODY}<h3>Related stories</h3><div>{REMARK}</div>{BODY}<ul><li>End</ul></article>"
+    assert main_text(page).split("\n\n") == ["Title", *PARAGRAPHS, *PARAGRAPHS, "End"]
+
+
+@pytest.mark.parametrize("posts", [2, 12])
+def test_posts_of_similar_length_are_all_kept(posts):
+    page = "<main><h1>Title</h1>" + f"<article>{BODY}</article>" * posts
+    assert main_text(page).split("\n\n") == ["Title", *PARAGRAPHS * posts]
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [

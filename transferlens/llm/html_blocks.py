@@ -47,28 +47,31 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(eq=False, slots=True)
-class TagPath:
-    """The elements from the root down to one element. Those with equal tags and ``names`` share a path.
+class Element:
+    """An element that holds blocks of text.
 
-    ``names`` holds the element's class, id and role.
+    ``names`` holds its class, id and role. ``path`` numbers the tags and names from the root down to it,
+    in the order in which a page first uses each such path.
     """
 
-    parent: "TagPath | None"
+    parent: "Element | None"
     tag: str
     names: str = ""
     hidden: bool = False
-    children: dict[tuple[str, str, bool], "TagPath"] = field(default_factory=dict)
+    path: int = 0
 
 
 @dataclass(slots=True)
 class Block:
-    path: TagPath
+    """``prose`` counts the characters of ``text`` outside links. All of a heading is prose."""
+
+    element: Element
     text: str
-    link_chars: int
+    prose: int
 
 
-def read_blocks(page: str) -> tuple[list[TagPath], list[Block]]:
-    """All paths of a page, parents before children, and its visible blocks of text in order."""
+def read_blocks(page: str) -> tuple[list[Element], list[Block]]:
+    """The elements of a page, from a root that holds them all, and its visible blocks of text, both in order."""
     reader = _Reader()
     position = 0
     while markup := _MARKUP.search(page, position):
@@ -86,7 +89,7 @@ def read_blocks(page: str) -> tuple[list[TagPath], list[Block]]:
             reader.open(tag, attributes)
     reader.add_text(page[position:])
     reader.end_block()
-    return reader.paths, reader.blocks
+    return reader.elements, reader.blocks
 
 
 class _Reader:
@@ -96,16 +99,17 @@ class _Reader:
     """
 
     def __init__(self):
-        self.path = TagPath(None, "")
-        self.paths = [self.path]
+        self.current = Element(None, "")
+        self.elements = [self.current]
         self.blocks: list[Block] = []
+        self.numbers: dict[tuple[int, str, str], int] = {}
         self.open_tags: Counter[str] = Counter()
         self.parts: list[str] = []
         self.link_chars = 0
         self.in_link = False
 
     def add_text(self, text: str) -> None:
-        if text and not self.path.hidden:
+        if text and not self.current.hidden:
             if "&" in text:
                 text = html.unescape(_OVERLONG_REFERENCE.sub("�", text))
             self.parts.append(text)
@@ -113,20 +117,20 @@ class _Reader:
 
     def end_block(self) -> None:
         if self.parts:
-            text = " ".join("".join(self.parts).split())
-            path = self.path
-            while path.hidden:
-                path = path.parent
-            if self.link_chars > LINK_SHARE * len(text) and path.tag not in HEADINGS:
-                path = self._child(path, "a", "", False)
-            if text:
-                self.blocks.append(Block(path, text, min(self.link_chars, len(text))))
+            if text := " ".join("".join(self.parts).split()):
+                element = self.current
+                while element.hidden:
+                    element = element.parent
+                link_chars = 0 if element.tag in HEADINGS else min(self.link_chars, len(text))
+                if link_chars > LINK_SHARE * len(text):
+                    element = self._child(element, "a", "", False)
+                self.blocks.append(Block(element, text, len(text) - link_chars))
             self.parts, self.link_chars = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS:
             self.end_block()
-            while self.path.tag == "p" or self.path.tag in IMPLIED_ENDS.get(tag, ()):
+            while self.current.tag == "p" or self.current.tag in IMPLIED_ENDS.get(tag, ()):
                 self._leave()
         elif tag == "br":
             self.add_text(" ")
@@ -139,12 +143,12 @@ class _Reader:
         is_custom_block = "-" in tag and bool(marks)
         if is_custom_block:
             self.end_block()
-        hidden = hidden or self.path.hidden or tag in NOT_PROSE or bool(marks & ADVERT_WORDS)
+        hidden = hidden or self.current.hidden or tag in NOT_PROSE or bool(marks & ADVERT_WORDS)
         if hidden or is_custom_block or tag in BLOCKS:
             self._enter(tag, names, hidden)
 
     def close(self, tag: str) -> None:
-        if tag in BLOCKS or (self.open_tags[tag] and not self.path.hidden):
+        if tag in BLOCKS or (self.open_tags[tag] and not self.current.hidden):
             self.end_block()
         if tag == "a":
             self.in_link = False
@@ -153,25 +157,26 @@ class _Reader:
                 pass
 
     def _enter(self, tag: str, names: str, hidden: bool) -> None:
-        self.path = self._child(self.path, tag, names, hidden)
+        self.current = self._child(self.current, tag, names, hidden)
         self.open_tags[tag] += 1
 
-    def _child(self, parent: TagPath, *step: str | bool) -> TagPath:
-        if step not in parent.children:
-            parent.children[step] = TagPath(parent, *step)
-            self.paths.append(parent.children[step])
-        return parent.children[step]
+    def _child(self, parent: Element, tag: str, names: str, hidden: bool) -> Element:
+        path = self.numbers.setdefault((parent.path, tag, names), len(self.numbers) + 1)
+        self.elements.append(Element(parent, tag, names, hidden, path))
+        return self.elements[-1]
 
     def _leave(self) -> str:
-        tag, self.path = self.path.tag, self.path.parent
+        tag, self.current = self.current.tag, self.current.parent
         self.open_tags[tag] -= 1
         self.in_link = self.in_link and tag not in BLOCKS
         return tag
 
 
 def _read_attributes(attributes: str) -> tuple[str, bool]:
-    """An element's class, id and role, and whether it is hidden."""
+    """An element's class, id, role and one-word label, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     invisible = _INVISIBLE_STYLE.search(values.get("style", "")) is not None
     hidden = invisible or "hidden" in values or values.get("aria-hidden") == "true"
-    return " ".join(values[name] for name in ("class", "id", "role") if name in values), hidden
+    label, role = values.get("aria-label", ""), values.get("role", "").lower()
+    names = (values.get("class"), values.get("id"), role and f"role:{role}", label.isalpha() and label)
+    return " ".join(filter(None, names)), hidden

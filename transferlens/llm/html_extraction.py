@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transferlens.llm.batches import with_computed
-from transferlens.llm.html_blocks import HEADINGS, Block, TagPath, read_blocks
-from transferlens.llm.html_marks import marks_of
+from transferlens.llm.html_blocks import Block, Element, read_blocks
+from transferlens.llm.html_layout import Layout, read_layout
 
 # A path is selected if its score is at least this share of the page's best.
 THRESHOLD = 0.3
@@ -27,10 +27,8 @@ OUTWARD_SHARE = 0.3
 # A title often stands just outside the element that holds the paragraphs.
 TITLE_BONUS = 2.0
 
-# The weight of text outside the article. On a page that marks none, that is the element with the title
-# and at least TITLED_SHARE of the text.
-OUTSIDE_ARTICLE_WEIGHT = 0.05
-TITLED_SHARE = 0.3
+# The weight of text outside the part of the page where its layout suggests the article.
+OUTSIDE_ARTICLE_WEIGHT = 0.02
 
 PUNCTUATION = ".,;:!?。，、；：！？،؟।"
 
@@ -48,126 +46,83 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
 
 def main_text(page: str, threshold: float = THRESHOLD) -> str:
-    paths, blocks = read_blocks(page)
-    scores = _path_scores(paths, _tally(blocks))
+    elements, blocks = read_blocks(page)
+    layout = read_layout(elements, blocks)
+    paths, path_of = _tag_paths(elements, layout)
+    for block in layout.blocks:
+        path_of[block.element].add(block)
+    scores = {path: path.score(measures) for path, measures in _smoothed(paths).items()}
     least = threshold * max(scores.values(), default=0)
-    return "\n\n".join(block.text for block in blocks if 0 < scores.get(block.path, 0) >= least)
+    return "\n\n".join(block.text for block in layout.blocks if 0 < scores[path_of[block.element]] >= least)
 
 
 def _extract(threshold: float, pages: pa.Array) -> list[list[str]]:
     return [[main_text(page or "", threshold) for page in pages.to_pylist()]]
 
 
-@dataclass(slots=True)
-class _Tally:
-    """What the blocks of one path hold. ``prose`` counts the characters outside links."""
+@dataclass(eq=False, slots=True)
+class _TagPath:
+    """A path from the root, with a tally of the blocks at its end. It may run through a marked ``article``."""
 
+    parent: "_TagPath | None"
+    tag: str
+    is_inside: bool
+    article: "_TagPath | None" = None
     blocks: int = 0
     chars: int = 0
     prose: int = 0
     marks: int = 0
 
+    def add(self, block: Block) -> None:
+        self.blocks += 1
+        self.chars += len(block.text)
+        self.prose += block.prose
+        self.marks += sum(map(block.text.count, PUNCTUATION))
+
     def measures(self) -> tuple[float, ...]:
         """Text and punctuation, in all and per block. The end of a block counts as one mark."""
         marks = (self.marks + self.blocks) * self.prose / self.chars
         return self.prose, self.prose / self.blocks, marks, marks / self.blocks
 
-
-def _tally(blocks: list[Block]) -> dict[TagPath, _Tally]:
-    tallies: dict[TagPath, _Tally] = {}
-    for block in blocks:
-        tally = tallies.setdefault(block.path, _Tally())
-        tally.blocks += 1
-        tally.chars += len(block.text)
-        tally.prose += len(block.text) - (0 if block.path.tag in HEADINGS else block.link_chars)
-        tally.marks += sum(map(block.text.count, PUNCTUATION))
-    return tallies
-
-
-def _path_scores(paths: list[TagPath], tallies: dict[TagPath, _Tally]) -> dict[TagPath, float]:
-    """The geometric mean of each path's smoothed measures, discounted by its place and its share of link text."""
-    articles = _innermost(paths, {path for path in paths if path.tag in ("article", "main")})
-    surrounding = _surrounding_paths(paths, tallies, articles)
-    tallies = {path: tally for path, tally in tallies.items() if path not in surrounding}
-    inside = articles if any(articles[path] for path in tallies) else _innermost(paths, {_titled_part(paths, tallies)})
-    smoothed = _smooth(paths, {path: tally.measures() for path, tally in tallies.items()}, articles)
-
-    def score(path: TagPath, tally: _Tally) -> float:
-        weight = 1.0 if inside[path] else OUTSIDE_ARTICLE_WEIGHT
-        return math.prod(smoothed[path]) ** 0.25 * weight * min(2 * tally.prose / tally.chars, 1)
-
-    return {path: score(path, tally) for path, tally in tallies.items()}
-
-
-def _smooth(
-    paths: list[TagPath], measures: dict[TagPath, tuple], articles: dict[TagPath, TagPath | None]
-) -> dict[TagPath, tuple]:
-    """Raise each path's measures towards those of its relatives, so headings and lists follow their prose."""
+    def score(self, measures: tuple[float, ...]) -> float:
+        """The geometric mean of ``measures``, discounted by the path's place and its share of link text."""
+        weight = 1.0 if self.is_inside else OUTSIDE_ARTICLE_WEIGHT
+        return math.prod(measures) ** 0.25 * weight * min(2 * self.prose / self.chars, 1)
+
+
+def _tag_paths(elements: list[Element], layout: Layout) -> tuple[list[_TagPath], dict[Element, _TagPath]]:
+    """All paths, parents first, and that of each element. Equal paths in and outside the article are kept apart."""
+    paths, path_of = {}, {}
+    for element in elements:
+        is_inside = element in layout.inside
+        if not (path := paths.get((element.path, is_inside))):
+            parent = path_of.get(element.parent)
+            path = paths[element.path, is_inside] = _TagPath(parent, element.tag, is_inside)
+        path_of[element] = path
+    if layout.is_marked:
+        inner = [path for path in paths.values() if path.is_inside]
+        for path in inner:
+            path.article = inner[0]
+    return list(paths.values()), path_of
+
+
+def _smoothed(paths: list[_TagPath]) -> dict[_TagPath, tuple]:
+    """Each path's measures, raised towards those of its relatives so that headings and lists follow their prose."""
+    measures = {path: path.measures() for path in paths if path.blocks}
     nearby = dict.fromkeys(paths, (0.0,) * 4)
 
     def raised(values: tuple, offered: tuple, share: float) -> tuple:
         return tuple(map(max, values, [share * value for value in offered]))
 
     for path, values in measures.items():
-        container = articles[path] or path.parent or path
+        container = path.article or path.parent or path
         nearby[container] = raised(nearby[container], values, SIBLING_SHARE)
     for path in reversed(paths[1:]):
         if any(nearby[path]):
             nearby[path.parent] = raised(nearby[path.parent], nearby[path], OUTWARD_SHARE)
     for path in paths[1:]:
-        nearby[path] = raised(nearby[path], nearby[path.parent], 1.0)
-    return {
-        path: raised(values, nearby[path], TITLE_BONUS if path.tag == "h1" and not articles[path] else 1.0)
-        for path, values in measures.items()
-    }
-
-
-def _innermost(paths: list[TagPath], parts: set[TagPath]) -> dict[TagPath, TagPath | None]:
-    """For each path, the innermost of ``parts`` that it runs through."""
-    enclosing = {}
-    for path in paths:
-        enclosing[path] = path if path in parts else enclosing.get(path.parent)
-    return enclosing
-
-
-def _totals_below(paths: list[TagPath], amounts: dict[TagPath, int]) -> dict[TagPath, int]:
-    """For each path, the sum of its own amount and those of all paths that continue it."""
-    totals = {path: amounts.get(path, 0) for path in paths}
-    for path in reversed(paths[1:]):
-        totals[path.parent] += totals[path]
-    return totals
-
-
-def _titled_part(paths: list[TagPath], tallies: dict[TagPath, _Tally]) -> TagPath:
-    """The smallest element with all titles and a fair share of the other text; without a title, the page."""
-    titles = _totals_below(paths, {path: path.tag == "h1" for path in tallies})
-    prose = _totals_below(paths, {path: tally.prose for path, tally in tallies.items() if path.tag != "h1"})
-    with_titles = (path for path in reversed(paths) if titles[path] == titles[paths[0]] > 0)
-    return next((path for path in with_titles if prose[path] >= TITLED_SHARE * prose[paths[0]]), paths[0])
-
-
-def _surrounding_paths(
-    paths: list[TagPath], tallies: dict[TagPath, _Tally], articles: dict[TagPath, TagPath | None]
-) -> set[TagPath]:
-    """The paths through an element that is marked as a menu, advert, form, comment or the like.
-
-    Some pages wrap everything in a form or in a class like "sidebar-left". A mark is therefore ignored on
-    an element that holds the main part, or the title and most of the text, or a form with nearly all of it.
-    A header belongs to the article if it lies in one, or has the only title of a main part without one.
-    """
-    prose = _totals_below(paths, {path: tally.prose for path, tally in tallies.items()})
-    mains, stories, titles = (
-        _totals_below(paths, {path: path.tag == tag for path in paths}) for tag in ("main", "article", "h1")
-    )
-
-    surrounding = set()
-    for path in paths[1:]:
-        marks, part = marks_of(path.tag, path.names), articles[path]
-        if part and (part.tag == "article" or (not stories[part] and titles[path] == titles[part] > 0)):
-            marks = marks - {"header"}
-        share = prose[path] / max(prose[paths[0]], 1)
-        wraps_page = mains[path] or (share > 0.5 and titles[path] and path.tag != "header")
-        wraps_page = wraps_page or (path.tag == "form" and share > 0.9 and prose[path] > 500)
-        if path.parent in surrounding or (marks and not wraps_page):
-            surrounding.add(path)
-    return surrounding
+        nearby[path] = tuple(map(max, nearby[path], nearby[path.parent]))
+    for path, values in measures.items():
+        share = TITLE_BONUS if path.tag == "h1" and not path.article else 1.0
+        measures[path] = raised(values, nearby[path.article or path], share)
+    return measures

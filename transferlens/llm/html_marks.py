@@ -1,4 +1,4 @@
-"""The tags and names by which pages mark what surrounds an article."""
+"""The tags, names and phrases by which pages mark an article and what surrounds it."""
 
 import re
 from functools import lru_cache
@@ -8,9 +8,9 @@ SURROUNDING_TAGS = frozenset("aside dialog footer form header menu nav search".s
 ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts sponsored".split())
 SURROUNDING_WORDS = ADVERT_WORDS | frozenset(
     "alert banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie "
-    "cookies copyright disclaimer footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply respond share sidebar social sponsor subscribe toolbar "
-    "widget".split()
+    "cookies copyright dialog disclaimer disqus footer gdpr header masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo recommended related replies reply respond share sharing "
+    "sidebar signup social sponsor subscribe toolbar topbar trending widget".split()
 )
 
 # A name that starts like this tells a state or a subject, as "has-sidebar" and "tag-social" do.
@@ -19,9 +19,28 @@ DESCRIBING_WORDS = frozenset("category has no tag topic with without".split())
 # A header named after one of these holds the article's own title.
 ARTICLE_WORDS = frozenset("article entry post story".split())
 
+# Headings over what is appended to an article, and phrases of legal notices, in four languages.
+APPENDIX_HEADING = re.compile(
+    r"(?:\d+ )?(?:(?:reader |user )?comments?|replies|responses|leave a (?:comment|reply)|kommentare?|commentaires?"
+    r"|comentarios?|(?:related|more|popular) (?:articles|posts|stories)|you (?:may|might) also like|read next"
+    r"|advertisement|anzeige|publicité|publicidad)(?: ?\(\d+\))?:?",
+    re.IGNORECASE,
+)
+NOTICE_PHRASE = re.compile(
+    r"^©|all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados"
+    r"|(?:uses?|verwende[nt]|utilis(?:e|ons) des|utiliza(?:mos)?) cookies",
+    re.IGNORECASE,
+)
+
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+@lru_cache(maxsize=4096)
+def landmark_of(tag: str, names: str) -> str | None:
+    """Whether an element calls itself an "article" or the "main" part of its page, by its tag or role."""
+    return next((kind for kind in ("article", "main") if tag == kind or f"role:{kind}" in names.split()), None)
+
+
 @lru_cache(maxsize=4096)
 def marks_of(tag: str, names: str) -> frozenset[str]:
     """The marks that an element carries in its ``tag`` and in its space-separated ``names``."""
