@@ -22,7 +22,7 @@ MODEL_KINDS = tuple(dict.fromkeys(generator.kind for generator in GENERATORS))
 # It starts every stretch of UTF-32, so that decoding keeps such a mark in the text itself.
 BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
-MADE_UP_EXAMPLES = 8000
+MADE_UP_EXAMPLES = 12_000
 TRAINING_PROPOSALS = 20_000
 
 # In choosing thresholds, leaking a span costs this many times as much as redacting a harmless one.

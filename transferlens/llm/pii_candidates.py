@@ -4,7 +4,7 @@ Quantifiers are possessive and most patterns start only at the edge of a run. Th
 in time and flat on the stack, even in a token of a million characters.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -61,11 +61,11 @@ class Generator:
     """A loose ``pattern`` whose matches are judged by the model.
 
     Its features include whether ``check`` holds, whether the match has a ``typical`` form, and whether
-    one of the ``cues`` stands before it.
+    one of the ``cues`` stands before it. A text without any of the strings in ``needs`` is not searched.
     """
 
     kind: str
-    needs: str
+    needs: Sequence[str]
     pattern: str
     typical: str
     cues: str
@@ -98,10 +98,24 @@ HARMLESS_CUES = (
     "uuid|version|build|total|price|amount|timestamp|date|time|install|path|file|url"
 )
 
+# Forms of address and phrases that introduce a person, and words that make a name that of a thing.
+PERSON_TITLES = tuple("Mr Mrs Ms Miss Dr Prof Herr Herrn Frau Madame Monsieur Mme Señor Señora".split())
+INTRODUCTIONS = ("Dear", "Name:", "name:", "name is", "Name ist", "m'appelle", "me llamo", "Me llamo")
+THING_WORDS = "Inc|Ltd|GmbH|Corp|Company|Team|Customer|Sir|Madam|Reader|User|Friends?|All|Colleagues?|Server|Project"
+
+# Kinds of street, as they follow, end and precede its name.
+STREETS_AFTER = "Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane|Drive|Court|Place|Square|Terrace|Way"
+STREET_ENDINGS = "straße|strasse|gasse|allee|platz|weg"
+STREETS_BEFORE = "[Rr]ue|[Aa]venue|[Bb]oulevard|[Cc]hemin|[Cc]alle|[Aa]venida|[Pp]laza|[Pp]aseo"
+
 _YEAR = r"(?:1[5-9]|20)\d\d"
 _DATE = rf"^(?:{_YEAR}([./-])\d\d\1\d\d|\d\d([./-])\d\d\2{_YEAR}|{_YEAR}[ /-]+{_YEAR})(?!\d)"
 _NAME = r"[\p{L}\p{N}._%+-]"
 _DOT = r"(?:\.| ?[\[(]dot[\])] ?)"
+_PROPER = r"\p{Lu}[\p{L}'-]{1,24}+"
+_STREET_BEFORE = rf"(?:{STREETS_BEFORE})(?: (?:de|du|des|del|la|las|los)(?= )){{0,2}}(?: {_PROPER}){{1,3}}+"
+_TOWN = rf"(?:, [0-9]{{4,5}} {_PROPER}|,(?: {_PROPER}){{1,3}}+, [A-Z]{{2}} [0-9]{{5}}(?:-[0-9]{{4}})?)?"
+_PERSON_LEAD = rf"(?<!\p{{L}})(?:(?:{'|'.join(PERSON_TITLES)})\.?|{'|'.join(INTRODUCTIONS)})"
 
 GENERATORS = (
     Generator("secret", ":=", r"""[^\s"',;:=](?<=[:=] {0,2}["']?.)[^\s"',;]{5,}+""", SECRET_PREFIXES, SECRET_CUES),
@@ -151,6 +165,59 @@ GENERATORS = (
         r"(?:\w{2}:){5}\w{2}|(?:\w{1,4}:){7}\w{1,4}|\w{4}:(?:\w+:)*:.*",
         "ip(?:v)?|mac|address|host|client",
     ),
+    Generator(
+        "device_address",
+        "-",
+        r"[0-9A-Fa-f](?<![\w-].)[0-9A-Fa-f](?:-[0-9A-Fa-f]{2}){5}(?![\w-])",
+        ".*[A-Fa-f].*",
+        "mac|address|host|client",
+    ),
+    Generator(
+        "secret",
+        ["-----BEGIN "],
+        r"-----BEGIN [A-Z0-9 ]++-----(?:(?:[^-]++|-(?!----))*+-----END [A-Z0-9 ]++-----|(?:\s++[\w+/=]{16,}+)++)",
+        r"(?s)-----BEGIN [A-Z0-9 ]{0,20}PRIVATE KEY.*",
+        SECRET_CUES,
+    ),
+    Generator(
+        "secret",
+        ["password is ", "Passwort ist ", "passe est ", "contraseña es "],
+        r"\S(?<=(?:password is|Passwort ist|passe est|contraseña es) .)(?:[^\s,;.]|[,;.](?=\S)){5,}+",
+        r"\D*+\d.*",
+        SECRET_CUES,
+    ),
+    Generator(
+        "national_id",
+        DIGITS,
+        r"[A-Z](?<![\w-].)[A-Z]?[0-9]{6,9}+[A-Z]?(?![\w-])",
+        "[A-Z]{2}[0-9]{6}[A-D]",
+        "passport|reisepass|passeport|pasaporte|licen[cs]e|insurance",
+    ),
+    Generator(
+        "birth_date",
+        DIGITS,
+        rf"(?=[0-9A-Z])(?<![\w./-])(?:\d\d?[./-]\d\d?[./-]{_YEAR}|{_YEAR}-\d\d-\d\d"
+        rf"|\d\d?\.? (?:de )?\p{{L}}{{3,10}}+ (?:de )?{_YEAR}|[A-Z][a-z]{{2,8}}+ \d\d?, {_YEAR})(?!\w)",
+        r".*(?:19[2-9]|20\d)\d.*",
+        "born|birth(?:day|date)?|dob|geboren|geburtsdatum|née?|naissance|nacid[oa]|nacimiento",
+    ),
+    Generator(
+        "postal_address",
+        DIGITS,
+        rf"(?=[0-9\p{{Lu}}])(?<![\p{{L}}0-9])(?:[0-9]{{1,5}}+(?: {_PROPER}){{1,3}} (?:{STREETS_AFTER})(?!\p{{L}})"
+        rf"|[0-9]{{1,4}}+,? {_STREET_BEFORE}"
+        rf"|(?:{_STREET_BEFORE},?|{_PROPER}(?= [0-9])(?<={STREET_ENDINGS})) [0-9]{{1,3}}+[a-z]?(?!\w)){_TOWN}",
+        ".*, .*[0-9]{4}.*",
+        "address|ship|deliver|send|lives?|adresse|wohnt|habite|dirección|vive",
+    ),
+    Generator(
+        "person",
+        [*PERSON_TITLES, *INTRODUCTIONS],
+        rf"(?=\p{{Lu}})(?<={_PERSON_LEAD} )(?!(?:{'|'.join(PERSON_TITLES)})[. ]){_PROPER}"
+        rf"(?:(?: \p{{Lu}}\.| van| von| de)? {_PROPER}){{0,2}}",
+        rf"(?!.*\b(?:{THING_WORDS})\b).*\p{{Ll}}",
+        "|".join(PERSON_TITLES),
+    ),
 )
 
 
@@ -218,5 +285,5 @@ def _numbers(**features: Column) -> Column:
 
 
 def _matches(text: Column, finder: Rule | Generator) -> Column:
-    worth_searching = F.exists(F.split(F.lit(finder.needs), ""), lambda character: text.contains(character))
+    worth_searching = F.exists(F.split(F.lit("\n".join(finder.needs)), "\n"), lambda part: text.contains(part))
     return located_matches(F.when(worth_searching, text).otherwise(""), finder.pattern, CONTEXT_CHARS)

@@ -21,6 +21,10 @@ CREDENTIAL = [
 ]
 NUMBERED = ["order ", "invoice no. ", "tracking number: ", "ISBN ", "serial ", "ref: ", "total ", "timestamp="]
 VERSIONED = ["commit ", "sha256: ", "checksum = ", 'etag: "', "build ", "revision ", 'hash = "']
+INTRODUCED = ["Dear ", "my name is ", "Name: ", "je m'appelle ", "me llamo "]
+NAMES = ["&?????", "&??? &??????", "&???? &. &?????", "&??? von &????-&????"]
+DATES = ["1#/0#/198#", "0#.1#.197#", "199#-0#-2#", "1# &???? 200#", "&?????? 2#, 196#"]
+ARMOURED = "-----BEGIN {0}-----\n" + "*" * 64 + "\n" + "*" * 10 + "==\n-----END {0}-----"
 
 # The kind of personal data that a value is, if any, what may stand before it, and its forms.
 TEMPLATES = [
@@ -88,6 +92,27 @@ TEMPLATES = [
         ["%%:%%:%%:%%:%%:%%", "2001:db8:%%%%:%%%:%%%%:%%%%:%%:%%%%", "2001:db8::%%%%:%%", "fe80::%%%%:%%%%"],
     ),
     (None, [*PLAIN, "time "], ["1#:3#:4#", "#:0#:1#", "0#:1#:2#:###", "1#:9:#", "a::b"]),
+    ("device_address", [*PLAIN, "MAC "], ["%%-%%-%%-%a-%%-%%", "0#-#A-#B-##-C#-##"]),
+    (None, PLAIN + NUMBERED, ["1#-##-##-##-##-##"]),
+    ("secret", PLAIN + CREDENTIAL, [ARMOURED.format(f"{kind}PRIVATE KEY") for kind in ("", "RSA ", "OPENSSH ")]),
+    (None, PLAIN, [ARMOURED.format(kind) for kind in ("PUBLIC KEY", "CERTIFICATE", "PGP SIGNATURE")]),
+    ("secret", ["my password is ", "das Passwort ist "], ["??????#", "&?????##!", "#*********"]),
+    (None, ["the password is ", "la contraseña es "], ["?" * 6, "?" * 8, "???-??????"]),
+    ("national_id", ["Passport number: ", "driving licence ", "insurance no. "], ["&#######", "&&######C", "&########"]),
+    (None, PLAIN + NUMBERED, ["&#######", "&&######", "&&#########"]),
+    ("birth_date", ["born on ", "Date of birth: ", "DOB ", "geboren am ", "née le "], DATES),
+    (None, [*PLAIN, "on ", "updated: ", "date: "], DATES),
+    (None, ["born on ", "born "], ["1# &???? 17##", "&????? 2#, 18##"]),
+    (
+        "postal_address",
+        [*PLAIN, "ship to ", "Address: "],
+        [
+            "1## &????? Street", "2### &???? &???? Avenue, &???????, && #####", "&?????straße 1#, ##### &?????",
+            "&????weg 2#", "1# rue de la &?????", "Calle de &????? 3#, ##### &?????",
+        ],
+    ),
+    ("person", [*INTRODUCED, "Mr. ", "ask Dr. ", "Dear Mrs ", "Frau ", "Madame "], NAMES),
+    (None, INTRODUCED[:3], ["Customer", "Sir", "&?????? Team", "&????? Ltd", "&&&&&", "&???? Server"]),
 ]
 
 
