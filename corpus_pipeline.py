@@ -3,8 +3,14 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the dataset folder, and works on all that
 the stage before it kept. All but the last return the columns of ``documents`` and drop any others. Every
 stage accepts an empty table and nulls in any column.
+
+    python corpus_pipeline.py --data-dir data/ --output out/corpus
 """
 
+import argparse
+import json
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +20,10 @@ from transferlens.llm.packing import pack_documents
 from transferlens.llm.pii import default_span_model, redact_personal_data
 from transferlens.llm.quality import assess_quality
 from transferlens.llm.queries import line_model
+from transferlens.llm.stages import publish_stages
 from transferlens.llm.substring_dedup import remove_repeats
 from transferlens.runtime.scratch import scratch_scope
+from transferlens.runtime.session import build_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -66,5 +74,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(arguments: list[str] | None = None) -> None:
+    """Keep every stage's table under the output folder, resuming an unfinished run, and print what each holds."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data-dir", required=True, help="folder with documents.parquet and maybe labels.parquet")
+    parser.add_argument("--output", required=True, help="folder for the stages' tables; a new one for each input")
+    given = parser.parse_args(arguments)
+    for report in publish_stages(build_session(), STAGES, given.data_dir, given.output):
+        print(json.dumps(asdict(report)))
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
+
+
+if __name__ == "__main__":
+    main()
