@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from transferlens.llm.expressions import let, located_matches, record
+from transferlens.llm.expressions import any_of, let, located_matches, record
 
 CONTEXT_CHARS = 32
 
@@ -225,26 +225,24 @@ def rule_spans(text: Column) -> Column:
     """The spans of ``RULES`` in ``text``, each with ``kind``, ``start`` and ``end``."""
 
     def spans(rule: Rule) -> Column:
-        valid = F.filter(_matches(text, rule), lambda match: rule.check(match.value))
+        valid = F.filter(located_matches(text, rule.pattern, CONTEXT_CHARS), lambda match: rule.check(match.value))
         return F.transform(valid, lambda match: record(kind=F.lit(rule.kind), start=match.start, end=match.end))
 
-    return F.concat(*map(spans, RULES))
+    return _found_by(RULES, spans, text)
 
 
 def proposals(text: Column) -> Column:
     """The matches of all ``GENERATORS``, which may overlap, with ``kind``, ``start``, ``end`` and ``features``."""
 
     def generated(generator: Generator) -> Column:
-        kind = F.lit(generator.kind)
-        return F.transform(
-            _matches(text, generator), lambda match: record(kind=kind, match=match, own=_own_features(generator, match))
-        )
+        kind, matches = F.lit(generator.kind), located_matches(text, generator.pattern, CONTEXT_CHARS)
+        return F.transform(matches, lambda match: record(kind=kind, match=match, own=_own_features(generator, match)))
 
     def described(found: Column) -> Column:
         features = F.concat(found.own, _shared_features(found.match))
         return record(kind=found.kind, start=found.match.start, end=found.match.end, features=features)
 
-    return F.transform(F.concat(*map(generated, GENERATORS)), described)
+    return F.transform(_found_by(GENERATORS, generated, text), described)
 
 
 def _own_features(generator: Generator, match: Column) -> Column:
@@ -284,6 +282,11 @@ def _numbers(**features: Column) -> Column:
     return F.array(*(value.cast("double") for value in features.values()))
 
 
-def _matches(text: Column, finder: Rule | Generator) -> Column:
-    worth_searching = F.exists(F.split(F.lit("\n".join(finder.needs)), "\n"), lambda part: text.contains(part))
-    return located_matches(F.when(worth_searching, text).otherwise(""), finder.pattern, CONTEXT_CHARS)
+def _found_by(finders: Sequence[Rule | Generator], search: Callable[..., Column], text: Column) -> Column:
+    """All that ``search`` gives for each of ``finders``. Those with equal ``needs`` look for them only once."""
+
+    def found(needs: Sequence[str]) -> Column:
+        together = F.concat(*(search(finder) for finder in finders if tuple(finder.needs) == needs))
+        return F.when(any_of(map(text.contains, needs)), together).otherwise(F.array())
+
+    return F.concat(*map(found, dict.fromkeys(tuple(finder.needs) for finder in finders)))
