@@ -1,6 +1,7 @@
 """Exposure to labels against the same walks worked out with dense matrices."""
 
 import datetime as dt
+import itertools
 
 import numpy as np
 import pytest
@@ -41,3 +42,29 @@ def test_walks_that_circle_for_very_long_or_for_ever(spark, monkeypatch):
     assert {(row.address, row.label): row.exposure for row in rows} == pytest.approx(
         {(address, label): share for address in expected for label, share in zip(("bot", "farm"), expected[address])}
     )
+
+
+def exposures(spark, amounts: dict) -> dict:
+    labels = [{"address": name, "label": name, "labeled_on": dt.date(2024, 2, 1)} for name in ("bot", "farm")]
+    transfers = frame(spark, [transfer(*pair, amount=amount) for pair, amount in amounts.items()])
+    rows = exposure.label_exposure(transfers, frame(spark, labels, TABLE_SCHEMAS["address_labels"])).collect()
+    return {(row.address, row.label): row.exposure for row in rows}
+
+
+def test_a_hub_fed_by_circles_that_leak_at_different_rates(spark):
+    amounts = {("bot", "a"): 1.0, ("a", "b"): 1e3, ("b", "a"): 1e3, ("b", "hub"): 1.0}
+    amounts |= {("farm", "p"): 1.0, ("p", "q"): 1e6, ("q", "p"): 1e6, ("q", "hub"): 1.0}
+    found = exposures(spark, amounts)
+    assert (found["hub", "bot"], found["hub", "farm"]) == pytest.approx((0.5, 0.5))
+
+
+def test_a_few_slow_receivers_among_many_quick_ones_are_finished_too(spark):
+    ring, clique = [f"ring.{number}" for number in range(11)], [f"clique.{number}" for number in range(4)]
+    amounts = {("bot", f"quick.{number}"): 1.0 for number in range(4000)}
+    amounts |= dict.fromkeys([*itertools.pairwise([*ring, ring[0]]), *itertools.permutations(clique, 2)], 1e40)
+    amounts |= {("quick.0", ring[0]): 1.0, ("farm", ring[1]): 2.0, ("unfunded", ring[2]): 1.0}
+    amounts |= {(ring[5], clique[0]): 1.0, ("bot", clique[1]): 1.0}
+    found = exposures(spark, amounts)
+    for members, shares in ((ring, (0.25, 0.5)), (clique, (0.625, 0.25))):
+        for address in members:
+            assert (found[address, "bot"], found[address, "farm"]) == pytest.approx(shares)

@@ -1,11 +1,10 @@
 """What share of an address's incoming funds stems from each labelled kind, through any intermediaries."""
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transferlens.graph.address_graph import relabel
+from transferlens.graph.elimination import ending_chances
 from transferlens.graph.messages import adjacency, iterate, spread_minimum, with_loops
 from transferlens.learning.labels import agreed_labels
 from transferlens.operators.profiles import address_universe
@@ -15,7 +14,7 @@ from transferlens.scaling.joins import attach
 TOLERANCE = 0.015
 COVERAGE = 0.995
 
-# Walks that are still going after this many steps circle among addresses that mostly pay each other.
+# Walks that are still going after this many steps are finished sooner by elimination than by further steps.
 PATIENT_STEPS = 240
 
 # Where a walk ends that can no longer reach any label.
@@ -33,8 +32,8 @@ def label_exposure(
     A walk steps from the receiver back to a sender, in proportion to the amounts received, until it lands
     on a labelled address. ``direct_share`` is the chance of ending at the label in the first step, and
     ``exposure`` that of ending there at all. Walks are followed until, for the share ``coverage`` of
-    the receivers, at most ``tolerance`` of them are undecided. After ``PATIENT_STEPS``, those that still
-    circle are shared out like the ones that left their circle last.
+    the receivers, at most ``tolerance`` of them are undecided, or for ``PATIENT_STEPS``. The other receivers
+    are then solved by elimination, so every receiver's exposures fall short by at most ``tolerance`` in all.
     """
     payments = transfers.where("amount > 0 AND fromAddress != toAddress")
     with scratch_scope() as scope:
@@ -73,38 +72,47 @@ def _endings(edges: DataFrame, tolerance: float, coverage: float) -> DataFrame:
     receivers = take_snapshot(edges.selectExpr("dst AS id").distinct())
     last_steps = edges.where("kind IS NOT NULL").withColumnRenamed("dst", "id")
     direct = last_steps.groupBy("id", "kind").agg(F.sum("chance").alias("first"))
-    step_numbers = itertools.count(1)
 
-    def settled(state: DataFrame, steps: int) -> bool:
-        decided = f"sum(ended) >= 1 - {tolerance}D OR ({steps >= PATIENT_STEPS} AND sum(ended_late) > 0)"
-        verdicts = state.groupBy("id").agg(F.expr(f"{decided} AS decided"))
-        return verdicts.where("decided").count() >= coverage * receivers.row_count
+    def decided(state: DataFrame) -> DataFrame:
+        return state.groupBy("id").agg(F.expr("1 - sum(ended) AS going")).where(F.col("going") <= tolerance)
+
+    def stepped_enough(state: DataFrame, steps: int) -> bool:
+        return steps >= PATIENT_STEPS or decided(state).count() >= coverage * receivers.row_count
 
     with adjacency(with_loops(edges.where("kind IS NULL").drop("kind"), receivers.rows)) as onward:
 
         def step(state: DataFrame) -> DataFrame:
-            is_late = next(step_numbers) > PATIENT_STEPS // 2
             return (
                 onward.send(state)
                 .groupBy("dst", "kind")
                 .agg(
                     F.expr("coalesce(sum(ending * chance), 0D) AS ending"),
                     F.expr("sum(if(src = dst, ended, 0D)) AS ended"),
-                    F.expr("sum(if(src = dst, ended_late, 0D)) AS ended_late"),
-                )
-                .selectExpr(
-                    "dst AS id",
-                    "kind",
-                    "ending",
-                    "ended + ending AS ended",
-                    f"if({is_late}, ended_late + ending, 0D) AS ended_late",
                 )
+                .selectExpr("dst AS id", "kind", "ending", "ended + ending AS ended")
             )
 
-        after_one_step = direct.selectExpr("id", "kind", "first AS ending", "first AS ended", "0D AS ended_late")
-        state = iterate(after_one_step, step, settled)
-    undecided = "greatest(1 - sum(ended) OVER (PARTITION BY id), 0D)"
-    late_share = "coalesce(try_divide(ended_late, sum(ended_late) OVER (PARTITION BY id)), 0D)"
-    return state.join(direct, ["id", "kind"], "left").selectExpr(
-        "id", "kind", "first AS direct_share", f"ended + {undecided} * {late_share} AS exposure"
+        state = iterate(direct.selectExpr("id", "kind", "first AS ending", "first AS ended"), step, stepped_enough)
+    return (
+        _completed(edges, state, materialize(decided(state)))
+        .join(direct, ["id", "kind"], "left")
+        .selectExpr("id", "kind", "first AS direct_share", "ended AS exposure")
+    )
+
+
+def _completed(edges: DataFrame, state: DataFrame, decided: DataFrame) -> DataFrame:
+    """What has ``ended`` in ``state`` for the ``decided`` receivers, and what will end for all others.
+
+    A walk that comes to a decided receiver ends as that one's walks did. Those still ``going`` there count
+    for no label, so the others miss no more than the decided ones do.
+    """
+    known = state.join(decided, "id", "left_semi").select("id", "kind", "ended")
+    going = decided.where("going > 0").selectExpr("id", f"{_NO_KIND} AS kind", "going AS ended")
+    outcomes = known.unionByName(going).withColumnRenamed("id", "src")
+    marked = attach(edges.withColumnRenamed("dst", "id"), decided, ["id"], "left")
+    steps = materialize(marked.where("going IS NULL").drop("going"))
+    onward = attach(steps.where("kind IS NULL").drop("kind"), outcomes, ["src"], "left").selectExpr(
+        "id", "if(kind IS NULL, src, NULL) AS to", "kind", "chance * coalesce(ended, 1D) AS chance"
     )
+    moves = onward.unionByName(steps.where("kind IS NOT NULL").drop("src"), allowMissingColumns=True)
+    return known.unionByName(ending_chances(moves).withColumnRenamed("chance", "ended"))
