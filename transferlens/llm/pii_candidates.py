@@ -74,6 +74,9 @@ class Generator:
 
 DIGITS = "0123456789"
 
+# Every text contains the empty string.
+ANY_TEXT = ("",)
+
 RULES = (
     Rule("email", "@", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
     Rule(
@@ -119,7 +122,7 @@ _PERSON_LEAD = rf"(?<!\p{{L}})(?:(?:{'|'.join(PERSON_TITLES)})\.?|{'|'.join(INTR
 
 GENERATORS = (
     Generator("secret", ":=", r"""[^\s"',;:=](?<=[:=] {0,2}["']?.)[^\s"',;]{5,}+""", SECRET_PREFIXES, SECRET_CUES),
-    Generator("secret", DIGITS, r"[\w+/-]{20,}+(?:\.[\w-]{10,}+){0,2}+={0,2}", SECRET_PREFIXES, SECRET_CUES),
+    Generator("secret", ANY_TEXT, r"[\w+/-]{20,}+(?:\.[\w-]{10,}+){0,2}+={0,2}", SECRET_PREFIXES, SECRET_CUES),
     Generator(
         "mailbox",
         "@[(",

@@ -9,10 +9,11 @@ from transferlens.llm.expressions import let, record
 from transferlens.llm.pii_candidates import DIGITS, iban_remainder, passes_luhn
 
 LOWER = "abcdefghijklmnopqrstuvwxyz"
+LETTERS = LOWER + LOWER.upper()
 
 # In a form, each of these signs stands for a random character of its alphabet. "~" is the Luhn digit of
 # a card, and "^^" the check digits of a bank account.
-ALPHABETS = {"#": DIGITS, "%": DIGITS + "abcdef", "?": LOWER, "&": LOWER.upper(), "*": DIGITS + LOWER + LOWER.upper()}
+ALPHABETS = {"#": DIGITS, "%": DIGITS + "abcdef", "?": LOWER, "&": LOWER.upper(), "$": LETTERS, "*": DIGITS + LETTERS}
 
 PLAIN = ["", "the ", "????? ???, ", "see (", "it was ", "????: ", "???? = ", '?????? = "']
 CREDENTIAL = [
@@ -36,6 +37,21 @@ TEMPLATES = [
         ["AKIA#" + "&" * 15, "ghp_#" + "*" * 35, "sk-#" + "*" * 31, "xoxb-" + "#" * 11 + "-" + "*" * 24],
     ),
     ("secret", PLAIN + CREDENTIAL, ["eyJ#" + "*" * 16 + ".eyJ" + "*" * 30 + "." + "*" * 43]),
+    (
+        "secret",
+        PLAIN + CREDENTIAL,
+        ["AKIA" + "&" * 16, "ASIA" + "&" * 16, "AIza" + "$" * 35, "ghp_" + "$" * 36, "sk-" + "$" * 32],
+    ),
+    ("secret", CREDENTIAL, ["$" * 20, "$" * 24, "$" * 32, "$" * 40]),
+    (
+        None,
+        [*PLAIN, "the key to "],
+        [
+            "&" + "?" * 21, "?" * 34, "&???????&?????&??????&???", "???&???????&?&????&???", "&" * 20,
+            "?????-??-???-???-??????", "????_???????_????????", "/???/?????/?????/???????", "&&&&&&&_&&&&&&_&&&&&&&",
+        ],
+    ),
+    (None, PLAIN, ["sk-?????-??????????-??????", "ASIA-&&&&&&&-&&&&&&&&", "-" * 30, "_" * 24]),
     (None, PLAIN + VERSIONED, ["%" * 32, "%" * 40, "%" * 64, "%" * 8 + "-%%%%-%%%%-%%%%-" + "%" * 12, "#.##.#-rc#"]),
     (
         None,
@@ -125,7 +141,7 @@ def made_up_examples(spark: SparkSession, count: int) -> DataFrame:
     chosen = spark.range(count).select("id", F.inline(F.array(_pick(templates, F.lit("template")))))
     written = chosen.select(
         "kind",
-        F.concat(F.lit("Line 1 of "), _filled(_pick(F.col("leads"), F.lit("lead")))).alias("lead"),
+        F.concat(F.lit("A line of "), _filled(_pick(F.col("leads"), F.lit("lead")))).alias("lead"),
         let(_filled(_pick(F.col("forms"), F.lit("form"))), _with_check_digits).alias("value"),
     )
     span = record(kind=F.col("kind"), start=F.length("lead"), end=F.length("lead") + F.length("value"))
