@@ -123,6 +123,44 @@ def test_misleading_marks_do_not_cost_the_title_or_the_article(layout):
     assert main_text(layout.format(**PARTS)).split("\n\n") == ["Title", *PARAGRAPHS]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article>{story}{box}</article>",
+        "<main>{box}{story}</main>",
+        "<article><h1>Title</h1><div class=a>{body}</div>{box}</article>",
+        "<article><h1>Title</h1><div><div class=a>{body}{box}</div></div></article>",
+    ],
+)
+@pytest.mark.parametrize(
+    "box",
+    [
+        "<div class=x><p>This site stores small files.</p></div>",
+        "<div>Tell your friends about this</div>",
+        "<div><h3><a href=/next>Another story</a></h3><p>Boots are back in town</p></div>",
+    ],
+)
+def test_ratios_reject_an_unnamed_box_inside_a_marked_article(layout, box):
+    assert main_text(layout.format(box=box, **PARTS)).split("\n\n") == ["Title", *PARAGRAPHS]
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "{body}<div><h2>End</h2></div>",
+        "{body}<div><pre>End</pre></div>",
+        "{body}<div><table><tr><td><div>End</div></table></div>",
+        "{body}<div><blockquote><p>End</p></blockquote></div>",
+        "{body}<section><p>End</p></section>",
+        "<div><div>{body}</div><p>End</p></div>",
+        "<div id=block-1>{body}</div><div id=block-2><p>End</p></div>",
+    ],
+)
+def test_short_parts_of_a_marked_article_stay_in_their_wrappers(layout):
+    page = f"<article><div><h1>Title</h1></div><div class=lead>{PARAGRAPHS[0]}</div>{layout.format(**PARTS)}</article>"
+    assert main_text(page).split("\n\n") == ["Title", PARAGRAPHS[0], *PARAGRAPHS, "End"]
+
+
 def test_an_article_may_speak_of_comments_and_copyright():
     own = ["Comments", "A comment starts with a hash sign.", "All rights reserved."]
     page = "<div><h1>Title</h1>{}<h2>{}</h2><p>{}<p>{}</div>".format(BODY, *own)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transferlens.llm.batches import with_computed
-from transferlens.llm.html_blocks import Block, Element, read_blocks
+from transferlens.llm.html_blocks import HEADINGS, Block, Element, read_blocks
 from transferlens.llm.html_layout import Layout, read_layout
 
 # A path is selected if its score is at least this share of the page's best.
@@ -30,6 +30,10 @@ TITLE_BONUS = 2.0
 # The weight of text outside the part of the page where its layout suggests the article.
 OUTSIDE_ARTICLE_WEIGHT = 0.02
 
+# Tags that only group their content, and tags that notices and teasers are made of as much as articles are.
+GROUPING_TAGS = frozenset("article body center div form main section".split())
+PLAIN_TAGS = frozenset("a center div p".split()) | HEADINGS - {"h1"}
+
 PUNCTUATION = ".,;:!?。，、；：！？،؟।"
 
 
@@ -66,6 +70,7 @@ class _TagPath:
 
     parent: "_TagPath | None"
     tag: str
+    names: str
     is_inside: bool
     article: "_TagPath | None" = None
     blocks: int = 0
@@ -97,7 +102,7 @@ def _tag_paths(elements: list[Element], layout: Layout) -> tuple[list[_TagPath],
         is_inside = element in layout.inside
         if not (path := paths.get((element.path, is_inside))):
             parent = path_of.get(element.parent)
-            path = paths[element.path, is_inside] = _TagPath(parent, element.tag, is_inside)
+            path = paths[element.path, is_inside] = _TagPath(parent, element.tag, element.names, is_inside)
         path_of[element] = path
     if layout.is_marked:
         inner = [path for path in paths.values() if path.is_inside]
@@ -106,10 +111,44 @@ def _tag_paths(elements: list[Element], layout: Layout) -> tuple[list[_TagPath],
     return list(paths.values()), path_of
 
 
+def _boxes(paths: list[_TagPath]) -> dict[_TagPath, _TagPath]:
+    """The innermost box around each path that lies in one, parents first.
+
+    A box is a ``div`` of plain paragraphs in a marked article. Titles, lists, tables, quotes, figures and code
+    belong to the article itself. Boxes that differ only by numbered names, as in "block-7", count as one.
+    """
+    inner = [path for path in paths if path.article]
+    with_text, with_paragraphs, structured = set(), set(), set()
+    for path in reversed(inner):
+        if path.prose or path in with_text:
+            with_text.add(path.parent)
+            if path in structured or path.tag not in PLAIN_TAGS:
+                structured |= {path, path.parent}
+            if path in with_paragraphs or (path.prose and path.tag not in HEADINGS):
+                with_paragraphs |= {path, path.parent}
+    boxes, firsts, first_alike, embedded = {}, {}, {}, set()
+    for path in inner:
+        names = tuple(name for name in path.names.split() if not any(map(str.isdigit, name)))
+        first_alike[path] = firsts.setdefault((first_alike.get(path.parent), path.tag, names), path)
+        if path.parent not in first_alike:
+            continue
+        if path.parent in embedded or path.tag not in GROUPING_TAGS:
+            embedded.add(path)
+        if path in with_paragraphs and path not in structured and path not in embedded:
+            boxes[path] = first_alike[path]
+        elif path.parent in boxes:
+            boxes[path] = boxes[path.parent]
+    return boxes
+
+
 def _smoothed(paths: list[_TagPath]) -> dict[_TagPath, tuple]:
-    """Each path's measures, raised towards those of its relatives so that headings and lists follow their prose."""
+    """Each path's measures, raised towards those of its relatives so that headings and lists follow their prose.
+
+    A box gets too little from the article around it to pass on that alone, so its own measures decide.
+    """
     measures = {path: path.measures() for path in paths if path.blocks}
-    nearby = dict.fromkeys(paths, (0.0,) * 4)
+    nothing = (0.0,) * 4
+    nearby = dict.fromkeys(paths, nothing)
 
     def raised(values: tuple, offered: tuple, share: float) -> tuple:
         return tuple(map(max, values, [share * value for value in offered]))
@@ -122,7 +161,13 @@ def _smoothed(paths: list[_TagPath]) -> dict[_TagPath, tuple]:
             nearby[path.parent] = raised(nearby[path.parent], nearby[path], OUTWARD_SHARE)
     for path in paths[1:]:
         nearby[path] = tuple(map(max, nearby[path], nearby[path.parent]))
+    boxes = _boxes(paths)
+    in_box = {box: raised(nothing, nearby[box.article], OUTWARD_SHARE) for box in boxes.values()}
+    for path, box in reversed(boxes.items()):
+        in_box[box] = raised(in_box[box], measures.get(path, nothing), SIBLING_SHARE)
+        if outer := boxes.get(path.parent):
+            in_box[outer] = raised(in_box[outer], in_box[box], 1.0)
     for path, values in measures.items():
         share = TITLE_BONUS if path.tag == "h1" and not path.article else 1.0
-        measures[path] = raised(values, nearby[path.article or path], share)
+        measures[path] = raised(values, in_box[boxes[path]] if path in boxes else nearby[path.article or path], share)
     return measures
