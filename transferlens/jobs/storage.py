@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from transferlens.jobs.outcome import Outcome, frees_scratch, report
 from transferlens.operators import feed as deliveries
 from transferlens.operators import sketches
-from transferlens.scaling.joins import broadcast_if_small
-from transferlens.schema import ANALYSIS_COLUMNS, FEED_SCHEMA, LOADED_RECORD_SCHEMA
+from transferlens.runtime.scratch import take_snapshot
+from transferlens.scaling.joins import mark_possible_matches
+from transferlens.schema import ANALYSIS_COLUMNS, FEED_SCHEMA, IDENTITY_COLUMNS, LOADED_RECORD_SCHEMA
 from transferlens.sources.csv_exports import CsvExports
 from transferlens.sources.loaded_records import LoadedRecords
-from transferlens.sources.stored_tables import DatedTable, KeyedTable
+from transferlens.sources.stored_tables import DatedTable, KeyedTable, in_small_file
 from transferlens.sources.tables import Source, read_exports, read_transfers
 
 
@@ -42,18 +43,23 @@ def merge_feed(spark: SparkSession, feed: DataFrame, output: str) -> Outcome:
     Only the dates that lose or gain a row are written again. Deliveries without a full identity go to
     ``feed_quarantine``. Merging the same feed again changes nothing. A table that is not stored by
     date is refused.
+
+    Stored rows are shuffled only if a delivery may name them or their file is small. The others are copied.
     """
     # Read with ``file_name``, so that rows loaded from CSV exports keep it when their date is rewritten.
     table = DatedTable(spark, f"{output}/transfers", LOADED_RECORD_SCHEMA)
-    stored = table.read()
+    stored = table.read().withColumn("scattered", in_small_file())
     quarantine = KeyedTable(spark, f"{output}/feed_quarantine", FEED_SCHEMA, ["delivery_id"])
     quarantine.upsert(feed.where(~deliveries.has_identity()).distinct())
 
-    latest = broadcast_if_small(deliveries.latest_deliveries(feed))
+    latest = take_snapshot(deliveries.latest_deliveries(feed))
+    marked = mark_possible_matches(stored, latest, IDENTITY_COLUMNS, "named")
     # One value per calendar day, so the list is small.
-    dates = [row.date for row in deliveries.affected_dates(stored, latest).collect()]
+    dates = [row.date for row in deliveries.affected_dates(marked.where("named"), latest.rows).collect()]
     affected = F.col("date").isin([date for date in dates if date]) | (F.isnull("date") & F.lit(None in dates))
-    table.replace_dates(deliveries.apply_deliveries(stored.where(affected), latest), dates)
+    moved = F.col("named") | F.col("scattered")
+    merged = deliveries.apply_deliveries(marked.where(affected & moved), latest.rows)
+    table.replace_dates(merged, dates, kept=marked.where(affected & ~moved))
     return report(table.read().drop("file_name"), table.path, f"Merged the feed into {len(dates)} dates")
 
 

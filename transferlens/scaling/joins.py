@@ -13,6 +13,10 @@ from transferlens.runtime.session import shuffle_partitions
 BROADCAST_ROWS = 2_000_000
 BROADCAST_BYTES = 32 * 1024 * 1024
 
+# A Bloom filter has a 64-bit word for every few keys, up to a limit. Beyond that it only lets more rows through.
+KEYS_PER_FILTER_WORD = 4
+MOST_FILTER_WORDS = 2_000_000
+
 
 def broadcast_if_small(table: DataFrame, at_most: int | None = None) -> DataFrame:
     """Write ``table``, and mark it for broadcast if its measured size allows.
@@ -31,6 +35,22 @@ def marked_if_small(snapshot: Snapshot, at_most: int | None = None) -> DataFrame
     return snapshot.rows
 
 
+def mark_possible_matches(rows: DataFrame, others: Snapshot, keys: Sequence[str], mark: str) -> DataFrame:
+    """Add ``mark``, which is true for all rows whose ``keys`` occur in ``others``, and for a few more.
+
+    A Bloom filter of bounded size is broadcast, so ``rows`` are not shuffled, and an exact join need
+    take only the marked ones. The keys must have the same types in both tables.
+    """
+    words = min(others.row_count // KEYS_PER_FILTER_WORD + 1, MOST_FILTER_WORDS)
+    hashed, word, bits = (unused_name(name, rows) for name in ("_hashed", "_word", "_bits"))
+    own_word = F.expr(f"pmod(shiftright({hashed}, 24), {words})")
+    own_bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12, 18))
+    hashes = others.rows.select(F.xxhash64(*keys).alias(hashed))
+    bloom = take_snapshot(hashes.groupBy(own_word.alias(word)).agg(F.expr(f"bit_or({own_bits}) AS {bits}")))
+    probed = rows.withColumn(hashed, F.xxhash64(*keys)).join(F.broadcast(bloom.rows), own_word == F.col(word), "left")
+    return probed.withColumn(mark, F.expr(f"(({own_bits}) & ~coalesce({bits}, 0L)) = 0")).drop(hashed, word, bits)
+
+
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Add the other columns of ``lookup`` to the rows with the same ``keys``; null matches null.
 

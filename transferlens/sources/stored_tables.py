@@ -5,7 +5,7 @@ from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
@@ -18,6 +18,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 MAX_PATCHES = 16
 
+# Smaller files are worth combining when their date is written again.
+SMALL_FILE_BYTES = 2 * 1024 * 1024
+
 Narrowing = Callable[[DataFrame], DataFrame]
 
 
@@ -72,9 +75,12 @@ class DatedTable(VersionedFolder):
         with self.commit(Change.APPEND, tag) as folder:
             self._write(rows, folder.path)
 
-    def replace_dates(self, rows: DataFrame, dates: Iterable[dt.date | None]) -> None:
-        """Make ``rows`` the whole content of ``dates``; a date without rows becomes empty."""
-        self._replace_folders(rows, map(_date_folder, dates))
+    def replace_dates(self, rows: DataFrame, dates: Iterable[dt.date | None], kept: DataFrame | None = None) -> None:
+        """Make ``rows`` and ``kept`` the whole content of ``dates``; a date without rows becomes empty.
+
+        ``kept`` is for rows read from this table. They already lie together by date, so they are not shuffled.
+        """
+        self._replace_folders(rows, map(_date_folder, dates), kept)
 
     def take_over(self, path: str, change: Change, tag: str = DEFAULT_TAG) -> None:
         """Make the date folders that were just written at ``path``, if any, the next version."""
@@ -129,17 +135,17 @@ class DatedTable(VersionedFolder):
         options = {"basePath": self.path, "ignoreInvalidPartitionPaths": True} if paths else {}
         return self.spark.read.schema(self.schema).options(**options).parquet(*paths).select(*self.schema.names)
 
-    def _replace_folders(self, rows: DataFrame, names: Iterable[str]) -> None:
+    def _replace_folders(self, rows: DataFrame, names: Iterable[str], kept: DataFrame | None = None) -> None:
         live = self.live_versions()
         # The first version hides all that came before it, and the last gives the next its number.
         self._free_superseded([*live[:1], *live[-1:], *chain.from_iterable(self._holders().values())])
         with self.commit(Change.PATCH) as folder:
-            self._write(rows, folder.path)
+            self._write(rows, folder.path, kept)
             for name in names:
                 folder.add_folder(name)
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        write_partitioned(rows.select(*self.schema.names), path, "date")
+    def _write(self, rows: DataFrame, path: str, kept: DataFrame | None = None) -> None:
+        write_partitioned(rows.select(*self.schema.names), path, "date", grouped=kept)
 
 
 class KeyedTable(VersionedFolder):
@@ -209,9 +215,17 @@ class DailyKeyedTable(DatedTable):
         return _current(narrow(rows) if narrow else rows, self.keys).select(*self.columns)
 
 
-def write_partitioned(rows: DataFrame, path: str, *columns: str) -> None:
+def write_partitioned(rows: DataFrame, path: str, *columns: str, grouped: DataFrame | None = None) -> None:
+    """Write ``rows`` in folders by ``columns``, along with any rows that are already ``grouped`` that way."""
     # Rebalancing gives quiet partitions one file each and spreads a busy one over several tasks.
-    rows.hint("rebalance", *columns).write.partitionBy(*columns).parquet(path)
+    balanced = rows.hint("rebalance", *columns)
+    together = balanced if grouped is None else balanced.union(grouped.select(*rows.columns))
+    together.write.partitionBy(*columns).parquet(path)
+
+
+def in_small_file() -> Column:
+    """Whether a row that was just read from a stored table comes from a file worth combining with others."""
+    return F.col("_metadata.file_size") < SMALL_FILE_BYTES
 
 
 def _date_folder(date: dt.date | None) -> str:
