@@ -17,6 +17,7 @@ from transferlens.operators.records import with_date
 from transferlens.operators.scoring import score_addresses
 from transferlens.operators.search import DEFAULT_ROW_LIMIT
 from transferlens.runtime.scratch import materialize
+from transferlens.runtime.session import scoped_settings, shuffle_partitions
 from transferlens.scaling.joins import attach, broadcast_if_small, fan_out_join
 from transferlens.scaling.ordering import keep_quota
 from transferlens.schema import RECORD_COLUMNS
@@ -30,6 +31,9 @@ SCAN_RANGES = 32
 # Lookups of one address are answered in groups of about this many.
 LOOKUPS_PER_TASK = 1_000
 
+# Rankings give a task about this many transfers, counted once per period, or addresses, once per request.
+RANKED_ROWS_PER_TASK = 200_000
+
 
 def _slot(width: int) -> Column:
     return F.coalesce(time_slot(width), F.lit(_UNDATED))
@@ -125,8 +129,9 @@ def answer_lookups(transfers: DataFrame, lookups: DataFrame, limit: int = DEFAUL
 def answer_rankings(transfers: DataFrame, rankings: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """The best addresses for each ranking request under its own dates and weights (null means 50).
 
-    Transfers are read once, and tallied per stretch of days that no request's dates cut. Requests with the
-    same dates share their features and component scores.
+    Transfers are tallied once, per stretch of days that no request's dates cut. Requests with the same dates
+    share their features and component scores. Rows are copied to their periods and requests after a shuffle,
+    where adaptive execution does not see them, so the copies are counted beforehand to size the tasks.
     """
     requests = _with_slot_range(rankings, MS_PER_DAY)
     dates = ["first_slot", "last_slot"]
@@ -135,21 +140,34 @@ def answer_rankings(transfers: DataFrame, rankings: DataFrame, top_n: int = DEFA
     # Each bound is a day, so the calendar limits their number.
     bounds = periods.selectExpr("explode(array(first_slot, last_slot + 1)) AS day").distinct().collect()
     starts = sorted({-_UNDATED, *(row.day for row in bounds)})
-    dated = transfers.withColumn("day", _slot(MS_PER_DAY))
-    tallies = tally_transfers(dated.withColumn("stretch", _last_up_to(starts, F.col("day"))), ["stretch"])
+    dated = transfers.withColumn("day", _slot(MS_PER_DAY)).withColumn("stretch", _last_up_to(starts, F.col("day")))
     inside = F.filter(F.lit(starts), lambda start: start.between(F.col("first_slot"), F.col("last_slot")))
     stretches = broadcast_if_small(periods.select("period", F.explode(inside).alias("stretch")))
+    tasks = _tasks_for_join(dated, stretches, "stretch")
     # With all stretches of a tally in one task, its copies for the periods are added up before any shuffle.
-    covered = attach(tallies.repartition(*TALLY_KEYS), stretches, ["stretch"])
-    features = materialize(features_of_tallies(add_tallies(covered, ["period"]), ["period"], SCORED_FEATURES))
+    covered = attach(tally_transfers(dated, ["stretch"]).repartition(tasks, *TALLY_KEYS), stretches, ["stretch"])
+    settings = {
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with scoped_settings(transfers.sparkSession, settings):
+        features = materialize(features_of_tallies(add_tallies(covered, ["period"]), ["period"], SCORED_FEATURES))
     components = score_addresses(features, by=["period"]).select("period", "address", *COMPONENT_COLUMNS)
 
     asked = broadcast_if_small(attach(requests, periods, dates).select("period", "request_id", *Weights._fields))
     weights = Weights(*(F.coalesce(name, F.lit(DEFAULT_WEIGHT)) for name in Weights._fields))
-    scores = attach(components, asked, ["period"]).withColumn("final_score", final_score(weights))
+    spread = components.repartition(_tasks_for_join(features, asked, "period"), "period", "address")
+    scores = attach(spread, asked, ["period"]).withColumn("final_score", final_score(weights))
     return top_nodes(scores, top_n, ["request_id"]).select("request_id", "rank", "address", "final_score")
 
 
+def _tasks_for_join(rows: DataFrame, matches: DataFrame, key: str) -> int:
+    """How many tasks should share the rows of a join on ``key``, from counts alone."""
+    (joined,) = attach(rows.groupBy(key).count(), matches, [key]).selectExpr("coalesce(sum(count), 0)").first()
+    return max(shuffle_partitions(rows.sparkSession), joined // RANKED_ROWS_PER_TASK + 1)
+
+
 def _last_up_to(ascending: list[int], value: Column) -> Column:
     """The last of some numbers that does not exceed ``value``, by binary search."""
     half = len(ascending) // 2
