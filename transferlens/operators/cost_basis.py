@@ -13,10 +13,14 @@ from transferlens.functions.transfers import all_present
 from transferlens.operators.flows import LARGEST_BOOKED_AMOUNT
 from transferlens.operators.records import both_ends
 from transferlens.operators.valuation import valued_transfers
-from transferlens.runtime.scratch import materialize
-from transferlens.scaling.joins import attach
+from transferlens.runtime.scratch import materialize, take_snapshot
+from transferlens.scaling.joins import attach, marked_if_small
+
+# An account, one address's dealings in one token, is busy if it has more entries than this.
+ENTRIES_PER_WINDOW = 100_000
 
 _ACCOUNT = "PARTITION BY address, denom"
+_SO_FAR = f"{_ACCOUNT} ORDER BY timestamp"
 _EARLIER_HOURS = f"{_ACCOUNT} ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _WITHIN_HOUR = f"{_ACCOUNT}, hour ORDER BY timestamp"
 
@@ -28,8 +32,26 @@ def token_cost_basis(transfers: DataFrame, prices: DataFrame) -> DataFrame:
     debt. ``avg_hold_ms`` is the mean time that a matched token was held. ``cost_basis`` and ``proceeds``
     value the matched tokens that had a price when they came, at that price and at the price when they left.
     Self-transfers are left out, and amounts are booked to six decimals.
+
+    An account's entries are shuffled once, into one window. Only busy accounts are cut into hours instead.
     """
-    steps = _with_running_totals(_instants(transfers, prices)).selectExpr(
+    moves = transfers.where(all_present("denom", "timestamp") & (F.col("amount") < LARGEST_BOOKED_AMOUNT))
+    moves = moves.where("NOT fromAddress <=> toAddress")
+    booked = valued_transfers(moves, prices).withColumn("amount", F.col("amount").try_cast("decimal(26,6)"))
+    # Accounts with one hash are counted together, which at worst makes a quiet one count as busy.
+    account = F.xxhash64("address", "denom")
+    sizes = both_ends(moves).groupBy(account.alias("account")).count()
+    busy = take_snapshot(sizes.where(F.col("count") > ENTRIES_PER_WINDOW).select("account"))
+    entries = both_ends(booked.where("amount > 0")).withColumn("account", account)
+    if not busy.row_count:
+        return _figures(_totals_at_once(entries))
+    of_quiet, of_busy = (entries.join(marked_if_small(busy), "account", how) for how in ("left_anti", "left_semi"))
+    return _figures(_totals_at_once(of_quiet)).unionByName(_figures(_totals_by_hour(of_busy)))
+
+
+def _figures(totals: DataFrame) -> DataFrame:
+    """Each account's result, from its running totals at each instant."""
+    steps = totals.selectExpr(
         "*",
         "all_sent - all_short AS all_matched",
         "sent_so_far - short_so_far AS matched_so_far",
@@ -50,26 +72,38 @@ def token_cost_basis(transfers: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def _instants(transfers: DataFrame, prices: DataFrame) -> DataFrame:
+def _instants(entries: DataFrame) -> DataFrame:
     """What each address ``received`` and ``sent`` of a token at each instant, and the ``price`` then."""
-    moves = transfers.where(all_present("denom", "timestamp") & (F.col("amount") < LARGEST_BOOKED_AMOUNT))
-    valued = valued_transfers(moves.where("NOT fromAddress <=> toAddress"), prices)
-    booked = valued.withColumn("amount", F.col("amount").try_cast("decimal(26,6)")).where("amount > 0")
+    return entries.groupBy("address", "denom", time_slot(MS_PER_HOUR).alias("hour"), "timestamp").agg(
+        F.expr("sum(if(outgoing, 0, amount)) AS received"),
+        F.expr("sum(if(outgoing, amount, 0)) AS sent"),
+        F.max("price").alias("price"),
+    )
+
+
+def _totals_at_once(entries: DataFrame) -> DataFrame:
+    """Totals run through each whole account, in the task that the one shuffle brings it to."""
     return (
-        both_ends(booked)
-        .groupBy("address", "denom", time_slot(MS_PER_HOUR).alias("hour"), "timestamp")
-        .agg(
-            F.expr("sum(if(outgoing, 0, amount)) AS received"),
-            F.expr("sum(if(outgoing, amount, 0)) AS sent"),
-            F.max("price").alias("price"),
+        _instants(entries.repartition("address", "denom"))
+        .selectExpr(
+            "*", f"sum(received) OVER ({_SO_FAR}) AS received_so_far", f"sum(sent) OVER ({_SO_FAR}) AS sent_so_far"
+        )
+        .selectExpr("*", f"greatest(max(sent_so_far - received_so_far) OVER ({_SO_FAR}), 0) AS short_so_far")
+        .selectExpr(
+            "*",
+            f"coalesce(lag(short_so_far) OVER ({_SO_FAR}), 0) AS short_before",
+            f"lag(timestamp) OVER ({_SO_FAR}) AS time_before",
+            f"max(short_so_far) OVER ({_ACCOUNT}) AS all_short",
+            f"sum(sent) OVER ({_ACCOUNT}) AS all_sent",
+            f"sum(if(price IS NULL, received, 0)) OVER ({_ACCOUNT}) AS all_unpriced",
         )
     )
 
 
-def _with_running_totals(instants: DataFrame) -> DataFrame:
+def _totals_by_hour(entries: DataFrame) -> DataFrame:
     """Totals run within each hour and are carried from hour to hour, so a busy account is never in one window."""
     hourly = materialize(
-        instants.selectExpr(
+        _instants(entries).selectExpr(
             "*",
             f"sum(received) OVER ({_WITHIN_HOUR}) AS hour_received",
             f"sum(sent) OVER ({_WITHIN_HOUR}) AS hour_sent",
