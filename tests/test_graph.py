@@ -10,7 +10,7 @@ from tests.builders import MONDAY, frame, transfer
 from tests.comparison import final_plan, snapshot_count
 from tests.plain_graph import PlainGraph
 from transferlens.graph import brokers, cohesion, communities, components, messages, path_credits, paths, walks
-from transferlens.graph.address_graph import AddressGraph
+from transferlens.graph.address_graph import AddressGraph, with_mirror_image
 from transferlens.sources.tables import load_transfers
 
 LEADERS = ["crowd.3", "path.00"]
@@ -146,6 +146,17 @@ def test_betweenness_is_exact_when_no_error_is_allowed(spark, graph, plain, monk
     assert {row.standard_error for row in found} == {0} and snapshot_count(spark) == snapshots + 1
 
 
+def test_joined_searches_credit_a_gate_before_a_hub_evenly_from_the_far_ends(spark, monkeypatch):
+    monkeypatch.setattr(path_credits, "BROADCAST_EDGES", 0)
+    payer, gate, hub, *payees = range(23)
+    pairs = [(payer, gate), (gate, hub), *((hub, payee) for payee in payees)]
+    edges = with_mirror_image(spark.createDataFrame(pairs, "src long, dst long"))
+    with path_credits.path_searches(edges) as searches:
+        credits = searches.credits(edges.selectExpr("src AS id", "src AS turn").distinct()).collect()
+    assert [row.credit for row in credits if row.id // 2 == gate] == [1] * len([hub, *payees])
+    assert sum(row.credit for row in credits if row.id // 2 == hub) == 2 * len(payees)
+
+
 def test_sampled_betweenness_follows_the_exact_values(graph, plain, monkeypatch):
     monkeypatch.setattr(brokers, "FIRST_SOURCES", 32)
     found = dict(brokers.broker_addresses(graph, 0.3, top_n=10).select("address", "betweenness").collect())
