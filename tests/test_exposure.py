@@ -2,12 +2,14 @@
 
 import datetime as dt
 import itertools
+import re
 
 import numpy as np
 import pytest
 
 from tests.builders import frame, transfer
-from transferlens.graph import exposure
+from tests.comparison import written_plans
+from transferlens.graph import exposure, weighted_sums
 from transferlens.schema import TABLE_SCHEMAS
 from transferlens.sources.tables import load_table
 
@@ -68,3 +70,25 @@ def test_a_few_slow_receivers_among_many_quick_ones_are_finished_too(spark):
     for members, shares in ((ring, (0.25, 0.5)), (clique, (0.625, 0.25))):
         for address in members:
             assert (found[address, "bot"], found[address, "farm"]) == pytest.approx(shares)
+
+
+def fan_of_intermediaries() -> dict:
+    amounts = {("bot", "hub"): 2.0, ("farm", "hub"): 1.0, ("unfunded", "hub"): 1.0}
+    for number in range(15):
+        amounts |= dict.fromkeys(itertools.pairwise(["hub", f"near.{number}", f"far.{number}"]), 1.0)
+    return amounts
+
+
+def test_steps_do_not_shuffle_a_row_per_label(spark):
+    with written_plans(spark) as plans:
+        found = exposures(spark, fan_of_intermediaries())
+    assert len(found) == 62 and found == pytest.approx({key: {"bot": 0.5, "farm": 0.25}[key[1]] for key in found})
+    steps = "".join(plan for plan in plans if "ShuffledHashJoin" in plan and "kind" in plan)
+    assert steps and not re.search(r"hashpartitioning\(\w+#\w+, kind#", steps)
+
+
+def test_labels_that_need_several_rows_pass_through_a_broadcast_hub(spark, monkeypatch):
+    monkeypatch.setattr(exposure, "KINDS_PER_ROW", 2)
+    monkeypatch.setattr(weighted_sums, "EDGES_WORTH_BROADCASTS", 0)
+    found = exposures(spark, fan_of_intermediaries())
+    assert len(found) == 62 and found == pytest.approx({key: {"bot": 0.5, "farm": 0.25}[key[1]] for key in found})

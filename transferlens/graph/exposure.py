@@ -1,14 +1,18 @@
 """What share of an address's incoming funds stems from each labelled kind, through any intermediaries."""
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transferlens.graph.address_graph import relabel
 from transferlens.graph.elimination import ending_chances
-from transferlens.graph.messages import adjacency, iterate, spread_minimum, with_loops
+from transferlens.graph.messages import STEPS_PER_SNAPSHOT, spread_minimum
+from transferlens.graph.weighted_sums import weighted_edges
 from transferlens.learning.labels import agreed_labels
 from transferlens.operators.profiles import address_universe
 from transferlens.runtime.scratch import materialize, scratch_scope, take_snapshot
+from transferlens.runtime.session import cached
 from transferlens.scaling.joins import attach
 
 TOLERANCE = 0.015
@@ -17,8 +21,11 @@ COVERAGE = 0.995
 # Walks that are still going after this many steps are finished sooner by elimination than by further steps.
 PATIENT_STEPS = 240
 
-# Where a walk ends that can no longer reach any label.
-_NO_KIND = -1
+# The chances of this many kinds travel in one row.
+KINDS_PER_ROW = 16
+
+# Where a walk ends that can no longer reach any label. The labels are numbered from 1.
+_NO_KIND = 0
 
 # Amounts are scaled down by this factor, so that no sum of them overflows.
 _HEADROOM = 2.0**-48
@@ -42,16 +49,17 @@ def label_exposure(
         vertices = materialize(address_universe(pairs).withColumn("id", F.monotonically_increasing_id()))
         labelled = agreed_labels(labels).selectExpr("address AS fromAddress", "label")
         senders = labelled.join(pairs, "fromAddress", "left_semi")
-        kinds = materialize(senders.select("label").distinct().withColumn("kind", F.monotonically_increasing_id()))
+        # The result has a row per receiver and label, so one list of the labels is small beside it.
+        listed = senders.selectExpr("sort_array(collect_set(label)) AS labels")
+        kinds = materialize(listed.selectExpr("posexplode(labels)").selectExpr("col AS label", "pos + 1 AS kind"))
 
         totals = pairs.groupBy("toAddress").agg(F.sum("weight").alias("total"))
         sender_kinds = attach(senders, kinds, ["label"])
         described = attach(attach(pairs, totals, ["toAddress"]), sender_kinds, ["fromAddress"], "left")
         steps = described.selectExpr("fromAddress AS src", "toAddress AS dst", "weight / total AS chance", "kind")
         edges = materialize(relabel(steps, vertices))
-        shares = _endings(_with_dead_ends(edges, vertices), tolerance, coverage)
+        shares = _endings(_with_dead_ends(edges, vertices), kinds.count() + 1, tolerance, coverage)
 
-        # The result has a row per receiver and label, so one list of the labels is small beside it.
         receivers = vertices.join(edges.selectExpr("dst AS id"), "id", "left_semi")
         grid = attach(receivers, kinds.selectExpr("collect_list(struct(label, kind)) AS kinds"), [])
         filled = grid.selectExpr("address", "id", "inline(kinds)").join(shares, ["id", "kind"], "left")
@@ -67,39 +75,62 @@ def _with_dead_ends(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     return materialize(marked.selectExpr("src", "dst", "chance", kind))
 
 
-def _endings(edges: DataFrame, tolerance: float, coverage: float) -> DataFrame:
+def _endings(edges: DataFrame, kind_count: int, tolerance: float, coverage: float) -> DataFrame:
     """Per receiver ``id`` and ``kind``, the chances of ending there. Every walk ends, so they tend to a sum of 1."""
-    receivers = take_snapshot(edges.selectExpr("dst AS id").distinct())
     last_steps = edges.where("kind IS NOT NULL").withColumnRenamed("dst", "id")
-    direct = last_steps.groupBy("id", "kind").agg(F.sum("chance").alias("first"))
-
-    def decided(state: DataFrame) -> DataFrame:
-        return state.groupBy("id").agg(F.expr("1 - sum(ended) AS going")).where(F.col("going") <= tolerance)
-
-    def stepped_enough(state: DataFrame, steps: int) -> bool:
-        return steps >= PATIENT_STEPS or decided(state).count() >= coverage * receivers.row_count
-
-    with adjacency(with_loops(edges.where("kind IS NULL").drop("kind"), receivers.rows)) as onward:
-
-        def step(state: DataFrame) -> DataFrame:
-            return (
-                onward.send(state)
-                .groupBy("dst", "kind")
-                .agg(
-                    F.expr("coalesce(sum(ending * chance), 0D) AS ending"),
-                    F.expr("sum(if(src = dst, ended, 0D)) AS ended"),
-                )
-                .selectExpr("dst AS id", "kind", "ending", "ended + ending AS ended")
-            )
-
-        state = iterate(direct.selectExpr("id", "kind", "first AS ending", "first AS ended"), step, stepped_enough)
+    direct = materialize(last_steps.groupBy("id", "kind").agg(F.sum("chance").alias("first")))
+    state = _stepped(edges, direct, kind_count, tolerance, coverage)
+    decided = state.groupBy("id").agg(F.expr("1 - sum(ended) AS going")).where(F.col("going") <= tolerance)
     return (
-        _completed(edges, state, materialize(decided(state)))
+        _completed(edges, state, materialize(decided))
         .join(direct, ["id", "kind"], "left")
         .selectExpr("id", "kind", "first AS direct_share", "ended AS exposure")
     )
 
 
+def _stepped(edges: DataFrame, direct: DataFrame, kind_count: int, tolerance: float, coverage: float) -> DataFrame:
+    """Per receiver ``id`` and ``kind``, the chance that a walk has ``ended`` there when enough steps are taken.
+
+    That chance is the ``direct`` one plus those of the unlabelled senders one step earlier. So only these
+    intermediaries are followed from step to step, and the other receivers join in for the last one.
+    """
+    axes = [f"kind_{place}" for place in range(min(kind_count, KINDS_PER_ROW))]
+    by = ["first_kind"] if kind_count > KINDS_PER_ROW else []
+    chances = (f"sum(if(kind % {KINDS_PER_ROW} = {place}, first, 0D)) AS {axis}" for place, axis in enumerate(axes))
+    receivers = take_snapshot(edges.selectExpr("dst AS id").distinct())
+    first_kinds = f"explode(sequence(0, {kind_count - 1}, {KINDS_PER_ROW})) AS kind"
+    padded = direct.unionByName(receivers.rows.selectExpr("id", first_kinds, "0D AS first"))
+    numbered = padded.withColumn("first_kind", F.expr(f"kind - kind % {KINDS_PER_ROW}"))
+    firsts = materialize(numbered.groupBy("id", *by).agg(*map(F.expr, chances)))
+
+    def totals(vectors: DataFrame) -> DataFrame:
+        return vectors.selectExpr("id", f"{' + '.join(axes)} AS ended")
+
+    def nonzero(vectors: DataFrame) -> DataFrame:
+        return vectors.where(f"{' + '.join(axes)} != 0")
+
+    enough = coverage * receivers.row_count
+    steps = edges.where("kind IS NULL").selectExpr("src", "dst", "chance AS weight")
+    intermediaries = materialize(steps.selectExpr("src AS id", "true AS passed_on").distinct())
+    passed_firsts = materialize(firsts.join(intermediaries, "id", "left_semi"))
+    marked = attach(steps, intermediaries.withColumnRenamed("id", "dst"), ["dst"], "left")
+    with weighted_edges(marked, kind_count) as onward, cached(onward.place(passed_firsts)) as own:
+        between, state, snapshot = onward.where("passed_on"), None, None
+        for steps_taken in itertools.count(STEPS_PER_SNAPSHOT, STEPS_PER_SNAPSHOT):
+            with scratch_scope() as scope:
+                for _ in range(STEPS_PER_SNAPSHOT):
+                    state = nonzero(own if state is None else between.add_sent(own, state, by))
+                snapshot = scope.keep(take_snapshot(state, replacing=[snapshot]))
+                ended = onward.add_sent(totals(firsts), totals(snapshot.rows))
+                if steps_taken >= PATIENT_STEPS or ended.where(1 - F.col("ended") <= tolerance).count() >= enough:
+                    break
+            state = onward.place(snapshot.rows)
+        last = onward.add_sent(onward.place(firsts), snapshot.rows, by)
+        unfolded = last.selectExpr("id", *by, f"posexplode(array({', '.join(axes)})) AS (place, ended)")
+        kind = " + ".join([*by, "place"])
+        return materialize(unfolded.where("ended != 0").selectExpr("id", f"{kind} AS kind", "ended"))
+
+
 def _completed(edges: DataFrame, state: DataFrame, decided: DataFrame) -> DataFrame:
     """What has ``ended`` in ``state`` for the ``decided`` receivers, and what will end for all others.
 
