@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transferlens.graph.address_graph import AddressGraph, both_ways
-from transferlens.graph.messages import adjacency, with_loops
+from transferlens.graph.weighted_sums import weighted_edges
 from transferlens.learning.moments import centred_combination, moments
 from transferlens.learning.training import SEED
 from transferlens.runtime.scratch import materialize
+from transferlens.runtime.session import cached
 from transferlens.scaling.joins import attach
 from transferlens.scaling.ordering import top_rows
 
@@ -26,18 +27,24 @@ def address_embeddings(
     which the graph changes slowly, so the dot product of two vectors tells how close the addresses are.
     """
     axes = [f"axis_{index}" for index in range(dimensions)]
-    edges = materialize(with_loops(both_ways(graph.links()), graph.vertices))
-    influence = edges.groupBy("src").agg(F.expr("1 / sqrt(count(*)) AS influence"))
-    vectors = graph.vertices.selectExpr(
-        "id", *(f"xxhash64({SEED}, '{axis}', address) / pow(2, 63) AS {axis}" for axis in axes)
-    )
-    with adjacency(attach(edges, influence, ["src"]), values_per_vertex=dimensions) as neighbours:
+    edges = both_ways(materialize(graph.links()))
+    influences = materialize(edges.groupBy("src").agg(F.expr("1 / sqrt(count(*) + 1) AS influence")))
+    with (
+        weighted_edges(edges.withColumn("weight", F.lit(1.0)), dimensions) as neighbours,
+        cached(neighbours.place(influences.withColumnRenamed("src", "id"))) as influence,
+    ):
+        addresses = neighbours.place(graph.vertices)
+        vectors = addresses.selectExpr(
+            "id", *(f"xxhash64({SEED}, '{axis}', address) / pow(2, 63) AS {axis}" for axis in axes)
+        )
         for _ in range(epochs):
             for _ in range(steps_per_epoch):
-                sums = (F.expr(f"sum({axis} * influence) AS {axis}") for axis in axes)
-                vectors = _unit_length(neighbours.send(vectors).groupBy(F.col("dst").alias("id")).agg(*sums), axes)
-            vectors = _decorrelated(materialize(vectors), axes)
-    return graph.vertices.join(vectors, "id").select("address", F.array(*axes).alias("embedding"))
+                weighted = vectors.join(influence.hint("shuffle_hash"), "id", "left").selectExpr(
+                    "id", *(f"{axis} * coalesce(influence, 1D) AS {axis}" for axis in axes)
+                )
+                vectors = _unit_length(neighbours.add_sent(weighted, weighted), axes)
+            vectors = neighbours.place(_decorrelated(materialize(vectors), axes))
+    return addresses.join(vectors, "id").select("address", F.array(*axes).alias("embedding"))
 
 
 def _unit_length(vectors: DataFrame, axes: list[str]) -> DataFrame:
