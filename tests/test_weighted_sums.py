@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from tests.comparison import final_plan
-from transferlens.graph import weighted_sums
+from transferlens.graph import messages, weighted_sums
+from transferlens.runtime.session import scoped_settings
 
 
 @pytest.mark.parametrize(("broadcast_values", "hubs"), [(4, {0, 1}), (2, {0}), (1, None)])
@@ -21,3 +22,34 @@ def test_a_step_shuffles_once_and_broadcasts_the_hubs_that_fit(spark, monkeypatc
         assert (edges.hubs and {row.id for row in edges.hubs.collect()}) == hubs
         before, after = (np.array(sorted(table.collect()))[:, 1:] for table in (vectors, added))
     assert after == pytest.approx(before + weights.T @ before)
+
+
+@pytest.mark.parametrize("broadcast_values", [0, 2])
+def test_sums_within_and_between_homes_reach_each_of_two_equal_rows(spark, monkeypatch, broadcast_values):
+    monkeypatch.setattr(weighted_sums, "EDGES_WORTH_BROADCASTS", 0)
+    monkeypatch.setattr(weighted_sums, "BROADCAST_VALUES", broadcast_values)
+    monkeypatch.setattr(weighted_sums, "IDS_PER_RUN", 4)
+    monkeypatch.setattr(messages, "MOST_VALUES_PER_TASK", 40)
+    weights = 0.5 * np.eye(30, k=1)
+    weights[0, 1:], weights[1:, 7] = 2, 3
+    pairs = [(int(src), int(dst), float(weights[src, dst])) for src, dst in np.argwhere(weights)]
+    table = spark.createDataFrame(pairs, "src long, dst long, weight double")
+    with weighted_sums.weighted_edges(table, 2, close_ids=True) as edges:
+        vectors = edges.place(spark.range(30).selectExpr("id", "id + 1D AS x", "1D AS y"))
+        added = edges.add_sent(vectors.selectExpr("*", "explode(array(1, 2)) AS copy").drop("copy"), vectors)
+        assert final_plan(added).count("ENSURE_REQUIREMENTS") == 1
+        before, after = (np.array(sorted(table.collect()))[:, 1:] for table in (vectors, added))
+    assert after == pytest.approx(np.repeat(before + weights.T @ before, 2, axis=0))
+
+
+def test_sums_are_split_over_more_partitions_than_cores_only_to_bound_a_task(spark, monkeypatch):
+    cores = max(spark.sparkContext.defaultParallelism, 2)
+    star = spark.range(1000 * cores).selectExpr("id AS src", "0L AS dst", "1D AS weight")
+    monkeypatch.setattr(messages, "FEWEST_EDGES_PER_TASK", 1)
+    for most_values, partitions in [(1_000_000, cores), (500, 2 * cores)]:
+        monkeypatch.setattr(messages, "MOST_VALUES_PER_TASK", most_values)
+        with (
+            scoped_settings(spark, {"spark.sql.shuffle.partitions": str(10 * cores)}),
+            weighted_sums.weighted_edges(star, 1) as edges,
+        ):
+            assert edges.ordinary.rdd.getNumPartitions() == partitions

@@ -1,15 +1,15 @@
 """Adding up vectors along weighted edges again and again, while shuffling as few of them as possible.
 
-Vectors stay in partitions by ``id`` from step to step, so what a vertex keeps for itself does not travel.
-Those of the busiest senders are broadcast to edges that already lie with their receivers. Only the sums
-over the other edges are shuffled.
+Each vector stays in its ``home`` partition from step to step, so what a vertex keeps for itself does not
+travel, nor need what it sends within that home. The vectors of the busiest senders are broadcast to edges that
+already lie with their receivers. Only the sums over the other edges are shuffled, one per home and receiver.
 """
 
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transferlens.graph.messages import partition_count
@@ -23,20 +23,50 @@ BROADCAST_VALUES = 4_000_000
 # A smaller graph has no hubs: a broadcast in every step would cost more than it saves.
 EDGES_WORTH_BROADCASTS = 100_000
 
+# This many consecutive ids share a home.
+IDS_PER_RUN = 512
+
+
+@dataclass(frozen=True)
+class Homes:
+    """One key for each partition. Rows that are partitioned by it can be added up per partition without a shuffle."""
+
+    keys: Sequence[int]
+    partitions: int
+
+    @classmethod
+    def of_partitions(cls, spark: SparkSession, partitions: int) -> "Homes":
+        # The plain numbers of the partitions would collide when hashed, and leave a third of them empty.
+        candidates = spark.range(32 * partitions, numPartitions=1).groupBy(F.pmod(F.hash("id"), F.lit(partitions)))
+        return cls(sorted(key for _, key in candidates.agg(F.min("id")).collect()), partitions)
+
+    def of(self, vertex: str) -> Column:
+        keys = ", ".join(f"{key}L" for key in self.keys)
+        return F.expr(f"array({keys})[pmod(hash({vertex} DIV {IDS_PER_RUN}), {len(self.keys)})]")
+
+    def with_edges(self, edges: DataFrame, end: str) -> DataFrame:
+        """``edges`` in the ``home`` of one of their ends."""
+        return edges.withColumn("home", self.of(end)).repartition(self.partitions, "home")
+
 
 @dataclass(frozen=True)
 class WeightedEdges:
-    """The edges from ``hubs``, cached in partitions by ``dst``, and all others by ``src``."""
+    """The edges from ``hubs``, cached in the home of their ``dst``, and all others in that of their ``src``."""
 
     ordinary: DataFrame
     from_hubs: DataFrame
     hubs: DataFrame | None
-    partitions: int
+    homes: Homes
+    close_ids: bool
     last_sent: ExitStack
 
     def place(self, vectors: DataFrame) -> DataFrame:
         """``vectors`` in the partitions in which ``add_sent`` takes and returns them."""
-        return vectors.repartition(self.partitions, "id")
+        return vectors.repartition(self.homes.partitions, self.homes.of("id"))
+
+    def beside(self, vectors: DataFrame, others: DataFrame) -> DataFrame:
+        """``vectors`` with the columns that ``others`` have for their ``id``. Placed tables are not shuffled."""
+        return self._joined(vectors, self._with_home(others), ["id"])
 
     def where(self, condition: str) -> "WeightedEdges":
         return replace(self, ordinary=self.ordinary.where(condition), from_hubs=self.from_hubs.where(condition))
@@ -49,45 +79,77 @@ class WeightedEdges:
         keys = ["id", *by]
         axes = [name for name in own.columns if name not in keys]
 
-        def added(before: DataFrame, edges: DataFrame, vectors: DataFrame) -> DataFrame:
-            met = edges.join(vectors.withColumnRenamed("id", "src"), "src").withColumnRenamed("dst", "id")
-            arrived = met.groupBy(*keys).agg(*(F.expr(f"sum({axis} * weight) AS new_{axis}") for axis in axes))
-            sums = (f"{axis} + coalesce(new_{axis}, 0D) AS {axis}" for axis in axes)
-            return before.join(arrived.hint("shuffle_hash"), keys, "left").selectExpr(*keys, *sums)
+        def sums(edges: DataFrame, vectors: DataFrame, on: list[str]) -> DataFrame:
+            met = edges.join(vectors.withColumnRenamed("id", "src"), on).withColumnRenamed("dst", "id")
+            return met.groupBy("home", *keys).agg(*(F.expr(f"sum({axis} * weight) AS new_{axis}") for axis in axes))
+
+        def added(before: DataFrame, arrived: DataFrame) -> DataFrame:
+            totals = (f"{axis} + coalesce(new_{axis}, 0D) AS {axis}" for axis in axes)
+            return self._joined(before, arrived, keys).selectExpr(*keys, *totals)
 
         if self.hubs is not None:
-            own = added(own, self.from_hubs, self._of_hubs(sent))
-        return added(own, self.ordinary, sent.hint("shuffle_hash"))
+            own = added(own, sums(self.from_hubs, self._of_hubs(sent), ["src"]))
+        elif self.close_ids:
+            with self._caching(sent):
+                sent.count()
+        leaving, senders = self.ordinary, self._with_home(sent).hint("shuffle_hash")
+        if self.close_ids:
+            stays = F.col("home") == self.homes.of("dst")
+            own = added(own, sums(self.ordinary.where(stays), senders, ["home", "src"]))
+            leaving = self.ordinary.where(~stays)
+        # Each row meets one sum from every home that sends to it. Its number tells it from rows with the same keys.
+        numbered = own.withColumn("_row", F.monotonically_increasing_id())
+        met = self._joined(numbered, self._with_home(sums(leaving, senders, ["home", "src"])), keys)
+        totals = (F.expr(f"first({axis}) + coalesce(sum(new_{axis}), 0D) AS {axis}") for axis in axes)
+        return self._with_home(met).groupBy("home", "_row", *keys).agg(*totals).drop("home", "_row")
+
+    def _with_home(self, vectors: DataFrame) -> DataFrame:
+        return vectors.withColumn("home", self.homes.of("id"))
+
+    def _joined(self, vectors: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+        return self._with_home(vectors).join(others.hint("shuffle_hash"), ["home", *keys], "left").drop("home")
 
     def _of_hubs(self, sent: DataFrame) -> DataFrame:
-        """Picking the hubs' vectors caches all, after which those of the step before are let go."""
+        with self._caching(sent):
+            return F.broadcast(materialize(sent.join(F.broadcast(self.hubs), "id", "left_semi")))
+
+    @contextmanager
+    def _caching(self, sent: DataFrame) -> Iterator[None]:
+        """Reading ``sent`` inside the block caches it, after which the vectors of the step before are let go."""
         with self.last_sent.pop_all():
             self.last_sent.enter_context(cached(sent))
-            return F.broadcast(materialize(sent.join(F.broadcast(self.hubs), "id", "left_semi")))
+            yield
 
 
 @contextmanager
-def weighted_edges(edges: DataFrame, values_per_vertex: int) -> Iterator[WeightedEdges]:
-    """Prepare ``edges``, which have a ``weight``. Shuffles inside the block are sized to match them."""
+def weighted_edges(edges: DataFrame, values_per_vertex: int, close_ids: bool = False) -> Iterator[WeightedEdges]:
+    """Prepare ``edges``, which have a ``weight``. Shuffles inside the block are sized to match them.
+
+    Every further partition splits the sums, so there are more than cores only as far as the tasks' size demands.
+    ``close_ids`` tells that many edges join ids of one run, which makes it worth adding those up at home.
+    """
     spark = edges.sparkSession
     stored = take_snapshot(edges)
-    partitions = partition_count(stored, values_per_vertex)
-    hubs = None
-    if stored.row_count >= EDGES_WORTH_BROADCASTS:
-        hubs = _busiest_senders(stored.rows, BROADCAST_VALUES // values_per_vertex)
+    partitions = partition_count(stored, values_per_vertex, enough=spark.sparkContext.defaultParallelism)
+    homes = Homes.of_partitions(spark, partitions)
+    large = stored.row_count >= EDGES_WORTH_BROADCASTS
+    hubs = _busiest_senders(stored.rows, BROADCAST_VALUES // values_per_vertex) if large else None
     settings = {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        # Sharing a home is enough for a join on home and id.
+        "spark.sql.requireAllClusterKeysForCoPartition": "false",
+        "spark.sql.constraintPropagation.enabled": "false",
     }
     with scoped_settings(spark, settings), ExitStack() as caches, ExitStack() as last_sent:
         ordinary, from_hubs = stored.rows, stored.rows.limit(0)
         if hubs is not None:
             senders = F.broadcast(hubs.toDF("src"))
             ordinary, from_hubs = (stored.rows.join(senders, "src", how) for how in ("left_anti", "left_semi"))
-            from_hubs = caches.enter_context(cached(from_hubs.repartition(partitions, "dst")))
-        ordinary = caches.enter_context(cached(ordinary.repartition(partitions, "src")))
-        yield WeightedEdges(ordinary, from_hubs, hubs, partitions, last_sent)
+            from_hubs = caches.enter_context(cached(homes.with_edges(from_hubs, "dst")))
+        ordinary = caches.enter_context(cached(homes.with_edges(ordinary, "src")))
+        yield WeightedEdges(ordinary, from_hubs, hubs, homes, close_ids and large, last_sent)
     stored.discard()
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transferlens.graph.address_graph import AddressGraph, both_ways
+from transferlens.graph.neighbourhoods import numbered_by_neighbourhood
 from transferlens.graph.weighted_sums import weighted_edges
 from transferlens.learning.moments import centred_combination, moments
 from transferlens.learning.training import SEED
@@ -27,37 +28,45 @@ def address_embeddings(
     which the graph changes slowly, so the dot product of two vectors tells how close the addresses are.
     """
     axes = [f"axis_{index}" for index in range(dimensions)]
-    edges = both_ways(materialize(graph.links()))
-    influences = materialize(edges.groupBy("src").agg(F.expr("1 / sqrt(count(*) + 1) AS influence")))
+    vertices, links = numbered_by_neighbourhood(graph)
+    edges = both_ways(links)
+    influences = materialize(edges.groupBy("src").agg(F.expr("1 / sqrt(count(*) + 1)")).toDF("id", "influence"))
     with (
-        weighted_edges(edges.withColumn("weight", F.lit(1.0)), dimensions) as neighbours,
-        cached(neighbours.place(influences.withColumnRenamed("src", "id"))) as influence,
+        weighted_edges(edges.withColumn("weight", F.lit(1.0)), dimensions, close_ids=True) as neighbours,
+        cached(neighbours.place(influences)) as influence,
+        cached(neighbours.place(vertices)) as addresses,
     ):
-        addresses = neighbours.place(graph.vertices)
-        vectors = addresses.selectExpr(
-            "id", *(f"xxhash64({SEED}, '{axis}', address) / pow(2, 63) AS {axis}" for axis in axes)
+        learned = addresses.selectExpr(
+            "id", "address", *(f"xxhash64({SEED}, '{axis}', address) / pow(2, 63) AS {axis}" for axis in axes)
         )
+        vectors = learned.drop("address")
         for _ in range(epochs):
             for _ in range(steps_per_epoch):
-                weighted = vectors.join(influence.hint("shuffle_hash"), "id", "left").selectExpr(
+                weighted = neighbours.beside(vectors, influence).selectExpr(
                     "id", *(f"{axis} * coalesce(influence, 1D) AS {axis}" for axis in axes)
                 )
                 vectors = _unit_length(neighbours.add_sent(weighted, weighted), axes)
-            vectors = neighbours.place(_decorrelated(materialize(vectors), axes))
-    return addresses.join(vectors, "id").select("address", F.array(*axes).alias("embedding"))
+            # Written with their addresses, the last vectors need no further shuffle to be named.
+            learned = _decorrelated(materialize(neighbours.beside(vectors, addresses)), axes)
+            vectors = neighbours.place(learned.drop("address"))
+    return learned.select("address", F.array(*axes).alias("embedding"))
+
+
+def _names(vectors: DataFrame, axes: list[str]) -> list[str]:
+    return [name for name in vectors.columns if name not in axes]
 
 
 def _unit_length(vectors: DataFrame, axes: list[str]) -> DataFrame:
     length = F.expr(f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})")
     scaled = (f"if(length > 0, {axis} / length, 1 / sqrt({len(axes)})) AS {axis}" for axis in axes)
-    return vectors.withColumn("length", length).selectExpr("id", *scaled)
+    return vectors.withColumn("length", length).selectExpr(*_names(vectors, axes), *scaled)
 
 
 def _decorrelated(vectors: DataFrame, axes: list[str]) -> DataFrame:
     spread = moments(vectors, axes)
     whitening = np.tril(np.linalg.inv(np.linalg.cholesky(spread.covariance + 1e-9 * np.eye(len(axes)))))
     mapped = (f"{centred_combination(axes, spread.mean, row)} AS {axis}" for axis, row in zip(axes, whitening))
-    return _unit_length(vectors.selectExpr("id", *mapped), axes)
+    return _unit_length(vectors.selectExpr(*_names(vectors, axes), *mapped), axes)
 
 
 def nearest_addresses(embeddings: DataFrame, address: str, n: int = 10) -> DataFrame:
