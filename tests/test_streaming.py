@@ -24,10 +24,11 @@ from transferlens.functions.time import MS_PER_DAY, MS_PER_MINUTE
 from transferlens.jobs.storage import merge_feed
 from transferlens.jobs.streams import stream
 from transferlens.plans.catalog import PLANS
+from transferlens.scaling import joins
 from transferlens.schema import FEED_SCHEMA, TABLE_SCHEMAS, TRANSFER_SCHEMA
 from transferlens.sources.stored_tables import DatedTable, PlainTable, TableLayoutError
 from transferlens.sources.tables import load_table, read_transfers
-from transferlens.streaming import inputs
+from transferlens.streaming import inputs, patterns
 from transferlens.streaming.activity import SenderStats
 from transferlens.streaming.csv_ingest import open_archived
 from transferlens.streaming.deliveries import FeedUpsert
@@ -165,6 +166,43 @@ def test_an_earlier_return_that_arrives_later_replaces_the_known_one(spark, tmp_
     assert trip.return_timestamp == MONDAY + 1
 
 
+def test_moves_alone_on_their_route_are_stored_without_being_matched(spark, tmp_path, monkeypatch):
+    matched, next_answer = [], patterns.next_answer
+
+    def counting(events, *arguments):
+        matched.append(events.where("NOT opposite").count())
+        return next_answer(events, *arguments)
+
+    monkeypatch.setattr(patterns, "next_answer", counting)
+    sent = [transfer("x.hub", f"x.{number}") for number in range(1000)]
+    landing = Landing(spark, tmp_path, "round_trips")
+    assert landing.deliver([*sent, sent[0]]).run().isEmpty()
+    (trip,) = landing.deliver([sent[1], transfer("x.7", "x.hub", timestamp=MONDAY + 5)]).run().collect()
+    assert (trip.toAddress, trip.return_timestamp) == ("x.7", MONDAY + 5)
+    assert patterns.RoundTrips(spark, landing.output).table.read_dates(None).count() == 1002
+    assert 4 <= sum(matched) < 30
+
+
+@pytest.mark.parametrize("colliding", [False, True])
+def test_round_trips_over_midnight_are_found_among_repeats_and_nulls(spark, tmp_path, monkeypatch, colliding):
+    if colliding:
+        monkeypatch.setattr(joins, "MOST_FILTER_WORDS", 1)
+        monkeypatch.setattr(patterns, "_route_day", lambda: F.xxhash64("denom"))
+    hour = RETURN_HORIZON_MS
+    times = [(-hour, 0), (-1, hour - 1), (-1, hour), (-hour - 1, 0), (0, 0), (0, -1)] * 3
+    out = [transfer("x.a", f"x.{n}", timestamp=MONDAY + sent) for n, (sent, _) in enumerate(times)]
+    back = [transfer(f"x.{n}", "x.a", timestamp=MONDAY + returned) for n, (_, returned) in enumerate(times)]
+    incomplete = [row | {name: None} for row in (out[0], back[0]) for name in patterns.RoundTrips.keys]
+    batches = [[*out[:12], *back[:6], *back[12:], out[1]], incomplete, [*out[12:], *back[6:12], out[0]]]
+    landing = Landing(spark, tmp_path, "round_trips")
+    for batch in batches:
+        landing.deliver(batch)
+    trips = landing.run()
+    whole = write_dataset(tmp_path, {"transfers": [row for batch in batches for row in batch]})
+    assert_matches_sql(trips, PLANS["stream_round_trips"].sql, whole)
+    assert trips.count() == 9
+
+
 def test_an_older_delivery_does_not_revive_a_withdrawn_transfer(spark, tmp_path):
     record, nameless = transfer("x.a", "x.b"), delivery(3, MONDAY, transfer(None, "x.b"))
     landing = Landing(spark, tmp_path, "feed_upsert", FEED_SCHEMA)

stream_round_trips: match only moves that share a route

Symptom: Finding round trips shuffled about ten times the size of the input.
Evidence: On 1.3M transfers, 723 MB were written to shuffles and 692 MB read. Every move went through six shuffles, three times over in the one for the window, though most have no other move on their route that day.
Fix: Count 8-byte hashes of route and day, and match only the moves that a Bloom filter of bounded size finds among the shared ones. The others are shuffled once, to be stored by day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 893 -> 539 s, shuffle 8.31 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 3.17 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 235 -> 101 MB; at 6 GB of input CPU 2797 -> 1395 s, shuffle 50.14 -> 8.78 GB, spill 0.00 -> 0.00 GB, read 16.67 -> 19.21 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 436 -> 302 MB; with hot keys, at 1 GB of input CPU 686 -> 492 s, shuffle 7.76 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 2.34 -> 2.91 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 235 -> 101 MB.

@@ -212,7 +212,11 @@ class DailyKeyedTable(DatedTable):
     def read(self, narrow: Narrowing | None = None, dates: Iterable[dt.date | None] | None = None) -> DataFrame:
         """As ``KeyedTable.read``, for ``dates`` or for all."""
         rows = self.read_dates(dates)
-        return _current(narrow(rows) if narrow else rows, self.keys).select(*self.columns)
+        return self.current(narrow(rows) if narrow else rows)
+
+    def current(self, rows: DataFrame) -> DataFrame:
+        """The newest row of each key among ``rows``, which come from ``read_dates``."""
+        return _current(rows, self.keys).select(*self.columns)
 
 
 def write_partitioned(rows: DataFrame, path: str, *columns: str, grouped: DataFrame | None = None) -> None:

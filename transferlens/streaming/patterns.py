@@ -2,14 +2,15 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType
 
 from transferlens.functions.time import MS_PER_DAY, MS_PER_HOUR, MS_PER_MINUTE, time_slot, transfer_date
 from transferlens.functions.transfers import all_present, transfer_ends
-from transferlens.runtime.scratch import materialize
-from transferlens.scaling.joins import attach, broadcast_if_small
+from transferlens.runtime.scratch import Snapshot, materialize, take_snapshot
+from transferlens.runtime.session import scoped_settings
+from transferlens.scaling.joins import attach, broadcast_if_small, mark_possible_matches
 from transferlens.scaling.ordering import next_answer
 from transferlens.schema import TRANSFER_TYPES, schema_of
 from transferlens.sources.stored_tables import DailyKeyedTable, PlainTable
@@ -18,6 +19,9 @@ from transferlens.streaming.job import StreamJob, UpsertJob
 SESSION_GAP_MS = 30 * MS_PER_MINUTE
 RETURN_HORIZON_MS = MS_PER_HOUR
 
+# A hash takes ten times the room in memory that it takes in a shuffle, so a task counts fewer bytes of them.
+_HASH_COUNT_SETTINGS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m"}
+
 
 class SenderSessions(UpsertJob):
     """Keeps each sender's bursts of activity; a pause of more than half an hour starts a new one.
@@ -112,6 +116,9 @@ class RoundTrips(UpsertJob):
     A return may arrive before the move it answers, so every distinct move is stored, with the time
     of its earliest return so far. A batch opens only the days within an hour of its moves, and
     revisits those between the same addresses and of the same amount.
+
+    A move that is alone on its route that day neither repeats nor returns another, and has no return.
+    Counting hashes tells such moves apart, and they are stored without being matched.
     """
 
     table_type = DailyKeyedTable
@@ -123,17 +130,18 @@ class RoundTrips(UpsertJob):
         return stream.select(*self.keys).dropna().where("amount > 0 AND fromAddress != toAddress")
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        new = materialize(batch.distinct())
-        reach = (transfer_date(F.col("timestamp") + offset) for offset in (-RETURN_HORIZON_MS, RETURN_HORIZON_MS))
-        routes = new.select(*self.route, F.explode(F.array(*reach)).alias("date")).distinct()
-
-        def nearby(moves: DataFrame) -> DataFrame:
-            return attach(moves, _with_opposites(routes), [*self.route, "date"], "left_semi")
+        new = materialize(batch).withColumn("date", transfer_date())
+        stored = self.table.read_dates(_dates(_on_days_in_reach(new))).withColumn("stored", F.lit(True))
+        both = stored.unionByName(new, allowMissingColumns=True)
+        shared = _shared_route_days(both)
+        marked = mark_possible_matches(both.withColumn("route_day", _route_day()), shared, ["route_day"], "shared")
+        nearby = attach(marked.where("stored AND shared"), shared.rows, ["route_day"], "left_semi")
+        arrived = marked.where("stored IS NULL")
 
         moves = (
-            self.table.read(nearby, _dates(routes))
+            self.table.current(nearby)
             .withColumn("stored", F.lit(True))
-            .unionByName(new, allowMissingColumns=True)
+            .unionByName(arrived.where("shared"), allowMissingColumns=True)
             .groupBy(*self.keys)
             .agg(F.min("return_timestamp").alias("known_return"), F.max("stored").alias("stored"))
         )
@@ -141,12 +149,36 @@ class RoundTrips(UpsertJob):
         updated = answered.withColumns(
             {"return_timestamp": F.least("known_return", "answered_at"), "date": transfer_date()}
         )
-        self.table.upsert(updated.where("stored IS NULL OR NOT return_timestamp <=> known_return"), tag)
+        changed = updated.where("stored IS NULL OR NOT return_timestamp <=> known_return")
+        self.table.upsert(changed.unionByName(arrived.where("NOT shared"), allowMissingColumns=True), tag)
 
     def result(self) -> DataFrame:
         return self.table.read(lambda moves: moves.where("return_timestamp IS NOT NULL")).drop("date")
 
 
+def _on_days_in_reach(moves: DataFrame) -> DataFrame:
+    """Each move once for every ``date`` that lies within an hour of it."""
+    reach = (transfer_date(F.col("timestamp") + offset) for offset in (-RETURN_HORIZON_MS, RETURN_HORIZON_MS))
+    return moves.withColumn("date", F.explode(F.array_distinct(F.array(*reach))))
+
+
+def _route_day() -> Column:
+    """A hash of a move's route, the same in both directions, and its ``date``."""
+    ends = ("fromAddress", "toAddress")
+    return F.xxhash64(F.least(*ends), F.greatest(*ends), "denom", "amount", "date")
+
+
+def _shared_route_days(moves: DataFrame) -> Snapshot:
+    """Each ``route_day`` in reach of a new move and of another move. A collision only adds one."""
+    counts = (
+        _on_days_in_reach(moves)
+        .groupBy(_route_day().alias("route_day"))
+        .agg(F.count("*").alias("moves"), F.count("stored").alias("stored"))
+    )
+    with scoped_settings(moves.sparkSession, _HASH_COUNT_SETTINGS):
+        return take_snapshot(counts.where("moves > 1 AND moves > stored").select("route_day"))
+
+
 def _with_opposites(moves: DataFrame) -> DataFrame:
     """Each move as it is, and once more with its addresses swapped and ``opposite`` true."""
     others = (name for name in moves.columns if name not in ("fromAddress", "toAddress"))
