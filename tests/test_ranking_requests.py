@@ -2,9 +2,12 @@
 
 import re
 
+import pytest
+
 from tests.builders import frame, transfer
-from tests.comparison import final_plan, written_plans
+from tests.comparison import assert_matches_sql, final_plan, written_plans
 from transferlens.operators import requests
+from transferlens.plans.catalog import PLANS
 from transferlens.schema import TABLE_SCHEMAS
 
 
@@ -18,3 +21,21 @@ def test_tasks_follow_the_number_of_transfers_and_of_scores(spark, monkeypatch):
     assert re.search(r"hashpartitioning\(period.*, 21\), REPARTITION_BY_NUM", final_plan(answers))
     expected = [(request, *place) for request in (1, 2) for place in ((1, "hub"), (2, "payee.000"))]
     assert sorted(row[:3] for row in answers.collect()) == expected
+
+
+def test_quiet_senders_take_two_shuffles_to_their_features(spark):
+    transfers = frame(spark, [transfer(f"payer.{number}", "payee") for number in range(100)])
+    rankings = frame(spark, [{"request_id": 1}], TABLE_SCHEMAS["ranking_requests"])
+    with written_plans(spark) as plans:
+        requests.answer_rankings(transfers, rankings)
+    (tallying,) = (plan for plan in plans if "grain" in plan)
+    shuffles = [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?)\)", tallying)]
+    assert shuffles == [["period", "address"], ["fromAddress"]]
+
+
+@pytest.mark.parametrize("most_hubs", [3, 1000])
+def test_rankings_do_not_depend_on_which_senders_are_hubs(spark, awkward_data, monkeypatch, most_hubs):
+    monkeypatch.setattr(requests, "HUB_SHARE_OF_TASK", 0)
+    monkeypatch.setattr(requests, "MOST_HUBS", most_hubs)
+    plan = PLANS["ranking_requests_batch"]
+    assert_matches_sql(plan.run(spark, awkward_data), plan.sql, awkward_data)

ranking_requests_batch: tally quiet senders after one shuffle

Symptom: Answering ranking requests shuffled about five times the size of the input.
Evidence: On 1.3M transfers, 360 MB were written to shuffles and read. Tallies outnumber the transfers and were shuffled twice (194 MB). That scattered each sender over all tasks, so 3.1M partial feature rows followed (122 MB).
Fix: Shuffle the narrowed transfers once by sender, and tally and add them up in that task. Hubs, found by the scan that sizes the tasks, are still tallied first and then spread.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 444 -> 416 s, shuffle 4.40 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.77 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 260 -> 214 MB; at 6 GB of input CPU 2014 -> 1748 s, shuffle 28.04 -> 11.69 GB, spill 0.00 -> 0.00 GB, read 6.20 -> 10.65 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 483 -> 449 s, shuffle 3.95 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.71 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 159 -> 214 MB.

@@ -3,9 +3,10 @@
 Date ranges are turned into the time slots that they cover, so requests meet transfers in equi-joins.
 """
 
+from functools import reduce
 from itertools import batched, pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transferlens.functions.scores import COMPONENT_COLUMNS, DEFAULT_WEIGHT, SCORED_FEATURES, Weights, final_score
@@ -34,6 +35,11 @@ LOOKUPS_PER_TASK = 1_000
 # Rankings give a task about this many transfers, counted once per period, or addresses, once per request.
 RANKED_ROWS_PER_TASK = 200_000
 
+# A sender with more than this share of a task's rows is a hub. Only the largest are told apart, which leaves
+# no other sender with more than one in ``MOST_HUBS`` of all rows.
+HUB_SHARE_OF_TASK = 0.1
+MOST_HUBS = 10_000
+
 
 def _slot(width: int) -> Column:
     return F.coalesce(time_slot(width), F.lit(_UNDATED))
@@ -140,19 +146,9 @@ def answer_rankings(transfers: DataFrame, rankings: DataFrame, top_n: int = DEFA
     # Each bound is a day, so the calendar limits their number.
     bounds = periods.selectExpr("explode(array(first_slot, last_slot + 1)) AS day").distinct().collect()
     starts = sorted({-_UNDATED, *(row.day for row in bounds)})
-    dated = transfers.withColumn("day", _slot(MS_PER_DAY)).withColumn("stretch", _last_up_to(starts, F.col("day")))
     inside = F.filter(F.lit(starts), lambda start: start.between(F.col("first_slot"), F.col("last_slot")))
     stretches = broadcast_if_small(periods.select("period", F.explode(inside).alias("stretch")))
-    tasks = _tasks_for_join(dated, stretches, "stretch")
-    # With all stretches of a tally in one task, its copies for the periods are added up before any shuffle.
-    covered = attach(tally_transfers(dated, ["stretch"]).repartition(tasks, *TALLY_KEYS), stretches, ["stretch"])
-    settings = {
-        "spark.sql.files.minPartitionNum": str(tasks),
-        "spark.sql.shuffle.partitions": str(tasks),
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with scoped_settings(transfers.sparkSession, settings):
-        features = materialize(features_of_tallies(add_tallies(covered, ["period"]), ["period"], SCORED_FEATURES))
+    features = _period_features(transfers, starts, stretches)
     components = score_addresses(features, by=["period"]).select("period", "address", *COMPONENT_COLUMNS)
 
     asked = broadcast_if_small(attach(requests, periods, dates).select("period", "request_id", *Weights._fields))
@@ -162,10 +158,64 @@ def answer_rankings(transfers: DataFrame, rankings: DataFrame, top_n: int = DEFA
     return top_nodes(scores, top_n, ["request_id"]).select("request_id", "rank", "address", "final_score")
 
 
+def _period_features(transfers: DataFrame, starts: list[int], stretches: DataFrame) -> DataFrame:
+    """The scored features of each ``period`` in ``stretches``, which begin on the days ``starts``.
+
+    With all stretches of a tally in one task, its copies for the periods are added up before any shuffle.
+    For most senders one shuffle of their transfers achieves that, and their tallies leave it as one row per
+    period. A hub would flood its task, so it is tallied first and its tallies are spread.
+    """
+    spark = transfers.sparkSession
+
+    def dated(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("day", _slot(MS_PER_DAY)).withColumn("stretch", _last_up_to(starts, F.col("day")))
+
+    # Short and never null. A collision only makes a quiet sender count as a hub.
+    sender = F.hash("fromAddress")
+    all_rows, hubs = _hub_rows(dated(transfers).withColumn("sender", sender), stretches)
+    of_hub, hub_rows = sender.isin(list(hubs)), sum(hubs.values())
+
+    # Transaction hashes are only counted, so their text is left behind.
+    quiet = transfers.where(~of_hub).withColumn("txhash", F.when(F.isnotnull("txhash"), True))
+    # These tasks hold tallies per stretch as well as per period, so they get a third of the usual rows.
+    by_sender = quiet.repartition(_tasks_for(spark, 3 * (all_rows - hub_rows)), "fromAddress")
+    tallies = [tally_transfers(dated(by_sender), ["stretch"])]
+    if hubs:
+        of_hubs = tally_transfers(dated(transfers.where(of_hub)), ["stretch"])
+        tallies.append(of_hubs.repartition(_tasks_for(spark, hub_rows), *TALLY_KEYS))
+    added = reduce(DataFrame.union, (add_tallies(attach(part, stretches, ["stretch"]), ["period"]) for part in tallies))
+
+    tasks = _tasks_for(spark, all_rows)
+    settings = {
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with scoped_settings(spark, settings):
+        return materialize(features_of_tallies(added, ["period"], SCORED_FEATURES))
+
+
+def _hub_rows(dated: DataFrame, stretches: DataFrame) -> tuple[int, dict[int, int]]:
+    """The number of transfers, counted once per period: in all, and of each ``sender`` that is a hub."""
+    # One row per stretch, so the calendar bounds this table.
+    copies = F.broadcast(stretches.groupBy("stretch").count())
+    counts = attach(dated, copies, ["stretch"]).groupBy("sender").agg(F.sum("count").alias("rows"))
+    hub = F.when(F.col("rows") > HUB_SHARE_OF_TASK * RANKED_ROWS_PER_TASK, F.col("sender"))
+    # Every sender adds to the total, which is listed under null.
+    listed = counts.select("rows", F.explode(F.array_distinct(F.array(F.lit(None), hub))).alias("hub"))
+    totals = listed.groupBy("hub").agg(F.sum("rows").alias("rows"))
+    largest = dict(totals.orderBy(F.desc("rows"), "hub").limit(MOST_HUBS + 1).collect())
+    return largest.pop(None, 0), largest
+
+
 def _tasks_for_join(rows: DataFrame, matches: DataFrame, key: str) -> int:
     """How many tasks should share the rows of a join on ``key``, from counts alone."""
     (joined,) = attach(rows.groupBy(key).count(), matches, [key]).selectExpr("coalesce(sum(count), 0)").first()
-    return max(shuffle_partitions(rows.sparkSession), joined // RANKED_ROWS_PER_TASK + 1)
+    return _tasks_for(rows.sparkSession, joined)
+
+
+def _tasks_for(spark: SparkSession, rows: int) -> int:
+    return max(shuffle_partitions(spark), rows // RANKED_ROWS_PER_TASK + 1)
 
 
 def _last_up_to(ascending: list[int], value: Column) -> Column:
