@@ -1,10 +1,13 @@
 """A merge gives the whole table while shuffling few of its stored rows."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import MONDAY, delivery, frame, transfer
 from tests.comparison import assert_matches_sql
+from transferlens.functions.time import MS_PER_DAY
 from transferlens.jobs import storage
 from transferlens.operators import feed
 from transferlens.plans.catalog import PLANS
@@ -36,6 +39,37 @@ def test_rows_that_no_delivery_names_stay_out_of_the_join(spark, tmp_path, monke
     assert 2 <= sum(joined) < 30
 
 
+@pytest.mark.parametrize("small_file_bytes", [0, 2**30])
+def test_a_date_that_gains_a_row_is_read_once(spark, tmp_path, monkeypatch, small_file_bytes):
+    rows_read, read = spark.sparkContext.accumulator(0), stored_tables.DatedTable.read
+
+    @F.udf("string")
+    def counted(txhash):
+        rows_read.add(1)
+        return txhash
+
+    rows = [transfer("a", "b", txhash=f"H{number}") for number in range(1000)]
+    storage.store_transfers(spark, frame(spark, rows), str(tmp_path))
+    monkeypatch.setattr(stored_tables, "SMALL_FILE_BYTES", small_file_bytes)
+    monkeypatch.setattr(stored_tables.DatedTable, "read", lambda t: read(t).withColumn("txhash", counted("txhash")))
+    storage.merge_feed(spark, frame(spark, [delivery(1, MONDAY, rows[0])], FEED_SCHEMA), str(tmp_path))
+    assert rows_read.value == len(rows)
+
+
+@pytest.mark.parametrize("moved_to", [MONDAY, None])
+def test_dates_that_only_lose_rows_are_merged_too(spark, tmp_path, no_small_files, moved_to):
+    days = {"KEPT": MONDAY, "GONE": MONDAY + MS_PER_DAY, "MOVED": MONDAY + 2 * MS_PER_DAY, "UNDATED": None, None: None}
+    kept, gone, moved, undated, nameless = (transfer("a", "b", txhash=name, timestamp=at) for name, at in days.items())
+    withdrawals = [delivery(n, MONDAY, row, removed=True) for n, row in enumerate([gone, undated, nameless])]
+    correction = delivery(3, MONDAY, moved | {"timestamp": moved_to})
+    storage.store_transfers(spark, frame(spark, [kept, gone, moved, undated, nameless] * 2), str(tmp_path))
+    for deliveries in (withdrawals, [correction, correction], []):
+        merged = storage.merge_feed(spark, frame(spark, deliveries, FEED_SCHEMA), str(tmp_path)).rows
+    found = Counter(merged.select("txhash", "timestamp").collect())
+    assert found == {("KEPT", MONDAY): 2, (None, None): 2, ("MOVED", moved_to): 1}
+    assert not list(tmp_path.glob("transfers/_staging*"))
+
+
 def test_copied_and_merged_rows_make_the_whole_table(spark, awkward_data, no_small_files):
     plan = PLANS["merge_transfer_feed"]
     assert_matches_sql(plan.run(spark, awkward_data), plan.sql, awkward_data)

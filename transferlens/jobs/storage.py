merge_transfer_feed: read the dates that gain rows only once

Symptom: A merge read the stored table three times.
Evidence: On 1.3M transfers and 0.2M deliveries, 8.11M rows were read, 3.84M of them from the stored table: to find the affected dates, to pick the rows that a delivery may name, and to copy the others.
Fix: One scan now copies the untouched rows and sets the named ones aside. Dates that gain a row are known from the deliveries, so only the other dates are searched beforehand.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 535 -> 538 s, shuffle 3.06 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 7.18 -> 4.48 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 420 -> 420 MB; at 6 GB of input CPU 2193 -> 1838 s, shuffle 18.56 -> 17.23 GB, spill 0.00 -> 0.00 GB, read 43.24 -> 27.06 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 549 -> 516 MB; with hot keys, at 1 GB of input CPU 549 -> 504 s, shuffle 3.01 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 6.95 -> 4.35 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 387 -> 420 MB.

@@ -44,7 +44,8 @@ def merge_feed(spark: SparkSession, feed: DataFrame, output: str) -> Outcome:
     ``feed_quarantine``. Merging the same feed again changes nothing. A table that is not stored by
     date is refused.
 
-    Stored rows are shuffled only if a delivery may name them or their file is small. The others are copied.
+    Stored rows are shuffled only if a delivery may name them or their file is small. The others are copied,
+    by the same scan that sets those aside.
     """
     # Read with ``file_name``, so that rows loaded from CSV exports keep it when their date is rewritten.
     table = DatedTable(spark, f"{output}/transfers", LOADED_RECORD_SCHEMA)
@@ -56,10 +57,10 @@ def merge_feed(spark: SparkSession, feed: DataFrame, output: str) -> Outcome:
     marked = mark_possible_matches(stored, latest, IDENTITY_COLUMNS, "named")
     # One value per calendar day, so the list is small.
     dates = [row.date for row in deliveries.affected_dates(marked.where("named"), latest.rows).collect()]
-    affected = F.col("date").isin([date for date in dates if date]) | (F.isnull("date") & F.lit(None in dates))
-    moved = F.col("named") | F.col("scattered")
-    merged = deliveries.apply_deliveries(marked.where(affected & moved), latest.rows)
-    table.replace_dates(merged, dates, kept=marked.where(affected & ~moved))
+    affected, scattered = deliveries.on_dates(dates), F.col("scattered")
+    with table.split(marked.where(affected & ~scattered), "named") as (named, kept):
+        moved = named.unionByName(stored.where(affected & scattered).drop("scattered"))
+        table.replace_dates(deliveries.apply_deliveries(moved, latest.rows), dates, kept)
     return report(table.read().drop("file_name"), table.path, f"Merged the feed into {len(dates)} dates")
 
 

@@ -1,5 +1,8 @@
 """Deliveries of a live indexer: new transfers mixed with replays, corrections and withdrawals."""
 
+import datetime as dt
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +40,21 @@ def apply_deliveries(stored: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def affected_dates(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """The dates that lose or gain a row. A correction can move a transfer to another day."""
-    displaced = with_date(stored).join(latest, list(IDENTITY_COLUMNS), "left_semi")
-    return displaced.select("date").union(delivered_transfers(latest).select("date")).distinct()
+    """The dates that lose or gain a row. A correction can move a transfer to another day.
+
+    The deliveries alone tell which dates gain a row, so only the other dates of ``stored`` are searched.
+    """
+    # One value per calendar day, so the list is small.
+    gaining = [row.date for row in delivered_transfers(latest).select("date").distinct().collect()]
+    one_row = stored.sparkSession.range(1, numPartitions=1)
+    known = one_row.select(F.explode(F.lit(gaining).cast("array<date>")).alias("date"))
+    others = with_date(stored).where(~on_dates(gaining))
+    if others.select("date").isEmpty():
+        return known
+    displaced = others.join(latest, list(IDENTITY_COLUMNS), "left_semi")
+    return displaced.select("date").union(known).distinct()
+
+
+def on_dates(dates: Collection[dt.date | None]) -> Column:
+    """Whether ``date`` is one of ``dates``, where ``None`` stands for undated rows. It is never null."""
+    return F.when(F.isnull("date"), None in dates).otherwise(F.col("date").isin([date for date in dates if date]))

@@ -2,7 +2,8 @@
 
 import datetime as dt
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -75,10 +76,27 @@ class DatedTable(VersionedFolder):
         with self.commit(Change.APPEND, tag) as folder:
             self._write(rows, folder.path)
 
-    def replace_dates(self, rows: DataFrame, dates: Iterable[dt.date | None], kept: DataFrame | None = None) -> None:
+    @contextmanager
+    def split(self, rows: DataFrame, mark: str) -> Iterator[tuple[DataFrame, str]]:
+        """Part ``rows`` in one scan: yield those whose ``mark`` is true, and a folder that holds the others by date.
+
+        This is for rows read from this table. They already lie together by date, so they are not shuffled.
+        """
+        staging = files.OwnFolder(self.spark, self.path, "_staging")
+        try:
+            sides = rows.select(*self.schema.names, F.col(mark).eqNullSafe(True).alias("marked"))
+            sides.write.partitionBy("marked", "date").parquet(staging.path)
+            for name in ("marked=true", "marked=false"):
+                staging.add_folder(name)
+            marked = self.spark.read.schema(self.schema).parquet(f"{staging.path}/marked=true")
+            yield marked, f"{staging.path}/marked=false"
+        finally:
+            staging.remove()
+
+    def replace_dates(self, rows: DataFrame, dates: Iterable[dt.date | None], kept: str | None = None) -> None:
         """Make ``rows`` and ``kept`` the whole content of ``dates``; a date without rows becomes empty.
 
-        ``kept`` is for rows read from this table. They already lie together by date, so they are not shuffled.
+        ``kept`` is a folder from ``split``, whose files become part of the table without being read.
         """
         self._replace_folders(rows, map(_date_folder, dates), kept)
 
@@ -135,17 +153,19 @@ class DatedTable(VersionedFolder):
         options = {"basePath": self.path, "ignoreInvalidPartitionPaths": True} if paths else {}
         return self.spark.read.schema(self.schema).options(**options).parquet(*paths).select(*self.schema.names)
 
-    def _replace_folders(self, rows: DataFrame, names: Iterable[str], kept: DataFrame | None = None) -> None:
+    def _replace_folders(self, rows: DataFrame, names: Iterable[str], kept: str | None = None) -> None:
         live = self.live_versions()
         # The first version hides all that came before it, and the last gives the next its number.
         self._free_superseded([*live[:1], *live[-1:], *chain.from_iterable(self._holders().values())])
         with self.commit(Change.PATCH) as folder:
-            self._write(rows, folder.path, kept)
+            if kept:
+                files.rename(self.spark, kept, folder.path)
+            self._write(rows, folder.path)
             for name in names:
                 folder.add_folder(name)
 
-    def _write(self, rows: DataFrame, path: str, kept: DataFrame | None = None) -> None:
-        write_partitioned(rows.select(*self.schema.names), path, "date", grouped=kept)
+    def _write(self, rows: DataFrame, path: str) -> None:
+        write_partitioned(rows.select(*self.schema.names), path, "date")
 
 
 class KeyedTable(VersionedFolder):
@@ -219,12 +239,10 @@ class DailyKeyedTable(DatedTable):
         return _current(rows, self.keys).select(*self.columns)
 
 
-def write_partitioned(rows: DataFrame, path: str, *columns: str, grouped: DataFrame | None = None) -> None:
-    """Write ``rows`` in folders by ``columns``, along with any rows that are already ``grouped`` that way."""
+def write_partitioned(rows: DataFrame, path: str, *columns: str) -> None:
+    """Add ``rows`` to ``path``, in folders by ``columns``."""
     # Rebalancing gives quiet partitions one file each and spreads a busy one over several tasks.
-    balanced = rows.hint("rebalance", *columns)
-    together = balanced if grouped is None else balanced.union(grouped.select(*rows.columns))
-    together.write.partitionBy(*columns).parquet(path)
+    rows.hint("rebalance", *columns).write.partitionBy(*columns).parquet(path, mode="append")
 
 
 def in_small_file() -> Column:
